@@ -1,0 +1,35 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``location`` and the path within it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its scheme."""
+    files, path = locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    files, path = locate(spark, location)
+    return files.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents where they are absent."""
+    files, path = locate(spark, location)
+    files.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, in one step where the file system can."""
+    files, path = locate(spark, source)
+    if not files.rename(path, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
