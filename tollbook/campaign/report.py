@@ -41,7 +41,7 @@ def ordered_report(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return ordered.withColumns(dates).select("report_row", *REPORT_HEADERS)
 
 
-def export_report(report: DataFrame, folder: str, upper_case_headers: bool = False) -> bool:
-    """Export the result of :func:`ordered_report` in its order. False means that it was empty and skipped."""
+def export_report(report: DataFrame, folder: str, upper_case_headers: bool = False) -> str | None:
+    """Export the result of :func:`ordered_report` in its order. Returns its path, or None if it is empty."""
     rows = report.select([F.col(name).alias(header) for name, header in REPORT_HEADERS.items()])
     return export_delimited(rows, folder, REPORT_EXPORT, upper_case_headers=upper_case_headers)

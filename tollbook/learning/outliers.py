@@ -71,7 +71,8 @@ def _measure(histogram: DataFrame, deviations: int) -> DataFrame:
         F.array(*map(_weighted_sum, parts)).alias("square_parts"),
     )
     measured = moments.withColumn("limits", limits("events", "total", "lowest", "highest", "square_parts"))
-    return materialize(measured.drop("square_parts")).withColumn("is_settled", F.expr("limits = array(lowest, highest)"))
+    is_settled = F.expr("limits = array(lowest, highest)")
+    return materialize(measured.drop("square_parts")).withColumn("is_settled", is_settled)
 
 
 def _weighted_sum(value: str) -> Column:

@@ -52,7 +52,8 @@ def _centres(habits: DataFrame, segments: int) -> list[list[float]]:
     """Cluster centres in a fixed order. Equal habits are one weighted point, which keeps each pass small."""
     points = habits.groupBy(*HABITS).count().orderBy(*HABITS)
     vectors = freeze_order(VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(points))
-    starts = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3) for seed in _SEEDS]
+    # Only the row solver copes with fewer distinct points than segments.
+    starts = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3, solver="row") for seed in _SEEDS]
     models = run_together(habits.sparkSession, *[partial(start.fit, vectors) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

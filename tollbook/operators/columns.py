@@ -1,6 +1,7 @@
 """Shaping the columns of a DataFrame."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list:
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The distinct non-null values of a date column, sorted. The calendar bounds their number."""
     dates = rows.select(column).distinct().collect()
     return sorted(row[0] for row in dates if row[0] is not None)

@@ -88,5 +88,5 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
         if parents:
             yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
 
-    balanced = links.distinct().hint("rebalance", "low")
-    return materialize(balanced.mapInArrow(union_find, links.schema))
+    # distinct() shuffles by both ends, which spreads even the links of a single node evenly.
+    return materialize(links.distinct().mapInArrow(union_find, links.schema))

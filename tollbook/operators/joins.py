@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.session import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.tollbook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -45,7 +47,7 @@ def join_spread(
     as many salts as there are shuffle partitions. A row of ``other`` is copied only to the salts that
     its key really uses, so an ordinary key costs a copy or two. ``rows`` is read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*on, _SALT).distinct().join(other, list(on))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

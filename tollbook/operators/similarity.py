@@ -6,13 +6,16 @@ signature are compared. Their matches are then expanded back to rows.
 """
 
 from collections.abc import Callable
+from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
-from tollbook.session import materialize
+from tollbook.session import materialize, shuffle_partitions
 
 
 def fingerprint(value: Column) -> Column:
@@ -38,21 +41,25 @@ def one_edit_signatures(text: Column, *context: Column) -> Column:
 
 
 def minhash_signatures(pieces: Column, context: Column, bands: int, hashes_per_band: int) -> Column:
-    """Locality-sensitive signatures of a set, one per band.
+    """Locality-sensitive signatures of a non-empty set, one per band.
 
     Two sets with Jaccard similarity ``s`` in an equal ``context`` share a signature with probability
     ``1 - (1 - s ** hashes_per_band) ** bands``.
     """
+    # Multiplying by an odd number, with overflow, permutes the pieces' 64-bit hashes.
+    multipliers = np.random.default_rng(seed=0).integers(2**63, size=bands * hashes_per_band) | 1
 
-    def lowest_hash(seed: Column) -> Column:
-        return F.array_min(F.transform(pieces, lambda piece: F.hash(seed, piece)))
+    # Nested, so that it travels with the task and executors don't need this package installed.
+    @F.arrow_udf("array<bigint>")
+    def sign(sets: pa.Array) -> pa.Array:
+        codes = sets.flatten().to_numpy()
+        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        signatures = np.zeros((bands, len(sets)), dtype=np.int64)
+        for band, multiplier in zip(cycle(range(bands)), multipliers):
+            signatures[band] ^= np.minimum.reduceat(codes * multiplier, starts)
+        return pa.ListArray.from_arrays(np.arange(0, signatures.size + 1, bands), signatures.T.ravel())
 
-    def signature(first_seed: Column) -> Column:
-        seeds = F.sequence(first_seed, first_seed + (hashes_per_band - 1))
-        return F.xxhash64(context, F.transform(seeds, lowest_hash))
-
-    first_seeds = F.sequence(F.lit(0), F.lit((bands - 1) * hashes_per_band), F.lit(hashes_per_band))
-    return F.transform(first_seeds, signature)
+    return sign(F.transform(pieces, lambda piece: F.xxhash64(context, piece)))
 
 
 def similar_pairs(
@@ -65,22 +72,25 @@ def similar_pairs(
     as ``member_a < member_b``, with its ``score`` and the ``value`` of one of the two.
     """
     members = materialize(rows.select("member", "value", fingerprint(F.col("value")).alias("item")))
-    items = members.groupBy("item", "value").count()
-    repeated = items.where("count > 1").selectExpr("item AS item_a", "item AS item_b")
+    items = materialize(members.groupBy("item", "value").count().withColumn("no", F.monotonically_increasing_id()))
+    repeated = items.where("count > 1").selectExpr("no AS no_a", "no AS no_b")
     pairs = stack([repeated, _candidates(items, signatures)])
     for side in "ab":
-        pairs = pairs.join(items.selectExpr(f"item AS item_{side}", f"value AS value_{side}"), f"item_{side}")
+        pairs = pairs.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"no_{side}")
     scored = pairs.select("item_a", "item_b", F.col("value_a").alias("value"), score.alias("score"))
     return _member_pairs(materialize(scored.where(accept(F.col("score")))), members)
 
 
 def _candidates(items: DataFrame, signatures: Column) -> DataFrame:
     # Items are small next to their signatures, so their size alone would give this step too few tasks.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed = materialize(items.repartition(tasks, "item").select("item", F.explode(signatures).alias("signature")))
-    one, other = (signed.withColumnRenamed("item", f"item_{side}") for side in "ab")
-    pairs = join_spread(one, other, ["signature"], spread_by=["item_a"])
-    return pairs.where("item_a < item_b").select("item_a", "item_b").distinct()
+    spread = items.repartition(shuffle_partitions(items.sparkSession), "no")
+    signed = materialize(spread.select("no", F.explode(signatures).alias("signature")))
+    # Most signatures belong to one item, and are dropped before the wider join.
+    shared = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"))
+    signed = materialize(signed.join(shared, "signature"))
+    one, other = (signed.withColumnRenamed("no", f"no_{side}") for side in "ab")
+    pairs = join_spread(one, other, ["signature"], spread_by=["no_a"])
+    return pairs.where("no_a < no_b").select("no_a", "no_b").distinct()
 
 
 def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:

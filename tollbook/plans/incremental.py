@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ class WeeklyFact:
         return self._warehouse.read(FACT_BY_WEEK)
 
     def merge(self, usage: DataFrame, increment_id: int) -> None:
-        """Take in newly received usage records. Under an id from 0 that was used before, they count once."""
+        """Take in newly received usage records, in place of any merged under the same id before."""
         if increment_id < 0:
             raise ValueError(f"An increment's id can't be negative: {increment_id}")
         self._restate(self._totals(usage, self._rules.decimal_comma), increment_id)
@@ -111,9 +113,13 @@ class WeeklyFact:
     def _totals(self, usage: DataFrame, decimal_comma: bool) -> DataFrame:
         return weekly_totals(label_events(only_dated(clean_events(usage, decimal_comma)), self._lookup))
 
+    def _weeks_of(self, increment_id: int) -> list[date]:
+        return distinct_dates(self._increments.read_batches(increment_id, increment_id), WEEK)
+
     def _restate(self, increment: DataFrame, increment_id: int) -> None:
+        replaced_weeks = self._weeks_of(increment_id)
         self._increments.write(increment, increment_id)
-        weeks = distinct_dates(self._increments.read_batches(increment_id, increment_id), WEEK)
+        weeks = sorted({*replaced_weeks, *self._weeks_of(increment_id)})
         totals = (
             self._increments.read()
             .where(F.col(WEEK).isin(weeks))

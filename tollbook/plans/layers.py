@@ -81,10 +81,10 @@ class Layers:
         return self.weekly_totals.join(self.dimension, PHONE)
 
     @cached_property
-    def judged_weeks(self) -> DataFrame:
+    def assessed_weeks(self) -> DataFrame:
         """All usage by phone and week, undated included, with the reason why it is reported or not."""
         accounted = totals.accounted_totals(self.events, self.lookup)
-        return qualification.judge_weeks(accounted, self.dimension, self.rules.threshold)
+        return qualification.assess_weeks(accounted, self.dimension, self.rules.threshold)
 
     @cached_property
     def qualifying_weeks(self) -> DataFrame:

@@ -27,7 +27,7 @@ from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.subscribers.mastering import audit_records
 from tollbook.usage.cleaning import clean_events
-from tollbook.usage.qualification import fact_columns, judge_weeks, with_fact_id
+from tollbook.usage.qualification import fact_columns, assess_weeks, with_fact_id
 from tollbook.usage.totals import WEEKLY_TOTAL, accounted_totals
 
 
@@ -102,12 +102,12 @@ def prepare_dimension(masters: DataFrame) -> Load:
 def prepare_fact(usage: DataFrame, lookup: DataFrame, dimension: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
     """Find the qualifying weeks, and account for all other usage, in one pass over the raw records."""
     totals = accounted_totals(clean_events(usage, rules.decimal_comma), lookup)
-    judged = materialize(judge_weeks(totals, dimension, rules.threshold))
-    fact = with_fact_id(judged.where(F.col("outcome") == "reported").select(fact_columns()))
+    assessed = materialize(assess_weeks(totals, dimension, rules.threshold))
+    fact = with_fact_id(assessed.where(F.col("outcome") == "reported").select(fact_columns()))
     findings = {
-        METRICS: metrics.usage_counts(judged),
+        METRICS: metrics.usage_counts(assessed),
         BAD_LOOKUP_IDS: primary_key_violations(lookup, TYPE_ID),
-        OVERSIZED_WEEKS: judged.where(F.col("outcome") == "too_large"),
+        OVERSIZED_WEEKS: assessed.where(F.col("outcome") == "too_large"),
     }
     return Load(FACT, fact, findings)
 

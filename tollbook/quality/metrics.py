@@ -19,10 +19,10 @@ def dimension_counts(dimension: DataFrame) -> DataFrame:
     return _counts(dimension, dimension_rows="count(*)")
 
 
-def usage_counts(judged_weeks: DataFrame) -> DataFrame:
+def usage_counts(assessed_weeks: DataFrame) -> DataFrame:
     """The funnel from usage rows to fact rows."""
     return _counts(
-        judged_weeks,
+        assessed_weeks,
         usage_rows="sum(input_rows)",
         undated_events="sum(input_rows) FILTER (WHERE outcome = 'undated')",
         defaulted_revenues="sum(defaulted_rows)",

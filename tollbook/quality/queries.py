@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.operators.columns import stack
 from tollbook.plans.layers import Layers
 from tollbook.plans.loads import METRICS
-from tollbook.quality import checks, lineage, metrics, profiles, reconciliation, repeats
+from tollbook.quality import checks, lineage, losses, metrics, profiles, reconciliation, repeats
 from tollbook.rules import SOURCE_SYSTEMS
 from tollbook.schemas import AUDIT, DIMENSION, FACT, PHONE
 from tollbook.sources.feeds import Feeds
@@ -34,7 +34,7 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {
         AUDIT: metrics.subscriber_counts(layers.subscribers),
         DIMENSION: metrics.dimension_counts(layers.dimension),
-        FACT: metrics.usage_counts(layers.judged_weeks),
+        FACT: metrics.usage_counts(layers.assessed_weeks),
     }
     warehouse.reload(METRICS, stack(rows.withColumn("stage", F.lit(table.name)) for table, rows in stages.items()))
     return warehouse.read(METRICS).drop("stage")
@@ -42,7 +42,7 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for all revenue: what reaches the report each week, and where the rest drops out."""
-    return reconciliation.revenue_by_outcome(Layers(spark, data_dir).judged_weeks)
+    return reconciliation.revenue_by_outcome(Layers(spark, data_dir).assessed_weeks)
 
 
 def phone_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,15 @@ def trace_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every fact row back to the usage files that make up its revenue."""
     layers = Layers(spark, data_dir)
     return lineage.files_behind(layers.dated_labelled_events, layers.dimension)
+
+
+def unknown_phone_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the subscriber behind each damaged phone spelling, with the revenue that they are denied."""
+    layers = Layers(spark, data_dir)
+    return losses.repairable_phones(layers.events, layers.dimension)
+
+
+def week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rewards each grace period would get wrong, to help choose when a week closes."""
+    layers = Layers(spark, data_dir)
+    return losses.completeness_by_grace_period(layers.dated_labelled_events, layers.dimension)

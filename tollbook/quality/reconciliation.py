@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tollbook.schemas import AMOUNT_SUM, FACT_PHONE, FACT_REVENUE_SUM, PHONE, WEEK
 
 
-def revenue_by_outcome(judged_weeks: DataFrame) -> DataFrame:
+def revenue_by_outcome(assessed_weeks: DataFrame) -> DataFrame:
     """Events, phones and revenue per week and outcome. The rows add up to all labelled usage."""
-    return judged_weeks.groupBy(WEEK, "outcome").agg(
+    return assessed_weeks.groupBy(WEEK, "outcome").agg(
         F.sum("event_count").alias("event_count"),
         F.count("*").alias("phone_count"),
         F.sum("total_revenue").cast(AMOUNT_SUM).alias("revenue"),

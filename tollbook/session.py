@@ -9,14 +9,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.sources import filesystem
+from tollbook import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A compressed megabyte of usage is some 90,000 events to parse, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # The jobs share their cleaning stages, so generated code is worth keeping from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
@@ -31,6 +35,7 @@ SESSION_SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +46,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
@@ -50,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tollbook-"))
         return context.getCheckpointDir()
@@ -62,9 +77,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     files, path = filesystem.locate(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for applications that run for weeks."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files, path = filesystem.locate(spark, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table on shared storage, and read them back.
 
@@ -86,5 +118,5 @@ def freeze_order(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results; any failure is raised."""
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,6 +1,7 @@
 """Delimited files for people and spreadsheets."""
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,23 +18,23 @@ _CSV_OPTIONS = {
 
 def export_delimited(
     rows: DataFrame, folder: str, name: str, delimiter: str = ",", upper_case_headers: bool = False
-) -> bool:
-    """Write ``rows`` to ``<folder>/<name>``, creating the folders, and tell whether anything was written.
+) -> str | None:
+    """Write ``rows`` to a new folder ``<folder>/<name>-<UTC time>``, and return its path.
 
-    Each task writes one file with a header; in name order the files hold the rows in their order. An
-    older export of that name is replaced, but stays in place if there are no rows.
+    Each task writes one file with a header; in name order the files hold the rows in their order. Older
+    exports always stay. Without rows nothing is written, and the result is None.
     """
     if rows.isEmpty():
         log.warning("Export %s was skipped: it has no rows", name)
-        return False
+        return None
     if upper_case_headers:
         rows = rows.toDF(*[column.upper() for column in rows.columns])
-    rows.write.mode("overwrite").options(sep=delimiter, **_CSV_OPTIONS).csv(f"{folder}/{name}")
-    log.info("Exported %s to %s", name, folder)
-    return True
+    path = f"{folder}/{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    rows.write.options(sep=delimiter, **_CSV_OPTIONS).csv(path)
+    log.info("Exported %s", path)
+    return path
 
 
-def read_export(spark: SparkSession, folder: str, name: str, delimiter: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read an export, or any files of one layout, as text. Empty fields are ``''`` and ``NA`` stays."""
-    files = spark.read.options(sep=delimiter, multiLine=True, **_CSV_OPTIONS)
-    return files.csv(f"{folder}/{name}").fillna("")
+    return spark.read.options(sep=delimiter, multiLine=True, **_CSV_OPTIONS).csv(path).fillna("")

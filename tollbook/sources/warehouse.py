@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tollbook import filesystem
 from tollbook.operators.columns import conform, distinct_dates, stack
 from tollbook.schemas import Table
 from tollbook.session import materialize, scratch_folder
-from tollbook.sources import filesystem
 
 PartitionValue = str | int | date
 

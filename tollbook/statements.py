@@ -22,6 +22,11 @@ def statement(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def is_stated(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _selects()
+
+
 @cache
 def _selects() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}

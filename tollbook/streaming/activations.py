@@ -15,7 +15,7 @@ from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize, run_together
 from tollbook.sources.batches import BatchTable
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.job import StreamJob
+from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.usage.cleaning import clean_events, only_dated
 
@@ -50,7 +50,7 @@ class ActivationUsage(StreamJob):
         events = only_dated(clean_events(usage)).selectExpr(
             PHONE, "event_date", "event_time AS first_event_time", "1L AS event_count", f"{REVENUE} AS revenue"
         )
-        return {"activation_usage": stack([sims, events]).writeStream.foreachBatch(self._match)}
+        return {"activation_usage": for_each_batch(stack([sims, events]), self._match)}
 
     def result(self) -> DataFrame:
         return _add_up(self._matches.read(), self._sims.columns)

@@ -1,6 +1,6 @@
 """One alert at the moment a subscriber's running weekly revenue reaches the threshold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.session import materialize, run_together
 from tollbook.sources.batches import BatchTable, KeyedTable
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.job import StreamJob
+from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.usage.cleaning import clean_events, label_events, only_dated
 from tollbook.usage.qualification import reaches
 
@@ -21,10 +21,12 @@ _BALANCE = f"{_PHONE_WEEK}, revenue {AMOUNT_SUM}, events BIGINT"
 _ALERT = f"{_PHONE_WEEK}, alert_at TIMESTAMP_NTZ, revenue_at_alert {AMOUNT_SUM}, events_at_alert BIGINT"
 
 
+def _sums() -> list[Column]:
+    return [F.sum("revenue").cast(AMOUNT_SUM).alias("revenue"), F.sum("events").alias("events")]
+
+
 def _add_up(rows: DataFrame, *also_by: str) -> DataFrame:
-    return rows.groupBy(*_KEY, *also_by).agg(
-        F.sum("revenue").cast(AMOUNT_SUM).alias("revenue"), F.sum("events").alias("events")
-    )
+    return rows.groupBy(*_KEY, *also_by).agg(*_sums())
 
 
 class ThresholdAlerts(StreamJob):
@@ -48,7 +50,7 @@ class ThresholdAlerts(StreamJob):
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         events = label_events(only_dated(clean_events(usage, self._rules.decimal_comma)), self._lookup)
         amounts = events.selectExpr(*_KEY, "received_at", f"{REVENUE} AS revenue", "1L AS events")
-        return {"threshold_alerts": amounts.writeStream.foreachBatch(self._process)}
+        return {"threshold_alerts": for_each_batch(amounts, self._process)}
 
     def flush(self) -> None:
         """Raise the alerts of the held-back instant, once the job has stopped and that instant is complete.
@@ -87,19 +89,25 @@ class ThresholdAlerts(StreamJob):
     def _first_crossings(self, arrivals: DataFrame, balances: DataFrame) -> DataFrame:
         """The first instant of each phone and week at which the running total is at the threshold.
 
-        The running total is taken first over whole minutes and then within each, so that no window has
-        to hold all the instants of a gateway.
+        The running total is taken over whole minutes first, and instant by instant only within the
+        minutes in which it may cross. No window therefore has to hold all the instants of a gateway.
         """
+        threshold = self._rules.threshold
         arrivals = arrivals.withColumn("minute", minute_number("received_at"))
         # A balance has no minute, and so sorts ahead of all arrivals.
-        minutes = _add_up(stack([arrivals, balances]), "minute")
+        minutes = (
+            stack([arrivals, balances])
+            .groupBy(*_KEY, "minute")
+            .agg(*_sums(), F.expr("sum(greatest(revenue, 0)) AS charges"))
+        )
         earlier = Window.partitionBy(*_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-        openings = minutes.select(
-            *_KEY,
-            "minute",
-            F.sum("revenue").over(earlier).cast(AMOUNT_SUM).alias("opening_revenue"),
-            F.sum("events").over(earlier).alias("opening_events"),
-        ).fillna(0, subset=["opening_revenue", "opening_events"])
+        opening = {f"opening_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("revenue", "events")}
+        was_short = (F.col("opening_events") == 0) | ~reaches(threshold, "opening_revenue")
+        openings = (
+            minutes.withColumns(opening)
+            .where(was_short & reaches(threshold, "opening_revenue + charges"))
+            .select(*_KEY, "minute", *opening)
+        )
 
         so_far = Window.partitionBy(*_KEY, "minute").orderBy("received_at")
         running = arrivals.join(openings, [*_KEY, "minute"]).select(
@@ -109,5 +117,5 @@ class ThresholdAlerts(StreamJob):
             (F.col("opening_events") + F.sum("events").over(so_far)).alias("events_at_alert"),
         )
         first = F.min(F.struct("alert_at", "revenue_at_alert", "events_at_alert")).alias("first")
-        reached = running.where(reaches(self._rules.threshold, "revenue_at_alert"))
+        reached = running.where(reaches(threshold, "revenue_at_alert"))
         return reached.groupBy(_KEY).agg(first).select(*_KEY, "first.*")

@@ -10,7 +10,7 @@ from tollbook.sources.batches import BatchTable
 from tollbook.sources.delimited import REJECTED_FILE, REJECTED_LINE, USAGE_FILES, Delivery
 from tollbook.sources.lines import number_lines
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.job import StreamJob
+from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.usage.cleaning import clean_events, only_dated
 
 _USAGE_LINE = "file_name STRING, line_no BIGINT, " + ", ".join(f"{name} STRING" for name in USAGE_FIELDS)
@@ -37,7 +37,7 @@ class UsageFileLoader(StreamJob):
         self.rejected_files = BatchTable(warehouse, "landed_usage_rejected_files", REJECTED_FILE)
 
     def writers(self, text: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"landed_usage": text.writeStream.foreachBatch(self._load)}
+        return {"landed_usage": for_each_batch(text, self._load)}
 
     def result(self) -> DataFrame:
         return self.accepted_lines.read()
@@ -91,7 +91,7 @@ class UsageDeduplicator(StreamJob):
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         records = clean_events(usage).select(self._records.columns)
-        return {"unique_usage": records.writeStream.foreachBatch(self._store_new)}
+        return {"unique_usage": for_each_batch(records, self._store_new)}
 
     def result(self) -> DataFrame:
         return self._records.read()

@@ -1,14 +1,26 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollbook.session import scratch_scope
 from tollbook.sources.warehouse import Warehouse
 
 
+def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that hands each batch's new or changed rows to ``process`` and then frees its scratch space."""
+
+    def process_and_free(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            process(rows, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(process_and_free)
+
+
 class StreamJob(ABC):
     """One or more streaming queries that write to a warehouse.
 

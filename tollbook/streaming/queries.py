@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.plans.layers import Layers
 from tollbook.session import run_together
 from tollbook.sources.feeds import Feeds
+from tollbook.sources.lines import with_archived_line_numbers
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.activations import ActivationUsage
 from tollbook.streaming.alerts import ThresholdAlerts
@@ -18,8 +19,9 @@ from tollbook.streaming.totals import LiveFact, LiveMasters, LiveWeeklyTotals, W
 
 def stream_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up usage files of mixed layouts as they land in a folder, loading each exactly once."""
-    files = Arrivals.of_files(Feeds(spark, data_dir).read("usage_lines"))
-    return replay(partial(UsageFileLoader, Warehouse.temporary(spark)), files).result()
+    archive = Feeds(spark, data_dir).read("usage_lines")
+    loader = replay(partial(UsageFileLoader, Warehouse.temporary(spark)), Arrivals.of_files(archive))
+    return with_archived_line_numbers(loader.result(), archive)
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook import filesystem
 from tollbook.functions.dates import minute_number
 from tollbook.session import scratch_folder
-from tollbook.sources import filesystem
 from tollbook.sources.lines import stream_text, write_lines
 from tollbook.streaming.job import StreamJob
 

@@ -15,7 +15,7 @@ from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize
 from tollbook.sources.batches import IS_DELETED, KeyedTable
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.job import StreamJob
+from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.usage.cleaning import clean_events, only_dated
 
 _SESSION = (
@@ -35,7 +35,7 @@ class UsageSessions(StreamJob):
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         events = only_dated(clean_events(usage)).select(PHONE, "event_time", REVENUE)
-        return {"usage_sessions": events.writeStream.foreachBatch(self._merge)}
+        return {"usage_sessions": for_each_batch(events, self._merge)}
 
     def result(self) -> DataFrame:
         return self._sessions.read()

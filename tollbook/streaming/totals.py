@@ -9,7 +9,7 @@ from tollbook.schemas import AMOUNT_SUM, DIMENSION, FACT_PHONE, PHONE, QUALIFYIN
 from tollbook.sources.batches import IS_DELETED, KeyedTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.ingest import CLEAN_RECORD
-from tollbook.streaming.job import StreamJob
+from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.subscribers.mastering import select_masters
 from tollbook.usage.cleaning import clean_events, label_events, only_dated
@@ -19,10 +19,6 @@ from tollbook.usage.totals import WEEKLY_TOTAL, weekly_totals
 CORRECTIONS = Table("week_corrections", f"{CLEAN_RECORD}, week_end_date DATE")
 
 
-def _upsert(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return changes.writeStream.outputMode("update").foreachBatch(table.apply)
-
-
 class LiveWeeklyTotals(StreamJob):
     """Keeps every phone's weekly totals current. An event updates its own week however late it comes."""
 
@@ -33,7 +29,7 @@ class LiveWeeklyTotals(StreamJob):
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         totals = weekly_totals(label_events(only_dated(clean_events(usage)), self._lookup))
-        return {"live_weekly_totals": _upsert(totals, self._totals)}
+        return {"live_weekly_totals": for_each_batch(totals, self._totals.apply)}
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -54,7 +50,7 @@ class LiveFact(StreamJob):
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         events = label_events(only_dated(clean_events(usage, self._rules.decimal_comma)), self._lookup)
         totals = weekly_totals(events, F.expr(f"sum(greatest({REVENUE}, 0)) AS charges"))
-        return {"live_fact": totals.writeStream.outputMode("update").foreachBatch(self._restate)}
+        return {"live_fact": for_each_batch(totals, self._restate)}
 
     def result(self) -> DataFrame:
         return self._fact.read()
@@ -69,7 +65,7 @@ class LiveFact(StreamJob):
 class WeekCloser(StreamJob):
     """Freezes each week's totals ``grace_days`` after its Sunday, and keeps later events as corrections.
 
-    An event is judged by its own ``received_at`` alone, so other events and batch boundaries play no part.
+    An event is late or not by its own ``received_at`` alone, so other events and batch boundaries play no part.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grace_days: int = 3):
@@ -83,7 +79,7 @@ class WeekCloser(StreamJob):
         events = only_dated(clean_events(usage, self._rules.decimal_comma))
         is_late = F.to_date("received_at") > F.date_add(WEEK, self._grace_days)
         return {
-            "on_time_totals": _upsert(self._totals(events.where(~is_late), "on_time"), self._on_time),
+            "on_time_totals": for_each_batch(self._totals(events.where(~is_late), "on_time"), self._on_time.apply),
             CORRECTIONS.name: self.warehouse.stream_into(CORRECTIONS, events.where(is_late)),
         }
 
@@ -113,7 +109,7 @@ class LiveMasters(StreamJob):
     def writers(self, *sources: DataFrame) -> dict[str, DataStreamWriter]:
         streams = {source.name: stream for source, stream in zip(SOURCE_SYSTEMS, sources, strict=True)}
         masters = select_masters(clean_records(combine_sources(streams), self._rules.priorities))
-        return {"live_dimension": _upsert(masters, self._masters)}
+        return {"live_dimension": for_each_batch(masters, self._masters.apply)}
 
     def result(self) -> DataFrame:
         return self._masters.read()

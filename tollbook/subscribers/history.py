@@ -1,8 +1,10 @@
-"""How each phone's master record changed from delivery to delivery."""
+"""How each phone's master record and owner changed over time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.functions.text import fold
+from tollbook.rules import PLACEHOLDER_PHONES
 from tollbook.schemas import FACT_PHONE, PHONE, Table
 from tollbook.subscribers.mastering import select_masters, survivorship_key
 
@@ -48,3 +50,34 @@ def regions_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
         "region AS region_now",
         "version_no IS NOT NULL AND region_then IS DISTINCT FROM region AS region_changed",
     )
+
+
+def owner_changes(records: DataFrame, max_typos: int = 2) -> DataFrame:
+    """Each time a phone was activated again under a different first and last name.
+
+    Priority beats recency in the choice of master, so a recycled number can keep its former owner as
+    master. ``master_is_outdated`` marks those changes: the reward would be addressed to the wrong person.
+    Only the best record of each activation day is compared, with that of the activation before.
+    """
+    names = {name: fold(name) for name in ("first_name", "last_name")}
+    real_phones = records.where(~F.col(PHONE).isin(*PLACEHOLDER_PHONES))
+    activations = select_masters(real_phones, "sim_activation_date").withColumns(names)
+    master_activation = F.min_by("sim_activation_date", survivorship_key()).over(Window.partitionBy(PHONE))
+    named = activations.withColumn("master_activation", master_activation).dropna(
+        subset=["sim_activation_date", *names]
+    )
+    before = F.lag(F.struct("sim_activation_date", *names)).over(
+        Window.partitionBy(PHONE).orderBy("sim_activation_date")
+    )
+    is_other_person = " AND ".join(
+        f"levenshtein({name}, before.{other}, {max_typos}) < 0" for name in names for other in names
+    )
+    changes = named.withColumn("before", before).where(is_other_person)
+    return changes.selectExpr(
+        PHONE,
+        "sim_activation_date",
+        "concat(first_name, ' ', last_name) AS new_owner",
+        "before.sim_activation_date AS former_activation_date",
+        "concat(before.first_name, ' ', before.last_name) AS former_owner",
+        "coalesce(master_activation < sim_activation_date, false) AS master_is_outdated",
+    )

@@ -43,6 +43,11 @@ def fact_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.regions_as_of(layers.qualifying_weeks, history.master_history(layers.subscribers))
 
 
+def recycled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phones that passed to another person, and those whose master is still the former owner."""
+    return history.owner_changes(Layers(spark, data_dir).subscribers)
+
+
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the sources' subscriber bases overlap, and which source supplies the master."""
     return stewardship.overlap_of_sources(Layers(spark, data_dir).subscribers)

@@ -53,27 +53,31 @@ def conflicting_attributes(records: DataFrame) -> DataFrame:
     return attributes.where("value_count > 1")
 
 
-def region_aliases(records: DataFrame, min_shared_phones: int = 2) -> DataFrame:
-    """Pairs of region names that keep appearing on the same phones, and so may name one town.
+def region_aliases(records: DataFrame) -> DataFrame:
+    """Pairs of region names that appear together on two or more phones, and so may name one town.
 
-    Records are first reduced to distinct phones and regions, and names too rare to reach the minimum
-    are removed. What is paired for a phone is thus town names in real use, never its records.
+    What is paired are a phone's distinct regions, never its records, and only those that some other phone
+    has too. The phone with the most regions makes no pairs at all: any pair that counts is also on a second
+    phone, so it only adds one to the pairs found there.
     """
-    sightings = records.where(~F.col(PHONE).isin(*PLACEHOLDER_PHONES)).select(PHONE, fold("region").alias("region"))
-    sightings = materialize(sightings.dropna().distinct())
-    sizes = sightings.groupBy("region").agg(F.count("*").alias("phones"))
-    common = join_lookup(sightings, sizes.where(F.col("phones") >= min_shared_phones), ["region"])
-    one, other = (common.selectExpr(PHONE, f"region AS region_{s}", f"phones AS phones_{s}") for s in "ab")
+    real_phones = records.where(~F.col(PHONE).isin(*PLACEHOLDER_PHONES))
+    sightings = materialize(real_phones.select(PHONE, fold("region").alias("region")).dropna().distinct())
+    widest_phone = sightings.groupBy(PHONE).count().agg(F.max_by(PHONE, "count")).first()[0]
+    is_widest = F.col(PHONE).eqNullSafe(widest_phone)
+    regions = sightings.groupBy("region").agg(F.count("*").alias("phones"), F.count_if(is_widest).alias("on_widest"))
+
+    pairable = join_lookup(sightings.where(~is_widest), regions.where("phones > 1"), ["region"])
+    one, other = (pairable.withColumnsRenamed({name: f"{name}_{side}" for name in regions.columns}) for side in "ab")
     return (
         join_spread(one, other, [PHONE], spread_by=["region_a"])
         .where("region_a < region_b")
         .groupBy("region_a", "region_b")
         .agg(
-            F.count("*").alias("shared_phones"),
+            F.expr("count(*) + max(on_widest_a * on_widest_b) AS shared_phones"),
             F.max("phones_a").alias("phones_a"),
             F.max("phones_b").alias("phones_b"),
         )
-        .where(F.col("shared_phones") >= min_shared_phones)
+        .where("shared_phones > 1")
         .withColumn("overlap", share("shared_phones", "least(phones_a, phones_b)"))
     )
 

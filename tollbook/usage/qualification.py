@@ -50,7 +50,7 @@ def with_fact_id(weeks: DataFrame) -> DataFrame:
     return number_rows(weeks, [FACT_PHONE, "reporting_date"], "fact_id")
 
 
-def judge_weeks(totals: DataFrame, dimension: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
+def assess_weeks(totals: DataFrame, dimension: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     """Every weekly total with its ``region`` and ``outcome``: ``reported``, or the first reason against."""
     regions = dimension.select(PHONE, "region", F.lit(True).alias("is_known"))
     outcome = (
