@@ -42,10 +42,9 @@ def stated_result(data_dir: str, query: str) -> pa.Table:
     return run_sql(data_dir, statement(STATED_AS.get(query, query)))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order. Only doubles may differ, slightly."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (result, expected))
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

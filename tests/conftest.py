@@ -13,12 +13,20 @@ from tollbook.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Makes tiny inputs behave like large ones: several partitions, and nothing fits a broadcast.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.tollbook.broadcastLimitBytes": "0",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
@@ -79,7 +87,13 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Makes tiny inputs behave like large ones: several partitions, and nothing fits a broadcast."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.tollbook.broadcastLimitBytes", "0")
+    for key, value in AS_ON_A_CLUSTER.items():
+        configure(key, value)
+
+
+@pytest.fixture(scope="session")
+def cluster_like_spark(spark) -> SparkSession:
+    session = spark.newSession()
+    for key, value in AS_ON_A_CLUSTER.items():
+        session.conf.set(key, value)
+    return session

@@ -30,6 +30,14 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
     assert sorted(read_lines(spark, folder).collect()) == sorted(expected)
 
 
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        deliver(tmp_path / day, usage=day)
+    expected = [("monday/usage.csv", 1, "monday"), ("tuesday/usage.csv", 1, "tuesday")]
+    assert sorted(read_lines(spark, f"{tmp_path}/").collect()) == expected
+    assert read_lines(spark, f"{tmp_path}/monday/usage.csv").collect() == [("usage.csv", 1, "monday")]
+
+
 def test_a_large_file_is_written_in_parts_and_read_back_whole(spark, tmp_path, as_on_a_cluster):
     lines = spark.range(1, 2001).selectExpr("'big=é.csv' AS file_name", "id AS line_no", "hex(hash(id)) AS line_text")
     write_lines(lines, str(tmp_path / "out"))

@@ -73,21 +73,26 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, as_on_a_cluster):
     assert sorted(map(tuple, labels)) == sorted(expected)
 
 
-def test_one_edit_signatures_pair_exactly_the_texts_one_edit_apart(spark, as_on_a_cluster):
-    words = ["".join(letters) for size in range(1, 5) for letters in product("aé📱", repeat=size)] + ["aa"] * 2
+def is_one_edit_apart(one, other):
+    longer = max(len(one), len(other))
+    return abs(len(one) - len(other)) <= 1 and any(
+        one[:at] == other[:at] and one[::-1][: longer - at - 1] == other[::-1][: longer - at - 1]
+        for at in range(longer)
+    )
+
+
+def test_one_edit_signatures_find_every_pair_and_with_narrow_gaps_no_other(spark, as_on_a_cluster):
+    words = ["".join(letters) for size in range(1, 6) for letters in product("aé📱", repeat=size)] + ["aa"] * 2
     rows = spark.createDataFrame(list(enumerate(zip(words))), "member INT, value STRUCT<w: STRING>")
-    signatures = similarity.one_edit_signatures(F.col("value.w"))
-    found = similarity.similar_pairs(rows, signatures, F.lit(0), accept=lambda score: score == 0)
-
-    def is_close(one, other):
-        longer = max(len(one), len(other))
-        return abs(len(one) - len(other)) <= 1 and any(
-            one[:at] == other[:at] and one[::-1][: longer - at - 1] == other[::-1][: longer - at - 1]
-            for at in range(longer)
-        )
-
-    expected = [(a, b) for a, b in combinations(range(len(words)), 2) if is_close(words[a], words[b])]
-    assert sorted((row.member_a, row.member_b) for row in found.collect()) == expected
+
+    def candidates(max_gaps):
+        signatures = similarity.one_edit_signatures(F.col("value.w"), max_gaps=max_gaps)
+        found = similarity.similar_pairs(rows, signatures, F.lit(0), accept=lambda score: score == 0)
+        return sorted(found.select("member_a", "member_b").collect())
+
+    expected = [(a, b) for a, b in combinations(range(len(words)), 2) if is_one_edit_apart(words[a], words[b])]
+    assert candidates(max_gaps=6) == expected
+    assert set(candidates(max_gaps=2)) > set(expected)
 
 
 def test_minhash_finds_pairs_at_the_promised_rate(spark):

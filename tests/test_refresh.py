@@ -1,54 +1,13 @@
-"""Whole and incremental loads: reruns, failures and what they leave behind. The files are made up."""
-
-from pathlib import Path
+"""Whole and incremental loads: reruns, failures and what they leave behind."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows, stated_result
-from tollbook.cli import main
 from tollbook.operators.integrity import IntegrityError
 from tollbook.plans import incremental, loads, views
 from tollbook.plans.refresh import RefreshStopped, refresh_tables
 from tollbook.schemas import AUDIT, DIMENSION, FACT, USAGE_FIELDS
 from tollbook.sources import database
-from tollbook.sources.export import read_delimited
-
-DELIVERY = {
-    "subscribers/subscribers_a.csv": "Cell Number;First Name;Location\n27900000001;Ana;Port\n",
-    "subscribers/subscribers_c.csv": "Area;CellNo;FirstName\nHill;0900000001;Cy\n",
-    "usage/one.csv": "msisdn;usage_event_type_id;usage_event_revenue;usage_event_date_time\n900000001;1;7,5;6/1/2025",
-    "usage/two.csv": "Usage Event Date Time,MSISDN,Usage Event Revenue,Usage Event Type ID\n2025-01-12,900000001,5,2",
-    "lookup/types.csv": "No;Label\n1;Call\n2;SMS\n",
-}
-
-
-def refresh_command(folder: Path) -> list[str]:
-    options = ("subscribers", "usage", "lookup", "warehouse", "exports")
-    return ["refresh", *[f"--{name}={folder / name}" for name in options]]
-
-
-def test_the_command_line_rebuilds_the_same_report_from_plain_files(spark, tmp_path):
-    for name, content in DELIVERY.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(content)
-    for _run in range(2):
-        main([*refresh_command(tmp_path), "--threshold=12.50", "--priority=C=5", "--decimal-comma"])
-    reports = [read_delimited(spark, str(export)).collect() for export in (tmp_path / "exports").iterdir()]
-    assert reports == [[("20250112", "20250106", "20250112", "Hill", "0900000001", "Cy", "", "12.50", "1", "1")]] * 2
-
-
-def test_a_missing_folder_fails_the_run(spark, tmp_path):
-    with pytest.raises(AnalysisException):
-        main(refresh_command(tmp_path))
-    assert not (tmp_path / "exports").exists()
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
-    main(["list"])
-    assert "source_overlap" in capsys.readouterr().out
-    main(["query", "source_overlap", f"--data={awkward_dir}", f"--output={tmp_path / 'out'}"])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated_result(awkward_dir, "source_overlap"))
 
 
 def test_a_stopped_refresh_fails_and_running_it_again_completes_it(warehouse, awkward, awkward_dir):

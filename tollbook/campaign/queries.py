@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.campaign import audiences, behaviour, funnel, loyalty, revenue
 from tollbook.plans.layers import Layers
 from tollbook.rules import CAMPAIGN_SUNDAYS
-from tollbook.session import materialize, scratch_folder
+from tollbook.session import materialize, output_folder
 from tollbook.sources.export import export_delimited
 
 
@@ -22,7 +22,7 @@ def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the campaign by week, region, both and overall, and export that under upper-case headers."""
     summary = materialize(revenue.summary_at_all_levels(Layers(spark, data_dir).qualifying_weeks))
-    export_delimited(summary, scratch_folder(spark, "exports"), "executive_summary", upper_case_headers=True)
+    export_delimited(summary, output_folder(spark, "exports"), "executive_summary", upper_case_headers=True)
     return summary
 
 

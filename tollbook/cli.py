@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from tollbook.catalog import ready_made_queries
+from tollbook.plans.layers import Layers
 from tollbook.plans.refresh import DeliveryFolders, refresh_from_files
 from tollbook.rules import DEFAULT_PRIORITIES, DEFAULT_THRESHOLD, Rules
-from tollbook.session import build_session
+from tollbook.session import OUTPUT_FOLDER_SETTING, build_session
 from tollbook.sources.warehouse import Warehouse
+from tollbook.streaming.launch import JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,18 +24,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse, options.database)
     folders = DeliveryFolders(options.subscribers, options.usage, options.lookup)
-    rules = Rules(options.threshold, {**DEFAULT_PRIORITIES, **dict(options.priority)}, options.decimal_comma)
-    refresh_from_files(warehouse, folders, options.exports, rules)
+    refresh_from_files(_warehouse(options), folders, options.exports, _rules(options))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    job, streams = JOBS[options.job](warehouse, Layers(warehouse.spark, options.data, _rules(options)))
+    if options.every:
+        job.start(*streams, processingTime=options.every)
+        warehouse.spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(*streams)
+        job.result().show(truncate=40)
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = ready_made_queries()[options.name](build_session(), options.data)
+    spark, query = build_session().newSession(), ready_made_queries()[options.name]
     if options.output:
-        result.write.parquet(options.output)
+        spark.conf.set(OUTPUT_FOLDER_SETTING, options.output)
+        query(spark, options.data).write.parquet(f"{options.output}/{options.name}")
     else:
-        result.show(truncate=40)
+        query(spark, options.data).show(truncate=40)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -41,6 +53,14 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.database)
+
+
+def _rules(options: argparse.Namespace) -> Rules:
+    return Rules(options.threshold, {**DEFAULT_PRIORITIES, **dict(options.priority)}, options.decimal_comma)
+
+
 def _priority(text: str) -> tuple[str, int]:
     source, _, priority = text.partition("=")
     if source not in DEFAULT_PRIORITIES or not priority.removeprefix("-").isdecimal():
@@ -54,29 +74,40 @@ def _amount(text: str) -> Decimal:
     return Decimal(text)
 
 
+def _load_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    options.add_argument("--database", help="name of the warehouse in Spark's catalog")
+    options.add_argument("--threshold", type=_amount, default=DEFAULT_THRESHOLD, help="qualifying weekly revenue")
+    options.add_argument(
+        "--priority", type=_priority, action="append", default=[], metavar="SOURCE=N", help="a source's priority"
+    )
+    options.add_argument("--decimal-comma", action="store_true", help="read a revenue like 12,50 as 12.50")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tollbook", description="Subscriber and usage analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", help="rebuild the warehouse and the report from delivered files")
+    refresh = commands.add_parser("refresh", parents=[_load_options()], help="rebuild everything from delivered files")
     refresh.set_defaults(command=_refresh)
     refresh.add_argument("--subscribers", required=True, help="folder of subscriber files")
     refresh.add_argument("--usage", required=True, help="folder of usage files")
     refresh.add_argument("--lookup", required=True, help="folder of the usage type file")
-    refresh.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
-    refresh.add_argument("--exports", required=True, help="folder in which the report's own folder is made")
-    refresh.add_argument("--database", help="name of the warehouse in Spark's catalog")
-    refresh.add_argument("--threshold", type=_amount, default=DEFAULT_THRESHOLD, help="qualifying weekly revenue")
-    refresh.add_argument(
-        "--priority", type=_priority, action="append", default=[], metavar="SOURCE=N", help="a source's priority"
-    )
-    refresh.add_argument("--decimal-comma", action="store_true", help="read a revenue like 12,50 as 12.50")
+    refresh.add_argument("--exports", required=True, help="folder in which each report gets its own folder")
+
+    stream = commands.add_parser("stream", parents=[_load_options()], help="run a streaming job")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("--data", required=True, help="folder of the feeds; a streamed feed is a folder that grows")
+    stream.add_argument("--every", help="keep running at an interval like '5 minutes'; without it, catch up and stop")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of those that 'list' shows")
     query.add_argument("--data", required=True, help="folder of the Parquet feeds")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
+    query.add_argument("--output", help="folder that keeps the result, tables and exports; without it, rows are shown")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

@@ -15,7 +15,7 @@ def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily, seven-day and 28-day distinct active phones from small stored daily summaries."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.fresh(spark)
     warehouse.reload(reach.DAILY_SKETCHES, reach.daily_sketches(Layers(spark, data_dir).dated_events))
     return reach.rolling_reach(warehouse.read(reach.DAILY_SKETCHES))
 
@@ -32,6 +32,6 @@ def approx_heavy_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unknown_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen usage for phones without a subscriber, against a compact stored summary of the known ones."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
     warehouse.reload(screening.PHONE_FILTER, screening.phone_filter(layers.dimension))
     return screening.unknown_phones(layers.events, warehouse.read(screening.PHONE_FILTER))

@@ -1,7 +1,7 @@
 """Screening usage for unknown phones with a Bloom filter of the known ones.
 
-The filter is a table of 64-bit words, and a phone's bits all lie in one word. It is built and probed
-by ordinary aggregations and joins, so it has no size limit and never passes through one machine.
+The filter is a table of blocks of 64-bit words, and a phone's bits all lie in one word. It is built and
+probed by ordinary aggregations and joins, so it has no size limit.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,47 +10,47 @@ from pyspark.sql import functions as F
 from tollbook.operators.joins import fits_broadcast
 from tollbook.schemas import PHONE, REVENUE, Table
 
-PHONE_FILTER = Table("known_phone_filter", "word_no BIGINT, bits BIGINT, word_count BIGINT")
+PHONE_FILTER = Table("known_phone_filter", "block_no BIGINT, words ARRAY<BIGINT>, block_count BIGINT")
 
 # Four bytes a phone, which lets about one unknown phone in two thousand pass for a known one.
-_PHONES_PER_WORD = 2
+_WORDS_PER_BLOCK = 32
+_PHONES_PER_BLOCK = 64
 _BITS_PER_PHONE = 8
 
 
-def _word_no(word_count: int) -> Column:
-    return F.pmod(F.xxhash64(PHONE), F.lit(word_count))
-
-
-def _phone_bits() -> Column:
-    # Every six bits of a second hash choose one of the word's 64.
-    choices = (f"int(shiftright(xxhash64({PHONE}, 1), {6 * index}) & 63)" for index in range(_BITS_PER_PHONE))
-    return F.expr(" | ".join(f"shiftleft(1L, {choice})" for choice in choices))
-
-
 def phone_filter(dimension: DataFrame) -> DataFrame:
-    """The filter's words for all phones of the dimension."""
-    word_count = dimension.count() // _PHONES_PER_WORD + 1
-    words = dimension.groupBy(_word_no(word_count).alias("word_no")).agg(F.bit_or(_phone_bits()).alias("bits"))
-    return words.withColumn("word_count", F.lit(word_count))
+    """The filter's blocks for all phones of the dimension."""
+    block_count = dimension.count() // _PHONES_PER_BLOCK + 1
+    words = [F.expr(f"bit_or(if(word_no = {word_no}, bits, 0L))") for word_no in range(_WORDS_PER_BLOCK)]
+    blocks = dimension.withColumns(_address(block_count)).groupBy("block_no").agg(F.array(*words).alias("words"))
+    return blocks.withColumn("block_count", F.lit(block_count))
 
 
-def unknown_phones(events: DataFrame, words: DataFrame) -> DataFrame:
+def unknown_phones(events: DataFrame, blocks: DataFrame) -> DataFrame:
     """The exact usage of each phone that the filter proves unknown. A known phone never appears.
 
     A filter that is small enough to broadcast removes the known phones' events before any shuffle. A
     larger one meets the events after they are summed per phone.
     """
-    word_count = words.agg(F.max("word_count")).first()[0] or 1
-    words = words.drop("word_count")
+    address = _address(blocks.agg(F.max("block_count")).first()[0] or 1)
 
     def screen(rows: DataFrame, against: DataFrame) -> DataFrame:
-        probed = rows.withColumn("word_no", _word_no(word_count)).join(against, "word_no", "left")
-        unset_bits = _phone_bits().bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-        return probed.where(unset_bits != 0).select(rows.columns)
+        probed = rows.withColumns(address).join(against, "block_no", "left")
+        return probed.where("coalesce(words[word_no], 0) & bits != bits").select(rows.columns)
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(PHONE).agg(F.count("*").alias("event_count"), F.sum(REVENUE).alias("revenue"))
 
-    if fits_broadcast(words):
-        return total(screen(events, F.broadcast(words)))
-    return screen(total(events), words)
+    if fits_broadcast(blocks):
+        return total(screen(events, F.broadcast(blocks)))
+    return screen(total(events), blocks)
+
+
+def _address(block_count: int) -> dict[str, Column]:
+    """A phone's block, word and bits, from three hashes. Every six bits of the last choose one of 64."""
+    choices = (f"int(shiftright(xxhash64({PHONE}, 2), {6 * index}) & 63)" for index in range(_BITS_PER_PHONE))
+    return {
+        "block_no": F.expr(f"pmod(xxhash64({PHONE}, 0), {block_count})"),
+        "word_no": F.expr(f"int(pmod(xxhash64({PHONE}, 1), {_WORDS_PER_BLOCK}))"),
+        "bits": F.expr(" | ".join(f"shiftleft(1L, {choice})" for choice in choices)),
+    }

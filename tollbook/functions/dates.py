@@ -1,5 +1,7 @@
 """Dates, event times and Monday-to-Sunday weeks. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,6 +76,11 @@ def completed_years(born: str, day: str) -> Column:
     return F.expr(f"if({born} <= {day}, year({day}) - year({born}) - if({before_birthday}, 1, 0), NULL)")
 
 
+def wall_clock(moment: datetime | None) -> Column:
+    """A literal time without a zone. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def minute_number(moment: str) -> Column:
     """Whole minutes on the wall clock from 1970 to a date or timestamp."""
     clock = f"CAST({moment} AS TIMESTAMP_NTZ)"

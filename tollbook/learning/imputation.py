@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import parse_comma_amount
+from tollbook.operators.columns import evaluated_once
 from tollbook.operators.joins import join_lookup, join_spread
 from tollbook.schemas import PHONE, REVENUE, TYPE_ID
-from tollbook.session import materialize
+from tollbook.session import materialize, run_together
 from tollbook.usage.cleaning import clean_events
 
 # A phone's own charges count as much as the type's median once it has this many.
@@ -24,34 +25,38 @@ def estimate_defaulted_revenue(usage: DataFrame) -> DataFrame:
     ``comma_revenue`` is the true amount where only a decimal comma hid it. The model never sees it, so it
     serves to measure the estimates.
     """
-    events = clean_events(usage.withColumn("comma_revenue", parse_comma_amount(REVENUE)))
-    events = events.withColumn("tariff", F.expr(f"coalesce(string({TYPE_ID}), 'untyped')"))
-    events = materialize(
-        events.selectExpr(
-            "record_id",
-            PHONE,
-            TYPE_ID,
-            "tariff",
-            "comma_revenue",
-            f"if(revenue_defaulted, NULL, double({REVENUE})) AS charge",
-        )
+    events = clean_events(usage.withColumn("comma_revenue", parse_comma_amount(REVENUE))).select(
+        "record_id",
+        PHONE,
+        TYPE_ID,
+        "comma_revenue",
+        F.expr(f"coalesce(string({TYPE_ID}), 'untyped') AS tariff"),
+        evaluated_once(F.expr(f"if(revenue_defaulted, NULL, double({REVENUE}))")).alias("charge"),
     )
     readable = events.where("charge IS NOT NULL")
-    quartiles = materialize(readable.rollup("tariff").agg(F.percentile_approx("charge", [0.25, 0.5, 0.75]).alias("q")))
-    overall = quartiles.where("tariff IS NULL").first()
-    # A fixed price is the same for everyone. Only metered charges tell phones apart.
-    tariffs = quartiles.selectExpr("tariff", "q[1] AS median", "q[0] > 0 AND q[0] < q[2] AS is_metered")
-
-    log_ratio = f"greatest(least(ln(charge / median), {_MAX_LOG_RATIO}), -{_MAX_LOG_RATIO})"
-    habits = (
-        join_lookup(readable.where("charge > 0"), tariffs.where("is_metered"), ["tariff"])
-        .groupBy(PHONE)
-        .agg(F.expr(f"exp(sum({log_ratio}) / (count(*) + {_PRIOR_EVENTS})) AS factor"))
+    tariffs, unreadable = run_together(
+        usage.sparkSession,
+        lambda: materialize(_tariffs(readable)),
+        lambda: materialize(events.where("charge IS NULL").distinct()),
     )
-    unreadable = join_lookup(events.where("charge IS NULL").distinct(), tariffs, ["tariff"], "left")
+    overall = tariffs.where("tariff IS NULL").first()
     estimate = F.coalesce(
-        F.expr("median * if(is_metered, coalesce(factor, 1), 1)"), F.lit(overall.q[1] if overall else 0.0)
-    )
-    return join_spread(unreadable, habits, [PHONE], spread_by=["record_id"], how="left").select(
-        "record_id", PHONE, TYPE_ID, estimate.alias("estimated_revenue"), "comma_revenue"
+        F.expr("median * if(is_metered, coalesce(factor, 1), 1)"), F.lit(overall.median if overall else 0.0)
     )
+    priced = join_lookup(unreadable, tariffs, ["tariff"], "left")
+    scaled = join_spread(priced, _phone_factors(readable, tariffs), [PHONE], spread_by=["record_id"], how="left")
+    return scaled.select("record_id", PHONE, TYPE_ID, estimate.alias("estimated_revenue"), "comma_revenue")
+
+
+def _tariffs(readable: DataFrame) -> DataFrame:
+    """Each type's median charge, and under a null tariff that of all types."""
+    quartiles = readable.rollup("tariff").agg(F.percentile_approx("charge", [0.25, 0.5, 0.75]).alias("quartiles"))
+    is_metered = "0 < quartiles[0] AND quartiles[0] < quartiles[2] AS is_metered"
+    return quartiles.selectExpr("tariff", "quartiles[1] AS median", is_metered)
+
+
+def _phone_factors(readable: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """How each phone's metered charges compare with the medians. A fixed price is the same for everyone."""
+    log_ratio = f"greatest(least(ln(charge / median), {_MAX_LOG_RATIO}), -{_MAX_LOG_RATIO})"
+    metered = join_lookup(readable.where("charge > 0"), tariffs.where("is_metered"), ["tariff"])
+    return metered.groupBy(PHONE).agg(F.expr(f"exp(sum({log_ratio}) / (count(*) + {_PRIOR_EVENTS})) AS factor"))

@@ -20,7 +20,7 @@ def predict_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
     events = layers.dated_labelled_events
     scored = propensity.qualification_probabilities(events, layers.dimension, CAMPAIGN_SUNDAYS[-1])
     quality = probability_quality(scored, "probability", "qualified")
-    report_quality(Warehouse.temporary(spark), "qualification", quality)
+    report_quality(Warehouse.fresh(spark), "qualification", quality)
     return scored
 
 
@@ -28,13 +28,13 @@ def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score active subscribers by their risk of three silent weeks, and report how well that went."""
     layers, as_of = Layers(spark, data_dir), CAMPAIGN_SUNDAYS[-1] - timedelta(weeks=CHURN_WEEKS)
     scored = propensity.churn_risks(layers.dated_events, layers.dimension, as_of, CHURN_WEEKS)
-    report_quality(Warehouse.temporary(spark), "churn", probability_quality(scored, "churn_risk", "churned"))
+    report_quality(Warehouse.fresh(spark), "churn", probability_quality(scored, "churn_risk", "churned"))
     return scored
 
 
 def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from clerks' verdicts whether two records are one person, and score the pairs still pending."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
     compared = matching.compare_reviewed_records(layers.feeds.read("match_reviews"), layers.subscribers)
     warehouse.reload(matching.UNMATCHED_REVIEWS, compared.where("NOT both_exist"))
     scored = matching.score_reviews(compared, TEST_VERDICTS_FROM)
@@ -46,14 +46,14 @@ def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster subscribers into four marketing segments, and store each segment's size and mean habits."""
     segmented = segments.segment_subscribers(Layers(spark, data_dir).subscriber_weeks)
-    Warehouse.temporary(spark).reload(segments.SEGMENTS, segments.describe_segments(segmented))
+    Warehouse.fresh(spark).reload(segments.SEGMENTS, segments.describe_segments(segmented))
     return segmented
 
 
 def forecast_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next week's qualifying revenue per region, and report its error against a four-week mean's."""
     forecasts = forecast.region_forecasts(Layers(spark, data_dir).qualifying_weeks, CAMPAIGN_SUNDAYS[-1])
-    report_quality(Warehouse.temporary(spark), "region_revenue", forecast.forecast_quality(forecasts))
+    report_quality(Warehouse.fresh(spark), "region_revenue", forecast.forecast_quality(forecasts))
     return forecasts
 
 

@@ -17,27 +17,30 @@ from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
 from tollbook.session import materialize, shuffle_partitions
 
+_ITEMS_PER_TASK = 5000
+
 
 def fingerprint(value: Column) -> Column:
     """A 128-bit digest that stands in for a struct of any size in shuffles. Null stays null."""
     return F.unhex(F.md5(F.to_json(value)))
 
 
-def one_edit_signatures(text: Column, *context: Column) -> Column:
-    """Signatures shared exactly by the texts within one edit of each other in an equal ``context``.
+def one_edit_signatures(text: Column, *context: Column, max_gaps: int = 4096) -> Column:
+    """Signatures that all non-empty texts within one edit of each other share, in an equal ``context``.
 
-    A signature is the text with one gap in it: the gap either swallows a code point or stands between
-    two. A replacement makes two swallowing gaps equal, an insertion one gap of each kind.
+    A signature is the text around one gap, which stands for a code point that was replaced, or that only
+    the longer text has. A text of more than ``max_gaps`` code points gets wider gaps, so that the work
+    stays linear in its length; it then loses no match but may meet some that aren't.
     """
 
-    def gaps(swallowed: int) -> Column:
-        positions = F.sequence(F.lit(0), F.length(text) - swallowed)
+    def gaps(longer_length: Column) -> Column:
+        width = F.ceil(longer_length / max_gaps).cast("int")
         return F.transform(
-            positions,
-            lambda at: F.xxhash64(*context, at, F.left(text, at), F.substr(text, at + (1 + swallowed))),
+            F.sequence(F.lit(0), longer_length - 1, width),
+            lambda at: F.xxhash64(*context, longer_length, F.left(text, at), F.right(text, longer_length - at - width)),
         )
 
-    return F.concat(gaps(swallowed=0), gaps(swallowed=1))
+    return F.concat(gaps(F.length(text)), gaps(F.length(text) + 1))
 
 
 def minhash_signatures(pieces: Column, context: Column, bands: int, hashes_per_band: int) -> Column:
@@ -83,7 +86,7 @@ def similar_pairs(
 
 def _candidates(items: DataFrame, signatures: Column) -> DataFrame:
     # Items are small next to their signatures, so their size alone would give this step too few tasks.
-    spread = items.repartition(shuffle_partitions(items.sparkSession), "no")
+    spread = items.repartition(min(items.count() // _ITEMS_PER_TASK + 1, shuffle_partitions(items.sparkSession)), "no")
     signed = materialize(spread.select("no", F.explode(signatures).alias("signature")))
     # Most signatures belong to one item, and are dropped before the wider join.
     shared = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"))

@@ -118,7 +118,8 @@ class WeeklyFact:
 
     def _restate(self, increment: DataFrame, increment_id: int) -> None:
         replaced_weeks = self._weeks_of(increment_id)
-        self._increments.write(increment, increment_id)
+        # In order of week, so that Parquet's statistics let later merges skip the weeks they don't touch.
+        self._increments.write(increment.sortWithinPartitions(WEEK), increment_id)
         weeks = sorted({*replaced_weeks, *self._weeks_of(increment_id)})
         totals = (
             self._increments.read()

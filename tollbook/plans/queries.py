@@ -1,4 +1,4 @@
-"""Ready-made warehouse jobs over the feeds in ``data_dir``. Each runs in a temporary warehouse.
+"""Ready-made warehouse jobs over the feeds in ``data_dir``. Each runs in a fresh warehouse.
 
 The incremental jobs first load what had arrived before ``CUTOVER`` and then take in the rest.
 """
@@ -14,7 +14,7 @@ from tollbook.plans import incremental, loads, refresh, views
 from tollbook.plans.layers import Layers
 from tollbook.quality.reconciliation import rows_per_subscriber
 from tollbook.schemas import AUDIT, CORE_TABLES, DIMENSION, FACT, FACT_PHONE
-from tollbook.session import materialize, run_together, scratch_folder
+from tollbook.session import materialize, output_folder, run_together
 from tollbook.sources.database import Database, publish_star, read_published_report
 from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_FILES, USAGE_FILES
 from tollbook.sources.feeds import Feeds
@@ -29,7 +29,7 @@ DATABASE_URL_SETTING = "spark.tollbook.databaseUrl"
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six core tables, load staging, create them again, and describe what is stored."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.fresh(spark)
     loads.create_tables(warehouse)
     loads.stage_feeds(warehouse, Feeds(spark, data_dir).subscribers())
     loads.create_tables(warehouse)
@@ -38,12 +38,12 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the audit table: every cleaned record, with exactly one master flagged per phone."""
-    return _store_audit(Warehouse.temporary(spark), Feeds(spark, data_dir))
+    return _store_audit(Warehouse.fresh(spark), Feeds(spark, data_dir))
 
 
 def subscriber_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension from the stored audit table: one whole master record per phone."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.fresh(spark)
     audit = _store_audit(warehouse, Feeds(spark, data_dir))
     return loads.prepare_dimension(loads.flagged_masters(audit)).store(warehouse)
 
@@ -51,19 +51,19 @@ def subscriber_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualifying_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of known subscribers' weeks at or above the threshold."""
     layers = Layers(spark, data_dir)
-    return _store_fact(Warehouse.temporary(spark), layers, layers.dimension)
+    return _store_fact(Warehouse.fresh(spark), layers, layers.dimension)
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, and export marketing's ordered report of qualifying subscribers from it."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
     masters = materialize(layers.dimension)
     run_together(
         spark,
         lambda: loads.prepare_dimension(masters).store(warehouse),
         lambda: _store_fact(warehouse, layers, masters),
     )
-    return refresh.publish_report(warehouse, scratch_folder(spark, "exports"))
+    return refresh.publish_report(warehouse, output_folder(spark, "exports"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     archives = [feeds.read(kind.name) for kind in (SUBSCRIBER_FILES, USAGE_FILES, LOOKUP_FILES)]
     folders = refresh.DeliveryFolders(*run_together(spark, *[partial(restore_files, a) for a in archives]))
-    return refresh.refresh_from_files(Warehouse.temporary(spark), folders, scratch_folder(spark, "exports"))
+    return refresh.refresh_from_files(Warehouse.fresh(spark), folders, output_folder(spark, "exports"))
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop a refresh between dimension and fact, run it again, and count what is stored."""
-    folder, layers = scratch_folder(spark, "warehouse"), Layers(spark, data_dir)
+    folder, layers = output_folder(spark, "warehouse"), Layers(spark, data_dir)
     earlier_records, _ = _split_at_cutover(layers.raw_subscribers, "delivery_date")
     earlier_usage, _ = _split_at_cutover(layers.raw_usage, "received_at")
     refresh.refresh_tables(Warehouse(spark, folder), earlier_records, earlier_usage, layers.lookup)
@@ -103,13 +103,13 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database(url) if url else Database.embedded(spark)
     layers = Layers(spark, data_dir)
     dimension, fact = run_together(spark, lambda: materialize(layers.dimension), lambda: layers.fact)
-    publish_star(database, Warehouse.temporary(spark), dimension, fact)
+    publish_star(database, Warehouse.fresh(spark), dimension, fact)
     return read_published_report(spark, database)
 
 
 def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the views, append usage afterwards, and query the report view, which includes it."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
     earlier, later = _split_at_cutover(layers.raw_usage, "received_at")
     run_together(
         spark,
@@ -124,7 +124,7 @@ def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append later subscriber deliveries to a stored table by column name, continuing its key."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.fresh(spark)
     deliveries = _split_at_cutover(Layers(spark, data_dir).subscribers, "delivery_date")
     for load_no, records in enumerate(deliveries, start=1):
         incremental.append_delivery(warehouse, records, load_no)
@@ -134,7 +134,7 @@ def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later subscriber records into a stored dimension, and say what happened to each phone."""
     earlier, later = _split_at_cutover(Layers(spark, data_dir).subscribers, "delivery_date")
-    dimension = incremental.MergedDimension(Warehouse.temporary(spark))
+    dimension = incremental.MergedDimension(Warehouse.fresh(spark))
     dimension.merge(earlier)
     before = dimension.read()
     dimension.merge(later)
@@ -145,7 +145,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later usage into a stored fact, restating the old weeks that late events and refunds touch."""
     layers = Layers(spark, data_dir)
     earlier, later = _split_at_cutover(layers.raw_usage, "received_at")
-    fact = incremental.WeeklyFact(Warehouse.temporary(spark), layers.dimension, layers.lookup)
+    fact = incremental.WeeklyFact(Warehouse.fresh(spark), layers.dimension, layers.lookup)
     fact.merge(earlier, increment_id=0)
     before = materialize(fact.read())
     fact.merge(later, increment_id=1)
@@ -155,7 +155,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_decimal_comma_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover revenue lost to decimal commas, and show who gains or loses qualification by it."""
     layers = Layers(spark, data_dir)
-    fact = incremental.WeeklyFact(Warehouse.temporary(spark), layers.dimension, layers.lookup)
+    fact = incremental.WeeklyFact(Warehouse.fresh(spark), layers.dimension, layers.lookup)
     fact.merge(layers.raw_usage, increment_id=0)
     before = materialize(fact.read())
     fact.recover_decimal_commas(layers.raw_usage)

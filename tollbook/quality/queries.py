@@ -30,7 +30,7 @@ def check_column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many rows enter, pass and drop out of each stage of a refresh."""
-    warehouse, layers = Warehouse.temporary(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
     stages = {
         AUDIT: metrics.subscriber_counts(layers.subscribers),
         DIMENSION: metrics.dimension_counts(layers.dimension),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.tollbook.outputFolder"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,6 +83,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a ready-made query's tables or exports: kept below ``spark.tollbook.outputFolder``, if set."""
+    kept = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    return f"{kept}/{purpose}-{uuid.uuid4().hex}" if kept else scratch_folder(spark, purpose)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, for applications that run for weeks."""

@@ -19,6 +19,11 @@ class Feeds:
         """All rows of one feed."""
         return self.spark.read.schema(FEEDS[feed]).parquet(f"{self.folder}/{feed}.parquet")
 
+    def stream(self, feed: str) -> DataFrame:
+        """The rows of a feed that is a folder, as its files arrive."""
+        files = self.spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", True)
+        return files.parquet(f"{self.folder}/{feed}.parquet")
+
     def subscribers(self) -> dict[str, DataFrame]:
         """Each source system's subscriber records, by the system's name."""
         return {source.name: self.read(source.feed) for source in SOURCE_SYSTEMS}

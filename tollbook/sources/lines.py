@@ -1,32 +1,33 @@
 """Text files as numbered lines, and back.
 
-Lines are rows of ``file_name``, ``line_no`` and ``line_text``. A file is either one plain file or,
-when many tasks wrote it, a folder ``parts_of=<name>`` whose parts follow each other in name order.
-File names must be unique within a delivery.
+Lines are rows of ``file_name``, ``line_no`` and ``line_text``. A file is either a plain file, named by
+its path within the delivery's folder, or, when many tasks wrote it, a folder ``parts_of=<name>`` whose
+parts follow each other in name order.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tollbook import filesystem
 from tollbook.operators.joins import join_lookup
 from tollbook.operators.ranking import rank_in_groups
 from tollbook.session import materialize, scratch_folder
 
 _PARTS_OF = "parts_of"
-_READ_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
-_SCAN_COLUMNS = ("value", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file below ``folder``, numbered from 1 within each file."""
-    return number_lines(spark.read.options(**_READ_OPTIONS).text(folder).selectExpr(*_SCAN_COLUMNS))
+    return number_lines(_scan(spark.read, folder))
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land below ``folder`` as a stream. Pass each batch to :func:`number_lines`."""
-    return spark.readStream.options(**_READ_OPTIONS).text(folder).selectExpr(*_SCAN_COLUMNS)
+    return _scan(spark.readStream, folder)
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -37,9 +38,9 @@ def number_lines(scan: DataFrame) -> DataFrame:
     """
     counted = materialize(scan.withColumn("tick", F.monotonically_increasing_id()))
     blocks = (
-        counted.groupBy("path", "block_start")
+        counted.groupBy("folder_depth", "path", "block_start")
         .agg(F.count("*").alias("block_lines"), F.min("tick").alias("first_tick"))
-        .withColumn("file_name", _file_name("path"))
+        .withColumn("file_name", _file_name())
     )
     so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "block_start")
     offset = F.sum("block_lines").over(so_far) - F.col("block_lines") + 1 - F.col("first_tick")
@@ -83,12 +84,22 @@ def with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame
     return restored.join(numbers, ["file_name", "position"]).select(rows.columns)
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    text = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    depth = len(re.split("/+", filesystem.qualified(text.sparkSession, folder).rstrip("/")))
+    return text.selectExpr(
+        "value", f"{depth} AS folder_depth", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
+    )
+
+
 def _unescape(text: Column) -> Column:
     """Undo the percent escapes of a URI or a partition folder, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name(uri: str) -> Column:
-    path = _unescape(F.col(uri))
+def _file_name() -> Column:
+    path = _unescape(F.col("path"))
+    steps_below_folder = F.greatest(F.size(F.split(path, "/+")) - F.col("folder_depth"), F.lit(1))
+    relative = F.array_join(F.slice(F.split(path, "/+"), -steps_below_folder, steps_below_folder), "/")
     whole = F.regexp_extract(path, f"/{_PARTS_OF}=([^/]+)/[^/]+$", 1)
-    return F.when(whole != "", F.url_decode(_unescape(whole))).otherwise(F.substring_index(path, "/", -1))
+    return F.when(whole != "", F.url_decode(_unescape(whole))).otherwise(relative)

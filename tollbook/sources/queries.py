@@ -36,7 +36,7 @@ def usage_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered lines that can't be loaded, with the reason, so that none is lost silently."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
 
     def quarantine(kind: FileKind) -> None:
         Delivery(feeds.read(kind.name), kind).quarantine(warehouse)
@@ -48,7 +48,7 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each source system's subscriber files in its own all-text staging table."""
     archive = Feeds(spark, data_dir).read(SUBSCRIBER_FILES.name)
-    staged = stage_subscriber_files(Warehouse.temporary(spark), restore_files(archive))
+    staged = stage_subscriber_files(Warehouse.fresh(spark), restore_files(archive))
     return with_archived_line_numbers(staged, archive)
 
 
@@ -64,5 +64,5 @@ def read_lookup_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_restored_files(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     archive = Feeds(spark, data_dir).read(kind.name)
-    rows = load_files(Warehouse.temporary(spark), restore_files(archive), kind)
+    rows = load_files(Warehouse.fresh(spark), restore_files(archive), kind)
     return with_archived_line_numbers(rows, archive)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tollbook import filesystem
 from tollbook.operators.columns import conform, distinct_dates, stack
 from tollbook.schemas import Table
-from tollbook.session import materialize, scratch_folder
+from tollbook.session import materialize, output_folder
 
 PartitionValue = str | int | date
 
@@ -39,9 +39,9 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.folder)}")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse on shared storage that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def fresh(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in a new output folder."""
+        return cls(spark, output_folder(spark, "warehouse"))
 
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds one of this warehouse's tables or views."""

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
-from tollbook.rules import SOURCE_SYSTEMS
+from tollbook.rules import DEFAULT_RULES, SOURCE_SYSTEMS, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize, run_together
 from tollbook.sources.batches import BatchTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.subscribers.cleaning import clean_records, combine_sources
-from tollbook.usage.cleaning import clean_events, only_dated
+from tollbook.usage.cleaning import only_dated
 
 _SIM = "source_system_name STRING, uniqueid BIGINT, cell_phone_number STRING, sim_activation_date DATE"
 _USAGE = f"first_event_time TIMESTAMP_NTZ, event_count BIGINT, revenue {AMOUNT_SUM}"
@@ -37,8 +37,8 @@ class ActivationUsage(StreamJob):
     Takes the usage stream, then one stream per source system in their usual order.
     """
 
-    def __init__(self, warehouse: Warehouse, days: int = 7):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, days: int = 7):
+        super().__init__(warehouse, rules)
         self._days = days
         self._sims = BatchTable(warehouse, "activated_sims", _SIM)
         self._daily = BatchTable(warehouse, "daily_usage", f"cell_phone_number STRING, event_date DATE, {_USAGE}")
@@ -47,7 +47,7 @@ class ActivationUsage(StreamJob):
     def writers(self, usage: DataFrame, *sources: DataFrame) -> dict[str, DataStreamWriter]:
         streams = {source.name: stream for source, stream in zip(SOURCE_SYSTEMS, sources, strict=True)}
         sims = clean_records(combine_sources(streams)).select(self._sims.columns)
-        events = only_dated(clean_events(usage)).selectExpr(
+        events = only_dated(self._cleaned(usage)).selectExpr(
             PHONE, "event_date", "event_time AS first_event_time", "1L AS event_count", f"{REVENUE} AS revenue"
         )
         return {"activation_usage": for_each_batch(stack([sims, events]), self._match)}

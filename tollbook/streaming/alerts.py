@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import minute_number
+from tollbook.functions.dates import minute_number, wall_clock
 from tollbook.operators.columns import stack
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
@@ -12,7 +12,7 @@ from tollbook.session import materialize, run_together
 from tollbook.sources.batches import BatchTable, KeyedTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
-from tollbook.usage.cleaning import clean_events, label_events, only_dated
+from tollbook.usage.cleaning import label_events, only_dated
 from tollbook.usage.qualification import reaches
 
 _KEY = [PHONE, WEEK]
@@ -39,16 +39,15 @@ class ThresholdAlerts(StreamJob):
     def __init__(
         self, warehouse: Warehouse, dimension: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
     ):
-        super().__init__(warehouse)
+        super().__init__(warehouse, rules)
         self._known_phones = dimension.select(PHONE)
         self._lookup = lookup
-        self._rules = rules
         self._alerts = BatchTable(warehouse, "threshold_alerts", _ALERT)
         self._balances = KeyedTable(warehouse, "alert_balances", _BALANCE, key=_KEY)
         self._held_back = BatchTable(warehouse, "alert_held_back", f"{_BALANCE}, received_at TIMESTAMP_NTZ")
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        events = label_events(only_dated(clean_events(usage, self._rules.decimal_comma)), self._lookup)
+        events = label_events(only_dated(self._cleaned(usage)), self._lookup)
         amounts = events.selectExpr(*_KEY, "received_at", f"{REVENUE} AS revenue", "1L AS events")
         return {"threshold_alerts": for_each_batch(amounts, self._process)}
 
@@ -67,8 +66,8 @@ class ThresholdAlerts(StreamJob):
     def _process(self, amounts: DataFrame, batch_id: int) -> None:
         held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
         arrivals = materialize(_add_up(stack([amounts, held_back]), "received_at"))
-        newest, weeks = arrivals.selectExpr("string(max(received_at))", f"collect_set({WEEK})").first()
-        is_complete = F.col("received_at") < F.lit(newest).cast("timestamp_ntz")
+        newest, weeks = arrivals.agg(F.max("received_at"), F.collect_set(WEEK)).first()
+        is_complete = F.col("received_at") < wall_clock(newest)
         complete = arrivals.where(is_complete)
 
         balances = self._balances.read(before=batch_id).where(F.col(WEEK).isin(weeks))
@@ -92,7 +91,7 @@ class ThresholdAlerts(StreamJob):
         The running total is taken over whole minutes first, and instant by instant only within the
         minutes in which it may cross. No window therefore has to hold all the instants of a gateway.
         """
-        threshold = self._rules.threshold
+        threshold = self.rules.threshold
         arrivals = arrivals.withColumn("minute", minute_number("received_at"))
         # A balance has no minute, and so sorts ahead of all arrivals.
         minutes = (

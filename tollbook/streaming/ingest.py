@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tollbook.functions.dates import wall_clock
+from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT, FEEDS, REVENUE, USAGE_FIELDS, WEEK, Table
-from tollbook.session import materialize, run_together
+from tollbook.session import run_together
 from tollbook.sources.batches import BatchTable
 from tollbook.sources.delimited import REJECTED_FILE, REJECTED_LINE, USAGE_FILES, Delivery
 from tollbook.sources.lines import number_lines
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
-from tollbook.usage.cleaning import clean_events, only_dated
+from tollbook.usage.cleaning import only_dated
 
 _USAGE_LINE = "file_name STRING, line_no BIGINT, " + ", ".join(f"{name} STRING" for name in USAGE_FIELDS)
 
@@ -56,7 +58,7 @@ class UsageIngest(StreamJob):
     """Cleans usage records into a table kept by week. Undated ones go to quarantine as raw text."""
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        events = clean_events(usage.withColumn("raw", F.struct(*usage.columns)))
+        events = self._cleaned(usage.withColumn("raw", F.struct(*usage.columns)))
         undated = events.where("event_time IS NULL").select("raw.*")
         return {
             USAGE_EVENTS.name: self.warehouse.stream_into(USAGE_EVENTS, only_dated(events)),
@@ -85,20 +87,19 @@ class UsageDeduplicator(StreamJob):
     drops no straggler, and merges a flood of copies in each task before they are shuffled.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+        super().__init__(warehouse, rules)
         self._records = BatchTable(warehouse, "unique_usage", CLEAN_RECORD)
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        records = clean_events(usage).select(self._records.columns)
-        return {"unique_usage": for_each_batch(records, self._store_new)}
+        return {"unique_usage": for_each_batch(usage, self._store_new)}
 
     def result(self) -> DataFrame:
         return self._records.read()
 
-    def _store_new(self, batch: DataFrame, batch_id: int) -> None:
-        records = materialize(batch.distinct())
-        first, last = records.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        same_period = F.col("received_at").between(*(F.lit(bound).cast("timestamp_ntz") for bound in (first, last)))
+    def _store_new(self, usage: DataFrame, batch_id: int) -> None:
+        first, last = usage.agg(F.min("received_at"), F.max("received_at")).first()
+        same_period = F.col("received_at").between(wall_clock(first), wall_clock(last))
         stored = self._records.read_batches(0, batch_id - 1).where(same_period)
+        records = self._cleaned(usage).select(self._records.columns).distinct()
         self._records.write(records.join(stored, "record_id", "left_anti"), batch_id)

@@ -7,8 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.session import scratch_scope
 from tollbook.sources.warehouse import Warehouse
+from tollbook.usage.cleaning import clean_events
 
 
 def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -28,8 +30,9 @@ class StreamJob(ABC):
     one stopped, without losing or doubling a row.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
         self.warehouse = warehouse
+        self.rules = rules
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -57,3 +60,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+
+    def _cleaned(self, usage: DataFrame) -> DataFrame:
+        return clean_events(usage, self.rules.decimal_comma)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.plans.layers import Layers
-from tollbook.session import run_together
+from tollbook.session import materialize, run_together
 from tollbook.sources.feeds import Feeds
 from tollbook.sources.lines import with_archived_line_numbers
 from tollbook.sources.warehouse import Warehouse
@@ -20,42 +20,42 @@ from tollbook.streaming.totals import LiveFact, LiveMasters, LiveWeeklyTotals, W
 def stream_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up usage files of mixed layouts as they land in a folder, loading each exactly once."""
     archive = Feeds(spark, data_dir).read("usage_lines")
-    loader = replay(partial(UsageFileLoader, Warehouse.temporary(spark)), Arrivals.of_files(archive))
+    loader = replay(partial(UsageFileLoader, Warehouse.fresh(spark)), Arrivals.of_files(archive))
     return with_archived_line_numbers(loader.result(), archive)
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving usage into a table kept by week, quarantine the undated rows, and count both."""
-    return replay(partial(UsageIngest, Warehouse.temporary(spark)), _usage(spark, data_dir)).result()
+    return replay(partial(UsageIngest, Warehouse.fresh(spark)), _usage(spark, data_dir)).result()
 
 
 def stream_deduplicate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the rows that retried loads repeat, so that each record is passed on once."""
-    return replay(partial(UsageDeduplicator, Warehouse.temporary(spark)), _usage(spark, data_dir)).result()
+    return replay(partial(UsageDeduplicator, Warehouse.fresh(spark)), _usage(spark, data_dir)).result()
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each phone's weekly revenue, call and SMS totals current as usage arrives."""
-    job = partial(LiveWeeklyTotals, Warehouse.temporary(spark), Layers(spark, data_dir).lookup)
+    job = partial(LiveWeeklyTotals, Warehouse.fresh(spark), Layers(spark, data_dir).lookup)
     return replay(job, _usage(spark, data_dir)).result()
 
 
 def stream_qualifying_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the qualifying weeks current, withdrawing those that refunds push back under the threshold."""
     layers = Layers(spark, data_dir)
-    job = partial(LiveFact, Warehouse.temporary(spark), layers.dimension, layers.lookup)
+    job = partial(LiveFact, Warehouse.fresh(spark), materialize(layers.dimension), layers.lookup)
     return replay(job, _usage(spark, data_dir)).result()
 
 
 def stream_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze each week's totals after three days' grace, and divert later events to a corrections table."""
-    return replay(partial(WeekCloser, Warehouse.temporary(spark)), _usage(spark, data_dir)).result()
+    return replay(partial(WeekCloser, Warehouse.fresh(spark)), _usage(spark, data_dir)).result()
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert as soon as a subscriber's running weekly revenue reaches the threshold."""
     layers = Layers(spark, data_dir)
-    job = partial(ThresholdAlerts, Warehouse.temporary(spark), layers.dimension, layers.lookup)
+    job = partial(ThresholdAlerts, Warehouse.fresh(spark), materialize(layers.dimension), layers.lookup)
     alerts = replay(job, _usage(spark, data_dir))
     alerts.flush()
     return alerts.result()
@@ -63,18 +63,18 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each phone's events into sessions of activity, with their length and revenue."""
-    return replay(partial(UsageSessions, Warehouse.temporary(spark)), _usage(spark, data_dir)).result()
+    return replay(partial(UsageSessions, Warehouse.fresh(spark)), _usage(spark, data_dir)).result()
 
 
 def stream_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one master record per phone current while the three subscriber sources stream in."""
-    return replay(partial(LiveMasters, Warehouse.temporary(spark)), *_subscribers(spark, data_dir)).result()
+    return replay(partial(LiveMasters, Warehouse.fresh(spark)), *_subscribers(spark, data_dir)).result()
 
 
 def stream_activation_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming subscriber records with streaming usage to follow each SIM's first seven days."""
     usage, subscribers = run_together(spark, partial(_usage, spark, data_dir), partial(_subscribers, spark, data_dir))
-    return replay(partial(ActivationUsage, Warehouse.temporary(spark)), usage, *subscribers).result()
+    return replay(partial(ActivationUsage, Warehouse.fresh(spark)), usage, *subscribers).result()
 
 
 def _usage(spark: SparkSession, data_dir: str) -> Arrivals:

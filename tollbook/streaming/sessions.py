@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.dates import minute_number
 from tollbook.operators.columns import stack
+from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize
 from tollbook.sources.batches import IS_DELETED, KeyedTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
-from tollbook.usage.cleaning import clean_events, only_dated
+from tollbook.usage.cleaning import only_dated
 
 _SESSION = (
     "cell_phone_number STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
@@ -27,14 +28,14 @@ _SESSION = (
 class UsageSessions(StreamJob):
     """Keeps a table of sessions: runs of a phone's events with no pause longer than ``gap_minutes``."""
 
-    def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, gap_minutes: int = 30):
+        super().__init__(warehouse, rules)
         self._gap_minutes = gap_minutes
         self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
         self._sessions = KeyedTable(warehouse, "usage_sessions", _SESSION, key=[PHONE, "session_start"])
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        events = only_dated(clean_events(usage)).select(PHONE, "event_time", REVENUE)
+        events = only_dated(self._cleaned(usage)).select(PHONE, "event_time", REVENUE)
         return {"usage_sessions": for_each_batch(events, self._merge)}
 
     def result(self) -> DataFrame:

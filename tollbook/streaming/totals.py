@@ -12,7 +12,7 @@ from tollbook.streaming.ingest import CLEAN_RECORD
 from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.subscribers.mastering import select_masters
-from tollbook.usage.cleaning import clean_events, label_events, only_dated
+from tollbook.usage.cleaning import label_events, only_dated
 from tollbook.usage.qualification import fact_columns, qualifies, reaches
 from tollbook.usage.totals import WEEKLY_TOTAL, weekly_totals
 
@@ -22,13 +22,13 @@ CORRECTIONS = Table("week_corrections", f"{CLEAN_RECORD}, week_end_date DATE")
 class LiveWeeklyTotals(StreamJob):
     """Keeps every phone's weekly totals current. An event updates its own week however late it comes."""
 
-    def __init__(self, warehouse: Warehouse, lookup: DataFrame):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, lookup: DataFrame, rules: Rules = DEFAULT_RULES):
+        super().__init__(warehouse, rules)
         self._lookup = lookup
         self._totals = KeyedTable(warehouse, "live_weekly_totals", WEEKLY_TOTAL, key=[PHONE, WEEK])
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = weekly_totals(label_events(only_dated(clean_events(usage)), self._lookup))
+        totals = weekly_totals(label_events(only_dated(self._cleaned(usage)), self._lookup))
         return {"live_weekly_totals": for_each_batch(totals, self._totals.apply)}
 
     def result(self) -> DataFrame:
@@ -41,14 +41,13 @@ class LiveFact(StreamJob):
     def __init__(
         self, warehouse: Warehouse, dimension: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
     ):
-        super().__init__(warehouse)
+        super().__init__(warehouse, rules)
         self._dimension = dimension
         self._lookup = lookup
-        self._rules = rules
         self._fact = KeyedTable(warehouse, "live_fact", QUALIFYING_WEEK, key=[FACT_PHONE, "reporting_date"])
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        events = label_events(only_dated(clean_events(usage, self._rules.decimal_comma)), self._lookup)
+        events = label_events(only_dated(self._cleaned(usage)), self._lookup)
         totals = weekly_totals(events, F.expr(f"sum(greatest({REVENUE}, 0)) AS charges"))
         return {"live_fact": for_each_batch(totals, self._restate)}
 
@@ -56,7 +55,7 @@ class LiveFact(StreamJob):
         return self._fact.read()
 
     def _restate(self, changed_totals: DataFrame, batch_id: int) -> None:
-        threshold = self._rules.threshold
+        threshold = self.rules.threshold
         # A week whose charges before refunds fall short was never stored, so it needs no deletion.
         weeks = changed_totals.where(reaches(threshold, "charges")).join(self._dimension, PHONE)
         self._fact.apply(weeks.select(*fact_columns(), (~qualifies(threshold)).alias(IS_DELETED)), batch_id)
@@ -69,14 +68,13 @@ class WeekCloser(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, grace_days: int = 3):
-        super().__init__(warehouse)
-        self._rules = rules
+        super().__init__(warehouse, rules)
         self._grace_days = grace_days
         ddl = f"cell_phone_number STRING, week_end_date DATE, on_time_events BIGINT, on_time_revenue {AMOUNT_SUM}"
         self._on_time = KeyedTable(warehouse, "on_time_totals", ddl, key=[PHONE, WEEK])
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
-        events = only_dated(clean_events(usage, self._rules.decimal_comma))
+        events = only_dated(self._cleaned(usage))
         is_late = F.to_date("received_at") > F.date_add(WEEK, self._grace_days)
         return {
             "on_time_totals": for_each_batch(self._totals(events.where(~is_late), "on_time"), self._on_time.apply),
@@ -87,7 +85,7 @@ class WeekCloser(StreamJob):
         """Each week's frozen and late totals, and whether the late events would change its verdict."""
         late = self._totals(self.warehouse.read_streamed(CORRECTIONS), "late")
         weeks = self._on_time.read().join(late, [PHONE, WEEK], "full").fillna(0)
-        threshold = self._rules.threshold
+        threshold = self.rules.threshold
         changed = reaches(threshold, "on_time_revenue") != reaches(threshold, "on_time_revenue + late_revenue")
         return weeks.withColumn("verdict_changed", changed)
 
@@ -102,13 +100,12 @@ class LiveMasters(StreamJob):
     """Keeps one master record per phone current, from one stream per source system in their usual order."""
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        super().__init__(warehouse)
-        self._rules = rules
+        super().__init__(warehouse, rules)
         self._masters = KeyedTable(warehouse, "live_dimension", f"{DIMENSION.ddl}, record_count BIGINT", key=[PHONE])
 
     def writers(self, *sources: DataFrame) -> dict[str, DataStreamWriter]:
         streams = {source.name: stream for source, stream in zip(SOURCE_SYSTEMS, sources, strict=True)}
-        masters = select_masters(clean_records(combine_sources(streams), self._rules.priorities))
+        masters = select_masters(clean_records(combine_sources(streams), self.rules.priorities))
         return {"live_dimension": for_each_batch(masters, self._masters.apply)}
 
     def result(self) -> DataFrame:

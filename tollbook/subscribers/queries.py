@@ -32,7 +32,7 @@ def golden_record_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every master that each phone has had, with the dates between which it was valid."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.fresh(spark)
     warehouse.reload(history.HISTORY, history.master_history(Layers(spark, data_dir).subscribers))
     return warehouse.read(history.HISTORY)
 
