@@ -1,10 +1,15 @@
 """The two business rules, case by case: which record is master, and which week qualifies. All made up."""
 
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
+from functools import cache
+from itertools import pairwise, product
+from os.path import commonprefix
 
+from tests.comparing import stated_result
 from tollbook.plans import loads
-from tollbook.rules import STRICT_PRIORITIES, Rules
+from tollbook.rules import PLACEHOLDER_PHONES, STRICT_PRIORITIES, Rules
 from tollbook.schemas import USAGE_FIELDS
 from tollbook.subscribers.cleaning import clean_records
 from tollbook.subscribers.history import owner_changes
@@ -92,6 +97,30 @@ def test_a_recycled_number_is_told_from_a_typo_or_swapped_names(spark):
     ]
 
 
+@cache
+def edit_distance_within(one: str, other: str, edits: int) -> bool:
+    common = len(commonprefix([one, other]))
+    one, other = one[common:], other[common:]
+    shortened = ((one[1:], other), (one, other[1:]), (one[1:], other[1:]))
+    return one == other or (edits > 0 and any(edit_distance_within(*pair, edits - 1) for pair in shortened))
+
+
+def test_recycled_numbers_equal_those_found_by_hand(awkward, awkward_dir):
+    activations = defaultdict(dict)
+    for record in stated_result(awkward_dir, "ranked_subscribers").sort_by("survivor_rank").to_pylist():
+        names = (record["folded_first"], record["folded_last"])
+        activations[record["cell_phone_number"]].setdefault(record["sim_activation_date"], names)
+    expected = set()
+    for phone in activations.keys() - set(PLACEHOLDER_PHONES):
+        master_day = next(iter(activations[phone]))
+        named = sorted((day, names) for day, names in activations[phone].items() if day and all(names))
+        for (former_day, former), (day, new) in pairwise(named):
+            if not any(edit_distance_within(*pair, 2) for pair in product(former, new)):
+                is_outdated = master_day is not None and master_day < day
+                expected.add((phone, day, " ".join(new), former_day, " ".join(former), is_outdated))
+    assert expected and set(owner_changes(awkward.subscribers).collect()) == expected
+
+
 def test_the_fact_holds_the_qualifying_weeks_and_accounts_for_the_rest(spark, warehouse):
     assert load_fact(spark, warehouse, Rules()) == [
         (1, "1", Decimal("30.00"), 2, 1),

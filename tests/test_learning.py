@@ -1,7 +1,7 @@
 """Models are measured on held-out outcomes, planted effects and brute force, and must not see the future."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -121,6 +121,18 @@ def test_segments_are_compact(spark, sample_dir):
     assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.4 * ((habits - habits.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_rest_on_the_right_habits(spark, awkward_dir):
+    habits = run_sql(
+        awkward_dir,
+        """SELECT cell_phone_number, sum(total_call_count) / sum(event_count) AS call_share,
+                  sum(total_sms_count) / sum(event_count) AS sms_share,
+                  avg((total_revenue >= 30)::INT) AS qualifying_share
+           FROM totals GROUP BY ALL""",
+        totals="subscriber_weeks",
+    )
+    assert_same_rows(queries.usage_segments(spark, awkward_dir).drop("segment"), habits)
+
+
 def test_fewer_distinct_habits_than_segments(spark):
     weeks = spark.range(3).selectExpr(
         "string(id) AS cell_phone_number",
@@ -224,6 +236,31 @@ def test_a_planted_machine_and_a_planted_refund_trick_score_highest(spark, awkwa
     assert first.machine_score > first.gaming_score and second.gaming_score > 2 * third.abuse_score
 
 
+def test_every_qualifying_week_gets_a_finite_abuse_score(spark, awkward, awkward_dir):
+    scores = queries.campaign_abuse_scores(spark, awkward_dir).where("abuse_score BETWEEN 0 AND 100")
+    weeks = awkward.qualifying_weeks.withColumnRenamed("cell_phone_number_fk", "cell_phone_number")
+    assert_same_rows(scores.select(weeks.columns[:3]), weeks.select(weeks.columns[:3]))
+
+
+def test_the_overall_uplift_equals_one_fitted_by_hand(spark, awkward_dir):
+    weeks = stated_result(awkward_dir, "subscriber_weeks").to_pylist()
+    revenue = {(week["cell_phone_number"], week["week_end_date"]): float(week["total_revenue"]) for week in weeks}
+
+    def damped(phone, sunday):
+        return min(max(revenue.get((phone, sunday), 0), 0), 300)
+
+    points = np.array(
+        [
+            (total - 30, damped(phone, sunday + timedelta(7)) - damped(phone, sunday - timedelta(7)))
+            for (phone, sunday), total in revenue.items()
+            if sunday in CAMPAIGN_SUNDAYS[1:-1] and 15 <= total <= 45
+        ]
+    )
+    above, below = (np.polyfit(*points[side].T, deg=1)[1] for side in (points[:, 0] >= 0, points[:, 0] < 0))
+    overall = queries.campaign_uplift(spark, awkward_dir).where("summary_level = 'total'").first()
+    assert overall.uplift_per_reward == pytest.approx(above - below)
+
+
 def test_a_planted_uplift_is_recovered_and_none_is_invented(spark):
     # Big spenders spend more in every week. Only in Port does the reward add anything.
     phones = spark.range(20_000).selectExpr(

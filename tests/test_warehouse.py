@@ -40,13 +40,14 @@ def test_a_reload_leaves_no_stale_partition_whatever_the_session_prefers(spark,
 
 def test_reloading_dates_replaces_one_empties_one_and_leaves_one(spark, warehouse):
     warehouse.reload(BY_DAY, spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)], BY_DAY.ddl))
-    warehouse.reload_dates(BY_DAY, spark.createDataFrame([(MONDAY, 9), (WEDNESDAY, 9)], BY_DAY.ddl), [MONDAY, TUESDAY])
+    new_rows = spark.createDataFrame([(MONDAY, 9), (WEDNESDAY, 9)], BY_DAY.ddl)
+    warehouse.reload_dates(BY_DAY, new_rows, [str(MONDAY), str(TUESDAY)])
     assert sorted(warehouse.read(BY_DAY).collect()) == [(MONDAY, 9), (WEDNESDAY, 3)]
 
 
 def test_tables_unknown_to_the_catalog_are_taken_over(spark, tmp_path):
     folder = str(tmp_path / "it's here")
-    Warehouse(spark, folder).reload_partition(BY_DAY, spark.sql("SELECT 1 AS amount"), MONDAY)
+    Warehouse(spark, folder).reload_partition(BY_DAY, spark.sql("SELECT 1 AS amount"), str(MONDAY))
     assert Warehouse(spark, folder, database="later_application").read(BY_DAY).collect() == [(MONDAY, 1)]
 
 

@@ -1,7 +1,6 @@
 """Shaping the columns of a DataFrame."""
 
 from collections.abc import Iterable
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +32,10 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The distinct non-null values of a date column, sorted. The calendar bounds their number."""
-    dates = rows.select(column).distinct().collect()
-    return sorted(row[0] for row in dates if row[0] is not None)
+def distinct_dates(rows: DataFrame, column: str) -> set[str]:
+    """The distinct non-null values of a date column. The calendar bounds their number.
+
+    They are ISO text, because the week of the placeholder 31/12/9999 ends beyond Python's last date.
+    """
+    dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    return {row[0] for row in dates} - {None}

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.dates import is_among
 from tollbook.functions.numbers import parse_comma_amount
 from tollbook.operators.columns import distinct_dates
 from tollbook.operators.ranking import number_rows
@@ -113,17 +112,17 @@ class WeeklyFact:
     def _totals(self, usage: DataFrame, decimal_comma: bool) -> DataFrame:
         return weekly_totals(label_events(only_dated(clean_events(usage, decimal_comma)), self._lookup))
 
-    def _weeks_of(self, increment_id: int) -> list[date]:
+    def _weeks_of(self, increment_id: int) -> set[str]:
         return distinct_dates(self._increments.read_batches(increment_id, increment_id), WEEK)
 
     def _restate(self, increment: DataFrame, increment_id: int) -> None:
         replaced_weeks = self._weeks_of(increment_id)
         # In order of week, so that Parquet's statistics let later merges skip the weeks they don't touch.
         self._increments.write(increment.sortWithinPartitions(WEEK), increment_id)
-        weeks = sorted({*replaced_weeks, *self._weeks_of(increment_id)})
+        weeks = replaced_weeks | self._weeks_of(increment_id)
         totals = (
             self._increments.read()
-            .where(F.col(WEEK).isin(weeks))
+            .where(is_among(WEEK, weeks))
             .groupBy(PHONE, WEEK)
             .agg(*[F.sum(name).alias(name) for name in _FACT_MEASURES])
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tollbook.plans import incremental, loads, refresh, views
 from tollbook.plans.layers import Layers
 from tollbook.quality.reconciliation import rows_per_subscriber
+from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AUDIT, CORE_TABLES, DIMENSION, FACT, FACT_PHONE
 from tollbook.session import materialize, output_folder, run_together
 from tollbook.sources.database import Database, publish_star, read_published_report
@@ -48,15 +49,15 @@ def subscriber_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.prepare_dimension(loads.flagged_masters(audit)).store(warehouse)
 
 
-def qualifying_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualifying_fact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Build the fact table of known subscribers' weeks at or above the threshold."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, rules)
     return _store_fact(Warehouse.fresh(spark), layers, layers.dimension)
 
 
-def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the star schema, and export marketing's ordered report of qualifying subscribers from it."""
-    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir)
+    warehouse, layers = Warehouse.fresh(spark), Layers(spark, data_dir, rules)
     masters = materialize(layers.dimension)
     run_together(
         spark,
@@ -66,12 +67,12 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.publish_report(warehouse, output_folder(spark, "exports"))
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild every layer in one run, from an archived delivery's files to the exported report."""
     feeds = Feeds(spark, data_dir)
     archives = [feeds.read(kind.name) for kind in (SUBSCRIBER_FILES, USAGE_FILES, LOOKUP_FILES)]
     folders = refresh.DeliveryFolders(*run_together(spark, *[partial(restore_files, a) for a in archives]))
-    return refresh.refresh_from_files(Warehouse.fresh(spark), folders, output_folder(spark, "exports"))
+    return refresh.refresh_from_files(Warehouse.fresh(spark), folders, output_folder(spark, "exports"), rules)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,10 @@ class BatchTable:
         """Store the rows of one batch."""
         self._warehouse.reload_partition(self._table, rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._warehouse.read(self._table).drop(BATCH_ID)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those that came before a batch."""
+        rows = self._warehouse.read(self._table)
+        return (rows if before is None else rows.where(F.col(BATCH_ID) < before)).drop(BATCH_ID)
 
     def read_batches(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch_id``."""

@@ -5,19 +5,19 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook import filesystem
+from tollbook.functions.dates import is_among
 from tollbook.operators.columns import conform, distinct_dates, stack
 from tollbook.schemas import Table
 from tollbook.session import materialize, output_folder
 
-PartitionValue = str | int | date
+PartitionValue = str | int
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -96,16 +96,15 @@ class Warehouse:
         """Whether the last :meth:`reload_partition` of this value ran to its end."""
         return filesystem.exists(self.spark, f"{self._partition_location(table, value)}/_SUCCESS")
 
-    def reload_dates(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> None:
-        """Replace the listed dates of a table partitioned by date, and leave its other files alone.
+    def reload_dates(self, table: Table, rows: DataFrame, dates: Collection[str]) -> None:
+        """Replace the listed ISO dates of a table partitioned by date, and leave its other files alone.
 
         A listed date without new rows is emptied, which a dynamic overwrite alone would not do.
         """
         (column,) = table.partition_by
-        rows = materialize(rows.where(F.col(column).isin(list(dates))))
+        rows = materialize(rows.where(is_among(column, dates)))
         self._insert(table, rows, "OVERWRITE", overwrite_mode="dynamic")
-        stored = {date.fromisoformat(value) for value in self.partitions(table)}
-        for emptied in stored.intersection(dates).difference(distinct_dates(rows, column)):
+        for emptied in set(self.partitions(table)).intersection(dates) - distinct_dates(rows, column):
             self.reload_partition(table, rows.limit(0), emptied)
 
     def stream_into(self, table: Table, stream: DataFrame) -> DataStreamWriter:
@@ -139,7 +138,7 @@ class Warehouse:
         return f"{self.folder}/{table.name}"
 
     def _partition_location(self, table: Table, value: PartitionValue) -> str:
-        if not re.fullmatch(r"[\w-]+", str(value)):
+        if not re.fullmatch(r"[\w+-]+", str(value)):
             raise ValueError(f"Not a plain partition value: {value!r}")
         return f"{self._location(table)}/{table.partition_by[0]}={value}"
 

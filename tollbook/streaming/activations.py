@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.operators.columns import stack
+from tollbook.functions.dates import is_among
+from tollbook.operators.columns import distinct_dates, stack
 from tollbook.operators.joins import join_spread
 from tollbook.rules import DEFAULT_RULES, SOURCE_SYSTEMS, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
@@ -31,6 +32,10 @@ def _add_up(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def _on_dates_of(new: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.where(is_among("event_date", distinct_dates(new, "event_date")))
+
+
 class ActivationUsage(StreamJob):
     """Totals, for every subscriber record, its phone's usage in the ``days`` days from its activation.
 
@@ -59,17 +64,23 @@ class ActivationUsage(StreamJob):
         arrivals = materialize(_add_up(arrivals.where(F.col(PHONE) != ""), [*self._sims.columns, "event_date"]))
         new_sims = arrivals.where("sim_activation_date IS NOT NULL").select(self._sims.columns)
         new_days = arrivals.where("event_date IS NOT NULL").select(self._daily.columns)
-        all_sims = stack([new_sims, self._sims.read_batches(0, batch_id - 1).select(self._sims.columns)])
-        old_days = self._daily.read_batches(0, batch_id - 1).select(self._daily.columns)
-        matches = stack([self._pair(all_sims, new_days), self._pair(new_sims, old_days)])
         run_together(
             arrivals.sparkSession,
             lambda: self._sims.write(new_sims, batch_id),
             lambda: self._daily.write(new_days, batch_id),
-            lambda: self._matches.write(matches, batch_id),
+            lambda: self._matches.write(self._new_matches(new_sims, new_days, batch_id), batch_id),
         )
 
-    def _pair(self, sims: DataFrame, days: DataFrame) -> DataFrame:
-        first_days = sims.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(self._days - 1))))
-        first_days = first_days.withColumn("event_date", F.date_add("sim_activation_date", "day_no"))
-        return join_spread(first_days, days, [PHONE, "event_date"], spread_by=["uniqueid"])
+    def _new_matches(self, new_sims: DataFrame, new_days: DataFrame, batch_id: int) -> DataFrame:
+        """New usage with all SIMs, and new SIMs with older usage. Only stored rows of the same dates are shuffled."""
+        new_windows = self._first_days(new_sims)
+        all_windows = stack([new_windows, self._first_days(self._sims.read(before=batch_id))])
+        pairings = [
+            (_on_dates_of(new_days, all_windows), new_days),
+            (new_windows, _on_dates_of(new_windows, self._daily.read(before=batch_id))),
+        ]
+        return stack(join_spread(*sides, [PHONE, "event_date"], spread_by=["uniqueid"]) for sides in pairings)
+
+    def _first_days(self, sims: DataFrame) -> DataFrame:
+        days = sims.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(self._days - 1))))
+        return days.withColumn("event_date", F.date_add("sim_activation_date", "day_no"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import minute_number, wall_clock
-from tollbook.operators.columns import stack
+from tollbook.functions.dates import is_among, minute_number, wall_clock
+from tollbook.operators.columns import distinct_dates, stack
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.session import materialize, run_together
@@ -58,7 +58,7 @@ class ThresholdAlerts(StreamJob):
         """
         batch_id = self._held_back.next_batch_id()
         held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
-        self._alerts.write(self._new_alerts(held_back, self._balances.read(before=batch_id), batch_id), batch_id)
+        self._raise_alerts(held_back, distinct_dates(held_back, WEEK), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -66,24 +66,25 @@ class ThresholdAlerts(StreamJob):
     def _process(self, amounts: DataFrame, batch_id: int) -> None:
         held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
         arrivals = materialize(_add_up(stack([amounts, held_back]), "received_at"))
-        newest, weeks = arrivals.agg(F.max("received_at"), F.collect_set(WEEK)).first()
+        newest, weeks = arrivals.agg(F.max("received_at")).first()[0], distinct_dates(arrivals, WEEK)
         is_complete = F.col("received_at") < wall_clock(newest)
         complete = arrivals.where(is_complete)
 
-        balances = self._balances.read(before=batch_id).where(F.col(WEEK).isin(weeks))
+        balances = self._balances.read(before=batch_id).where(is_among(WEEK, weeks))
         added = _add_up(complete)
         new_balances = _add_up(stack([added, balances.join(added, _KEY, "left_semi")]))
         run_together(
             amounts.sparkSession,
-            lambda: self._alerts.write(self._new_alerts(complete, balances, batch_id), batch_id),
+            lambda: self._raise_alerts(complete, weeks, batch_id),
             lambda: self._balances.apply(new_balances, batch_id),
             lambda: self._held_back.write(arrivals.where(~is_complete), batch_id),
         )
 
-    def _new_alerts(self, arrivals: DataFrame, balances: DataFrame, batch_id: int) -> DataFrame:
-        crossings = self._first_crossings(arrivals, balances)
-        raised_before = self._alerts.read_batches(0, batch_id - 1)
-        return crossings.join(raised_before, _KEY, "left_anti").join(self._known_phones, PHONE)
+    def _raise_alerts(self, arrivals: DataFrame, weeks: set[str], batch_id: int) -> None:
+        balances = self._balances.read(before=batch_id).where(is_among(WEEK, weeks))
+        raised_before = self._alerts.read(before=batch_id).where(is_among(WEEK, weeks))
+        crossings = self._first_crossings(arrivals, balances).join(raised_before, _KEY, "left_anti")
+        self._alerts.write(crossings.join(self._known_phones, PHONE), batch_id)
 
     def _first_crossings(self, arrivals: DataFrame, balances: DataFrame) -> DataFrame:
         """The first instant of each phone and week at which the running total is at the threshold.

@@ -100,6 +100,6 @@ class UsageDeduplicator(StreamJob):
     def _store_new(self, usage: DataFrame, batch_id: int) -> None:
         first, last = usage.agg(F.min("received_at"), F.max("received_at")).first()
         same_period = F.col("received_at").between(wall_clock(first), wall_clock(last))
-        stored = self._records.read_batches(0, batch_id - 1).where(same_period)
+        stored = self._records.read(before=batch_id).where(same_period)
         records = self._cleaned(usage).select(self._records.columns).distinct()
         self._records.write(records.join(stored, "record_id", "left_anti"), batch_id)

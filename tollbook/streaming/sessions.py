@@ -5,12 +5,12 @@ gateway in one task. Here events are first summed into clock slots as long as th
 always share a session, so only slots are put in order, and a phone has at most 48 of those a day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import minute_number
-from tollbook.operators.columns import stack
+from tollbook.functions.dates import is_among, minute_number
+from tollbook.operators.columns import distinct_dates, stack
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize
@@ -31,7 +31,7 @@ class UsageSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, gap_minutes: int = 30):
         super().__init__(warehouse, rules)
         self._gap_minutes = gap_minutes
-        self._gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+        self._gap = f"INTERVAL {gap_minutes} MINUTES"
         self._sessions = KeyedTable(warehouse, "usage_sessions", _SESSION, key=[PHONE, "session_start"])
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
@@ -62,17 +62,23 @@ class UsageSessions(StreamJob):
         A session only ever grows, so if one of its versions is that near, so are all newer ones.
         """
         spans = slots.groupBy(PHONE).agg(
-            (F.min("session_start") - self._gap).alias("earliest"), (F.max("session_end") + self._gap).alias("latest")
+            F.expr(f"min(session_start) - {self._gap} AS earliest"), F.expr(f"max(session_end) + {self._gap} AS latest")
         )
-        versions = self._sessions.versions(before=batch_id)
+        versions = self._sessions.versions(before=batch_id).where(self._touches_dates_of(slots))
         near = versions.join(spans, PHONE).where("session_end >= earliest AND session_start <= latest")
         return self._sessions.newest(near.select(versions.columns))
 
+    def _touches_dates_of(self, slots: DataFrame) -> Column:
+        """A test that needs no join, and so keeps the sessions of all other days out of the shuffle."""
+        dates = distinct_dates(slots.selectExpr("date(session_start) AS day"), "day")
+        first, last = f"date(session_start - {self._gap})", f"date(session_end + {self._gap})"
+        return is_among(first, dates) | is_among(last, dates) | F.expr(f"datediff({last}, {first}) > 1")
+
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Each session with a new slot in it, and a deletion for every stored session that it swallowed."""
         in_order = Window.partitionBy(PHONE).orderBy("session_start", "is_new")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("session_start") > reached + self._gap, F.lit(True))
+        opens = F.coalesce(F.col("session_start") > reached + F.expr(self._gap), F.lit(True))
         numbered = pieces.withColumn("opens", opens).withColumn("session_no", F.count_if("opens").over(in_order))
 
         session = Window.partitionBy(PHONE, "session_no")
