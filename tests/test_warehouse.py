@@ -46,11 +46,16 @@ def test_reloading_dates_replaces_one_empties_one_and_leaves_one(spark, warehous
 
 
 def test_tables_unknown_to_the_catalog_are_taken_over(spark, tmp_path):
-    folder = str(tmp_path / "it's here")
+    folder = str(tmp_path / "it's 100% here")
     Warehouse(spark, folder).reload_partition(BY_DAY, spark.sql("SELECT 1 AS amount"), str(MONDAY))
     assert Warehouse(spark, folder, database="later_application").read(BY_DAY).collect() == [(MONDAY, 1)]
 
 
+def test_a_database_is_not_mistaken_for_that_of_another_folder(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_creating_the_core_tables_again_harms_nothing(spark, awkward_dir):
     columns = create_warehouse(spark, awkward_dir).collect()
     sizes = {row.table_name: row.table_rows for row in columns}

@@ -6,6 +6,7 @@ import hashlib
 import re
 import threading
 from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ class Warehouse:
         self._catalog_lock = threading.Lock()
         self._created: set[Table] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.folder)}")
+        registered = unquote(spark.catalog.getDatabase(f"`{self.database}`").locationUri)
+        if filesystem.qualified(spark, registered) != self.folder:
+            raise ValueError(f"The database {self.database} belongs to another folder: {registered}")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:

@@ -66,7 +66,8 @@ class ThresholdAlerts(StreamJob):
     def _process(self, amounts: DataFrame, batch_id: int) -> None:
         held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
         arrivals = materialize(_add_up(stack([amounts, held_back]), "received_at"))
-        newest, weeks = arrivals.agg(F.max("received_at")).first()[0], distinct_dates(arrivals, WEEK)
+        weeks = distinct_dates(arrivals, WEEK)
+        newest = arrivals.agg(F.max("received_at")).first()[0]
         is_complete = F.col("received_at") < wall_clock(newest)
         complete = arrivals.where(is_complete)
 
