@@ -14,6 +14,7 @@ STATED_AS = {
     "refresh_restart": "rows_per_subscriber",
     "database_publish": "published_report",
     "gold_views": "report_rows",
+    "incremental_refresh": "weekly_report",
     "stream_usage_files": "read_usage_files",
     "stream_usage_ingest": "ingested_rows_per_file",
     "stream_weekly_totals": "weekly_usage_totals",

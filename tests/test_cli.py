@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from tests.comparing import assert_same_rows, stated_result
 from tollbook.cli import main
 from tollbook.plans.layers import Layers
+from tollbook.sources.database import Database, read_published_report
 from tollbook.sources.export import read_delimited
 from tollbook.streaming.launch import JOBS
 from tollbook.streaming.totals import LiveFact
@@ -37,16 +38,37 @@ def growing_dir(awkward_dir, tmp_path) -> str:
     return str(tmp_path / "feeds")
 
 
-def test_a_second_refresh_gives_the_same_report(spark, tmp_path):
+@pytest.fixture
+def delivered_files(tmp_path) -> None:
     for name, content in DELIVERY.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(content)
+
+
+def test_a_second_refresh_gives_the_same_report(spark, tmp_path, delivered_files):
     for _run in range(2):
         main([*refresh_command(tmp_path), "--threshold=12.50", "--priority=C=5", "--decimal-comma"])
     reports = [read_delimited(spark, str(export)).collect() for export in (tmp_path / "exports").iterdir()]
     assert reports == [[("20250112", "20250106", "20250112", "Hill", "0900000001", "Cy", "", "12.50", "1", "1")]] * 2
 
 
+def test_a_refresh_is_published_and_an_empty_warehouse_is_not(spark, tmp_path, delivered_files):
+    database = Database.embedded(spark)
+    main([*refresh_command(tmp_path), "--threshold=5"])
+    main(["publish", f"--warehouse={tmp_path / 'warehouse'}", f"--url={database.url}"])
+    with pytest.raises(SystemExit, match="left as it is"):
+        main(["publish", f"--warehouse={tmp_path / 'mistyped'}", f"--url={database.url}"])
+    published = read_published_report(spark, database).select("cell_phone_number", "first_name", "total_revenue")
+    assert published.collect() == [("0900000001", "Ana", 5)]
+
+
+def test_a_delivery_is_merged_and_reported(spark, awkward_dir, tmp_path):
+    folders = [f"--{name}={tmp_path / name}" for name in ("warehouse", "exports")]
+    main(["merge", "--delivery=0", f"--data={awkward_dir}", *folders])
+    (export,) = (tmp_path / "exports").iterdir()
+    assert read_delimited(spark, str(export)).count() == stated_result(awkward_dir, "weekly_report").num_rows
+
+
 def test_a_missing_folder_fails_the_refresh(spark, tmp_path):
     with pytest.raises(AnalysisException):
         main(refresh_command(tmp_path))

@@ -222,6 +222,17 @@ def test_a_charge_exactly_four_deviations_away_stays(spark):
     assert {row[0]: row.outlier_events for row in outliers.normal_ranges(events).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_outlier_limits_that_fall_between_amounts_with_the_same_leading_digits(spark):
+    crowded = [Decimal(5000) + Decimal(int(units)) / 10_000 for units in np.random.default_rng(1).pareto(1, 300) * 100]
+    amounts = {1: crowded, 2: [-amount for amount in crowded]}
+    events = spark.createDataFrame(
+        [(type_id, amount, False) for type_id, charges in amounts.items() for amount in charges],
+        "usage_event_type_id INT, usage_event_revenue DECIMAL(18,4), revenue_defaulted BOOLEAN",
+    )
+    limits = {row[0]: row[1:] for row in outliers.normal_ranges(events).collect()}
+    assert limits == {type_id: trim_by_hand(charges) for type_id, charges in amounts.items()}
+
+
 def test_a_planted_machine_and_a_planted_refund_trick_score_highest(spark, awkward):
     ordinary = [
         (str(phone), "1", str(12 + phone % 40), f"0{day}/01/2025 12:00") for phone in range(200) for day in (6, 7, 8)

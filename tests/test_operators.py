@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tollbook.operators import integrity, joins, ranking, similarity
+from tollbook.operators import integrity, joins, pruning, ranking, similarity
 from tollbook.operators.components import connected_components
 
 
@@ -59,6 +59,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, configure, c
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+@pytest.mark.parametrize(("max_listed", "passing"), [(3, 3), (2, 10)])
+def test_a_date_filter_passes_the_touched_dates_or_all_if_they_are_too_many(spark, max_listed, passing):
+    stored = spark.range(10).selectExpr("id", "date_add(DATE'9999-12-25', int(id)) AS day")
+    new = stored.selectExpr("if(id % 4 = 1, day, NULL) AS day")
+    passed = {row.id for row in stored.where(pruning.date_filter(new, "day", max_listed)("day")).select("id").collect()}
+    assert passed >= {1, 5, 9} and len(passed) == passing
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, as_on_a_cluster):
     nodes = random.Random(1).sample(range(10_000), 700)
     chain, hub, ring = nodes[:300], nodes[300:690], nodes[690:]

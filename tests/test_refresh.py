@@ -8,6 +8,8 @@ from tollbook.plans import incremental, loads, views
 from tollbook.plans.refresh import RefreshStopped, refresh_tables
 from tollbook.schemas import AUDIT, DIMENSION, FACT, USAGE_FIELDS
 from tollbook.sources import database
+from tollbook.sources.warehouse import Warehouse
+from tollbook.subscribers.cleaning import clean_records
 
 
 def test_a_stopped_refresh_fails_and_running_it_again_completes_it(warehouse, awkward, awkward_dir):
@@ -79,6 +81,39 @@ def test_a_corrected_increment_withdraws_the_weeks_of_its_first_version(spark, w
     assert [str(row.reporting_date) for row in fact.read().collect()] == ["2025-01-12"]
 
 
+def test_a_correction_that_failed_halfway_still_withdraws_them(spark, warehouse, awkward, monkeypatch):
+    fact = incremental.WeeklyFact(warehouse, awkward.dimension, awkward.lookup)
+    wrong, right = (spark.createDataFrame([("", "1", "40", day)], USAGE_FIELDS) for day in ("5/1/2025", "12/1/2025"))
+    fact.merge(wrong, increment_id=0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "reload_dates", lambda *_arguments: 1 / 0)
+        fact.merge(right, increment_id=0)
+    fact.merge(right, increment_id=0)
+    assert [str(row.reporting_date) for row in fact.read().collect()] == ["2025-01-12"]
+
+
+def test_earlier_weeks_follow_a_subscriber_who_is_delivered_late_withdrawn_and_moved(spark, warehouse, awkward):
+    usage = spark.createDataFrame([("1", "1", "40", "2025-01-05")], USAGE_FIELDS)
+
+    def regions_after(delivery_no, phone, source, region):
+        record = spark.createDataFrame(
+            [(source, delivery_no, phone, region, "", "")],
+            ["source_system_name", "uniqueid", "cell_phone_number", "region", "date_of_birth", "sim_activation_date"],
+        )
+        new_usage = usage if delivery_no == 0 else usage.limit(0)
+        incremental.IncrementalRefresh(warehouse).take_in(delivery_no, clean_records(record), new_usage, awkward.lookup)
+        return [row.region for row in warehouse.read(incremental.FACT_BY_WEEK).collect()]
+
+    assert regions_after(0, "2", "C", "Hill") == []
+    assert regions_after(1, "1", "C", "Hill") == ["Hill"]
+    assert regions_after(1, "3", "C", "Hill") == []
+    assert regions_after(2, "1", "C", "Hill") == ["Hill"]
+    assert regions_after(3, "1", "A", "Port") == ["Port"]
+    for out_of_turn in (2, 5):
+        with pytest.raises(ValueError, match="out of turn"):
+            regions_after(out_of_turn, "1", "A", "Port")
+
+
 def test_recovering_commas_rewrites_only_damaged_weeks_and_may_be_repeated(spark, warehouse, awkward):
     amounts = {"2025-01-05": ["40"], "2025-01-12": ["40", "-20,5"], "2025-01-19": ["20", "12,50"]}
     usage = spark.createDataFrame(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, stated_result
 from tollbook.operators.ranking import number_rows
 from tollbook.schemas import FEEDS
+from tollbook.session import CLUSTER_SETTINGS
 from tollbook.sources.batches import BatchTable
 from tollbook.streaming.activations import ActivationUsage
 from tollbook.streaming.alerts import ThresholdAlerts
@@ -69,6 +70,16 @@ def test_usage_in_any_order(warehouse, awkward, awkward_dir, replay_with_a_crash
     assert_same_rows(job.result(), stated_result(awkward_dir, query))
 
 
+def test_the_live_fact_recovers_with_a_clusters_state_store(
+    warehouse, awkward, awkward_dir, replay_with_a_crash, configure
+):
+    for key, value in CLUSTER_SETTINGS.items():
+        configure(key, value)
+    new_job = partial(LiveFact, warehouse, awkward.dimension, awkward.lookup)
+    job = replay_with_a_crash(new_job, shuffled(awkward.raw_usage))
+    assert_same_rows(job.result(), stated_result(awkward_dir, "stream_qualifying_fact"))
+
+
 def test_masters_from_sources_in_any_order(warehouse, awkward, awkward_dir, replay_with_a_crash):
     job = replay_with_a_crash(partial(LiveMasters, warehouse), *map(shuffled, awkward.feeds.subscribers().values()))
     assert_same_rows(job.result(), stated_result(awkward_dir, "stream_master_records"))

@@ -74,13 +74,22 @@ def test_a_batch_that_failed_is_not_counted_as_written(spark, warehouse):
     assert reopened.read().count() == 2
 
 
-def test_a_keyed_table_follows_changes_across_snapshots_and_replays(spark, warehouse):
-    table = KeyedTable(warehouse, "stock", "key STRING, amount INT", key=["key"], snapshot_every=2)
+def test_a_keyed_table_follows_changes_across_merges_and_replays(spark, warehouse):
+    table = KeyedTable(warehouse, "stock", "key STRING, amount INT", key=["key"], merge_every=2)
     expected = {}
-    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {"b": None, "c": 3}, {"a": 4}, {}]):
+    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {"b": None, "c": 3}, {"a": 4}, {}, {"c": None}]):
         rows = [(key, amount, amount is None) for key, amount in changes.items()]
         for _attempt in range(2):
             table.apply(spark.createDataFrame(rows, "key STRING, amount INT, is_deleted BOOLEAN"), batch_id)
         expected = {key: amount for key, amount in {**expected, **changes}.items() if amount is not None}
         assert dict(table.read().collect()) == expected
-    assert {row.batch_id for row in table.versions(before=5).collect()} == {4}
+    # Two partitions stand for all six batches, and the later merge left the older rows where they were.
+    stored = table.versions(before=6).select("batch_id", "key")
+    assert sorted(stored.collect()) == [(3, "a"), (3, "b"), (3, "c"), (5, "c")]
+
+
+def test_summed_columns_count_every_batch_once_across_merges_and_replays(spark, warehouse):
+    table = KeyedTable(warehouse, "tally", "key STRING, amount INT", key=["key"], summed=["amount"], merge_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table.apply(spark.sql(f"SELECT 'a' AS key, {10**batch_id} AS amount"), batch_id)
+    assert [table.read(before).collect() for before in (0, 3, 5)] == [[], [("a", 111)], [("a", 11111)]]

@@ -7,6 +7,7 @@ from tollbook.plans.layers import Layers
 from tollbook.rules import CAMPAIGN_SUNDAYS
 from tollbook.session import materialize, output_folder
 from tollbook.sources.export import export_delimited
+from tollbook.subscribers.stewardship import region_aliases, town_names
 
 
 def revenue_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,12 @@ def revenue_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.by_region_and_week(Layers(spark, data_dir).qualifying_weeks)
 
 
+def revenue_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slice qualifying revenue by week and town, where regions would split a town that has several names."""
+    layers = Layers(spark, data_dir)
+    return revenue.by_town_and_week(layers.qualifying_weeks, town_names(region_aliases(layers.subscribers)))
+
+
 def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out qualifying revenue as a wide table of regions by the campaign's weeks."""
     return revenue.pivot_by_week(Layers(spark, data_dir).qualifying_weeks, CAMPAIGN_SUNDAYS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.dates import compact_date
 from tollbook.functions.numbers import share
+from tollbook.functions.text import fold
 from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_null_safe
 from tollbook.operators.levels import summary_level
@@ -29,6 +30,17 @@ def by_region_and_week(fact: DataFrame) -> DataFrame:
     return groups.withColumn("revenue_change", change.cast(FACT_REVENUE_SUM))
 
 
+def by_town_and_week(fact: DataFrame, town_names: DataFrame) -> DataFrame:
+    """Subscribers and revenue per week and town, pooling the spellings and the other names of a town."""
+    regions = fact.groupBy("reporting_date", "region").agg(F.count("*").alias("subscriber_count"), *_fact_totals())
+    named = regions.withColumn("folded_region", fold("region")).join(town_names, "folded_region", "left")
+    return named.groupBy("reporting_date", F.coalesce("town", "folded_region").alias("town")).agg(
+        F.count("region").alias("region_spellings"),
+        F.sum("subscriber_count").alias("subscriber_count"),
+        F.sum("total_revenue").cast(FACT_REVENUE_SUM).alias("total_revenue"),
+    )
+
+
 def pivot_by_week(fact: DataFrame, sundays: Sequence[date]) -> DataFrame:
     """Revenue with a row per region and a column per listed week, plus ``other_weeks`` and ``all_weeks``."""
     cells = [*(f"w{sunday:%Y%m%d}" for sunday in sundays), "other_weeks"]

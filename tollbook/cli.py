@@ -3,17 +3,24 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from decimal import Decimal
 
 from tollbook.catalog import ready_made_queries
+from tollbook.plans.incremental import IncrementalRefresh
 from tollbook.plans.layers import Layers
 from tollbook.plans.refresh import DeliveryFolders, refresh_from_files
 from tollbook.rules import DEFAULT_PRIORITIES, DEFAULT_THRESHOLD, Rules
+from tollbook.schemas import DIMENSION, FACT
 from tollbook.session import OUTPUT_FOLDER_SETTING, build_session
+from tollbook.sources.database import Database, publish_star
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.launch import JOBS
 
+# The JDBC properties that come from the environment, so that they show in no process list.
+LOGIN_VARIABLES = {"user": "TOLLBOOK_DB_USER", "password": "TOLLBOOK_DB_PASSWORD"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -28,6 +35,23 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh_from_files(_warehouse(options), folders, options.exports, _rules(options))
 
 
+def _merge(options: argparse.Namespace) -> None:
+    warehouse, rules = _warehouse(options), _rules(options)
+    delivery, job = Layers(warehouse.spark, options.data, rules), IncrementalRefresh(warehouse, rules)
+    job.take_in(options.delivery, delivery.subscribers, delivery.raw_usage, delivery.lookup)
+    if options.exports:
+        job.publish_report(options.exports)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    dimension, fact = warehouse.read(DIMENSION), warehouse.read(FACT)
+    if dimension.isEmpty():
+        raise SystemExit(f"No refresh has filled {options.warehouse}, so the database is left as it is")
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    publish_star(Database(options.url, login, connections=options.connections), warehouse, dimension, fact)
+
+
 def _stream(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     job, streams = JOBS[options.job](warehouse, Layers(warehouse.spark, options.data, _rules(options)))
@@ -74,10 +98,15 @@ def _amount(text: str) -> Decimal:
     return Decimal(text)
 
 
-def _load_options() -> argparse.ArgumentParser:
+def _warehouse_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     options.add_argument("--database", help="name of the warehouse in Spark's catalog")
+    return options
+
+
+def _load_options() -> argparse.ArgumentParser:
+    options = _warehouse_options()
     options.add_argument("--threshold", type=_amount, default=DEFAULT_THRESHOLD, help="qualifying weekly revenue")
     options.add_argument(
         "--priority", type=_priority, action="append", default=[], metavar="SOURCE=N", help="a source's priority"
@@ -97,6 +126,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lookup", required=True, help="folder of the usage type file")
     refresh.add_argument("--exports", required=True, help="folder in which each report gets its own folder")
 
+    merge = commands.add_parser("merge", parents=[_load_options()], help="take in one new delivery")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("--data", required=True, help="folder of the Parquet feeds of this delivery alone")
+    merge.add_argument("--delivery", type=int, required=True, help="its number from 0; the latest may be run again")
+    merge.add_argument("--exports", help="folder in which to export the report over all deliveries so far")
+
+    publish = commands.add_parser("publish", parents=[_warehouse_options()], help="copy a refresh to a database")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("--url", required=True, help=f"JDBC URL; log in with {' and '.join(LOGIN_VARIABLES.values())}")
+    publish.add_argument("--connections", type=int, default=Database.connections, help="tasks that write each table")
+
     stream = commands.add_parser("stream", parents=[_load_options()], help="run a streaming job")
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=JOBS)

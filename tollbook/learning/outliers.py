@@ -1,12 +1,16 @@
 """Each usage type's normal range of charges, found by discarding extreme amounts until none is left.
 
-The events are read once, into a histogram of type and amount. What is still kept of a type is always one
-range of amounts, so every further pass only filters that histogram, and a settled type leaves the loop.
+The events are read once, into a histogram of type and amount. A pass sums that into cells of amounts with the
+same leading digits, of which a type has under 300,000 however many events it has, and trims whole cells for
+as long as the limits fall between them. Only a limit inside a cell calls for another pass over the histogram.
+
 Amounts are whole ten-thousandths and all arithmetic is exact: a charge right on the limit always stays.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tollbook.schemas import AMOUNT, AMOUNT_SUM, REVENUE, TYPE_ID
 from tollbook.session import materialize
 
 _UNITS_PER_AMOUNT = 10_000
+_CELL_DIGITS = 4
 # An amount has up to 18 digits. Its square is summed in parts of this base so that no decimal overflows.
 _BASE = 10**9
 
@@ -28,52 +33,70 @@ def normal_ranges(events: DataFrame, deviations: int = 4) -> DataFrame:
     histogram = materialize(
         amounts.where("times > 0").selectExpr(TYPE_ID, f"bigint({REVENUE} * {_UNITS_PER_AMOUNT}) AS units", "times")
     )
-    passes = [_measure(histogram, deviations)]
-    while not (unsettled := passes[-1].where("NOT is_settled").select(TYPE_ID, "limits")).isEmpty():
-        kept = join_lookup(histogram, unsettled, [TYPE_ID]).where("units BETWEEN limits[0] AND limits[1]")
-        passes.append(_measure(kept, deviations))
-
-    settled = stack(types.where("is_settled").withColumn("rounds", F.lit(done)) for done, types in enumerate(passes))
-    everything = passes[0].selectExpr(TYPE_ID, "events AS all_events", "total AS all_total")
-    return settled.join(everything, TYPE_ID).select(
-        TYPE_ID,
-        "rounds",
-        F.expr("events AS kept_events"),
-        F.expr("all_events - events AS outlier_events"),
-        _amount("lowest", AMOUNT).alias("lowest_kept"),
-        _amount("highest", AMOUNT).alias("highest_kept"),
-        _amount("total", AMOUNT_SUM).alias("kept_revenue"),
-        _amount("all_total - total", AMOUNT_SUM).alias("outlier_revenue"),
-    )
-
-
-def _amount(units: str, decimal_type: str) -> Column:
-    return F.expr(f"CAST(CAST({units} AS DECIMAL(28,0)) / {_UNITS_PER_AMOUNT} AS {decimal_type})")
+    is_kept = "units BETWEEN lowest AND highest"
+    passes = [_trim(histogram, deviations)]
+    while not (unsettled := passes[-1].where("NOT is_settled")).isEmpty():
+        passes.append(_trim(join_lookup(histogram, unsettled, [TYPE_ID]).where(is_kept), deviations))
 
+    ranges = stack(passes).groupBy(TYPE_ID).agg(
+        F.expr("int(sum(rounds)) AS rounds"), F.max("lowest").alias("lowest"), F.min("highest").alias("highest")
+    )
+    judged = join_lookup(histogram, ranges, [TYPE_ID]).withColumn("is_kept", F.expr(is_kept))
+    return judged.groupBy(TYPE_ID, "rounds").agg(
+        F.expr("sum(if(is_kept, times, 0)) AS kept_events"),
+        F.expr("sum(if(is_kept, 0, times)) AS outlier_events"),
+        _amount(F.min("lowest"), AMOUNT).alias("lowest_kept"),
+        _amount(F.max("highest"), AMOUNT).alias("highest_kept"),
+        _amount(_weighted_sum("if(is_kept, units, 0)"), AMOUNT_SUM).alias("kept_revenue"),
+        _amount(_weighted_sum("if(is_kept, 0, units)"), AMOUNT_SUM).alias("outlier_revenue"),
+    )
 
-def _measure(histogram: DataFrame, deviations: int) -> DataFrame:
-    """Each type's count, sum and range, and the ``limits`` of the part of that range that stays."""
-
-    # Runs once per type, on integers too large for Spark's decimals.
-    @F.udf("array<bigint>", useArrow=True)
-    def limits(events, total, lowest, highest, square_parts):
-        total, squares = int(total), sum(int(part) * _BASE**power for power, part in enumerate(square_parts))
-        reach = math.isqrt(deviations**2 * (events * squares - total**2))
-        return [max(lowest, -((reach - total) // events)), min(highest, (total + reach) // events)]
 
+def _trim(histogram: DataFrame, deviations: int) -> DataFrame:
+    """One pass: how often each type was trimmed, the range that is left, and whether that range is final."""
+
+    # Works on integers too large for Spark's decimals. Nested, so that executors don't need this package.
+    def trim_cells(cells: pa.Table) -> pa.Table:
+        cell = cells.sort_by("lowest").to_pydict()
+        totals = [int(total) for total in cell["total"]]
+        squares = [sum(int(part) * _BASE**power for power, part in enumerate(parts)) for parts in cell["square_parts"]]
+        kept, rounds = (cell["lowest"][0], cell["highest"][-1]), 0
+        while True:
+            first, end = bisect_left(cell["highest"], kept[0]), bisect_right(cell["lowest"], kept[1])
+            span = (cell["lowest"][first], cell["highest"][end - 1])
+            if span[0] < kept[0] or kept[1] < span[1]:
+                break
+            events, total, square = (sum(values[first:end]) for values in (cell["events"], totals, squares))
+            reach = math.isqrt(deviations**2 * (events * square - total**2))
+            kept = (max(span[0], -((reach - total) // events)), min(span[1], (total + reach) // events))
+            if kept == span:
+                break
+            rounds += 1
+        outcome = {"rounds": rounds, "lowest": kept[0], "highest": kept[1], "is_settled": kept == span}
+        return pa.Table.from_pylist([outcome]).append_column(TYPE_ID, cells[TYPE_ID][:1])
+
+    schema = f"rounds BIGINT, lowest BIGINT, highest BIGINT, is_settled BOOLEAN, {TYPE_ID} INT"
+    return materialize(_cells(histogram).groupBy(TYPE_ID).applyInArrow(trim_cells, schema))
+
+
+def _cells(histogram: DataFrame) -> DataFrame:
+    """The range, count, sum and sum of squares of the amounts with one sign, length and leading digits."""
+    digits = "string(abs(units))"
+    cell = F.expr(f"concat(if(units < 0, '-', ''), rpad(left({digits}, {_CELL_DIGITS}), length({digits}), '0'))")
     low, high = f"(units % {_BASE})", f"(units DIV {_BASE})"
     parts = (f"{low} * {low}", f"2 * {low} * {high}", f"{high} * {high}")
-    moments = histogram.groupBy(TYPE_ID).agg(
-        F.sum("times").alias("events"),
-        _weighted_sum("units").alias("total"),
+    return histogram.groupBy(TYPE_ID, cell.alias("cell")).agg(
         F.min("units").alias("lowest"),
         F.max("units").alias("highest"),
+        F.sum("times").alias("events"),
+        _weighted_sum("units").alias("total"),
         F.array(*map(_weighted_sum, parts)).alias("square_parts"),
     )
-    measured = moments.withColumn("limits", limits("events", "total", "lowest", "highest", "square_parts"))
-    is_settled = F.expr("limits = array(lowest, highest)")
-    return materialize(measured.drop("square_parts")).withColumn("is_settled", is_settled)
 
 
 def _weighted_sum(value: str) -> Column:
     return F.expr(f"sum(times * CAST({value} AS DECIMAL(19,0)))")
+
+
+def _amount(units: Column, decimal_type: str) -> Column:
+    return (units.cast("DECIMAL(28,0)") / _UNITS_PER_AMOUNT).cast(decimal_type)

@@ -5,11 +5,11 @@ They learn from earlier snapshots whose outcome was already known on the Sunday
 so no later event can influence a score.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.learning.classifier import fit_probability
@@ -24,7 +24,7 @@ _HISTORY_DAYS = 7 * _HISTORY_WEEKS
 
 def _damped(revenue: str) -> str:
     # Neither a refund nor a rating error of millions may dominate the fit.
-    return f"log1p(least(greatest(double({revenue}), 0), 1000))"
+    return f"log1p(least(greatest({revenue}, 0), 1000))"
 
 
 # ``age`` counts weeks back from the snapshot's Sunday, whose own week has age 0.
@@ -82,32 +82,44 @@ def _snapshots(
     if as_of.isoweekday() != 7:
         raise ValueError(f"{as_of} is not a Sunday")
     sundays = [as_of, *(as_of - timedelta(weeks=horizon_weeks + back) for back in range(training_snapshots))]
-    weeks = dated_events.groupBy(PHONE, WEEK).agg(
-        F.count("*").alias("events"), F.sum(REVENUE).alias("revenue"), F.max("event_date").alias("last_day")
-    )
-    sums = {
-        **{f"{name}_{age}": (name, f"age = {age}") for name in ("events", "revenue") for age in range(_HISTORY_WEEKS)},
-        **{f"past_{name}": (name, "age >= 0") for name in ("events", "revenue")},
-        **{f"later_{name}": (name, "age < 0") for name in ("events", "revenue")},
+    first_week, last_week = sundays[-1] - timedelta(weeks=_HISTORY_WEEKS - 1), as_of + timedelta(weeks=horizon_weeks)
+    subscribers = dimension.join(_usage_calendars(dated_events, first_week, last_week), PHONE, "left")
+
+    past, later = range(_HISTORY_WEEKS), range(-horizon_weeks, 0)
+    last_day = f"coalesce({', '.join(_of_week('last_day', age) for age in past)})"
+    usage = {
+        **{f"events_{age}": _total("events", [age]) for age in past},
+        **{f"revenue_{age}": _total("revenue", [age]) for age in past},
+        "past_events": _total("events", past),
+        "past_revenue": _total("revenue", past),
+        "later_events": _total("events", later),
+        "later_revenue": _total("exact_revenue", later),
+        "silent_days": f"coalesce(datediff(as_of, {last_day}), {_HISTORY_DAYS})",
+        "tenure_days": "datediff(as_of, sim_activation_date)",
     }
-    usage = (
-        weeks.withColumn("as_of", _each_of(sundays))
-        .withColumn("age", F.expr(f"datediff(as_of, {WEEK}) DIV 7"))
-        .where(F.col("age").between(-horizon_weeks, _HISTORY_WEEKS - 1))
-        .groupBy(PHONE, "as_of")
-        .agg(
-            F.expr("datediff(as_of, max(last_day) FILTER (WHERE age >= 0)) AS silent_days"),
-            *[F.expr(f"sum({value}) FILTER (WHERE {ages}) AS {name}") for name, (value, ages) in sums.items()],
-        )
-    )
-    subscribers = dimension.withColumn("as_of", _each_of(sundays))
     return (
-        subscribers.join(usage, [PHONE, "as_of"], "left")
-        .fillna({**dict.fromkeys(sums, 0), "silent_days": _HISTORY_DAYS})
-        .withColumn("tenure_days", F.datediff("as_of", "sim_activation_date"))
+        subscribers.withColumn("as_of", F.explode(F.lit(sundays)))
+        .withColumns({name: F.expr(sql) for name, sql in usage.items()})
         .withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
     )
 
 
-def _each_of(sundays: Sequence[date]) -> Column:
-    return F.explode(F.lit(list(sundays)))
+def _usage_calendars(dated_events: DataFrame, first_week: date, last_week: date) -> DataFrame:
+    """One row per phone with a map of its ``weeks`` in a period, from which snapshots are cut without a shuffle."""
+    usage = F.struct(
+        F.count("*").alias("events"),
+        F.sum(REVENUE).alias("exact_revenue"),
+        F.sum(REVENUE).cast("double").alias("revenue"),
+        F.max("event_date").alias("last_day"),
+    )
+    in_period = dated_events.where(F.col(WEEK).between(first_week, last_week))
+    weeks = in_period.groupBy(PHONE, WEEK).agg(usage.alias("usage"))
+    return weeks.groupBy(PHONE).agg(F.map_from_entries(F.collect_list(F.struct(WEEK, "usage"))).alias("weeks"))
+
+
+def _of_week(measure: str, age: int) -> str:
+    return f"weeks[date_sub(as_of, {7 * age})].{measure}"
+
+
+def _total(measure: str, ages: Iterable[int]) -> str:
+    return " + ".join(f"coalesce({_of_week(measure, age)}, 0)" for age in ages)

@@ -30,12 +30,3 @@ def evaluated_once(value: Column) -> Column:
     below a generator, and a generator of exactly one value changes no row.
     """
     return F.explode(F.array(value))
-
-
-def distinct_dates(rows: DataFrame, column: str) -> set[str]:
-    """The distinct non-null values of a date column. The calendar bounds their number.
-
-    They are ISO text, because the week of the placeholder 31/12/9999 ends beyond Python's last date.
-    """
-    dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    return {row[0] for row in dates} - {None}

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.campaign.report import export_report, ordered_report
 from tollbook.functions.dates import is_among
 from tollbook.functions.numbers import parse_comma_amount
-from tollbook.operators.columns import distinct_dates
+from tollbook.operators.columns import stack
+from tollbook.operators.pruning import distinct_dates
 from tollbook.operators.ranking import number_rows
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT_PHONE, PHONE, QUALIFYING_WEEK, REVENUE, WEEK, Table
+from tollbook.session import materialize
 from tollbook.sources.batches import BatchTable, KeyedTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.mastering import select_masters, source_position, survivorship_key
@@ -26,6 +29,7 @@ DELIVERED_RECORDS = Table(
 )
 
 FACT_BY_WEEK = Table("fact_by_week", QUALIFYING_WEEK, partition_by=("reporting_date",))
+STALE_WEEKS = Table("stale_weeks", "increment_id BIGINT, week_end_date DATE")
 
 _FACT_MEASURES = ("total_revenue", "total_call_count", "total_sms_count")
 
@@ -45,17 +49,23 @@ class MergedDimension:
         ddl = f"{DIMENSION.ddl}, uniqueid BIGINT, source_priority INT"
         self._masters = KeyedTable(warehouse, "merged_dimension", ddl, key=[PHONE])
 
-    def merge(self, records: DataFrame) -> None:
-        """Store the cleaned records that are a new phone's master or outrank the stored one."""
-        batch_id = self._masters.next_batch_id()
+    def merge(self, records: DataFrame, merge_no: int | None = None) -> None:
+        """Store the cleaned records that are a new phone's master or outrank the stored one.
+
+        Merges are numbered from 0. Giving the number of the latest one replaces it.
+        """
+        next_no = self._masters.next_batch_id()
+        batch_id = next_no if merge_no is None else merge_no
+        if not max(next_no - 1, 0) <= batch_id <= next_no:
+            raise ValueError(f"Number {batch_id} is out of turn: the next is {next_no}")
         stored = self._masters.read(before=batch_id).select(PHONE, survivorship_key().alias("stored_key"))
         contenders = select_masters(records).join(stored, PHONE, "left")
         wins = F.col("stored_key").isNull() | (survivorship_key() < F.col("stored_key"))
         self._masters.apply(contenders.where(wins), batch_id)
 
-    def read(self) -> DataFrame:
-        """The masters as of now. Later merges don't change the returned rows."""
-        return self._masters.read().drop("source_priority")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The masters as of now, or as a merge found them. Later merges don't change the returned rows."""
+        return self._masters.read(before).drop("source_priority")
 
 
 def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -90,10 +100,16 @@ class WeeklyFact:
         """The stored qualifying weeks."""
         return self._warehouse.read(FACT_BY_WEEK)
 
-    def merge(self, usage: DataFrame, increment_id: int) -> None:
-        """Take in newly received usage records, in place of any merged under the same id before."""
+    def merge(self, usage: DataFrame, increment_id: int, changed_phones: DataFrame | None = None) -> None:
+        """Take in newly received usage records, in place of any merged under the same id before.
+
+        ``changed_phones`` are those that the dimension gained or moved since the last merge. Their earlier
+        weeks are restated too.
+        """
         if increment_id < 0:
             raise ValueError(f"An increment's id can't be negative: {increment_id}")
+        if changed_phones is not None:
+            self._mark_stale(self._increments.read().join(changed_phones, PHONE, "left_semi"), increment_id)
         self._restate(self._totals(usage, self._rules.decimal_comma), increment_id)
 
     def recover_decimal_commas(self, merged_usage: DataFrame) -> None:
@@ -112,14 +128,17 @@ class WeeklyFact:
     def _totals(self, usage: DataFrame, decimal_comma: bool) -> DataFrame:
         return weekly_totals(label_events(only_dated(clean_events(usage, decimal_comma)), self._lookup))
 
-    def _weeks_of(self, increment_id: int) -> set[str]:
-        return distinct_dates(self._increments.read_batches(increment_id, increment_id), WEEK)
+    def _mark_stale(self, totals: DataFrame, increment_id: int) -> None:
+        """Store that the increment must restate these weeks, so that a merge which fails can't forget them."""
+        weeks = totals.select(WEEK).distinct()
+        self._warehouse.append(STALE_WEEKS, weeks.withColumn("increment_id", F.lit(increment_id)))
 
     def _restate(self, increment: DataFrame, increment_id: int) -> None:
-        replaced_weeks = self._weeks_of(increment_id)
+        self._mark_stale(self._increments.read_batches(increment_id), increment_id)
         # In order of week, so that Parquet's statistics let later merges skip the weeks they don't touch.
         self._increments.write(increment.sortWithinPartitions(WEEK), increment_id)
-        weeks = replaced_weeks | self._weeks_of(increment_id)
+        stale = self._warehouse.read(STALE_WEEKS).where(F.col("increment_id") == increment_id)
+        weeks = distinct_dates(stack([stale, self._increments.read_batches(increment_id)]), WEEK)
         totals = (
             self._increments.read()
             .where(is_among(WEEK, weeks))
@@ -142,3 +161,32 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "old.total_revenue AS old_revenue",
         "new.*",
     )
+
+
+class IncrementalRefresh:
+    """The weekly refresh for a history too large to rebuild: it reads each delivery's records only once.
+
+    After any number of deliveries, the report equals that of a full refresh over all of them. A subscriber
+    whose record comes later than their usage is credited with their earlier weeks.
+    """
+
+    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+        self._warehouse = warehouse
+        self._rules = rules
+        self._dimension = MergedDimension(warehouse)
+
+    def take_in(self, delivery_no: int, records: DataFrame, usage: DataFrame, lookup: DataFrame) -> None:
+        """Merge one delivery's cleaned subscriber records and raw usage.
+
+        Deliveries are numbered from 0. Run the latest again to correct it, or to complete it after a failure.
+        """
+        self._dimension.merge(records, delivery_no)
+        regions = materialize(self._dimension.read().select(PHONE, "region"))
+        changed = regions.subtract(self._dimension.read(before=delivery_no).select(regions.columns))
+        WeeklyFact(self._warehouse, regions, lookup, self._rules).merge(usage, delivery_no, changed)
+
+    def publish_report(self, export_folder: str) -> DataFrame:
+        """Export the weekly report over all deliveries so far, unless it is empty, and return it."""
+        report = ordered_report(self._warehouse.read(FACT_BY_WEEK), self._dimension.read())
+        export_report(report, export_folder)
+        return report

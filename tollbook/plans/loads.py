@@ -27,7 +27,7 @@ from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.subscribers.mastering import audit_records
 from tollbook.usage.cleaning import clean_events
-from tollbook.usage.qualification import fact_columns, assess_weeks, with_fact_id
+from tollbook.usage.qualification import assess_weeks, fact_columns, with_fact_id
 from tollbook.usage.totals import WEEKLY_TOTAL, accounted_totals
 
 

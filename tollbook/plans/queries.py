@@ -168,6 +168,16 @@ def fact_decimal_comma_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the weekly report delivery by delivery, crediting subscribers whose record follows their usage."""
+    layers, job = Layers(spark, data_dir), incremental.IncrementalRefresh(Warehouse.fresh(spark))
+    records = _split_at_cutover(layers.subscribers, "delivery_date")
+    usage = _split_at_cutover(layers.raw_usage, "received_at")
+    for delivery_no, delivery in enumerate(zip(records, usage, strict=True)):
+        job.take_in(delivery_no, *delivery, layers.lookup)
+    return job.publish_report(output_folder(spark, "exports"))
+
+
 def _store_audit(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     return loads.prepare_audit(loads.stage_feeds(warehouse, feeds.subscribers())).store(warehouse)
 

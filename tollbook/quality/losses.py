@@ -1,4 +1,4 @@
-"""Usage that misses the report through no fault of the subscriber: misspelt phones and late files."""
+"""Usage that misses the report through no fault of the subscriber: misspelt phones, wrong clocks, late files."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -6,10 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.dates import week_end
 from tollbook.functions.numbers import share
 from tollbook.functions.phones import normalize_phone
-from tollbook.rules import DEFAULT_THRESHOLD
-from tollbook.schemas import PHONE, REVENUE, WEEK
+from tollbook.rules import DEFAULT_THRESHOLD, USUAL_DELAY_DAYS
+from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.usage.qualification import reaches
 from tollbook.usage.totals import weekly_totals
 
@@ -20,6 +21,9 @@ PHONE_DAMAGE = {
     "read_as_float": r"^(?:27)?(\d{9})\.0$",
 }
 
+# Days from an event to its landing that a sound clock can explain. A switch may be a time zone ahead.
+PLAUSIBLE_DELAY_DAYS = (-1, 365)
+
 TRIAL_GRACE_DAYS = (1, 2, 3, 7, 14, 28)
 
 
@@ -42,6 +46,35 @@ def repairable_phones(events: DataFrame, dimension: DataFrame) -> DataFrame:
     return repairable.select(damaged.columns)
 
 
+def redated_weeks(
+    dated_labelled_events: DataFrame, dimension: DataFrame, threshold: Decimal = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The subscribers' weeks that wrong switch clocks distort, with their revenue as loaded and as repaired.
+
+    An event dated 1970 or 2038 parses well, and so takes its revenue to a week that never was. Here it moves
+    back to the day on which it most likely happened, judging by when it landed. ``effect`` says whether a
+    week has thereby ``gained`` or ``lost`` its place above the threshold.
+    """
+    is_plausible = F.datediff(F.to_date("received_at"), "event_date").between(*PLAUSIBLE_DELAY_DAYS)
+    week_by_landing = week_end(f"date_sub(to_date(received_at), {USUAL_DELAY_DAYS})")
+    likely_week = F.when(is_plausible, F.col(WEEK)).otherwise(week_by_landing)
+    flows = dated_labelled_events.groupBy(PHONE, F.col(WEEK).alias("loaded"), likely_week.alias("likely")).agg(
+        F.count("*").alias("events"), F.sum(REVENUE).alias("revenue")
+    )
+    both_ends = flows.join(dimension.select(PHONE), PHONE).withColumn(
+        WEEK, F.explode(F.array_distinct(F.array("loaded", "likely")))
+    )
+    weeks = both_ends.groupBy(PHONE, WEEK).agg(
+        F.expr(f"sum(if(likely = {WEEK}, 0, events)) AS events_moved_out"),
+        F.expr(f"sum(if(loaded = {WEEK}, 0, events)) AS events_moved_in"),
+        F.expr(f"CAST(sum(if(loaded = {WEEK}, revenue, 0)) AS {AMOUNT_SUM}) AS total_revenue"),
+        F.expr(f"CAST(sum(if(likely = {WEEK}, revenue, 0)) AS {AMOUNT_SUM}) AS repaired_revenue"),
+    )
+    before, after = reaches(threshold), reaches(threshold, "repaired_revenue")
+    effect = F.when(before == after, "same").when(before, "lost").otherwise("gained")
+    return weeks.where("events_moved_out + events_moved_in > 0").withColumn("effect", effect)
+
+
 def completeness_by_grace_period(
     dated_labelled_events: DataFrame,
     dimension: DataFrame,

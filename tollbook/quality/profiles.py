@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from tollbook.functions.numbers import share
 from tollbook.functions.phones import normalize_phone
 from tollbook.operators.columns import stack
-from tollbook.rules import SOURCE_SYSTEMS
+from tollbook.rules import SOURCE_SYSTEMS, USUAL_DELAY_DAYS
 from tollbook.schemas import PHONE, SUBSCRIBER_FIELDS, TYPE_ID
 
-# Files normally land in the night after their events.
-USUAL_DELAY_DAYS = 1
-
 
 def phone_spellings(phones: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct spelling in the named one-column tables, with its standard form and its frequency."""

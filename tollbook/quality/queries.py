@@ -94,6 +94,12 @@ def unknown_phone_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.repairable_phones(layers.events, layers.dimension)
 
 
+def clock_fault_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move events from switches with a wrong clock back to their likely week, and show whose reward that changes."""
+    layers = Layers(spark, data_dir)
+    return losses.redated_weeks(layers.dated_labelled_events, layers.dimension)
+
+
 def week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rewards each grace period would get wrong, to help choose when a week closes."""
     layers = Layers(spark, data_dir)

@@ -67,6 +67,9 @@ STRICT_PRIORITIES = {"A": 2, "B": 1, "C": 0}
 # Weekly revenue from which a subscriber earns the campaign's reward.
 DEFAULT_THRESHOLD = Decimal(30)
 
+# Usage files normally land in the night after their events.
+USUAL_DELAY_DAYS = 1
+
 # What clerks enter when the real value is unknown.
 PLACEHOLDER_PHONES = ("", "0000000000")
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)

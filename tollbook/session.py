@@ -35,6 +35,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams drop no late event, so on a cluster their state outgrows the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _shared_folder_lock = threading.Lock()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -44,7 +52,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tollbook").config(map={**SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not is_local(spark):
+        for key, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,7 +6,7 @@ touches no other, so every batch counts exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +36,9 @@ class BatchTable:
         rows = self._warehouse.read(self._table)
         return (rows if before is None else rows.where(F.col(BATCH_ID) < before)).drop(BATCH_ID)
 
-    def read_batches(self, first: int, last: int) -> DataFrame:
-        """The rows of the batches from ``first`` to ``last``, each with its ``batch_id``."""
-        return self._warehouse.read(self._table).where(F.col(BATCH_ID).between(first, last))
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        """The rows of the listed batches, each with its ``batch_id``."""
+        return self._warehouse.read(self._table).where(F.col(BATCH_ID).isin(*batch_ids))
 
     def next_batch_id(self) -> int:
         """The number after the highest batch that was written to its end, or 0 if there is none."""
@@ -49,42 +49,69 @@ class BatchTable:
 class KeyedTable:
     """A table in which each batch inserts, updates and deletes rows by key.
 
-    A batch stores only its changes, and the newest version of a key is its row. Every
-    ``snapshot_every``-th batch stores all current rows instead, so a read never spans more batches than
-    that and the partitions before the newest snapshot may be expired. Batches are numbered from 0
-    without gaps.
+    A batch stores only its changes. A key's row is its newest version, except that the ``summed`` columns
+    add up over all versions. Batches are numbered from 0 without gaps.
+
+    With ``merge_every`` at 16, every 16th batch also takes in the changes of the 15 before it, every 256th
+    those of the 255 before it, and so on. A read thus spans few partitions, and a row is rewritten only a
+    few times in its life, however long a stream runs.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, ddl: str, key: Sequence[str], snapshot_every: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        ddl: str,
+        key: Sequence[str],
+        summed: Collection[str] = (),
+        merge_every: int = 16,
     ):
+        if merge_every < 2:
+            raise ValueError("A merge needs at least two batches")
         self._changes = BatchTable(warehouse, name, f"{ddl}, {IS_DELETED} BOOLEAN")
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._summed = summed
+        self._merge_every = merge_every
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store at most one new version per key. A row with ``is_deleted`` true removes its key."""
-        if batch_id and batch_id % self._snapshot_every == 0:
-            versions = stack([self.versions(before=batch_id), changes.withColumn(BATCH_ID, F.lit(batch_id))])
-            changes = self.newest(versions)
+        if (first := self._first_covered(batch_id)) < batch_id:
+            recent = self.versions(before=batch_id).where(F.col(BATCH_ID) >= first)
+            changes = self._merge(stack([recent, changes.withColumn(BATCH_ID, F.lit(batch_id))]))
         self._changes.write(changes, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` found."""
-        return self.newest(self.versions(self.next_batch_id() if before is None else before))
+        return self.resolve(self.versions(self.next_batch_id() if before is None else before))
 
     def versions(self, before: int) -> DataFrame:
-        """The stored versions behind ``read(before)``, for narrowing down ahead of :meth:`newest`."""
-        last = before - 1
-        return self._changes.read_batches(last - last % self._snapshot_every, last)
-
-    def newest(self, versions: DataFrame) -> DataFrame:
-        """The newest of each key's versions, unless it is a deletion."""
-        values = [name for name in versions.columns if name not in (*self._key, BATCH_ID)]
-        columns = [name for name in versions.columns if name not in (IS_DELETED, BATCH_ID)]
-        newest = versions.groupBy(self._key).agg(F.max_by(F.struct(*values), BATCH_ID).alias("version"))
-        return newest.select(*self._key, "version.*").where(f"{IS_DELETED} IS NOT TRUE").select(columns)
+        """The stored versions behind ``read(before)``, for narrowing down ahead of :meth:`resolve`."""
+        batch_ids = []
+        while before > 0:
+            batch_ids.append(before - 1)
+            before = self._first_covered(before - 1)
+        return self._changes.read_batches(*batch_ids)
+
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """The row that each key's versions amount to, unless the newest is a deletion."""
+        rows = self._merge(versions).where(f"{IS_DELETED} IS NOT TRUE")
+        return rows.select(self._changes.columns).drop(IS_DELETED)
 
     def next_batch_id(self) -> int:
         """The number that the next batch must have."""
         return self._changes.next_batch_id()
+
+    def _first_covered(self, batch_id: int) -> int:
+        """The earliest batch whose changes lie in this batch's partition."""
+        covered = 1
+        while (batch_id + 1) % (covered * self._merge_every) == 0:
+            covered *= self._merge_every
+        return batch_id + 1 - covered
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        values = [
+            (F.sum(name) if name in self._summed else F.max_by(name, BATCH_ID)).alias(name)
+            for name in self._changes.columns
+            if name not in self._key
+        ]
+        return versions.groupBy(self._key).agg(*values)

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook import filesystem
 from tollbook.functions.dates import is_among
-from tollbook.operators.columns import conform, distinct_dates, stack
+from tollbook.operators.columns import conform, stack
+from tollbook.operators.pruning import distinct_dates
 from tollbook.schemas import Table
 from tollbook.session import materialize, output_folder
 

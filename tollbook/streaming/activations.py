@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import is_among
-from tollbook.operators.columns import distinct_dates, stack
+from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
+from tollbook.operators.pruning import date_filter
 from tollbook.rules import DEFAULT_RULES, SOURCE_SYSTEMS, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize, run_together
@@ -33,7 +33,8 @@ def _add_up(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _on_dates_of(new: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.where(is_among("event_date", distinct_dates(new, "event_date")))
+    is_touched = date_filter(new, "event_date")
+    return rows.where(is_touched("event_date"))
 
 
 class ActivationUsage(StreamJob):

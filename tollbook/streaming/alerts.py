@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import is_among, minute_number, wall_clock
-from tollbook.operators.columns import distinct_dates, stack
+from tollbook.functions.dates import minute_number, wall_clock
+from tollbook.operators.columns import stack
+from tollbook.operators.pruning import date_filter
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.session import materialize, run_together
@@ -43,7 +44,7 @@ class ThresholdAlerts(StreamJob):
         self._known_phones = dimension.select(PHONE)
         self._lookup = lookup
         self._alerts = BatchTable(warehouse, "threshold_alerts", _ALERT)
-        self._balances = KeyedTable(warehouse, "alert_balances", _BALANCE, key=_KEY)
+        self._balances = KeyedTable(warehouse, "alert_balances", _BALANCE, key=_KEY, summed=["revenue", "events"])
         self._held_back = BatchTable(warehouse, "alert_held_back", f"{_BALANCE}, received_at TIMESTAMP_NTZ")
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
@@ -57,33 +58,26 @@ class ThresholdAlerts(StreamJob):
         They are stored under the next batch's number. If the stream resumes, that batch finds them again.
         """
         batch_id = self._held_back.next_batch_id()
-        held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
-        self._raise_alerts(held_back, distinct_dates(held_back, WEEK), batch_id)
+        self._raise_alerts(self._held_back.read_batches(batch_id - 1), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _process(self, amounts: DataFrame, batch_id: int) -> None:
-        held_back = self._held_back.read_batches(batch_id - 1, batch_id - 1)
-        arrivals = materialize(_add_up(stack([amounts, held_back]), "received_at"))
-        weeks = distinct_dates(arrivals, WEEK)
+        arrivals = materialize(_add_up(stack([amounts, self._held_back.read_batches(batch_id - 1)]), "received_at"))
         newest = arrivals.agg(F.max("received_at")).first()[0]
         is_complete = F.col("received_at") < wall_clock(newest)
-        complete = arrivals.where(is_complete)
-
-        balances = self._balances.read(before=batch_id).where(is_among(WEEK, weeks))
-        added = _add_up(complete)
-        new_balances = _add_up(stack([added, balances.join(added, _KEY, "left_semi")]))
         run_together(
             amounts.sparkSession,
-            lambda: self._raise_alerts(complete, weeks, batch_id),
-            lambda: self._balances.apply(new_balances, batch_id),
+            lambda: self._raise_alerts(arrivals.where(is_complete), batch_id),
+            lambda: self._balances.apply(_add_up(arrivals.where(is_complete)), batch_id),
             lambda: self._held_back.write(arrivals.where(~is_complete), batch_id),
         )
 
-    def _raise_alerts(self, arrivals: DataFrame, weeks: set[str], batch_id: int) -> None:
-        balances = self._balances.read(before=batch_id).where(is_among(WEEK, weeks))
-        raised_before = self._alerts.read(before=batch_id).where(is_among(WEEK, weeks))
+    def _raise_alerts(self, arrivals: DataFrame, batch_id: int) -> None:
+        is_touched = date_filter(arrivals, WEEK)
+        balances = self._balances.versions(before=batch_id).where(is_touched(WEEK))
+        raised_before = self._alerts.read(before=batch_id).where(is_touched(WEEK))
         crossings = self._first_crossings(arrivals, balances).join(raised_before, _KEY, "left_anti")
         self._alerts.write(crossings.join(self._known_phones, PHONE), batch_id)
 
@@ -95,7 +89,7 @@ class ThresholdAlerts(StreamJob):
         """
         threshold = self.rules.threshold
         arrivals = arrivals.withColumn("minute", minute_number("received_at"))
-        # A balance has no minute, and so sorts ahead of all arrivals.
+        # The parts of a stored balance have no minute, so they add up to one row that sorts ahead of all arrivals.
         minutes = (
             stack([arrivals, balances])
             .groupBy(*_KEY, "minute")
@@ -117,6 +111,5 @@ class ThresholdAlerts(StreamJob):
             (F.col("opening_revenue") + F.sum("revenue").over(so_far)).alias("revenue_at_alert"),
             (F.col("opening_events") + F.sum("events").over(so_far)).alias("events_at_alert"),
         )
-        first = F.min(F.struct("alert_at", "revenue_at_alert", "events_at_alert")).alias("first")
-        reached = running.where(reaches(threshold, "revenue_at_alert"))
-        return reached.groupBy(_KEY).agg(first).select(*_KEY, "first.*")
+        at_first = [F.min_by(name, "alert_at").alias(name) for name in running.columns if name not in _KEY]
+        return running.where(reaches(threshold, "revenue_at_alert")).groupBy(_KEY).agg(*at_first)

@@ -21,6 +21,8 @@ from tollbook.streaming.job import StreamJob
 
 WAVES = 3
 _WAVE = "wave"
+# Fewer rows than this aren't worth a task of their own.
+_MIN_ROWS_PER_FILE = 25_000
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -33,20 +35,25 @@ class Arrivals:
     stream: DataFrame
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, wave: Column) -> Arrivals:
+    def of_rows(cls, rows: DataFrame, wave: Column, rows_per_file: int = 0) -> Arrivals:
         """Rows that land as Parquet files, each in the wave from 0 that ``wave`` gives it."""
         spark = rows.sparkSession
         folder = _new_folder(spark)
-        rows.withColumn(_WAVE, wave).write.partitionBy(_WAVE).parquet(f"{folder}/held")
+        writer = rows.withColumn(_WAVE, wave).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(_WAVE).parquet(f"{folder}/held")
         files = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return cls(folder, files.parquet(f"{folder}/landed"))
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, arrival: str, waves: int = WAVES) -> Arrivals:
-        """Rows that land in order of a date or time column, in waves of equal duration."""
+        """Rows that land in order of a date or time column, in waves of equal duration.
+
+        A wave comes in enough files to give every core one, even if the feed is a single file.
+        """
         minute = minute_number(arrival)
-        first, last = (bound or 0 for bound in rows.agg(F.min(minute), F.max(minute)).first())
-        return cls.of_rows(rows, F.floor((minute - first) * waves / (last - first + 1)))
+        first, last, count = (value or 0 for value in rows.agg(F.min(minute), F.max(minute), F.count("*")).first())
+        rows_per_file = max(count // (waves * rows.sparkSession.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+        return cls.of_rows(rows, F.floor((minute - first) * waves / (last - first + 1)), rows_per_file)
 
     @classmethod
     def of_files(cls, lines: DataFrame, waves: int = WAVES) -> Arrivals:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import is_among, minute_number
-from tollbook.operators.columns import distinct_dates, stack
+from tollbook.functions.dates import minute_number
+from tollbook.operators.columns import stack
+from tollbook.operators.pruning import date_filter
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize
@@ -66,13 +67,13 @@ class UsageSessions(StreamJob):
         )
         versions = self._sessions.versions(before=batch_id).where(self._touches_dates_of(slots))
         near = versions.join(spans, PHONE).where("session_end >= earliest AND session_start <= latest")
-        return self._sessions.newest(near.select(versions.columns))
+        return self._sessions.resolve(near)
 
     def _touches_dates_of(self, slots: DataFrame) -> Column:
         """A test that needs no join, and so keeps the sessions of all other days out of the shuffle."""
-        dates = distinct_dates(slots.selectExpr("date(session_start) AS day"), "day")
+        is_touched = date_filter(slots.selectExpr("date(session_start) AS day"), "day")
         first, last = f"date(session_start - {self._gap})", f"date(session_end + {self._gap})"
-        return is_among(first, dates) | is_among(last, dates) | F.expr(f"datediff({last}, {first}) > 1")
+        return is_touched(first) | is_touched(last) | F.expr(f"datediff({last}, {first}) > 1")
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Each session with a new slot in it, and a deletion for every stored session that it swallowed."""

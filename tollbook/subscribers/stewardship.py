@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import share
 from tollbook.functions.text import fold
+from tollbook.operators.components import connected_components
 from tollbook.operators.joins import join_lookup, join_spread
 from tollbook.rules import PLACEHOLDER_PHONES
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, SUBSCRIBER_ATTRIBUTES
@@ -82,6 +83,24 @@ def region_aliases(records: DataFrame) -> DataFrame:
     )
 
 
+def town_names(aliases: DataFrame, min_shared_phones: int = 3, min_overlap: float = 0.15) -> DataFrame:
+    """The ``town`` of each ``folded_region`` that has aliases: the most used of all the names linked to it.
+
+    People who move leave a few pairs between any two towns. A pair from :func:`region_aliases` is therefore
+    taken as a link only if it is frequent in number and as a share of the rarer name.
+    """
+    is_attested = (F.col("shared_phones") >= min_shared_phones) & (F.col("overlap") >= min_overlap)
+    links = materialize(aliases.where(is_attested))
+    names = (
+        links.selectExpr("stack(2, region_a, phones_a, region_b, phones_b) AS (node, phones)")
+        .distinct()
+        .join(connected_components(links.select("region_a", "region_b")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    towns = names.groupBy("component").agg(F.expr("min_by(node, struct(-phones, node)) AS town"))
+    return join_spread(names, towns, ["component"], spread_by=["node"]).selectExpr("node AS folded_region", "town")
+
+
 def early_usage(dated_events: DataFrame, dimension: DataFrame) -> DataFrame:
     """Subscribers charged before their SIM was activated: a recycled number, or the wrong master."""
     days = dated_events.groupBy(PHONE, "event_date").agg(
