@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql, stated_result
 from tollbook.campaign.audiences import control_group
 from tollbook.campaign.queries import campaign_control_sample
-from tollbook.estimates import queries
+from tollbook.estimates import queries, reach
 from tollbook.estimates.distributions import heavy_phones
 from tollbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tollbook.subscribers.queries import approx_similar_names
@@ -53,6 +53,22 @@ def test_rolling_reach(spark, data_dir):
     assert estimated == {day: (events, *map(about, phones)) for day, events, *phones in expected}
 
 
+def test_repeated_and_reordered_rows_change_no_distinct_count(spark, as_on_a_cluster):
+    events = spark.range(60_000, numPartitions=1).selectExpr(
+        "string(id % 19997) AS cell_phone_number",
+        "date_add(DATE'2025-01-04', int(id DIV 15000)) AS event_date",
+        "next_day(event_date - 1, 'SUN') AS week_end_date",
+    )
+    dimension = spark.range(20_000).selectExpr("string(id) AS cell_phone_number", "string(id % 2) AS region")
+    repeated = events.union(events).repartition(5)
+
+    def estimates(rows):
+        results = (reach.rolling_reach(reach.daily_sketches(rows)), reach.active_subscribers(rows, dimension))
+        return [set(result.drop("event_count").collect()) for result in results]
+
+    assert estimates(repeated) == estimates(events)
+
+
 def test_revenue_percentiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
     weeks = dict(exact(data_dir, "SELECT week_end_date, list(total_revenue) FROM totals GROUP BY ALL"))
     rows = queries.approx_revenue_percentiles(spark, data_dir).collect()

@@ -222,7 +222,8 @@ def test_a_charge_exactly_four_deviations_away_stays(spark):
     assert {row[0]: row.outlier_events for row in outliers.normal_ranges(events).collect()} == {1: 0, 2: 1, 3: 0}
 
 
-def test_outlier_limits_that_fall_between_amounts_with_the_same_leading_digits(spark):
+def test_outlier_limits_that_fall_between_amounts_with_the_same_leading_digits(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "_MAX_CELLS", 10)
     crowded = [Decimal(5000) + Decimal(int(units)) / 10_000 for units in np.random.default_rng(1).pareto(1, 300) * 100]
     amounts = {1: crowded, 2: [-amount for amount in crowded]}
     events = spark.createDataFrame(

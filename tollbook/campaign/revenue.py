@@ -18,7 +18,8 @@ from tollbook.session import materialize
 
 
 def _fact_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("total_revenue", "total_call_count", "total_sms_count")]
+    counts = [F.sum(name).alias(name) for name in ("total_call_count", "total_sms_count")]
+    return [F.sum("total_revenue").cast(FACT_REVENUE_SUM).alias("total_revenue"), *counts]
 
 
 def by_region_and_week(fact: DataFrame) -> DataFrame:
@@ -53,12 +54,20 @@ def pivot_by_week(fact: DataFrame, sundays: Sequence[date]) -> DataFrame:
 def summary_at_all_levels(fact: DataFrame) -> DataFrame:
     """Weeks, distinct subscribers and totals by week, by region, by both and overall.
 
-    The overall row is there, with zeros, even for an empty fact.
+    A phone has one region and one row a week, so counting its first week counts it exactly once. All levels
+    thus follow from the cells of the finest. The overall row is there, with zeros, even for an empty fact.
     """
-    levels = fact.cube("reporting_date", "region").agg(
+    is_first = F.row_number().over(Window.partitionBy(FACT_PHONE).orderBy("reporting_date")) == 1
+    cells = (
+        fact.withColumn("is_first", is_first)
+        .groupBy("reporting_date", "region")
+        .agg(F.count("*").alias("weeks"), F.count_if("is_first").alias("first_weeks"), *_fact_totals())
+    )
+    spans_weeks = F.grouping("reporting_date") == 1
+    levels = cells.cube("reporting_date", "region").agg(
         summary_level(),
-        F.count("*").alias("qualifying_weeks"),
-        F.count_distinct(FACT_PHONE).alias("subscriber_count"),
+        F.sum("weeks").alias("qualifying_weeks"),
+        F.when(spans_weeks, F.sum("first_weeks")).otherwise(F.sum("weeks")).alias("subscriber_count"),
         *_fact_totals(),
     )
     key = ["summary_level", "reporting_date", "region"]

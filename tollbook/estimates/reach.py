@@ -19,6 +19,13 @@ def _phone_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64(PHONE), _REGISTER_BITS).alias("phones")
 
 
+def _distinct_phones(sketches: Column) -> Column:
+    """Estimate the phones in a group of sketches, whatever the order and repeats in which they came."""
+    merged = F.hll_union_agg(sketches)
+    # A lone sketch estimates from the order in which it was filled. Merged with itself, it uses only its registers.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def active_subscribers(dated_events: DataFrame, dimension: DataFrame) -> DataFrame:
     """Events and distinct known phones by week, by region, by both and overall.
 
@@ -29,7 +36,7 @@ def active_subscribers(dated_events: DataFrame, dimension: DataFrame) -> DataFra
     levels = cells.cube(WEEK, "region").agg(
         summary_level(),
         F.sum("events").alias("event_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("active_subscribers"),
+        _distinct_phones(F.col("phones")).alias("active_subscribers"),
     )
     return levels.select("summary_level", WEEK, "region", "event_count", "active_subscribers")
 
@@ -43,8 +50,7 @@ def rolling_reach(sketches: DataFrame, window_days: Sequence[int] = (1, 7, 28))
     """Distinct phones in each window that ends on a day with events, from the daily sketches alone."""
     aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(window_days) - 1))))
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(phones) FILTER (WHERE age < {days})) AS phones_{days}d")
-        for days in window_days
+        _distinct_phones(F.when(F.col("age") < days, F.col("phones"))).alias(f"phones_{days}d") for days in window_days
     ]
     window_ends = aged.groupBy(F.date_add("event_date", "age").alias("event_date"))
     own_events = F.expr("sum(event_count) FILTER (WHERE age = 0) AS event_count")

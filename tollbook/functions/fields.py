@@ -22,7 +22,7 @@ def detect_delimiter(header: str, candidates: Sequence[str]) -> Column:
 def split_fields(line: str, delimiter: str) -> Column:
     """A line's fields, still quoted. A quoted field may hold the delimiter; a stray quote is plain text."""
     escaped = rf"concat('\\', {delimiter})"
-    field = rf"format_string(r'%1$s({_QUOTED}(?=%1$s|\z)|[^%1$s]*)', {escaped})"
+    field = rf"replace(r';({_QUOTED}(?=;|\z)|[^;]*)', ';', {escaped})"
     quote_aware = f"regexp_extract_all(concat({delimiter}, {line}), {field}, 1)"
     return F.expr(f"""if(contains({line}, '"'), {quote_aware}, split({line}, {escaped}))""")
 

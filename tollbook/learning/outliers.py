@@ -1,8 +1,8 @@
 """Each usage type's normal range of charges, found by discarding extreme amounts until none is left.
 
-The events are read once, into a histogram of type and amount. A pass sums that into cells of amounts with the
-same leading digits, of which a type has under 300,000 however many events it has, and trims whole cells for
-as long as the limits fall between them. Only a limit inside a cell calls for another pass over the histogram.
+The events are read once, into a histogram of type and amount. A pass sums that into at most 300,000 cells per
+type, however many events it has, and trims whole cells for as long as the limits fall between them. Only a
+limit inside a cell calls for another pass over the histogram.
 
 Amounts are whole ten-thousandths and all arithmetic is exact: a charge right on the limit always stays.
 """
@@ -20,6 +20,8 @@ from tollbook.schemas import AMOUNT, AMOUNT_SUM, REVENUE, TYPE_ID
 from tollbook.session import materialize
 
 _UNITS_PER_AMOUNT = 10_000
+# Where a type has more distinct amounts than this, a cell holds all those that share their leading digits.
+_MAX_CELLS = 300_000
 _CELL_DIGITS = 4
 # An amount has up to 18 digits. Its square is summed in parts of this base so that no decimal overflows.
 _BASE = 10**9
@@ -33,6 +35,9 @@ def normal_ranges(events: DataFrame, deviations: int = 4) -> DataFrame:
     histogram = materialize(
         amounts.where("times > 0").selectExpr(TYPE_ID, f"bigint({REVENUE} * {_UNITS_PER_AMOUNT}) AS units", "times")
     )
+    is_small = histogram.groupBy(TYPE_ID).count().where(F.col("count") > _MAX_CELLS).isEmpty()
+    histogram = histogram.withColumn("cell", F.col("units") if is_small else _leading_digits())
+
     is_kept = "units BETWEEN lowest AND highest"
     passes = [_trim(histogram, deviations)]
     while not (unsettled := passes[-1].where("NOT is_settled")).isEmpty():
@@ -79,13 +84,16 @@ def _trim(histogram: DataFrame, deviations: int) -> DataFrame:
     return materialize(_cells(histogram).groupBy(TYPE_ID).applyInArrow(trim_cells, schema))
 
 
-def _cells(histogram: DataFrame) -> DataFrame:
-    """The range, count, sum and sum of squares of the amounts with one sign, length and leading digits."""
+def _leading_digits() -> Column:
     digits = "string(abs(units))"
-    cell = F.expr(f"concat(if(units < 0, '-', ''), rpad(left({digits}, {_CELL_DIGITS}), length({digits}), '0'))")
+    return F.expr(f"concat(if(units < 0, '-', ''), rpad(left({digits}, {_CELL_DIGITS}), length({digits}), '0'))")
+
+
+def _cells(histogram: DataFrame) -> DataFrame:
+    """The range, count, sum and sum of squares of each cell's amounts."""
     low, high = f"(units % {_BASE})", f"(units DIV {_BASE})"
     parts = (f"{low} * {low}", f"2 * {low} * {high}", f"{high} * {high}")
-    return histogram.groupBy(TYPE_ID, cell.alias("cell")).agg(
+    return histogram.groupBy(TYPE_ID, "cell").agg(
         F.min("units").alias("lowest"),
         F.max("units").alias("highest"),
         F.sum("times").alias("events"),

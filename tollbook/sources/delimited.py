@@ -132,22 +132,23 @@ def _leftmost_free_match(pattern: str, taken: list[str]) -> Column:
     return F.expr(f"array_min({matches})")
 
 
+def _split_and_judge(data_lines: DataFrame) -> DataFrame:
+    reason = F.expr(
+        "CASE WHEN missing_keyword IS NOT NULL THEN 'missing_column' "
+        "WHEN size(fields) > column_count THEN 'extra_fields' END"
+    )
+    fields = evaluated_once(split_fields("line_text", "delimiter"))
+    return data_lines.withColumn("fields", fields).withColumn("reason", reason)
+
+
 class Delivery:
     """The lines of some files of one kind, each file read under its own header."""
 
     def __init__(self, lines: DataFrame, kind: FileKind):
         self.kind = kind
         self.layouts = materialize(file_layouts(lines, kind))
-        reason = F.expr(
-            "CASE WHEN missing_keyword IS NOT NULL THEN 'missing_column' "
-            "WHEN size(fields) > column_count THEN 'extra_fields' END"
-        )
-        self._data_lines = (
-            join_lookup(lines, self.layouts, ["file_name"])
-            .where("line_no > header_line_no AND line_text != ''")
-            .withColumn("fields", evaluated_once(split_fields("line_text", "delimiter")))
-            .withColumn("reason", reason)
-        )
+        laid_out = join_lookup(lines, self.layouts, ["file_name"])
+        self._data_lines = laid_out.where("line_no > header_line_no AND line_text != ''")
 
     def rows(self) -> DataFrame:
         """The accepted lines as untrimmed text. A field that a short line lacks is ``''``."""
@@ -156,14 +157,18 @@ class Delivery:
             for column in self.kind.columns
         ]
         return (
-            self._data_lines.where("accepted AND reason IS NULL")
+            _split_and_judge(self._data_lines)
+            .where("accepted AND reason IS NULL")
             .selectExpr("file_name", "line_no", *picked)
             .withColumns({column: unquote(column) for column in self.kind.columns})
         )
 
     def rejected_lines(self) -> DataFrame:
         """The lines that can't be loaded, unchanged, with ``missing_column`` or ``extra_fields``."""
-        rejected = self._data_lines.where("reason IS NOT NULL")
+        # Counting delimiters is much cheaper than splitting, and clears nearly all lines.
+        has_extra_delimiter = "substring_index(line_text, delimiter, column_count) != line_text"
+        suspects = self._data_lines.where(f"NOT accepted OR {has_extra_delimiter}")
+        rejected = _split_and_judge(suspects).where("reason IS NOT NULL")
         return rejected.select("file_name", "line_no", "line_text", "reason")
 
     def rejected_files(self) -> DataFrame:

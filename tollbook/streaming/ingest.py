@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.functions.dates import wall_clock
+from tollbook.operators.pruning import date_filter
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT, FEEDS, REVENUE, USAGE_FIELDS, WEEK, Table
 from tollbook.session import run_together
@@ -83,23 +83,24 @@ class UsageDeduplicator(StreamJob):
     """Stores each usage record once, however often retried loads repeat it.
 
     Copies are equal in every column, ``received_at`` included, so a batch needs checking only against
-    the stored records of the same period. Unlike ``dropDuplicates`` on the stream, this keeps no state,
+    the stored records of the same days. Unlike ``dropDuplicates`` on the stream, this keeps no state,
     drops no straggler, and merges a flood of copies in each task before they are shuffled.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
         super().__init__(warehouse, rules)
-        self._records = BatchTable(warehouse, "unique_usage", CLEAN_RECORD)
+        # Spark skips Parquet row groups by a date, but not by a time without a zone.
+        self._records = BatchTable(warehouse, "unique_usage", f"{CLEAN_RECORD}, received_on DATE")
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         return {"unique_usage": for_each_batch(usage, self._store_new)}
 
     def result(self) -> DataFrame:
-        return self._records.read()
+        return self._records.read().drop("received_on")
 
     def _store_new(self, usage: DataFrame, batch_id: int) -> None:
-        first, last = usage.agg(F.min("received_at"), F.max("received_at")).first()
-        same_period = F.col("received_at").between(wall_clock(first), wall_clock(last))
-        stored = self._records.read(before=batch_id).where(same_period)
+        usage = usage.withColumn("received_on", F.to_date("received_at"))
+        is_touched = date_filter(usage, "received_on")
+        stored = self._records.read(before=batch_id).where(is_touched("received_on"))
         records = self._cleaned(usage).select(self._records.columns).distinct()
         self._records.write(records.join(stored, "record_id", "left_anti"), batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tollbook.plans.layers import Layers
 from tollbook.rules import SOURCE_SYSTEMS
+from tollbook.session import materialize
 from tollbook.sources.lines import stream_text
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.activations import ActivationUsage
@@ -31,13 +32,18 @@ def _subscribers(data: Layers) -> list[DataFrame]:
     return [data.feeds.stream(source.feed) for source in SOURCE_SYSTEMS]
 
 
+def _masters(data: Layers) -> DataFrame:
+    """The dimension as of the job's start, computed once instead of for every batch."""
+    return materialize(data.dimension)
+
+
 JOBS: dict[str, Callable[[Warehouse, Layers], tuple[StreamJob, list[DataFrame]]]] = {
     "files": lambda store, data: (UsageFileLoader(store), _files(data)),
     "ingest": lambda store, data: (UsageIngest(store, data.rules), _usage(data)),
     "deduplicate": lambda store, data: (UsageDeduplicator(store, data.rules), _usage(data)),
     "totals": lambda store, data: (LiveWeeklyTotals(store, data.lookup, data.rules), _usage(data)),
-    "fact": lambda store, data: (LiveFact(store, data.dimension, data.lookup, data.rules), _usage(data)),
-    "alerts": lambda store, data: (ThresholdAlerts(store, data.dimension, data.lookup, data.rules), _usage(data)),
+    "fact": lambda store, data: (LiveFact(store, _masters(data), data.lookup, data.rules), _usage(data)),
+    "alerts": lambda store, data: (ThresholdAlerts(store, _masters(data), data.lookup, data.rules), _usage(data)),
     "week-close": lambda store, data: (WeekCloser(store, data.rules), _usage(data)),
     "sessions": lambda store, data: (UsageSessions(store, data.rules), _usage(data)),
     "masters": lambda store, data: (LiveMasters(store, data.rules), _subscribers(data)),

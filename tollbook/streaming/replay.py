@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tollbook import filesystem
 from tollbook.functions.dates import minute_number
-from tollbook.session import scratch_folder
+from tollbook.session import run_together, scratch_folder
 from tollbook.sources.lines import stream_text, write_lines
 from tollbook.streaming.job import StreamJob
 
@@ -35,12 +36,17 @@ class Arrivals:
     stream: DataFrame
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, wave: Column, rows_per_file: int = 0) -> Arrivals:
+    def of_rows(cls, rows: DataFrame, wave: Column, waves: int = WAVES, rows_per_file: int = 0) -> Arrivals:
         """Rows that land as Parquet files, each in the wave from 0 that ``wave`` gives it."""
         spark = rows.sparkSession
         folder = _new_folder(spark)
-        writer = rows.withColumn(_WAVE, wave).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(_WAVE).parquet(f"{folder}/held")
+
+        def hold(number: int) -> None:
+            writer = rows.where(wave == number).write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(f"{folder}/held/{_WAVE}={number}")
+
+        # A scan for each wave costs less than the sort behind one partitioned write.
+        run_together(spark, *[partial(hold, number) for number in range(waves)])
         files = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         return cls(folder, files.parquet(f"{folder}/landed"))
 
@@ -53,7 +59,7 @@ class Arrivals:
         minute = minute_number(arrival)
         first, last, count = (value or 0 for value in rows.agg(F.min(minute), F.max(minute), F.count("*")).first())
         rows_per_file = max(count // (waves * rows.sparkSession.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
-        return cls.of_rows(rows, F.floor((minute - first) * waves / (last - first + 1)), rows_per_file)
+        return cls.of_rows(rows, F.floor((minute - first) * waves / (last - first + 1)), waves, rows_per_file)
 
     @classmethod
     def of_files(cls, lines: DataFrame, waves: int = WAVES) -> Arrivals:

@@ -91,7 +91,7 @@ def town_names(aliases: DataFrame, min_shared_phones: int = 3, min_overlap: floa
     """
     is_attested = (F.col("shared_phones") >= min_shared_phones) & (F.col("overlap") >= min_overlap)
     links = materialize(aliases.where(is_attested))
-    names = (
+    names = materialize(
         links.selectExpr("stack(2, region_a, phones_a, region_b, phones_b) AS (node, phones)")
         .distinct()
         .join(connected_components(links.select("region_a", "region_b")), "node", "left")
