@@ -5,6 +5,7 @@ import gzip
 from pathlib import Path
 
 from tollbook.campaign.report import REPORT_HEADERS, export_report, ordered_report
+from tollbook.schemas import LINES
 from tollbook.sources.delimited import LOOKUP_FILES, QUARANTINED_FILES, QUARANTINED_LINES, USAGE_FILES
 from tollbook.sources.export import export_delimited, read_delimited
 from tollbook.sources.lines import read_lines, write_lines
@@ -45,6 +46,13 @@ def test_a_large_file_is_written_in_parts_and_read_back_whole(spark, tmp_path, a
     assert sorted(read_lines(spark, str(tmp_path / "out")).collect()) == lines.collect()
 
 
+def test_any_file_name_survives_being_written_and_read(spark, tmp_path):
+    names = ["", "..", "_hidden", "a/b", "a.csv", "A.csv", "a:*?\n", "__HIVE_DEFAULT_PARTITION__", "通話" * 100]
+    rows = [(name, number, f"{9 - number}") for number in (3, 1, 2) for name in names]
+    write_lines(spark.createDataFrame(rows, LINES), str(tmp_path / "out"))
+    assert sorted(read_lines(spark, str(tmp_path / "out")).collect()) == sorted(rows)
+
+
 def test_rejected_files_and_lines_are_quarantined_once(warehouse, tmp_path):
     usage = deliver(tmp_path / "usage", good=f"{USAGE_HEADER}\n007;NA\n1;2;3;4;5\n", bad="MSISDN;AMOUNT\n1;2\n")
     lookup = deliver(tmp_path / "lookup", wide="a;b;c\n1;2;3\n")

@@ -29,6 +29,8 @@ SINGLE_PASS = [
     "fact_without_repeats",
     "trace_usage_files",
     "week_completeness",
+    "clock_fault_repairs",
+    "time_to_first_reward",
     "approx_active_subscribers",
     "approx_heavy_phones",
     "campaign_uplift",

@@ -1,16 +1,17 @@
 """From subscriber base to active to qualifying: by threshold, by region and by activation cohort."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import week_end
 from tollbook.functions.numbers import share
 from tollbook.operators.joins import join_null_safe
 from tollbook.rules import DEFAULT_THRESHOLD
-from tollbook.schemas import AMOUNT_SUM, PHONE, WEEK
+from tollbook.schemas import AMOUNT_SUM, FACT_PHONE, PHONE, WEEK
 from tollbook.usage.qualification import qualifies, reaches
 
 TRIAL_THRESHOLDS = (10, 20, 30, 50, 100, 500)
@@ -77,3 +78,34 @@ def cohorts(totals: DataFrame, dimension: DataFrame, threshold: Decimal = DEFAUL
         "revenue",
         share("active_subscribers", "cohort_size").alias("active_share"),
     )
+
+
+def first_reward_curve(fact: DataFrame, dimension: DataFrame, first_sunday: date, last_sunday: date) -> DataFrame:
+    """Per source system, the share of new SIMs that has earned a reward so many weeks after activation.
+
+    A plain share would count a SIM from the period's last days as one that never qualifies. This is the
+    Kaplan-Meier estimate, in which a SIM counts only for the weeks in which it could be watched.
+    """
+    sims = dimension.select(PHONE, "source_system_name", week_end("sim_activation_date").alias("cohort_week"))
+    new_sims = sims.where(F.col("cohort_week").between(first_sunday, last_sunday))
+    is_watched = F.col("reporting_date").between(F.col("cohort_week"), last_sunday)
+    waits = (
+        new_sims.join(fact, (F.col(FACT_PHONE) == F.col(PHONE)) & is_watched, "left")
+        .groupBy(sims.columns)
+        .agg(F.min("reporting_date").alias("rewarded_on"))
+    )
+    weeks_waited = F.datediff(F.coalesce("rewarded_on", F.lit(last_sunday)), "cohort_week") / 7
+    ends = waits.groupBy("source_system_name", weeks_waited.cast("int").alias("weeks_since")).agg(
+        F.count("*").alias("ended_waits"), F.count("rewarded_on").alias("first_rewards")
+    )
+    # A SIM was also waiting in every week before the one in which its wait ended.
+    steps = (
+        ends.withColumn("week_no", F.explode(F.sequence(F.lit(0), "weeks_since")))
+        .groupBy("source_system_name", F.col("week_no").alias("weeks_since"))
+        .agg(
+            F.sum("ended_waits").alias("waiting_sims"),
+            F.expr("sum(if(week_no = weeks_since, first_rewards, 0)) AS first_rewards"),
+        )
+    )
+    so_far = Window.partitionBy("source_system_name").orderBy("weeks_since")
+    return steps.withColumn("rewarded_share", 1 - F.product(1 - share("first_rewards", "waiting_sims")).over(so_far))

@@ -71,6 +71,13 @@ def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.cohorts(layers.weekly_totals, layers.dimension)
 
 
+def time_to_first_reward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many weeks the SIMs activated during the campaign take to earn their first reward."""
+    layers = Layers(spark, data_dir)
+    period = (CAMPAIGN_SUNDAYS[0], CAMPAIGN_SUNDAYS[-1])
+    return funnel.first_reward_curve(layers.qualifying_weeks, layers.dimension, *period)
+
+
 def near_miss_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subscribers who fell just short of the threshold in a week, for a reminder."""
     return audiences.near_misses(Layers(spark, data_dir).subscriber_weeks)

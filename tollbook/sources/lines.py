@@ -1,8 +1,8 @@
 """Text files as numbered lines, and back.
 
 Lines are rows of ``file_name``, ``line_no`` and ``line_text``. A file is either a plain file, named by
-its path within the delivery's folder, or, when many tasks wrote it, a folder ``parts_of=<name>`` whose
-parts follow each other in name order.
+its path within the delivery's folder, or, when many tasks wrote it, a folder ``parts_of_0=<name in hex>``
+whose parts follow each other in name order.
 """
 
 import re
@@ -17,7 +17,9 @@ from tollbook.operators.joins import join_lookup
 from tollbook.operators.ranking import rank_in_groups
 from tollbook.session import materialize, scratch_folder
 
-_PARTS_OF = "parts_of"
+_PARTS_OF = "parts_of_"
+# File systems allow 255 bytes for a folder's name. A name that needs more continues in subfolders.
+_HEX_DIGITS_PER_FOLDER = 240
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +59,15 @@ def write_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -
 
     The lines are range-partitioned, so a file of any size is written in parallel, as ordered parts.
     """
-    order = [*subfolders, _PARTS_OF, "line_no"]
-    named = lines.withColumn(_PARTS_OF, F.url_encode("file_name"))
-    in_order = named.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = in_order.select(*subfolders, _PARTS_OF, "line_text").write.partitionBy(*subfolders, _PARTS_OF)
-    writer.text(folder, lineSep="\r\n")
+    longest_name = lines.agg(F.max(2 * F.octet_length("file_name"))).first()[0] or 1
+    name_pieces = {
+        f"{_PARTS_OF}{start}": F.hex("file_name").substr(start + 1, _HEX_DIGITS_PER_FOLDER)
+        for start in range(0, longest_name, _HEX_DIGITS_PER_FOLDER)
+    }
+    place = [*subfolders, *name_pieces]
+    in_ranges = lines.repartitionByRange(*subfolders, "file_name", "line_no")
+    in_order = in_ranges.withColumns(name_pieces).sortWithinPartitions(*place, "line_no")
+    in_order.select(*place, "line_text").write.partitionBy(place).text(folder, lineSep="\r\n")
 
 
 def restore_files(archive: DataFrame) -> str:
@@ -92,14 +98,10 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     )
 
 
-def _unescape(text: Column) -> Column:
-    """Undo the percent escapes of a URI or a partition folder, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _file_name() -> Column:
-    path = _unescape(F.col("path"))
+    # In a URI, unlike in a web form, a plus sign stands for itself.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     steps_below_folder = F.greatest(F.size(F.split(path, "/+")) - F.col("folder_depth"), F.lit(1))
     relative = F.array_join(F.slice(F.split(path, "/+"), -steps_below_folder, steps_below_folder), "/")
-    whole = F.regexp_extract(path, f"/{_PARTS_OF}=([^/]+)/[^/]+$", 1)
-    return F.when(whole != "", F.url_decode(_unescape(whole))).otherwise(relative)
+    name_pieces = F.regexp_extract_all(relative, F.lit(rf"(?:^|/){_PARTS_OF}\d+=([0-9A-F]*)"))
+    return F.when(F.size(name_pieces) > 0, F.unhex(F.array_join(name_pieces, "")).cast("string")).otherwise(relative)
