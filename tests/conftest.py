@@ -30,6 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
+        # Some tests lose shuffle output far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "40",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -11,7 +11,7 @@ from tollbook.cli import main
 from tollbook.plans.layers import Layers
 from tollbook.sources.database import Database, read_published_report
 from tollbook.sources.export import read_delimited
-from tollbook.streaming.launch import JOBS
+from tollbook.streaming.launch import BATCH_LIMIT_SETTING, JOBS
 from tollbook.streaming.totals import LiveFact
 
 DELIVERY = {
@@ -52,6 +52,19 @@ def test_a_second_refresh_gives_the_same_report(spark, tmp_path, delivered_files
     assert reports == [[("20250112", "20250106", "20250112", "Hill", "0900000001", "Cy", "", "12.50", "1", "1")]] * 2
 
 
+def test_files_under_their_own_names_may_share_one_folder(spark, tmp_path, caplog):
+    names = ["clients.csv", "clients_north.csv", "calls_1.csv", "calls_2.csv", "kinds.csv"]
+    files = {**dict(zip(names, DELIVERY.values(), strict=True)), "client list.csv": "Cell\n900000001"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    places = {"subscribers": "client*", "usage": "calls_*", "lookup": "kinds.csv", "warehouse": "w", "exports": "e"}
+    options = [f"--{option}={tmp_path / place}" for option, place in places.items()]
+    main(["refresh", *options, "--prefix=A=clients", "--prefix=C=clients_north", "--priority=C=5", "--threshold=5"])
+    (row,) = read_delimited(spark, str(tmp_path / "e" / "*")).collect()
+    assert (row.First_Name, row.Total_Revenue, row.Total_Call_Count) == ("Cy", "5.00", "1")
+    assert "client list.csv" in caplog.text
+
+
 def test_a_refresh_is_published_and_an_empty_warehouse_is_not(spark, tmp_path, delivered_files):
     database = Database.embedded(spark)
     main([*refresh_command(tmp_path), "--threshold=5"])
@@ -96,6 +109,17 @@ def test_a_stream_that_catches_up_again_takes_nothing_in_twice(warehouse, awkwar
     assert_same_rows(fact, stated_result(awkward_dir, "qualifying_weeks"))
 
 
+def test_a_backlog_is_worked_off_in_limited_batches(spark, warehouse, awkward_dir, growing_dir, configure):
+    usage = Path(growing_dir) / "usage_records.parquet"
+    shutil.copy(usage / "usage_records.parquet", usage / "retried.parquet")
+    configure(BATCH_LIMIT_SETTING, "1")
+    job, streams = JOBS["deduplicate"](warehouse, Layers(spark, growing_dir))
+    (query,) = job.start(*streams, availableNow=True)
+    query.awaitTermination()
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
+    assert_same_rows(job.result(), stated_result(awkward_dir, "stream_deduplicate_usage"))
+
+
 def test_all_streaming_jobs_can_share_one_warehouse(spark, warehouse, growing_dir):
     wired = [wire(warehouse, Layers(spark, growing_dir)) for wire in JOBS.values()]
     checkpoints = [name for job, streams in wired for name in job.writers(*streams)]

@@ -36,6 +36,7 @@ def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
         deliver(tmp_path / day, usage=day)
     expected = [("monday/usage.csv", 1, "monday"), ("tuesday/usage.csv", 1, "tuesday")]
     assert sorted(read_lines(spark, f"{tmp_path}/").collect()) == expected
+    assert sorted(read_lines(spark, f"{tmp_path}/*day/usage*").collect()) == expected
     assert read_lines(spark, f"{tmp_path}/monday/usage.csv").collect() == [("usage.csv", 1, "monday")]
 
 

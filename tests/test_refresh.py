@@ -1,11 +1,15 @@
 """Whole and incremental loads: reruns, failures and what they leave behind."""
 
+from decimal import Decimal
+
 import pytest
 
 from tests.comparing import assert_same_rows, stated_result
 from tollbook.operators.integrity import IntegrityError
 from tollbook.plans import incremental, loads, views
+from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.refresh import RefreshStopped, refresh_tables
+from tollbook.rules import Rules
 from tollbook.schemas import AUDIT, DIMENSION, FACT, USAGE_FIELDS
 from tollbook.sources import database
 from tollbook.sources.warehouse import Warehouse
@@ -101,7 +105,7 @@ def test_earlier_weeks_follow_a_subscriber_who_is_delivered_late_withdrawn_and_m
             ["source_system_name", "uniqueid", "cell_phone_number", "region", "date_of_birth", "sim_activation_date"],
         )
         new_usage = usage if delivery_no == 0 else usage.limit(0)
-        incremental.IncrementalRefresh(warehouse).take_in(delivery_no, clean_records(record), new_usage, awkward.lookup)
+        IncrementalRefresh(warehouse).take_in(delivery_no, clean_records(record), new_usage, awkward.lookup)
         return [row.region for row in warehouse.read(incremental.FACT_BY_WEEK).collect()]
 
     assert regions_after(0, "2", "C", "Hill") == []
@@ -114,6 +118,20 @@ def test_earlier_weeks_follow_a_subscriber_who_is_delivered_late_withdrawn_and_m
             regions_after(out_of_turn, "1", "A", "Port")
 
 
+def test_no_delivery_follows_a_failed_one_or_changes_the_rules(warehouse, awkward, monkeypatch):
+    delivery = (awkward.subscribers, awkward.raw_usage, awkward.lookup)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "reload_dates", lambda *_arguments: 1 / 0)
+        IncrementalRefresh(warehouse).take_in(0, *delivery)
+    with pytest.raises(ValueError, match="not complete"):
+        IncrementalRefresh(warehouse).take_in(1, *delivery)
+
+    IncrementalRefresh(warehouse).take_in(0, *delivery)
+    with pytest.raises(ValueError, match="other rules"):
+        IncrementalRefresh(warehouse, Rules(threshold=Decimal(50))).take_in(1, *delivery)
+    assert_same_rows(warehouse.read(incremental.FACT_BY_WEEK), awkward.qualifying_weeks)
+
+
 def test_recovering_commas_rewrites_only_damaged_weeks_and_may_be_repeated(spark, warehouse, awkward):
     amounts = {"2025-01-05": ["40"], "2025-01-12": ["40", "-20,5"], "2025-01-19": ["20", "12,50"]}
     usage = spark.createDataFrame(

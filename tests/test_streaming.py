@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the arrival order, the batch boundaries and the crashes."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, stated_result
 from tollbook.operators.ranking import number_rows
-from tollbook.schemas import FEEDS
+from tollbook.schemas import FEEDS, USAGE_FIELDS
 from tollbook.session import CLUSTER_SETTINGS
 from tollbook.sources.batches import BatchTable
+from tollbook.sources.lines import stream_text
 from tollbook.streaming.activations import ActivationUsage
 from tollbook.streaming.alerts import ThresholdAlerts
 from tollbook.streaming.ingest import UNDATED_USAGE, UsageDeduplicator, UsageFileLoader, UsageIngest
@@ -139,6 +141,16 @@ def test_landed_files_are_loaded_or_quarantined_once(warehouse, awkward, awkward
     assert dict(reasons.collect()) == {"extra_fields": 1, "missing_column": 3}
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_loaded(spark, warehouse, tmp_path):
+    landing, loader = tmp_path / "landing", UsageFileLoader(warehouse)
+    landing.mkdir()
+    for name, written in (("new.csv", datetime(2025, 2, 1)), ("late.csv", datetime(2024, 11, 1))):
+        (landing / name).write_text(f"{';'.join(USAGE_FIELDS)}\n1;2;3;4")
+        os.utime(landing / name, (written.timestamp(), written.timestamp()))
+        loader.catch_up(stream_text(spark, str(landing)))
+    assert sorted(row.file_name for row in loader.result().collect()) == ["late.csv", "new.csv"]
+
+
 def test_undated_rows_are_quarantined_with_their_raw_text(spark, warehouse):
     usage = one_event_per_wave(spark, ("2025-01-01", "5"), ("####", "R5,00"))
     job = replay(partial(UsageIngest, warehouse), Arrivals.of_rows(usage, F.col("record_id")))

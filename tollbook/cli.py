@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from tollbook.catalog import ready_made_queries
-from tollbook.plans.incremental import IncrementalRefresh
+from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.layers import Layers
 from tollbook.plans.refresh import DeliveryFolders, refresh_from_files
-from tollbook.rules import DEFAULT_PRIORITIES, DEFAULT_THRESHOLD, Rules
+from tollbook.rules import DEFAULT_FILE_PREFIXES, DEFAULT_PRIORITIES, DEFAULT_THRESHOLD, Rules
 from tollbook.schemas import DIMENSION, FACT
 from tollbook.session import OUTPUT_FOLDER_SETTING, build_session
 from tollbook.sources.database import Database, publish_star
@@ -31,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    folders = DeliveryFolders(options.subscribers, options.usage, options.lookup)
+    prefixes = {**DEFAULT_FILE_PREFIXES, **dict(options.prefix)}
+    folders = DeliveryFolders(options.subscribers, options.usage, options.lookup, prefixes)
     refresh_from_files(_warehouse(options), folders, options.exports, _rules(options))
 
 
@@ -85,10 +86,17 @@ def _rules(options: argparse.Namespace) -> Rules:
     return Rules(options.threshold, {**DEFAULT_PRIORITIES, **dict(options.priority)}, options.decimal_comma)
 
 
+def _source_setting(text: str) -> tuple[str, str]:
+    source, _, value = text.partition("=")
+    if source not in DEFAULT_PRIORITIES or not value:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(DEFAULT_PRIORITIES)}, then '=' and a value")
+    return source, value
+
+
 def _priority(text: str) -> tuple[str, int]:
-    source, _, priority = text.partition("=")
-    if source not in DEFAULT_PRIORITIES or not priority.removeprefix("-").isdecimal():
-        raise argparse.ArgumentTypeError(f"expected one of {', '.join(DEFAULT_PRIORITIES)}, '=' and a whole number")
+    source, priority = _source_setting(text)
+    if not priority.removeprefix("-").isdecimal():
+        raise argparse.ArgumentTypeError("expected a whole number after '='")
     return source, int(priority)
 
 
@@ -125,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--usage", required=True, help="folder of usage files")
     refresh.add_argument("--lookup", required=True, help="folder of the usage type file")
     refresh.add_argument("--exports", required=True, help="folder in which each report gets its own folder")
+    refresh.add_argument(
+        "--prefix", type=_source_setting, action="append", default=[], metavar="SOURCE=TEXT", help="start of its files"
+    )
 
     merge = commands.add_parser("merge", parents=[_load_options()], help="take in one new delivery")
     merge.set_defaults(command=_merge)

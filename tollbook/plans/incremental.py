@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.campaign.report import export_report, ordered_report
 from tollbook.functions.dates import is_among
 from tollbook.functions.numbers import parse_comma_amount
 from tollbook.operators.columns import stack
@@ -13,7 +12,6 @@ from tollbook.operators.pruning import distinct_dates
 from tollbook.operators.ranking import number_rows
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT_PHONE, PHONE, QUALIFYING_WEEK, REVENUE, WEEK, Table
-from tollbook.session import materialize
 from tollbook.sources.batches import BatchTable, KeyedTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.mastering import select_masters, source_position, survivorship_key
@@ -161,32 +159,3 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "old.total_revenue AS old_revenue",
         "new.*",
     )
-
-
-class IncrementalRefresh:
-    """The weekly refresh for a history too large to rebuild: it reads each delivery's records only once.
-
-    After any number of deliveries, the report equals that of a full refresh over all of them. A subscriber
-    whose record comes later than their usage is credited with their earlier weeks.
-    """
-
-    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        self._warehouse = warehouse
-        self._rules = rules
-        self._dimension = MergedDimension(warehouse)
-
-    def take_in(self, delivery_no: int, records: DataFrame, usage: DataFrame, lookup: DataFrame) -> None:
-        """Merge one delivery's cleaned subscriber records and raw usage.
-
-        Deliveries are numbered from 0. Run the latest again to correct it, or to complete it after a failure.
-        """
-        self._dimension.merge(records, delivery_no)
-        regions = materialize(self._dimension.read().select(PHONE, "region"))
-        changed = regions.subtract(self._dimension.read(before=delivery_no).select(regions.columns))
-        WeeklyFact(self._warehouse, regions, lookup, self._rules).merge(usage, delivery_no, changed)
-
-    def publish_report(self, export_folder: str) -> DataFrame:
-        """Export the weekly report over all deliveries so far, unless it is empty, and return it."""
-        report = ordered_report(self._warehouse.read(FACT_BY_WEEK), self._dimension.read())
-        export_report(report, export_folder)
-        return report

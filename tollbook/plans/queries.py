@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.plans import incremental, loads, refresh, views
+from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.layers import Layers
 from tollbook.quality.reconciliation import rows_per_subscriber
 from tollbook.rules import DEFAULT_RULES, Rules
@@ -170,7 +171,7 @@ def fact_decimal_comma_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach the weekly report delivery by delivery, crediting subscribers whose record follows their usage."""
-    layers, job = Layers(spark, data_dir), incremental.IncrementalRefresh(Warehouse.fresh(spark))
+    layers, job = Layers(spark, data_dir), IncrementalRefresh(Warehouse.fresh(spark))
     records = _split_at_cutover(layers.subscribers, "delivery_date")
     usage = _split_at_cutover(layers.raw_usage, "received_at")
     for delivery_no, delivery in enumerate(zip(records, usage, strict=True)):

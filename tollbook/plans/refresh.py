@@ -7,14 +7,14 @@ point, running it again is therefore all the recovery it needs.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tollbook.campaign.report import export_report, ordered_report
 from tollbook.plans import loads
-from tollbook.rules import DEFAULT_RULES, Rules
+from tollbook.rules import DEFAULT_FILE_PREFIXES, DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT, Table
 from tollbook.session import materialize, run_together
 from tollbook.sources.delimited import LOOKUP_FILES, USAGE_FILES, typed_lookup
@@ -30,11 +30,15 @@ class RefreshStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class DeliveryFolders:
-    """Where the three kinds of delivered files lie."""
+    """Where the three kinds of delivered files lie, each as a folder, a file or a pattern like ``in/usage_*``.
+
+    ``subscriber_prefixes`` says how the names of each source system's files start.
+    """
 
     subscribers: str
     usage: str
     lookup: str
+    subscriber_prefixes: Mapping[str, str] = field(default_factory=DEFAULT_FILE_PREFIXES.copy)
 
 
 def refresh_tables(
@@ -81,7 +85,7 @@ def refresh_from_files(
     """
     staged, usage, lookup = run_together(
         warehouse.spark,
-        lambda: stage_subscriber_files(warehouse, folders.subscribers),
+        lambda: stage_subscriber_files(warehouse, folders.subscribers, folders.subscriber_prefixes),
         lambda: load_files(warehouse, folders.usage, USAGE_FILES),
         lambda: materialize(typed_lookup(load_files(warehouse, folders.lookup, LOOKUP_FILES))),
     )

@@ -12,8 +12,7 @@ from decimal import Decimal
 class SourceSystem:
     """A system that delivers subscriber records.
 
-    ``feed`` names its table and starts the names of its files. ``columns`` maps the table's own text
-    columns, in stored order, to the common names.
+    ``feed`` names its table. ``columns`` maps the table's own text columns, in stored order, to the common names.
     """
 
     name: str
@@ -60,6 +59,9 @@ SOURCE_SYSTEMS = (
     ),
 )
 
+# How the names of each system's delivered files start.
+DEFAULT_FILE_PREFIXES = {source.name: source.feed for source in SOURCE_SYSTEMS}
+
 # The higher priority supplies the master record.
 DEFAULT_PRIORITIES = {"A": 1, "B": 0, "C": 0}
 STRICT_PRIORITIES = {"A": 2, "B": 1, "C": 0}

@@ -3,11 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tollbook.rules import SOURCE_SYSTEMS
 from tollbook.schemas import FEEDS
 
 
+def arriving_files(spark: SparkSession, max_batch_bytes: int = 0) -> DataStreamReader:
+    """A reader for all files that land below a folder. Without a limit, a batch takes all that are waiting."""
+    # By default Spark ignores a file that was written a week before the newest, as a late delivery may be.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Reads ``<folder>/<feed>.parquet``, a file or a folder of files, with the feed's declared schema."""
@@ -19,10 +27,9 @@ class Feeds:
         """All rows of one feed."""
         return self.spark.read.schema(FEEDS[feed]).parquet(f"{self.folder}/{feed}.parquet")
 
-    def stream(self, feed: str) -> DataFrame:
+    def stream(self, feed: str, max_batch_bytes: int = 0) -> DataFrame:
         """The rows of a feed that is a folder, as its files arrive."""
-        files = self.spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", True)
-        return files.parquet(f"{self.folder}/{feed}.parquet")
+        return arriving_files(self.spark, max_batch_bytes).schema(FEEDS[feed]).parquet(f"{self.folder}/{feed}.parquet")
 
     def subscribers(self) -> dict[str, DataFrame]:
         """Each source system's subscriber records, by the system's name."""

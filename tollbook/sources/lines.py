@@ -16,6 +16,7 @@ from tollbook import filesystem
 from tollbook.operators.joins import join_lookup
 from tollbook.operators.ranking import rank_in_groups
 from tollbook.session import materialize, scratch_folder
+from tollbook.sources.feeds import arriving_files
 
 _PARTS_OF = "parts_of_"
 # File systems allow 255 bytes for a folder's name. A name that needs more continues in subfolders.
@@ -27,9 +28,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(_scan(spark.read, folder))
 
 
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text(spark: SparkSession, folder: str, max_batch_bytes: int = 0) -> DataFrame:
     """The files that land below ``folder`` as a stream. Pass each batch to :func:`number_lines`."""
-    return _scan(spark.readStream, folder)
+    return _scan(arriving_files(spark, max_batch_bytes), folder)
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     text = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
-    depth = len(re.split("/+", filesystem.qualified(text.sparkSession, folder).rstrip("/")))
+    above_wildcards = re.sub(r"/[^/]*[*?\[{].*", "", filesystem.qualified(text.sparkSession, folder))
+    depth = len(re.split("/+", above_wildcards.rstrip("/")))
     return text.selectExpr(
         "value", f"{depth} AS folder_depth", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
     )

@@ -1,5 +1,7 @@
 """Loading delivered files: rejected files and lines go to quarantine, the rest is handed on as text."""
 
+import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tollbook.operators.columns import stack
 from tollbook.operators.ranking import number_rows
-from tollbook.rules import SOURCE_SYSTEMS, SourceSystem
+from tollbook.rules import DEFAULT_FILE_PREFIXES, SOURCE_SYSTEMS
 from tollbook.schemas import SUBSCRIBER_FIELDS, Table
 from tollbook.session import materialize, run_together
 from tollbook.sources.delimited import SUBSCRIBER_FILES, Delivery, FileKind
 from tollbook.sources.lines import read_lines
 from tollbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _STAGED_LINE = "uniqueid BIGINT, file_name STRING, line_no BIGINT, " + ", ".join(
     f"{column} STRING" for column in SUBSCRIBER_FIELDS
 )
@@ -29,18 +33,22 @@ def load_files(warehouse: Warehouse, folder: str, kind: FileKind) -> DataFrame:
     return delivery.rows()
 
 
-def stage_subscriber_files(warehouse: Warehouse, folder: str, kind: FileKind = SUBSCRIBER_FILES) -> DataFrame:
+def stage_subscriber_files(
+    warehouse: Warehouse, folder: str, prefixes: Mapping[str, str] = DEFAULT_FILE_PREFIXES
+) -> DataFrame:
     """Reload one all-text staging table per source system, and return the stored rows of all of them.
 
-    A file belongs to the system whose feed name starts its own; other files are ignored. ``uniqueid``
-    numbers a system's rows from 1 by file name and line, the order that later settles ties.
+    A file belongs to the system with the longest prefix that starts its name; other files are ignored with a
+    warning. ``uniqueid`` numbers a system's rows from 1 by file name and line, the order that later settles ties.
     """
-    rows = materialize(load_files(warehouse, folder, kind))
+    longest_first = sorted(prefixes, key=lambda source: -len(prefixes[source]))
+    owner = F.coalesce(*[F.when(F.col("file_name").startswith(prefixes[source]), source) for source in longest_first])
+    rows = materialize(load_files(warehouse, folder, SUBSCRIBER_FILES).withColumn("owner", owner))
+    if stray := rows.where("owner IS NULL").select("file_name").first():
+        log.warning("Ignoring the files that belong to no source system, such as %s", stray.file_name)
 
-    def stage(source: SourceSystem) -> DataFrame:
-        table = FILE_STAGING[source.name]
-        own_rows = rows.where(F.col("file_name").startswith(source.feed))
-        warehouse.reload(table, number_rows(own_rows, ["file_name", "line_no"], "uniqueid"))
-        return warehouse.read(table).select(F.lit(source.name).alias("source_system_name"), "*")
+    def stage(source: str, table: Table) -> DataFrame:
+        warehouse.reload(table, number_rows(rows.where(F.col("owner") == source), ["file_name", "line_no"], "uniqueid"))
+        return warehouse.read(table).select(F.lit(source).alias("source_system_name"), "*")
 
-    return stack(run_together(warehouse.spark, *[partial(stage, source) for source in SOURCE_SYSTEMS]))
+    return stack(run_together(warehouse.spark, *[partial(stage, *staging) for staging in FILE_STAGING.items()]))

@@ -19,17 +19,23 @@ from tollbook.streaming.job import StreamJob
 from tollbook.streaming.sessions import UsageSessions
 from tollbook.streaming.totals import LiveFact, LiveMasters, LiveWeeklyTotals, WeekCloser
 
+BATCH_LIMIT_SETTING = "spark.tollbook.maxBatchBytes"
+
+
+def _batch_limit(data: Layers) -> int:
+    return int(data.feeds.spark.conf.get(BATCH_LIMIT_SETTING, "0"))
+
 
 def _files(data: Layers) -> list[DataFrame]:
-    return [stream_text(data.feeds.spark, f"{data.feeds.folder}/usage_files")]
+    return [stream_text(data.feeds.spark, f"{data.feeds.folder}/usage_files", _batch_limit(data))]
 
 
 def _usage(data: Layers) -> list[DataFrame]:
-    return [data.feeds.stream("usage_records")]
+    return [data.feeds.stream("usage_records", _batch_limit(data))]
 
 
 def _subscribers(data: Layers) -> list[DataFrame]:
-    return [data.feeds.stream(source.feed) for source in SOURCE_SYSTEMS]
+    return [data.feeds.stream(source.feed, _batch_limit(data)) for source in SOURCE_SYSTEMS]
 
 
 def _masters(data: Layers) -> DataFrame:

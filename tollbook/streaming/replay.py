@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tollbook import filesystem
 from tollbook.functions.dates import minute_number
 from tollbook.session import run_together, scratch_folder
+from tollbook.sources.feeds import arriving_files
 from tollbook.sources.lines import stream_text, write_lines
 from tollbook.streaming.job import StreamJob
 
@@ -47,8 +48,7 @@ class Arrivals:
 
         # A scan for each wave costs less than the sort behind one partitioned write.
         run_together(spark, *[partial(hold, number) for number in range(waves)])
-        files = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return cls(folder, files.parquet(f"{folder}/landed"))
+        return cls(folder, arriving_files(spark).schema(rows.schema).parquet(f"{folder}/landed"))
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, arrival: str, waves: int = WAVES) -> Arrivals:
