@@ -26,4 +26,4 @@ def mentions(text: str, word: str) -> Column:
 
 def trigrams(text: str) -> Column:
     """The distinct runs of three code points in the whole text, sorted."""
-    return F.expr(f"array_sort(array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1)))")
+    return F.expr(f"sort_array(array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1)))")

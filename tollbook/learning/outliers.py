@@ -20,7 +20,7 @@ from tollbook.schemas import AMOUNT, AMOUNT_SUM, REVENUE, TYPE_ID
 from tollbook.session import materialize
 
 _UNITS_PER_AMOUNT = 10_000
-# Where a type has more distinct amounts than this, a cell holds all those that share their leading digits.
+# A cell is one amount, unless some type has more amounts than this. Then it is all with the same leading digits.
 _MAX_CELLS = 300_000
 _CELL_DIGITS = 4
 # An amount has up to 18 digits. Its square is summed in parts of this base so that no decimal overflows.
@@ -65,19 +65,21 @@ def _trim(histogram: DataFrame, deviations: int) -> DataFrame:
         cell = cells.sort_by("lowest").to_pydict()
         totals = [int(total) for total in cell["total"]]
         squares = [sum(int(part) * _BASE**power for power, part in enumerate(parts)) for parts in cell["square_parts"]]
-        kept, rounds = (cell["lowest"][0], cell["highest"][-1]), 0
-        while True:
-            first, end = bisect_left(cell["highest"], kept[0]), bisect_right(cell["lowest"], kept[1])
-            span = (cell["lowest"][first], cell["highest"][end - 1])
-            if span[0] < kept[0] or kept[1] < span[1]:
+        low, high = cell["lowest"][0], cell["highest"][-1]
+        rounds, is_settled = 0, False
+        while not is_settled:
+            first, end = bisect_left(cell["highest"], low), bisect_right(cell["lowest"], high)
+            lowest, highest = cell["lowest"][first], cell["highest"][end - 1]
+            cuts_a_cell = lowest < low or high < highest
+            if cuts_a_cell:
                 break
             events, total, square = (sum(values[first:end]) for values in (cell["events"], totals, squares))
+            # The allowed distance from the mean, times the number of events.
             reach = math.isqrt(deviations**2 * (events * square - total**2))
-            kept = (max(span[0], -((reach - total) // events)), min(span[1], (total + reach) // events))
-            if kept == span:
-                break
-            rounds += 1
-        outcome = {"rounds": rounds, "lowest": kept[0], "highest": kept[1], "is_settled": kept == span}
+            low, high = max(lowest, -((reach - total) // events)), min(highest, (total + reach) // events)
+            is_settled = (low, high) == (lowest, highest)
+            rounds += not is_settled
+        outcome = {"rounds": rounds, "lowest": low, "highest": high, "is_settled": is_settled}
         return pa.Table.from_pylist([outcome]).append_column(TYPE_ID, cells[TYPE_ID][:1])
 
     schema = f"rounds BIGINT, lowest BIGINT, highest BIGINT, is_settled BOOLEAN, {TYPE_ID} INT"

@@ -18,6 +18,7 @@ from tollbook.operators.joins import join_spread
 from tollbook.session import materialize, shuffle_partitions
 
 _ITEMS_PER_TASK = 5000
+_POINT_BYTES = 4
 
 
 def fingerprint(value: Column) -> Column:
@@ -33,14 +34,19 @@ def one_edit_signatures(text: Column, *context: Column, max_gaps: int = 4096) ->
     stays linear in its length; it then loses no match but may meet some that aren't.
     """
 
-    def gaps(longer_length: Column) -> Column:
-        width = F.ceil(longer_length / max_gaps).cast("int")
-        return F.transform(
-            F.sequence(F.lit(0), longer_length - 1, width),
-            lambda at: F.xxhash64(*context, longer_length, F.left(text, at), F.right(text, longer_length - at - width)),
-        )
+    def gaps(points: Column, longer_by: int) -> Column:
+        size = F.length(points) + longer_by * _POINT_BYTES
+        width = _POINT_BYTES * F.ceil(size / (_POINT_BYTES * max_gaps)).cast("int")
 
-    return F.concat(gaps(F.length(text)), gaps(F.length(text) + 1))
+        def around(gap_start: Column) -> Column:
+            rest = size - gap_start - width
+            return F.xxhash64(*context, size, F.substring(points, 1, gap_start), F.substring(points, -rest, rest))
+
+        return F.transform(F.sequence(F.lit(0), size - 1, width), around)
+
+    # Encoded once with a fixed width, the text can be cut anywhere without counting through it.
+    encoded = F.array(F.encode(text, "UTF-32"))
+    return F.flatten(F.transform(encoded, lambda points: F.concat(gaps(points, 0), gaps(points, 1))))
 
 
 def minhash_signatures(pieces: Column, context: Column, bands: int, hashes_per_band: int) -> Column:

@@ -19,7 +19,7 @@ def overlap_of_sources(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"), F.min(survivorship_key()).alias("key")
     )
     phones = in_source.groupBy(PHONE).agg(
-        F.array_join(F.array_sort(F.collect_set("source_system_name")), "").alias("sources"),
+        F.array_join(F.sort_array(F.collect_set("source_system_name")), "").alias("sources"),
         F.min_by("source_system_name", "key").alias("master_source"),
         F.sum("records").alias("records"),
         (F.max("records") > 1).alias("is_repeated"),
