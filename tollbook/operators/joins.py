@@ -53,6 +53,15 @@ def join_spread(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def join_measured(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a cheaply read table of any size: a broadcast if it measures small, else :func:`join_spread`."""
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(on), how)
+    return join_spread(rows, other, on, spread_by, how)
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join in which a null key matches a null key. The key columns appear once."""
     renamed = {key: f"_other_{key}" for key in on}
