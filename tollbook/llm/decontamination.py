@@ -85,7 +85,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     repeated ids make no difference, and a repeated benchmark row counts once.
     """
     best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), F.struct(-F.col("coverage"), "item_id"))
-    found = find_items(docs, benchmark, matching).groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    by_text = find_items(docs, benchmark, matching).groupBy("text_key")
+    found = by_text.agg(F.count("*").alias("n_items"), best.alias("best"))
     facts = materialize(found.select("text_key", F.lit(True).alias("contaminated"), "n_items", "best.*"))
     return attach_by_text(docs, facts).fillna({"contaminated": False, "n_items": 0})
 

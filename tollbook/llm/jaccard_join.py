@@ -82,11 +82,10 @@ def _class_facts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "coalesce(component, text_key) AS component",
         )
     )
-    leaders = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("leader"))
-    led = join_spread(members, leaders, ["component"], spread_by=["text_key"])
-    return materialize(
-        led.selectExpr("text_key", "copies", "n_links", "leader.doc_id AS class_id", "leader.text_key = text_key AS stays")
-    )
+    leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("leader")
+    led = join_spread(members, members.groupBy("component").agg(leader), ["component"], spread_by=["text_key"])
+    verdict = ["leader.doc_id AS class_id", "leader.text_key = text_key AS stays"]
+    return materialize(led.selectExpr("text_key", "copies", "n_links", *verdict))
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -100,7 +99,7 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _tile_seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Which texts sit in which tile, and on which side of it."""
     width = similarity.band_width * SIGNATURE_TYPE.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
+    keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
     members = texts.select("text_key", "n_shingles", F.posexplode(F.array(keys)).alias("band", "bucket"))
     fullness = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_shingles") / similarity.block_shingles)
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(fullness).alias("blocks"))

@@ -5,7 +5,7 @@ belongs to the language that makes it smallest. Classifying is one pass over the
 """
 
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ MIN_MARGIN = 0.01
 
 # Texts are compressed in blocks, or a long one would soon serve as its own dictionary and blur the margin.
 _BLOCK_BYTES = 2048
-# A few bytes decide a short block, which makes a slow search for the best matches worth while.
-_SHORT_BLOCK_BYTES = 256
+# Lazy matching takes every dictionary word that it finds. Faster and slower levels both pass many over.
+_LEVEL = 6
 # Without something sure to shrink, zstandard stores a short block as it is and all languages tie.
 _FILLER = bytes(32)
 _WORD = r"[\p{L}\p{M}]{1,64}"
@@ -100,10 +100,12 @@ def _classify(dictionaries: dict[str, bytes], texts: pa.Array) -> pa.Array:
 
 
 def _letters_only(texts: pa.Array) -> Utf8:
-    """The texts in lower case, with one space in place of whatever follows a word."""
-    data, bounds = utf8(pc.utf8_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")))
+    """The texts in lower case, with one space before, between and after their words."""
+    data, bounds = utf8(pc.utf8_lower(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " ")))
     is_letter = character_classes(data) == LETTER
-    kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
+    is_kept = is_letter | np.roll(is_letter, 1)
+    is_kept[bounds[:-1]] = True
+    kept = np.flatnonzero(is_kept)
     return Utf8(np.where(is_letter, data, np.uint8(ord(" ")))[kept], np.searchsorted(kept, bounds))
 
 
@@ -111,22 +113,17 @@ def _compressed_sizes(texts: Utf8, content: bytes) -> np.ndarray:
     blocks = -(-np.diff(texts.bounds) // _BLOCK_BYTES)
     starts = np.repeat(texts.bounds[:-1], blocks) + _BLOCK_BYTES * ranges(np.zeros_like(blocks), blocks)
     stops = np.minimum(starts + _BLOCK_BYTES, np.repeat(texts.bounds[1:], blocks))
-    quick, thorough = _compressor(content, level=6, min_match=4), _compressor(content, level=16, min_match=3)
-    data = texts.data.tobytes()
-    sizes = [
-        len((quick if stop - start > _SHORT_BLOCK_BYTES else thorough).compress(data[start:stop] + _FILLER))
-        for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)
-    ]
+    compress, data = _compressor(content).compress, texts.data.tobytes()
+    sizes = [len(compress(data[start:stop] + _FILLER)) for start, stop in zip(starts, stops, strict=True)]
     return np.diff(offsets(sizes)[offsets(blocks)])
 
 
-@lru_cache(maxsize=64)
-def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=_BLOCK_BYTES,
         dict_size=len(content),
-        min_match=min_match,
+        min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

@@ -58,7 +58,7 @@ class _SumIndex:
         triples[3 * length :][:1] -= 1
 
     def complement(self, gap: int, size: int, stock: np.ndarray) -> list[int] | None:
-        """``size`` pieces from ``stock`` that add up to ``gap``. Plentiful lengths go first, to keep the stock varied."""
+        """``size`` pieces from ``stock`` that add up to ``gap``. Plentiful lengths go first, to keep it varied."""
         if not self.ways[size][gap]:
             return None
         if size == 1:

@@ -4,17 +4,25 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.decontamination import flag_contamination
 from tollbook.llm.jaccard_join import similarity_classes
 from tollbook.llm.language import fit_dictionaries, identify_languages
+from tollbook.llm.neighbours import build_index, nearest_neighbours
 from tollbook.llm.packing import cut_pieces, pack_pieces
+from tollbook.llm.pii import find_pii, fit_detector
+from tollbook.llm.pii_candidates import KINDS
+from tollbook.llm.pii_examples import invented_examples
+from tollbook.llm.repeats import remove_repeats
+from tollbook.llm.sharding import assign_shards, link_equal
+from tollbook.llm.suffix_index import SuffixIndex
 from tollbook.llm.tasks import Batches, map_batches
+from tollbook.llm.text_keys import text_key
 from tollbook.llm.token_store import read_tokens, write_tokens
 from tollbook.llm.tokenization import load_encoder
-from tollbook.session import output_folder
+from tollbook.session import materialize, output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -34,6 +42,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, dictionaries).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of near-equal bytes, which keep equal texts together as far as they can."""
+    text = F.coalesce("text", F.lit(""))
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    docs = materialize(read_table(spark, data_dir, "documents").select("doc_id", size, checksum, text_key()))
+    return assign_shards(docs, link_equal(docs, "text_key"), shards=16).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those in a strict format."""
+    found = find_pii(read_table(spark, data_dir, "documents"), fit_detector(invented_examples(spark)))
+    strict = F.filter("pii", lambda span: span["strict"])
+    counts = [F.expr(f"size(filter(pii, span -> span.strict AND span.kind = '{kind}'))") for kind in KINDS]
+    return found.select(
+        "doc_id",
+        *[count.cast("long").alias(f"n_{kind}") for kind, count in zip(KINDS, counts, strict=True)],
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.col("pii")).alias("spans"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and read back each document's position, length and checksum."""
     folder = output_folder(spark, "tokens")
@@ -42,6 +79,20 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_batches(read_tokens(spark, folder), _checksum_ids, schema)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all repeated passages of 400 bytes or more are cut out."""
+    docs = read_table(spark, data_dir, "documents")
+    index = SuffixIndex(spark, output_folder(spark, "suffix-index"), min_bytes=400)
+    index.add(docs, batches=4)
+    return remove_repeats(docs, index).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, run) -> total + run.stop - run.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, verbatim or with other numbers, names and units."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -60,6 +111,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
 def _checksum_ids(batches: Batches) -> Batches:
     for batch in batches:
         ids = batch["ids"].values.to_numpy()

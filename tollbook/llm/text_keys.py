@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.joins import fits_broadcast, join_spread
+from tollbook.operators.joins import join_measured
 
 
 def text_key() -> Column:
@@ -27,7 +27,8 @@ def attach_by_text(docs: DataFrame, facts: DataFrame) -> DataFrame:
     kept = docs.drop(*added)
     # Stand-in names keep the caller's columns apart from those of the join.
     stand_ins = [name if name.lower() in ("doc_id", "text") else _unused_name() for name in kept.columns]
-    joined = _join(kept.toDF(*stand_ins).select("*", text_key()), facts, "left")
+    keyed = kept.toDF(*stand_ins).select("*", text_key())
+    joined = join_measured(keyed, facts, ["text_key"], spread_by=["doc_id"], how="left")
     return joined.select(*stand_ins, *added).toDF(*kept.columns, *added)
 
 
@@ -40,15 +41,9 @@ def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``text_key`` and ``text``, once each, for the keys that occur in the stored table ``wanted``."""
-    found = _join(docs.select("doc_id", "text", text_key()), wanted.select("text_key").distinct(), "inner")
-    return found.select("text_key", "text").distinct()
+    keyed, keys = docs.select("doc_id", "text", text_key()), wanted.select("text_key").distinct()
+    return join_measured(keyed, keys, ["text_key"], spread_by=["doc_id"]).select("text_key", "text").distinct()
 
 
 def _unused_name() -> str:
     return f"c{uuid.uuid4().hex[:12]}"
-
-
-def _join(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    if fits_broadcast(facts):
-        return docs.join(F.broadcast(facts), "text_key", how)
-    return join_spread(docs, facts, ["text_key"], spread_by=["doc_id"], how=how)
