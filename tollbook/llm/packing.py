@@ -41,21 +41,30 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Every row gets a place of its own, repeated rows too. Pieces of equal length are dealt out by ``doc_id`` and
     ``piece``. A row whose length is null, or not between 1 and ``capacity``, gets nulls.
     """
-    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
-    stored = materialize(pieces.select(fitting_length, F.struct("*").alias("row")))
+    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
+    # Only these few columns are ranked, so whatever else a piece carries is shuffled once at most.
+    fitting = stored.select("row_id", "row.length", "row.doc_id", "row.piece").where(f"length BETWEEN 1 AND {capacity}")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in stored.dropna(subset="length").groupBy("length").count().collect():
+    for length, count in fitting.groupBy("length").count().collect():
         counts[length] = count
-    places = pieces.sparkSession.createDataFrame(_places(plan_sequences(counts), counts))
-
-    ranked = number_rows(stored, [F.asc_nulls_last("length"), "row.doc_id", "row.piece"], "rank", first=0)
-    placed = join_lookup(ranked, places, ["length"], "left").where(
-        "length IS NULL OR (rank >= first_rank AND rank < end_rank)"
+    places = _places(plan_sequences(counts), counts)
+
+    # With as many zones of ranks as there are places, a piece meets two places on average, however common its length.
+    zone_size = int(counts.sum()) // max(len(places), 1) + 1
+    zones = f"explode(sequence(first_rank DIV {zone_size}, (end_rank - 1) DIV {zone_size})) AS zone"
+    ranked = number_rows(fitting, ["length", "doc_id", "piece", "row_id"], "rank", first=0)
+    placed = join_lookup(
+        ranked.selectExpr("row_id", "rank", f"rank DIV {zone_size} AS zone"),
+        pieces.sparkSession.createDataFrame(places).selectExpr("*", zones),
+        ["zone"],
+    )
+    seats = placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
+        "row_id",
+        "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+        "first_offset + (rank - first_rank) % copies * length AS offset",
     )
-    sequence_id = F.expr("first_sequence + (rank - first_rank) DIV copies")
-    offset = F.expr("first_offset + (rank - first_rank) % copies * length")
-    row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(seats, "row_id", "left").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
