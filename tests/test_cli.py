@@ -1,12 +1,14 @@
 """The command line, on made-up files."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows, stated_result
+from tests.feeds import write_feeds
 from tollbook.cli import main
 from tollbook.plans.layers import Layers
 from tollbook.sources.database import Database, read_published_report
@@ -28,14 +30,18 @@ def refresh_command(folder: Path) -> list[str]:
     return ["refresh", *[f"--{name}={folder / name}" for name in options]]
 
 
+def as_folders(feeds: Path, target: Path) -> str:
+    """A copy of some feeds as folders, in which more files could land."""
+    (target / "usage_files").mkdir(parents=True)
+    for file in feeds.glob("*.parquet"):
+        (target / file.name).mkdir()
+        shutil.copy(file, target / file.name)
+    return str(target)
+
+
 @pytest.fixture
 def growing_dir(awkward_dir, tmp_path) -> str:
-    """The awkward feeds as folders, in which more files could land."""
-    (tmp_path / "feeds" / "usage_files").mkdir(parents=True)
-    for file in Path(awkward_dir).iterdir():
-        (tmp_path / "feeds" / file.name).mkdir()
-        shutil.copy(file, tmp_path / "feeds" / file.name)
-    return str(tmp_path / "feeds")
+    return as_folders(Path(awkward_dir), tmp_path / "feeds")
 
 
 @pytest.fixture
@@ -82,6 +88,43 @@ def test_a_delivery_is_merged_and_reported(spark, awkward_dir, tmp_path):
     assert read_delimited(spark, str(export)).count() == stated_result(awkward_dir, "weekly_report").num_rows
 
 
+def test_a_fourth_source_with_commas_and_its_own_headers_is_refreshed_and_queried(spark, tmp_path, delivered_files):
+    (tmp_path / "subscribers" / "prepaid.csv").write_text("Mobile No,Name\n0900000001,Di\n")
+    (tmp_path / "lookup" / "types.csv").write_text("No,Label\n1,Call\n2,SMS\n")
+    source = ["--prefix=D=prepaid", "--priority=D=9", "--header=cell_phone_number=Mobile_No", "--delimiter=,"]
+    main([*refresh_command(tmp_path), *source, "--threshold=5", "--keep-usage", "--upper-case-headers"])
+    (exported,) = read_delimited(spark, str(tmp_path / "exports" / "*")).collect()
+    assert (exported.FIRST_NAME, exported.TOTAL_REVENUE, exported.TOTAL_SMS_COUNT) == ("Di", "5.00", "1")
+
+    statement = "SELECT first_name, total_revenue, total_sms_count FROM current_report"
+    main(["sql", statement, f"--warehouse={tmp_path / 'warehouse'}", "--threshold=5", f"--output={tmp_path / 'rows'}"])
+    assert spark.read.parquet(str(tmp_path / "rows")).collect() == [("Di", 5, 1)]
+
+
+def test_a_second_week_of_delimited_files_is_merged(spark, tmp_path, delivered_files):
+    command = ["merge", *refresh_command(tmp_path)[1:-1], "--threshold=5"]
+    (tmp_path / "subscribers" / "subscribers_a.csv").write_text("Cell;Name\n900000002;Bo\n900000001;Ana\n")
+    main([*command, "--delivery=0"])
+    # The new record ties with the master, and loses for arriving later although it comes first in its file.
+    (tmp_path / "subscribers" / "subscribers_a.csv").write_text("Cell;Name\n900000001;Later\n")
+    header = DELIVERY["usage/one.csv"].splitlines()[0]
+    (tmp_path / "usage" / "one.csv").write_text(f"{header}\n900000001;1;2;7/1/2025")
+    (tmp_path / "usage" / "two.csv").write_text(f"{header}\n900000002;1;6;13/1/2025")
+    main([*command, "--delivery=1", f"--exports={tmp_path / 'exports'}"])
+    report = read_delimited(spark, f"{tmp_path}/exports/*").select("Reporting Date", "First_Name", "Total_Revenue")
+    assert sorted(report.collect()) == [("20250112", "Ana", "7.00"), ("20250119", "Bo", "6.00")]
+
+
+def test_a_delivery_declared_complete_raises_its_alerts_at_once(spark, warehouse, tmp_path):
+    landed = datetime(2025, 1, 7)
+    sim, event = (1, "1", "Ana", "Vek", "Port", None, landed), (1, "1", "6/1/2025", "1", "50", "f", landed)
+    write_feeds(tmp_path, subscribers_c=[sim], usage_records=[event])
+    command = ["stream", "alerts", f"--data={as_folders(tmp_path, tmp_path / 'in')}", f"--warehouse={warehouse.folder}"]
+    for options, alerts in (([], 0), (["--complete"], 1), (["--complete"], 1)):
+        main([*command, *options])
+        assert spark.table(warehouse.sql_name("threshold_alerts")).count() == alerts
+
+
 def test_a_missing_folder_fails_the_refresh(spark, tmp_path):
     with pytest.raises(AnalysisException):
         main(refresh_command(tmp_path))

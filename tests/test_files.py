@@ -2,14 +2,19 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tollbook.campaign.report import REPORT_HEADERS, export_report, ordered_report
 from tollbook.schemas import LINES
+from tollbook.session import materialize
 from tollbook.sources.delimited import LOOKUP_FILES, QUARANTINED_FILES, QUARANTINED_LINES, USAGE_FILES
 from tollbook.sources.export import export_delimited, read_delimited
-from tollbook.sources.lines import read_lines, write_lines
-from tollbook.sources.staging import load_files, stage_subscriber_files
+from tollbook.sources.lines import read_lines, scan_text, survey_blocks, write_lines
+from tollbook.sources.staging import UnusableDelivery, file_staging, load_files, stage_subscriber_files
 
 USAGE_HEADER = "MSISDN;USAGE_EVENT_TYPE_ID;USAGE_EVENT_REVENUE;USAGE_EVENT_DATE_TIME"
 
@@ -65,8 +70,8 @@ def test_rejected_files_and_lines_are_quarantined_once(warehouse, tmp_path):
         ("usage_lines", "good.csv", 3, "1;2;3;4;5", "extra_fields"),
     ]
     assert sorted(warehouse.read(QUARANTINED_FILES).collect()) == [
-        ("lookup_lines", "wide.csv", 3, None, 1),
-        ("usage_lines", "bad.csv", 2, "USAGE_EVENT_TYPE_ID", 1),
+        ("lookup_lines", "wide.csv", 3, None, 1, "wrong_column_count"),
+        ("usage_lines", "bad.csv", 2, "USAGE_EVENT_TYPE_ID", 1, "missing_column"),
     ]
 
 
@@ -77,6 +82,65 @@ def test_staging_again_leaves_the_same_rows(warehouse, tmp_path):
         assert sorted(staged.collect()) == [("B", 1, "01"), ("B", 2, "01"), ("B", 3, "03")]
 
 
+def test_a_subscriber_file_in_a_subfolder_is_loaded_and_a_stray_one_recorded(warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    deliver(tmp_path / "in" / "week6", subscribers_a="Cell\n01\n", clients="Cell\n02\n")
+    deliver(tmp_path / "in" / "subscribers_b", export="Cell\n03\n")
+    staged = stage_subscriber_files(warehouse, str(tmp_path / "in")).select("source_system_name", "file_name")
+    assert sorted(staged.collect()) == [("A", "week6/subscribers_a.csv"), ("B", "subscribers_b/export.csv")]
+    quarantined = warehouse.read(QUARANTINED_FILES).select("file_name", "data_lines", "reason")
+    assert quarantined.collect() == [("week6/clients.csv", 1, "no_source_system")]
+
+
+@pytest.mark.parametrize("name", ["clients", "_subscribers_a"])
+def test_a_delivery_without_a_usable_file_leaves_filled_tables_alone(warehouse, tmp_path, name):
+    unusable = deliver(tmp_path / "unusable", **{name: "Cell\n02\n"})
+    assert stage_subscriber_files(warehouse, unusable).collect() == []
+    stage_subscriber_files(warehouse, deliver(tmp_path / "good", subscribers_a="Cell\n01\n"))
+    with pytest.raises(UnusableDelivery, match=name):
+        stage_subscriber_files(warehouse, unusable)
+    assert warehouse.read(file_staging("A")).count() == 1
+
+
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_hidden_files_are_reported_and_markers_are_not(warehouse, tmp_path, pattern):
+    folder = deliver(tmp_path / "in", one=f"{USAGE_HEADER}\n1;2;50;4\n", _two=f"{USAGE_HEADER}\n1;2;7;4\n")
+    deliver(tmp_path / "in" / "late", **{".three": USAGE_HEADER})
+    (tmp_path / "in" / "_SUCCESS").touch()
+    assert [row.file_name for row in load_files(warehouse, folder + pattern, USAGE_FILES).collect()] == ["one.csv"]
+    reported = warehouse.read(QUARANTINED_FILES).select("file_name", "reason")
+    assert sorted(reported.collect()) == [("_two.csv", "hidden_name"), ("late/.three.csv", "hidden_name")]
+
+
+def test_a_header_repeated_further_down_is_a_data_line(warehouse, tmp_path):
+    folder = deliver(tmp_path / "in", joined=f"{USAGE_HEADER}\n1\n{USAGE_HEADER}\n")
+    assert sorted(row[1:3] for row in load_files(warehouse, folder, USAGE_FILES).collect()) == [(2, "1"), (3, "MSISDN")]
+
+
+def test_text_is_neither_sorted_nor_copied_nor_shuffled(spark, warehouse, tmp_path, capsys):
+    folder = deliver(tmp_path / "in", one=f"{USAGE_HEADER}\n1;2;3;4\n")
+    survey_blocks(scan_text(spark, folder)).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    load_files(warehouse, folder, USAGE_FILES).explain()
+    assert re.findall(r"FileScan text|\w*Exchange", capsys.readouterr().out) == ["FileScan text", "BroadcastExchange"]
+
+
+def test_beyond_the_broadcast_limit_text_is_shuffled_once(warehouse, tmp_path, as_on_a_cluster, monkeypatch, capsys):
+    monkeypatch.setattr("tollbook.sources.lines.materialize", lambda rows: rows.explain() or materialize(rows))
+    rows = load_files(warehouse, deliver(tmp_path / "in", one=f"{USAGE_HEADER}\n1;2;3;4\n1;2;3;4;5"), USAGE_FILES)
+    assert re.findall(r"FileScan text|Exchange", capsys.readouterr().out) == ["Exchange", "FileScan text", "Exchange"]
+    rows.explain()
+    assert not re.search("FileScan text|Exchange", capsys.readouterr().out)
+    assert (rows.count(), warehouse.read(QUARANTINED_LINES).first().line_no) == (1, 3)
+
+
+def test_cutting_the_files_differently_afterwards_fails_rather_than_losing_lines(spark, tmp_path, configure):
+    lines = read_lines(spark, deliver(tmp_path / "in", long="line\n" * 5000))
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    with pytest.raises(SparkRuntimeException, match="other blocks"):
+        lines.collect()
+
+
 def test_the_export_holds_the_report_in_order(awkward, tmp_path, as_on_a_cluster):
     report = ordered_report(awkward.qualifying_weeks, awkward.dimension)
     parts = sorted(Path(export_report(report, str(tmp_path / "new" / "folder"))).glob("part-*"))

@@ -59,12 +59,18 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, configure, c
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
-@pytest.mark.parametrize(("max_listed", "passing"), [(3, 3), (2, 10)])
-def test_a_date_filter_passes_the_touched_dates_or_all_if_they_are_too_many(spark, max_listed, passing):
-    stored = spark.range(10).selectExpr("id", "date_add(DATE'9999-12-25', int(id)) AS day")
-    new = stored.selectExpr("if(id % 4 = 1, day, NULL) AS day")
-    passed = {row.id for row in stored.where(pruning.date_filter(new, "day", max_listed)("day")).select("id").collect()}
-    assert passed >= {1, 5, 9} and len(passed) == passing
+@pytest.mark.parametrize(("max_ranges", "passing"), [(9, [1, 3, 9]), (2, [1, 2, 3, 9]), (1, list(range(1, 10)))])
+def test_date_ranges_hold_the_touched_dates_and_leave_out_the_widest_gaps(spark, max_ranges, passing):
+    stored = spark.range(12).selectExpr("id", "date_add(DATE'9999-12-25', int(id)) AS day")
+    days = pruning.DateRanges.covering(stored.selectExpr("if(id IN (1, 3, 9), day, NULL) AS day"), "day", max_ranges)
+    assert [row.id for row in stored.where(days.contain("day")).select("id").collect()] == passing
+    assert pruning.DateRanges.covering(stored.limit(0), "day").ends == ()
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, as_on_a_cluster):
+    one, other = (spark.range(60).selectExpr("if(id < 40, 0, id % 7) AS key", f"id AS {side}") for side in "ab")
+    joined = joins.join_many_to_many(one, other, ["key"], ["a"], ["b"])
+    assert sorted(joined.collect()) == sorted(one.join(other, "key").collect())
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, as_on_a_cluster):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tollbook.catalog import ready_made_queries
+from tollbook.session import materialize
 
 # Queries that are one plan from the feeds to the result.
 SINGLE_PASS = [
@@ -69,5 +70,15 @@ def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<msisdn:string,usage_event_date_time:string>" in plan_of("approx_heavy_phones")
 
 
+def test_the_views_shuffle_no_events_by_type(plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning(type_id" not in plan_of("gold_views")
+
+
+def test_all_references_are_checked_in_one_scan_of_usage(plan_of, monkeypatch):
+    monkeypatch.setattr("tollbook.quality.checks.materialize", lambda rows: rows.explain() or materialize(rows))
+    assert plan_of("check_foreign_key").count("usage_records.parquet") == 1
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_subscribers"))

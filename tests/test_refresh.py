@@ -14,6 +14,7 @@ from tollbook.schemas import AUDIT, DIMENSION, FACT, USAGE_FIELDS
 from tollbook.sources import database
 from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.cleaning import clean_records
+from tollbook.usage.qualification import qualifying_weeks
 
 
 def test_a_stopped_refresh_fails_and_running_it_again_completes_it(warehouse, awkward, awkward_dir):
@@ -64,11 +65,29 @@ def test_a_later_delivery_leaves_the_earlier_files_alone_and_may_be_repeated(war
     assert_same_rows(stored, stated_result(awkward_dir, "append_deliveries"))
 
 
-def test_merging_records_in_any_order_or_twice_gives_the_same_masters(warehouse, awkward):
+def test_merging_records_in_any_order_or_twice_gives_the_same_masters(spark, warehouse, awkward):
     dimension = incremental.MergedDimension(warehouse)
     for source in "CABA":
         dimension.merge(awkward.subscribers.where(f"source_system_name = '{source}'"))
     assert_same_rows(dimension.read().select(DIMENSION.columns), awkward.dimension)
+    assert_same_rows(spark.table(warehouse.sql_name("merged_dimension")).select(DIMENSION.columns), awkward.dimension)
+
+
+def test_an_increment_for_one_phone_sums_and_joins_only_that_phone(spark, warehouse, awkward, monkeypatch):
+    dimension = spark.range(9).selectExpr("string(id) AS cell_phone_number", "'Port' AS region")
+    fact, summed = incremental.WeeklyFact(warehouse, dimension, awkward.lookup), []
+    history = [(str(phone), "1", "40", day) for phone in range(9) for day in ("2025-01-05", "2025-01-12")]
+    fact.merge(spark.createDataFrame(history, USAGE_FIELDS), increment_id=0)
+    other_week = {file for file in fact.read().inputFiles() if "2025-01-12" in file}
+
+    def watch(totals, *arguments):
+        summed.extend(totals.select("cell_phone_number", "total_revenue").collect())
+        return qualifying_weeks(totals, *arguments)
+
+    monkeypatch.setattr(incremental, "qualifying_weeks", watch)
+    fact.merge(spark.createDataFrame([("3", "1", "-15", "2025-01-04")], USAGE_FIELDS), increment_id=1)
+    assert summed == [("3", 25)]
+    assert fact.read().count() == 17 and other_week < set(fact.read().inputFiles())
 
 
 def test_an_increment_applied_twice_counts_once(warehouse, awkward):

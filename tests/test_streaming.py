@@ -1,6 +1,7 @@
 """Streaming jobs give the same result whatever the arrival order, the batch boundaries and the crashes."""
 
 import os
+import re
 from datetime import datetime
 from functools import partial
 
@@ -22,14 +23,14 @@ from tollbook.streaming.sessions import UsageSessions
 from tollbook.streaming.totals import LiveFact, LiveMasters, LiveWeeklyTotals, WeekCloser
 
 
+def write_and_crash(table, rows, batch_id, write=BatchTable.write):
+    write(table, rows, batch_id)
+    raise ConnectionError("a failure made up for the test")
+
+
 @pytest.fixture
 def replay_with_a_crash(monkeypatch):
     """Replays feeds, and fails the second batch after it has written its rows but before it is committed."""
-    write = BatchTable.write
-
-    def write_and_crash(table, rows, batch_id):
-        write(table, rows, batch_id)
-        raise ConnectionError("a failure made up for the test")
 
     def run(new_job, *feeds):
         streams = [feed.stream for feed in feeds]
@@ -85,6 +86,7 @@ def test_the_live_fact_recovers_with_a_clusters_state_store(
 def test_masters_from_sources_in_any_order(warehouse, awkward, awkward_dir, replay_with_a_crash):
     job = replay_with_a_crash(partial(LiveMasters, warehouse), *map(shuffled, awkward.feeds.subscribers().values()))
     assert_same_rows(job.result(), stated_result(awkward_dir, "stream_master_records"))
+    assert_same_rows(warehouse.spark.table(warehouse.sql_name("live_dimension")), job.result())
 
 
 def test_activations_whichever_side_comes_first(warehouse, awkward, awkward_dir, replay_with_a_crash):
@@ -124,6 +126,44 @@ def test_a_refund_withdraws_a_week_from_the_fact_but_not_its_alert(spark, wareho
         assert [row.revenue_at_alert for row in alerts.result().collect()] == [40]
 
 
+@pytest.mark.parametrize(
+    ("name", "revenue", "expected"),
+    [
+        ("live_fact", "total_revenue", [[40], [], [35]]),
+        ("live_weekly_totals", "total_revenue", [[40], [20], [35]]),
+        ("on_time_totals", "on_time_revenue", [[40], [20], [35]]),
+    ],
+)
+def test_sql_sees_the_current_rows_after_every_batch(spark, warehouse, awkward, monkeypatch, name, revenue, expected):
+    usage = one_event_per_wave(spark, ("2025-01-31", "40"), ("2025-02-01", "-20"), ("2025-02-02", "15"))
+    arrivals, seen = Arrivals.of_rows(usage, F.col("record_id")), [[]]
+    job = {
+        "live_fact": lambda: LiveFact(warehouse, awkward.dimension, awkward.lookup),
+        "live_weekly_totals": lambda: LiveWeeklyTotals(warehouse, awkward.lookup),
+        "on_time_totals": lambda: WeekCloser(warehouse),
+    }[name]()
+    for wave in range(WAVES):
+        arrivals.land(wave)
+        if wave == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+                patch.setattr(BatchTable, "write", write_and_crash)
+                job.catch_up(arrivals.stream)
+        assert [row[revenue] for row in spark.table(warehouse.sql_name(name)).collect()] == seen[-1]
+        job.catch_up(arrivals.stream)
+        seen.append([row[revenue] for row in spark.table(warehouse.sql_name(name)).collect()])
+    assert seen[1:] == expected
+
+
+@pytest.mark.parametrize(("job", "day"), [(UsageSessions, "last_day"), (ActivationUsage, "sim_activation_date")])
+def test_a_batch_reads_only_the_stored_rows_of_its_dates(spark, warehouse, awkward, monkeypatch, capsys, job, day):
+    feeds = [one_event_per_wave(spark, ("2025-01-07", "1")).withColumn("msisdn", F.lit("1"))]
+    feeds += awkward.feeds.subscribers().values() if job is ActivationUsage else []
+    monkeypatch.setattr(BatchTable, "write", lambda _table, rows, _batch_id: rows.explain("formatted"))
+    monkeypatch.setattr(BatchTable, "read_batches", lambda table, *_ids: table.read().withColumn("batch_id", F.lit(0)))
+    replay(partial(job, warehouse), *[Arrivals.of_rows(feed, F.lit(0), waves=1) for feed in feeds], waves=1)
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({day},2025-01-0[17]\)", capsys.readouterr().out)
+
+
 def test_a_late_event_exactly_one_gap_from_two_sessions_joins_them(spark, warehouse):
     usage = one_event_per_wave(spark, ("2025-01-05 23:30", "1"), ("2025-01-06 00:30", "2"), ("2025-01-06 00:00", "4"))
     arrivals = Arrivals.of_rows(usage.withColumn("msisdn", F.lit("1")), F.col("record_id"))

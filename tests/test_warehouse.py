@@ -31,6 +31,17 @@ def test_a_reload_keeps_the_schema_and_a_replacement_changes_it(spark, warehouse
     assert spark.sql(f"SELECT * FROM {warehouse.sql_name('prices')}").collect() == [(0,)]
 
 
+@pytest.mark.parametrize("write", [Warehouse.reload, Warehouse.replace])
+def test_a_failed_write_leaves_the_earlier_rows_for_this_and_later_applications(spark, tmp_path, write):
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    for size in (5, 3, 4):
+        write(warehouse, PRICES, spark.range(size).toDF("amount"))
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            write(warehouse, PRICES, spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS amount"))
+        assert spark.table(warehouse.sql_name("prices")).count() == size
+        assert Warehouse(spark, warehouse.folder, f"later_{write.__name__}_{size}").read(PRICES).count() == size
+
+
 def test_a_reload_leaves_no_stale_partition_whatever_the_session_prefers(spark, warehouse, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     warehouse.reload(BY_DAY, spark.createDataFrame([(MONDAY, 1)], BY_DAY.ddl))
@@ -41,7 +52,7 @@ def test_a_reload_leaves_no_stale_partition_whatever_the_session_prefers(spark,
 def test_reloading_dates_replaces_one_empties_one_and_leaves_one(spark, warehouse):
     warehouse.reload(BY_DAY, spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)], BY_DAY.ddl))
     new_rows = spark.createDataFrame([(MONDAY, 9), (WEDNESDAY, 9)], BY_DAY.ddl)
-    warehouse.reload_dates(BY_DAY, new_rows, [str(MONDAY), str(TUESDAY)])
+    warehouse.reload_dates(BY_DAY, new_rows, spark.createDataFrame([MONDAY, TUESDAY], "DATE"))
     assert sorted(warehouse.read(BY_DAY).collect()) == [(MONDAY, 9), (WEDNESDAY, 3)]
 
 
@@ -82,14 +93,23 @@ def test_a_keyed_table_follows_changes_across_merges_and_replays(spark, warehous
         for _attempt in range(2):
             table.apply(spark.createDataFrame(rows, "key STRING, amount INT, is_deleted BOOLEAN"), batch_id)
         expected = {key: amount for key, amount in {**expected, **changes}.items() if amount is not None}
-        assert dict(table.read().collect()) == expected
+        assert dict(table.read().collect()) == dict(spark.table(warehouse.sql_name("stock")).collect()) == expected
     # Two partitions stand for all six batches, and the later merge left the older rows where they were.
     stored = table.versions(before=6).select("batch_id", "key")
     assert sorted(stored.collect()) == [(3, "a"), (3, "b"), (3, "c"), (5, "c")]
+    listed = spark.sql(f"SHOW PARTITIONS {warehouse.sql_name('stock_changes')}").collect()
+    assert sorted(row[0] for row in listed) == ["batch_id=3", "batch_id=4", "batch_id=5"]
+
+    later = Warehouse(spark, warehouse.folder, database="later_stock")
+    KeyedTable(later, "stock", "key STRING, amount INT", key=["key"], merge_every=2)
+    assert dict(spark.table("later_stock.stock").collect()) == expected
+    assert spark.sql("SHOW PARTITIONS later_stock.stock_changes").count() == 3
 
 
 def test_summed_columns_count_every_batch_once_across_merges_and_replays(spark, warehouse):
     table = KeyedTable(warehouse, "tally", "key STRING, amount INT", key=["key"], summed=["amount"], merge_every=2)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.apply(spark.sql(f"SELECT 'a' AS key, {10**batch_id} AS amount"), batch_id)
-    assert [table.read(before).collect() for before in (0, 3, 5)] == [[], [("a", 111)], [("a", 11111)]]
+    assert [table.read(before).collect() for before in (0, 4, 5)] == [[], [("a", 1111)], [("a", 11111)]]
+    with pytest.raises(ValueError, match="not kept"):
+        table.read(before=3)

@@ -4,10 +4,13 @@ import argparse
 import inspect
 import logging
 import os
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from tollbook.catalog import ready_made_queries
+from tollbook.plans import loads, views
 from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.layers import Layers
 from tollbook.plans.refresh import DeliveryFolders, refresh_from_files
@@ -15,6 +18,7 @@ from tollbook.rules import DEFAULT_FILE_PREFIXES, DEFAULT_PRIORITIES, DEFAULT_TH
 from tollbook.schemas import DIMENSION, FACT
 from tollbook.session import OUTPUT_FOLDER_SETTING, build_session
 from tollbook.sources.database import Database, publish_star
+from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_HEADERS, USAGE_FILES, subscriber_files
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.launch import JOBS
 
@@ -31,17 +35,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    prefixes = {**DEFAULT_FILE_PREFIXES, **dict(options.prefix)}
-    folders = DeliveryFolders(options.subscribers, options.usage, options.lookup, prefixes)
-    refresh_from_files(_warehouse(options), folders, options.exports, _rules(options))
+    warehouse, folders, rules = _warehouse(options), _folders(options), _rules(options)
+    refresh_from_files(warehouse, folders, options.exports, rules, options.keep_usage, options.upper_case_headers)
 
 
 def _merge(options: argparse.Namespace) -> None:
+    places = [options.subscribers, options.usage, options.lookup]
+    if any(places) if options.data else not all(places):
+        raise SystemExit("Give either --data, or all of --subscribers, --usage and --lookup")
     warehouse, rules = _warehouse(options), _rules(options)
-    delivery, job = Layers(warehouse.spark, options.data, rules), IncrementalRefresh(warehouse, rules)
-    job.take_in(options.delivery, delivery.subscribers, delivery.raw_usage, delivery.lookup)
+    job = IncrementalRefresh(warehouse, rules)
+    if options.data:
+        delivery = Layers(warehouse.spark, options.data, rules)
+        job.take_in(options.delivery, delivery.subscribers, delivery.raw_usage, delivery.lookup)
+    else:
+        job.take_in_files(options.delivery, _folders(options))
     if options.exports:
-        job.publish_report(options.exports)
+        job.publish_report(options.exports, options.upper_case_headers)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session().newSession(), options.warehouse, options.database)
+    loads.create_tables(warehouse)
+    if warehouse.has_rows(views.USAGE_RECORDS):
+        views.define_views(warehouse, _rules(options))
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
+    rows = warehouse.spark.sql(options.statement)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=40)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -61,6 +84,8 @@ def _stream(options: argparse.Namespace) -> None:
         warehouse.spark.streams.awaitAnyTermination()
     else:
         job.catch_up(*streams)
+        if options.complete:
+            job.flush()
         job.result().show(truncate=40)
 
 
@@ -86,13 +111,43 @@ def _rules(options: argparse.Namespace) -> Rules:
     return Rules(options.threshold, {**DEFAULT_PRIORITIES, **dict(options.priority)}, options.decimal_comma)
 
 
+def _folders(options: argparse.Namespace) -> DeliveryFolders:
+    prefixes = {**DEFAULT_FILE_PREFIXES, **dict(options.prefix)}
+    if unknown := dict(options.priority).keys() - prefixes.keys():
+        raise SystemExit(f"No --prefix names the source system {min(unknown)}")
+    headers = {
+        column: [*names, *(name for wanted, name in options.header if wanted == column)]
+        for column, names in SUBSCRIBER_HEADERS.items()
+    }
+    kinds = [
+        replace(kind, delimiters=(*kind.delimiters, *options.delimiter))
+        for kind in (subscriber_files(prefixes, headers), USAGE_FILES, LOOKUP_FILES)
+    ]
+    return DeliveryFolders(options.subscribers, options.usage, options.lookup, *kinds)
+
+
 def _source_setting(text: str) -> tuple[str, str]:
     source, _, value = text.partition("=")
-    if source not in DEFAULT_PRIORITIES or not value:
-        raise argparse.ArgumentTypeError(f"expected one of {', '.join(DEFAULT_PRIORITIES)}, then '=' and a value")
+    if not re.fullmatch("[A-Z0-9_]+", source) or not value:
+        raise argparse.ArgumentTypeError("expected a source system's name in capitals, then '=' and a value")
     return source, value
 
 
+def _header(text: str) -> tuple[str, str]:
+    column, _, name = text.partition("=")
+    if column not in SUBSCRIBER_HEADERS or not re.fullmatch(r"\w+", name):
+        raise argparse.ArgumentTypeError(
+            f"expected one of {', '.join(SUBSCRIBER_HEADERS)}, then '=' and a name with _ for spaces and punctuation"
+        )
+    return column, name
+
+
+def _delimiter(text: str) -> str:
+    if not re.fullmatch(r'[^\w"]', text):
+        raise argparse.ArgumentTypeError("expected one character such as , or |")
+    return text
+
+
 def _priority(text: str) -> tuple[str, int]:
     source, priority = _source_setting(text)
     if not priority.removeprefix("-").isdecimal():
@@ -123,25 +178,38 @@ def _load_options() -> argparse.ArgumentParser:
     return options
 
 
+def _delivery_options(required: bool) -> argparse.ArgumentParser:
+    options, repeatable = _load_options(), {"action": "append", "default": []}
+    options.add_argument("--subscribers", required=required, help="folder of subscriber files")
+    options.add_argument("--usage", required=required, help="folder of usage files")
+    options.add_argument("--lookup", required=required, help="folder of the usage type file")
+    options.add_argument("--exports", required=required, help="folder in which each report gets its own folder")
+    options.add_argument("--upper-case-headers", action="store_true", help="write the report's headers in capitals")
+    options.add_argument(
+        "--prefix", type=_source_setting, metavar="SOURCE=TEXT", help="start of its files; may be new", **repeatable
+    )
+    options.add_argument("--header", type=_header, metavar="COLUMN=NAME", help="one more header name", **repeatable)
+    options.add_argument("--delimiter", type=_delimiter, help="one more delimiter to look for in headers", **repeatable)
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tollbook", description="Subscriber and usage analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", parents=[_load_options()], help="rebuild everything from delivered files")
+    refresh = commands.add_parser("refresh", parents=[_delivery_options(True)], help="rebuild everything from files")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--subscribers", required=True, help="folder of subscriber files")
-    refresh.add_argument("--usage", required=True, help="folder of usage files")
-    refresh.add_argument("--lookup", required=True, help="folder of the usage type file")
-    refresh.add_argument("--exports", required=True, help="folder in which each report gets its own folder")
-    refresh.add_argument(
-        "--prefix", type=_source_setting, action="append", default=[], metavar="SOURCE=TEXT", help="start of its files"
-    )
+    refresh.add_argument("--keep-usage", action="store_true", help="store the usage too, for the SQL views")
 
-    merge = commands.add_parser("merge", parents=[_load_options()], help="take in one new delivery")
+    merge = commands.add_parser("merge", parents=[_delivery_options(False)], help="take in one new delivery")
     merge.set_defaults(command=_merge)
-    merge.add_argument("--data", required=True, help="folder of the Parquet feeds of this delivery alone")
+    merge.add_argument("--data", help="folder of this delivery's Parquet feeds, in place of delimited files")
     merge.add_argument("--delivery", type=int, required=True, help="its number from 0; the latest may be run again")
-    merge.add_argument("--exports", help="folder in which to export the report over all deliveries so far")
+
+    sql = commands.add_parser("sql", parents=[_load_options()], help="query a refreshed warehouse's tables and views")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement", help=f"such as 'SELECT * FROM {views.REPORT_VIEW}'")
+    sql.add_argument("--output", help="folder that keeps the result as Parquet; without it, rows are shown")
 
     publish = commands.add_parser("publish", parents=[_warehouse_options()], help="copy a refresh to a database")
     publish.set_defaults(command=_publish)
@@ -152,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--data", required=True, help="folder of the feeds; a streamed feed is a folder that grows")
-    stream.add_argument("--every", help="keep running at an interval like '5 minutes'; without it, catch up and stop")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at an interval like '5 minutes'; without it, catch up and stop")
+    ending.add_argument("--complete", action="store_true", help="the last delivery is whole, so hold no alert back")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)

@@ -22,6 +22,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths of the files and folders that match a pattern like ``in/*/usage_*``."""
+    files, path = locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(path))
+    # One string crosses from the JVM much faster than its parts.
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents where they are absent."""
     files, path = locate(spark, location)

@@ -1,6 +1,5 @@
 """Dates, event times and Monday-to-Sunday weeks. Nothing here depends on the session's time zone."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -77,12 +76,6 @@ def completed_years(born: str, day: str) -> Column:
     return F.expr(f"if({born} <= {day}, year({day}) - year({born}) - if({before_birthday}, 1, 0), NULL)")
 
 
-def is_among(day: str, dates: Collection[str]) -> Column:
-    """Whether a date is one of those listed as ISO text, in a form that Parquet can filter by."""
-    listed = ", ".join(f"DATE'{listed_date}'" for listed_date in sorted(dates))
-    return F.expr(f"{day} IN ({listed})" if dates else "false")
-
-
 def wall_clock(moment: datetime | None) -> Column:
     """A literal time without a zone. ``F.lit`` would read it in the machine's zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

@@ -16,6 +16,9 @@ from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
 from tollbook.session import materialize
 
+# A task passes on what it has contracted once it holds this many nodes, so its memory is bounded.
+_NODES_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph with the lowest node that they are connected to.
@@ -67,7 +70,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
-    """Link each node straight to the lowest node that it can reach within its partition."""
+    """Link each node straight to the lowest node that it can reach among the links beside it."""
 
     # Nested, so that it travels with the task and executors don't need this package installed.
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +83,19 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
                 node = grandparent
             return node
 
+        def contracted(schema: pa.Schema) -> pa.RecordBatch:
+            return pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
         for batch in batches:
+            if len(parents) >= _NODES_AT_ONCE:
+                yield contracted(batch.schema)
+                parents.clear()
             for ends in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 low, high = sorted(map(root, ends))
                 if low != high:
                     parents[high] = low
         if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+            yield contracted(batch.schema)
 
     # distinct() shuffles by both ends, which spreads even the links of a single node evenly.
     return materialize(links.distinct().mapInArrow(union_find, links.schema))

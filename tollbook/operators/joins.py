@@ -13,9 +13,9 @@ from tollbook.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tollbook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+LOOKUP_COPIES = 64
 
 _SALT = "_salt"
-_LOOKUP_COPIES = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,8 +33,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(_LOOKUP_COPIES)))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_COPIES)))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
     return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
@@ -53,6 +53,16 @@ def join_spread(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def join_many_to_many(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], other_spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner :func:`join_spread` for a key that may be hot on both sides: making the copies is spread out too."""
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salts_used = salted.groupBy(*on).agg(F.collect_set(_SALT).alias("_salts"))
+    copies = join_spread(other, salts_used, on, other_spread_by).withColumn(_SALT, F.explode("_salts"))
+    return salted.join(copies.drop("_salts"), [*on, _SALT]).drop(_SALT)
+
+
 def join_measured(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

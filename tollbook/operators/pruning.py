@@ -1,33 +1,47 @@
 """Narrowing a large stored table down to the dates that some new rows touch, before anything is shuffled."""
 
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tollbook.functions.dates import is_among
-
-
-def distinct_dates(rows: DataFrame, column: str) -> set[str]:
-    """The distinct non-null values of a date column, for naming the partitions that hold them.
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-    They are ISO text, because the week of the placeholder 31/12/9999 ends beyond Python's last date.
-    """
-    return {row[0] for row in _as_text(rows, column).collect()}
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def date_filter(rows: DataFrame, column: str, max_listed: int = 1000) -> Callable[[str], Column]:
-    """Make a test of a date expression that every date in a column of ``rows`` passes.
+@dataclass(frozen=True)
+class DateRanges:
+    """Ranges of dates with both ends included, as tests that Parquet and partition pruning can use.
 
-    It only saves work ahead of a join. If broken clocks scatter the rows over more dates than a plan should
-    list, it lets everything through and leaves the choice to the join.
+    The ends are days since 1970, because the week of the placeholder 31/12/9999 ends beyond Python's last date.
     """
-    dates = [row[0] for row in _as_text(rows, column).take(max_listed + 1)]
-    if len(dates) > max_listed:
-        return lambda _day: F.lit(True)
-    return partial(is_among, dates=dates)
-
 
-def _as_text(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(column).dropna().distinct().select(F.col(column).cast("string"))
+    ends: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, column: str, max_ranges: int = 32) -> DateRanges:
+        """The tightest ``max_ranges`` ranges around the dates in a column: those that leave out the widest gaps."""
+        # The calendar bounds the distinct dates, however many rows there are.
+        days = rows.select(F.unix_date(column).alias("day")).dropna().distinct()
+        earlier = F.lag("day").over(Window.orderBy("day")).alias("earlier")
+        steps = days.select("day", earlier, F.max("day").over(Window.partitionBy()).alias("last"))
+        openings = sorted(steps.orderBy(F.expr("day - earlier").desc_nulls_first(), "day").take(max_ranges))
+        closings = [opening.earlier for opening in openings[1:]] + [opening.last for opening in openings[-1:]]
+        return cls(tuple((opening.day, closing) for opening, closing in zip(openings, closings, strict=True)))
+
+    def reaching_back(self, days: int) -> DateRanges:
+        """The ranges, each starting that much earlier."""
+        return DateRanges(tuple((first - days, last) for first, last in self.ends))
+
+    def contain(self, day: str) -> Column:
+        """Whether a date column lies in a range."""
+        return self.overlap(day, day)
+
+    def overlap(self, first_day: str, last_day: str) -> Column:
+        """Whether the period between two date columns shares a day with a range."""
+        tests = [
+            F.expr(f"{last_day} >= date_from_unix_date({first}) AND {first_day} <= date_from_unix_date({last})")
+            for first, last in self.ends
+        ]
+        return reduce(or_, tests, F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.columns import stack
-from tollbook.operators.joins import join_spread
+from tollbook.operators.joins import join_many_to_many
 from tollbook.session import materialize, shuffle_partitions
 
 _ITEMS_PER_TASK = 5000
@@ -98,7 +98,7 @@ def _candidates(items: DataFrame, signatures: Column) -> DataFrame:
     shared = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"))
     signed = materialize(signed.join(shared, "signature"))
     one, other = (signed.withColumnRenamed("no", f"no_{side}") for side in "ab")
-    pairs = join_spread(one, other, ["signature"], spread_by=["no_a"])
+    pairs = join_many_to_many(one, other, ["signature"], ["no_a"], ["no_b"])
     return pairs.where("no_a < no_b").select("no_a", "no_b").distinct()
 
 
@@ -106,7 +106,7 @@ def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     pairs = matches
     for side in "ab":
         holders = members.selectExpr(f"item AS item_{side}", f"member AS holder_{side}")
-        pairs = join_spread(holders, pairs, [f"item_{side}"], spread_by=[f"holder_{side}"])
+        pairs = join_many_to_many(holders, pairs, [f"item_{side}"], [f"holder_{side}"], pairs.drop("value").columns)
     return pairs.where("item_a != item_b OR holder_a < holder_b").selectExpr(
         "least(holder_a, holder_b) AS member_a", "greatest(holder_a, holder_b) AS member_b", "value", "score"
     )

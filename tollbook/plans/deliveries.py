@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tollbook.campaign.report import export_report, ordered_report
 from tollbook.plans.incremental import FACT_BY_WEEK, MergedDimension, WeeklyFact
+from tollbook.plans.refresh import DeliveryFolders, load_delivery
 from tollbook.rules import DEFAULT_RULES, Rules
-from tollbook.schemas import PHONE
-from tollbook.session import materialize
 from tollbook.sources.batches import BatchTable
 from tollbook.sources.warehouse import Warehouse
+from tollbook.subscribers.cleaning import clean_records
 
 _LOG_ENTRY = "is_complete BOOLEAN, threshold STRING, priorities MAP<STRING, INT>, decimal_comma BOOLEAN"
+# Each delivery's files number their records from 1. This much is added per delivery to keep the order of arrival.
+_IDS_PER_DELIVERY = 10**13
 
 
 class IncrementalRefresh:
@@ -36,15 +38,22 @@ class IncrementalRefresh:
         self._require_turn(delivery_no)
         self._write_log(delivery_no, is_complete=False)
         self._dimension.merge(records, delivery_no)
-        regions = materialize(self._dimension.read().select(PHONE, "region"))
-        changed = regions.subtract(self._dimension.read(before=delivery_no).select(regions.columns))
-        WeeklyFact(self._warehouse, regions, lookup, self._rules).merge(usage, delivery_no, changed)
+        changed_phones = self._dimension.phones_written_by(delivery_no) if delivery_no else None
+        fact = WeeklyFact(self._warehouse, self._dimension.read(), lookup, self._rules)
+        fact.merge(usage, delivery_no, changed_phones)
         self._write_log(delivery_no, is_complete=True)
 
-    def publish_report(self, export_folder: str) -> DataFrame:
+    def take_in_files(self, delivery_no: int, folders: DeliveryFolders) -> None:
+        """Like :meth:`take_in`, for a delivery of delimited files. Its rejects replace those in quarantine."""
+        self._require_turn(delivery_no)
+        staged, usage, lookup = load_delivery(self._warehouse, folders)
+        in_order = staged.withColumn("uniqueid", F.col("uniqueid") + delivery_no * _IDS_PER_DELIVERY)
+        self.take_in(delivery_no, clean_records(in_order, self._rules.priorities), usage, lookup)
+
+    def publish_report(self, export_folder: str, upper_case_headers: bool = False) -> DataFrame:
         """Export the weekly report over all deliveries so far, unless it is empty, and return it."""
         report = ordered_report(self._warehouse.read(FACT_BY_WEEK), self._dimension.read())
-        export_report(report, export_folder)
+        export_report(report, export_folder, upper_case_headers)
         return report
 
     def _require_turn(self, delivery_no: int) -> None:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.dates import is_among
+from tollbook import filesystem
 from tollbook.functions.numbers import parse_comma_amount
 from tollbook.operators.columns import stack
-from tollbook.operators.pruning import distinct_dates
+from tollbook.operators.pruning import DateRanges
 from tollbook.operators.ranking import number_rows
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT_PHONE, PHONE, QUALIFYING_WEEK, REVENUE, WEEK, Table
-from tollbook.sources.batches import BatchTable, KeyedTable
+from tollbook.session import materialize
+from tollbook.sources.batches import BATCH_ID, BatchTable, KeyedTable
 from tollbook.sources.warehouse import Warehouse
-from tollbook.subscribers.mastering import select_masters, source_position, survivorship_key
+from tollbook.subscribers.mastering import select_masters, survivorship_key
 from tollbook.usage.cleaning import clean_events, label_events, only_dated
 from tollbook.usage.qualification import qualifying_weeks
 from tollbook.usage.totals import WEEKLY_TOTAL, weekly_totals
@@ -36,7 +37,7 @@ def append_delivery(warehouse: Warehouse, records: DataFrame, load_no: int) -> N
     """Add cleaned records as one load, with keys that continue after those of the earlier loads."""
     earlier = warehouse.read(DELIVERED_RECORDS).where(F.col("load_no") < load_no)
     last_key = earlier.agg(F.max("record_key")).first()[0] or 0
-    keyed = number_rows(records, [source_position(), "uniqueid"], "record_key", first=last_key + 1)
+    keyed = number_rows(records, ["source_system_name", "uniqueid"], "record_key", first=last_key + 1)
     warehouse.reload_partition(DELIVERED_RECORDS, keyed, load_no)
 
 
@@ -61,9 +62,13 @@ class MergedDimension:
         wins = F.col("stored_key").isNull() | (survivorship_key() < F.col("stored_key"))
         self._masters.apply(contenders.where(wins), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The masters as of now, or as a merge found them. Later merges don't change the returned rows."""
-        return self._masters.read(before).drop("source_priority")
+    def read(self) -> DataFrame:
+        """The masters as of now. The next merge doesn't change the returned rows."""
+        return self._masters.read().drop("source_priority")
+
+    def phones_written_by(self, merge_no: int) -> DataFrame:
+        """The phones that the latest merge stored, which include all whose master it changed."""
+        return self._masters.versions(before=merge_no + 1).where(F.col(BATCH_ID) == merge_no).select(PHONE)
 
 
 def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -81,6 +86,8 @@ class WeeklyFact:
 
     Beside it lie each increment's totals for every phone and week, qualifying or not. A late event or a
     refund can therefore insert, update or delete a fact row without any earlier record being read again.
+    Only the phones and weeks that an increment touches are summed and joined, and only weeks in which one of those
+    qualifies or did qualify are rewritten.
     """
 
     _COMMA_CORRECTION_ID = -1
@@ -106,9 +113,7 @@ class WeeklyFact:
         """
         if increment_id < 0:
             raise ValueError(f"An increment's id can't be negative: {increment_id}")
-        if changed_phones is not None:
-            self._mark_stale(self._increments.read().join(changed_phones, PHONE, "left_semi"), increment_id)
-        self._restate(self._totals(usage, self._rules.decimal_comma), increment_id)
+        self._restate(self._totals(usage, self._rules.decimal_comma), increment_id, changed_phones)
 
     def recover_decimal_commas(self, merged_usage: DataFrame) -> None:
         """Add the revenue that counted as 0 for its decimal comma, given all usage merged so far.
@@ -131,20 +136,40 @@ class WeeklyFact:
         weeks = totals.select(WEEK).distinct()
         self._warehouse.append(STALE_WEEKS, weeks.withColumn("increment_id", F.lit(increment_id)))
 
-    def _restate(self, increment: DataFrame, increment_id: int) -> None:
-        self._mark_stale(self._increments.read_batches(increment_id), increment_id)
+    def _restate(self, increment: DataFrame, increment_id: int, changed_phones: DataFrame | None = None) -> None:
+        is_repeat = self._begin(increment_id)
+        if is_repeat:
+            self._mark_stale(self._increments.read_batches(increment_id), increment_id)
         # In order of week, so that Parquet's statistics let later merges skip the weeks they don't touch.
         self._increments.write(increment.sortWithinPartitions(WEEK), increment_id)
-        stale = self._warehouse.read(STALE_WEEKS).where(F.col("increment_id") == increment_id)
-        weeks = distinct_dates(stack([stale, self._increments.read_batches(increment_id)]), WEEK)
-        totals = (
-            self._increments.read()
-            .where(is_among(WEEK, weeks))
-            .groupBy(PHONE, WEEK)
-            .agg(*[F.sum(name).alias(name) for name in _FACT_MEASURES])
-        )
-        restated = qualifying_weeks(totals, self._dimension, self._rules.threshold)
-        self._warehouse.reload_dates(FACT_BY_WEEK, restated, weeks)
+        touched = [self._increments.read_batches(increment_id)]
+        if changed_phones is not None:
+            touched.append(materialize(self._increments.read().select(PHONE, WEEK).join(changed_phones, PHONE, "semi")))
+            self._mark_stale(touched[-1], increment_id)
+        if is_repeat:
+            # The earlier attempt may have left any row of its weeks changed or missing, so they are rebuilt whole.
+            touched.append(self._warehouse.read(STALE_WEEKS).where(F.col("increment_id") == increment_id))
+        self._rewrite(stack(touched).select([WEEK] if is_repeat else [PHONE, WEEK]).distinct())
+
+    def _begin(self, increment_id: int) -> bool:
+        """Note that an increment is being merged, and say whether that was tried before."""
+        spark, mark = self._warehouse.spark, f"{self._warehouse.folder}/begun_increments/{increment_id}"
+        is_repeat = filesystem.exists(spark, mark)
+        filesystem.make_folder(spark, mark)
+        return is_repeat
+
+    def _rewrite(self, keys: DataFrame) -> None:
+        """Work out the fact rows of some phones and weeks, or of whole weeks, again from the stored totals."""
+        weeks = DateRanges.covering(keys, WEEK)
+        parts = self._increments.read().where(weeks.contain(WEEK)).join(keys, keys.columns, "semi")
+        totals = parts.groupBy(PHONE, WEEK).agg(*[F.sum(name).alias(name) for name in _FACT_MEASURES])
+        restated = qualifying_weeks(totals, self._dimension, self._rules.threshold).withColumn("state", F.lit("new"))
+        outdated = keys.withColumnsRenamed({PHONE: FACT_PHONE, WEEK: "reporting_date"})
+        stored = self.read().where(weeks.contain("reporting_date"))
+        marked = stored.join(outdated.withColumn("state", F.lit("outdated")), outdated.columns, "left")
+        rows = materialize(stack([restated, marked.fillna({"state": "untouched"})]))
+        changed_weeks = rows.where("state != 'untouched'").select("reporting_date")
+        self._warehouse.reload_dates(FACT_BY_WEEK, rows.where("state != 'outdated'"), changed_weeks)
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

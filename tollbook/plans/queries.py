@@ -147,7 +147,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later usage into a stored fact, restating the old weeks that late events and refunds touch."""
     layers = Layers(spark, data_dir)
     earlier, later = _split_at_cutover(layers.raw_usage, "received_at")
-    fact = incremental.WeeklyFact(Warehouse.fresh(spark), layers.dimension, layers.lookup)
+    fact = incremental.WeeklyFact(Warehouse.fresh(spark), materialize(layers.dimension), layers.lookup)
     fact.merge(earlier, increment_id=0)
     before = materialize(fact.read())
     fact.merge(later, increment_id=1)
@@ -157,7 +157,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_decimal_comma_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover revenue lost to decimal commas, and show who gains or loses qualification by it."""
     layers = Layers(spark, data_dir)
-    fact = incremental.WeeklyFact(Warehouse.fresh(spark), layers.dimension, layers.lookup)
+    fact = incremental.WeeklyFact(Warehouse.fresh(spark), materialize(layers.dimension), layers.lookup)
     fact.merge(layers.raw_usage, increment_id=0)
     before = materialize(fact.read())
     fact.recover_decimal_commas(layers.raw_usage)

@@ -7,17 +7,17 @@ point, running it again is therefore all the recovery it needs.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tollbook.campaign.report import export_report, ordered_report
-from tollbook.plans import loads
-from tollbook.rules import DEFAULT_FILE_PREFIXES, DEFAULT_RULES, Rules
+from tollbook.plans import loads, views
+from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT, Table
 from tollbook.session import materialize, run_together
-from tollbook.sources.delimited import LOOKUP_FILES, USAGE_FILES, typed_lookup
+from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_FILES, USAGE_FILES, FileKind, typed_lookup
 from tollbook.sources.staging import load_files, stage_subscriber_files
 from tollbook.sources.warehouse import Warehouse
 
@@ -32,13 +32,25 @@ class RefreshStopped(RuntimeError):
 class DeliveryFolders:
     """Where the three kinds of delivered files lie, each as a folder, a file or a pattern like ``in/usage_*``.
 
-    ``subscriber_prefixes`` says how the names of each source system's files start.
+    Each kind says how its files are read: their delimiters, their headers and, for subscribers, the source systems.
     """
 
     subscribers: str
     usage: str
     lookup: str
-    subscriber_prefixes: Mapping[str, str] = field(default_factory=DEFAULT_FILE_PREFIXES.copy)
+    subscriber_kind: FileKind = SUBSCRIBER_FILES
+    usage_kind: FileKind = USAGE_FILES
+    lookup_kind: FileKind = LOOKUP_FILES
+
+
+def load_delivery(warehouse: Warehouse, folders: DeliveryFolders) -> list[DataFrame]:
+    """A delivery's staged subscriber records, raw usage and typed lookup, with all rejects put in quarantine."""
+    return run_together(
+        warehouse.spark,
+        lambda: stage_subscriber_files(warehouse, folders.subscribers, folders.subscriber_kind),
+        lambda: load_files(warehouse, folders.usage, folders.usage_kind),
+        lambda: materialize(typed_lookup(load_files(warehouse, folders.lookup, folders.lookup_kind))),
+    )
 
 
 def refresh_tables(
@@ -69,25 +81,30 @@ def refresh_tables(
         log.info("Stored the %s table", load.table.name)
 
 
-def publish_report(warehouse: Warehouse, export_folder: str) -> DataFrame:
+def publish_report(warehouse: Warehouse, export_folder: str, upper_case_headers: bool = False) -> DataFrame:
     """Export the weekly report of the stored fact and dimension, unless it is empty, and return it."""
     report = ordered_report(warehouse.read(FACT), warehouse.read(DIMENSION))
-    export_report(report, export_folder)
+    export_report(report, export_folder, upper_case_headers)
     return report
 
 
 def refresh_from_files(
-    warehouse: Warehouse, folders: DeliveryFolders, export_folder: str, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    folders: DeliveryFolders,
+    export_folder: str,
+    rules: Rules = DEFAULT_RULES,
+    keep_usage: bool = False,
+    upper_case_headers: bool = False,
 ) -> DataFrame:
     """Run every layer from the delivered files to the exported report, and return the report.
 
-    Rejected files and lines go to quarantine and don't stop the run. Any failed stage does.
+    Rejected files and lines go to quarantine and don't stop the run. Any failed stage does. With ``keep_usage``, the
+    usage and its lookup are stored too and the SQL views defined over them; later refreshes then keep them current.
     """
-    staged, usage, lookup = run_together(
-        warehouse.spark,
-        lambda: stage_subscriber_files(warehouse, folders.subscribers, folders.subscriber_prefixes),
-        lambda: load_files(warehouse, folders.usage, USAGE_FILES),
-        lambda: materialize(typed_lookup(load_files(warehouse, folders.lookup, LOOKUP_FILES))),
-    )
+    staged, usage, lookup = load_delivery(warehouse, folders)
     refresh_tables(warehouse, staged, usage, lookup, rules)
-    return publish_report(warehouse, export_folder)
+    if keep_usage or warehouse.has_rows(views.USAGE_RECORDS):
+        warehouse.reload(views.USAGE_RECORDS, usage)
+        warehouse.reload(views.USAGE_TYPES, lookup)
+        views.define_views(warehouse, rules)
+    return publish_report(warehouse, export_folder, upper_case_headers)

@@ -7,6 +7,7 @@ from tollbook.functions.dates import compact_date_sql, parse_timestamp_sql, week
 from tollbook.functions.numbers import parse_amount_sql, parse_whole_number_sql
 from tollbook.functions.phones import normalize_phone_sql
 from tollbook.functions.text import mentions_sql
+from tollbook.operators.joins import LOOKUP_COPIES, fits_broadcast
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AUDIT, DIMENSION, FACT_REVENUE, FEEDS, REVENUE, TYPE_ID, Table
 from tollbook.sources.warehouse import Warehouse
@@ -21,7 +22,10 @@ REPORT_VIEW = "current_report"
 
 
 def define_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Define the three views over the warehouse's audit, usage and usage type tables."""
+    """Define the three views over the warehouse's audit, usage and usage type tables.
+
+    How events are joined to their types follows the lookup's size now, so define the views again if it grows much.
+    """
     for table in (AUDIT, USAGE_RECORDS, USAGE_TYPES):
         warehouse.create(table)
     queries = {
@@ -30,7 +34,7 @@ def define_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         REPORT_VIEW: _report_query(warehouse),
     }
     for view, query in queries.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name(view)} AS {query}")
+        warehouse.define_view(view, query)
 
 
 def _dimension_query(warehouse: Warehouse) -> str:
@@ -38,27 +42,32 @@ def _dimension_query(warehouse: Warehouse) -> str:
 
 
 def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
+    # A lookup too large to broadcast is copied under several salts, so that the few common types are spread out.
+    hint, salts = ("BROADCAST", 1) if fits_broadcast(warehouse.read(USAGE_TYPES)) else ("MERGE", LOOKUP_COPIES)
     return f"""
         WITH events AS (
             SELECT {normalize_phone_sql("msisdn")} AS cell_phone_number,
                    {week_end_sql(parse_timestamp_sql("usage_event_date_time"))} AS reporting_date,
                    {parse_whole_number_sql(TYPE_ID)} AS type_id,
-                   coalesce({parse_amount_sql(REVENUE, rules.decimal_comma)}, 0) AS revenue
+                   coalesce({parse_amount_sql(REVENUE, rules.decimal_comma)}, 0) AS revenue,
+                   pmod(hash(msisdn, usage_event_date_time), {salts}) AS salt
             FROM {warehouse.sql_name(USAGE_RECORDS.name)}
         ),
         labels AS (
             SELECT {parse_whole_number_sql(TYPE_ID)} AS type_id,
                    {mentions_sql("usage_type", LABEL_WORDS["is_call"])} AS is_call,
-                   {mentions_sql("usage_type", LABEL_WORDS["is_sms"])} AS is_sms
+                   {mentions_sql("usage_type", LABEL_WORDS["is_sms"])} AS is_sms,
+                   explode(sequence(0, {salts - 1})) AS salt
             FROM {warehouse.sql_name(USAGE_TYPES.name)}
         ),
         weeks AS (
-            SELECT cell_phone_number,
+            SELECT /*+ {hint}(labels) */
+                   cell_phone_number,
                    reporting_date,
                    try_cast(sum(revenue) AS {FACT_REVENUE}) AS total_revenue,
                    count_if(is_call) AS total_call_count,
                    count_if(is_sms) AS total_sms_count
-            FROM events LEFT JOIN labels USING (type_id)
+            FROM events LEFT JOIN labels USING (type_id, salt)
             GROUP BY cell_phone_number, reporting_date
             HAVING count(reporting_date) > 0 AND sum(revenue) >= {rules.threshold:f}
         )

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.columns import stack
-from tollbook.operators.integrity import foreign_key_violations, primary_key_violations, width_violations
+from tollbook.operators.integrity import primary_key_violations, width_violations
 from tollbook.plans.layers import Layers
-from tollbook.schemas import AUDIT, DIMENSION, FACT_PHONE, FACT_REVENUE_DIGITS, PHONE, TYPE_ID, WEEK
+from tollbook.schemas import AUDIT, DIMENSION, FACT_REVENUE_DIGITS, PHONE, REVENUE, TYPE_ID, WEEK
 from tollbook.session import materialize
-from tollbook.usage.qualification import qualifying_weeks, reaches, stored_revenue
+from tollbook.usage.cleaning import label_events
+from tollbook.usage.qualification import qualifies, reaches, stored_revenue
+from tollbook.usage.totals import extra_label_flag
 
 
 def key_problems(layers: Layers) -> DataFrame:
@@ -29,17 +31,31 @@ def key_problems(layers: Layers) -> DataFrame:
 def missing_parents(layers: Layers) -> DataFrame:
     """Phones that the dimension lacks, at each step from event to fact, and type ids that the lookup lacks."""
     dimension, threshold = layers.dimension, layers.rules.threshold
-    at_threshold = materialize(layers.weekly_totals.where(reaches(threshold)))
-    fact = qualifying_weeks(at_threshold, dimension, threshold)
-    return _labelled(
+    labelled = label_events(layers.events, layers.lookup, extra_label_flag())
+    # One pass over the events serves all four. An unlisted type has no label at all, so its flag is null.
+    unlisted_type = F.when(F.col("is_extra_label").isNull(), F.col(TYPE_ID)).alias(TYPE_ID)
+    cells = materialize(
+        labelled.groupBy(PHONE, WEEK, unlisted_type).agg(
+            F.expr("count_if(is_extra_label IS NOT TRUE) AS events"), F.sum(REVENUE).alias("total_revenue")
+        )
+    )
+    weeks = cells.dropna(subset=WEEK).groupBy(PHONE, WEEK).agg(F.sum("total_revenue").alias("total_revenue"))
+    references = _labelled(
         "relation",
         {
-            "usage_phone": foreign_key_violations(layers.events, PHONE, dimension, PHONE),
-            "weekly_phone": foreign_key_violations(at_threshold, PHONE, dimension, PHONE),
-            "fact_phone": foreign_key_violations(fact, FACT_PHONE, dimension, PHONE),
-            "usage_type": foreign_key_violations(layers.events, TYPE_ID, layers.lookup, TYPE_ID),
+            "usage_phone": cells.select(PHONE, "events"),
+            "weekly_phone": weeks.where(reaches(threshold)).select(PHONE),
+            "fact_phone": weeks.where(qualifies(threshold)).join(dimension, PHONE).select(PHONE),
         },
     )
+    phones = references.groupBy("relation", PHONE).agg(F.expr("sum(coalesce(events, 1)) AS child_rows"))
+    types = cells.dropna(subset=TYPE_ID).groupBy(TYPE_ID).agg(F.sum("events").alias("child_rows"))
+    return stack(
+        [
+            phones.join(dimension, PHONE, "left_anti").selectExpr("relation", f"{PHONE} AS missing_key", "child_rows"),
+            types.selectExpr("'usage_type' AS relation", f"string({TYPE_ID}) AS missing_key", "child_rows"),
+        ]
+    )
 
 
 def oversized_values(layers: Layers) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.dates import week_end
 from tollbook.functions.numbers import share
 from tollbook.functions.phones import normalize_phone
-from tollbook.rules import DEFAULT_THRESHOLD, USUAL_DELAY_DAYS
+from tollbook.rules import DEFAULT_THRESHOLD, PLAUSIBLE_DELAY_DAYS, USUAL_DELAY_DAYS
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.usage.qualification import reaches
 from tollbook.usage.totals import weekly_totals
@@ -21,9 +21,6 @@ PHONE_DAMAGE = {
     "read_as_float": r"^(?:27)?(\d{9})\.0$",
 }
 
-# Days from an event to its landing that a sound clock can explain. A switch may be a time zone ahead.
-PLAUSIBLE_DELAY_DAYS = (-1, 365)
-
 TRIAL_GRACE_DAYS = (1, 2, 3, 7, 14, 28)
 
 

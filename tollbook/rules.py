@@ -20,7 +20,7 @@ class SourceSystem:
     columns: Mapping[str, str]
 
 
-# In order of arrival, which settles a tie between equally ranked records.
+# The systems whose records also come as Parquet feeds. Delimited files may come from any others too.
 SOURCE_SYSTEMS = (
     SourceSystem(
         "A",
@@ -71,12 +71,15 @@ DEFAULT_THRESHOLD = Decimal(30)
 
 # Usage files normally land in the night after their events.
 USUAL_DELAY_DAYS = 1
+# Days from an event to its landing that a sound clock can explain. A switch may be a time zone ahead.
+PLAUSIBLE_DELAY_DAYS = (-1, 365)
 
 # What clerks enter when the real value is unknown.
 PLACEHOLDER_PHONES = ("", "0000000000")
+PLACEHOLDER_NAMES = ("na", "n/a")
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 
-# The thirteen weeks that the ready-made campaign queries report on.
+# The columns of the ready-made pivot. Its last week is the one that the ready-made predictions are tested on.
 CAMPAIGN_SUNDAYS = tuple(date(2024, 11, 10) + timedelta(weeks=week) for week in range(13))
 
 

@@ -40,21 +40,30 @@ class BatchTable:
         """The rows of the listed batches, each with its ``batch_id``."""
         return self._warehouse.read(self._table).where(F.col(BATCH_ID).isin(*batch_ids))
 
+    def batch_ids(self) -> set[int]:
+        """The batches that the catalog lists."""
+        return set(map(int, self._warehouse.partitions(self._table)))
+
     def next_batch_id(self) -> int:
         """The number after the highest batch that was written to its end, or 0 if there is none."""
-        stored = sorted(map(int, self._warehouse.partitions(self._table)), reverse=True)
+        stored = sorted(self.batch_ids(), reverse=True)
         return next((batch_id + 1 for batch_id in stored if self._warehouse.is_complete(self._table, batch_id)), 0)
 
+    def keep_only(self, *batch_ids: int) -> None:
+        """Take all other batches out of the table. Their files are left to the warehouse's housekeeping."""
+        self._warehouse.forget_partitions(self._table, self.batch_ids().difference(batch_ids))
+
 
 class KeyedTable:
     """A table in which each batch inserts, updates and deletes rows by key.
 
-    A batch stores only its changes. A key's row is its newest version, except that the ``summed`` columns
-    add up over all versions. Batches are numbered from 0 without gaps.
+    A batch stores only its changes, in ``<name>_changes``. A key's row is its newest version, except that the
+    ``summed`` columns add up over all versions. The view ``<name>`` shows those rows as of the last complete batch.
+    Batches are numbered from 0 without gaps, and only the latest may be applied again.
 
     With ``merge_every`` at 16, every 16th batch also takes in the changes of the 15 before it, every 256th
     those of the 255 before it, and so on. A read thus spans few partitions, and a row is rewritten only a
-    few times in its life, however long a stream runs.
+    few times in its life, however long a stream runs. Files are ``sorted_by`` a column that reads filter on.
     """
 
     def __init__(
@@ -65,32 +74,39 @@ class KeyedTable:
         key: Sequence[str],
         summed: Collection[str] = (),
         merge_every: int = 16,
+        sorted_by: str | None = None,
     ):
         if merge_every < 2:
             raise ValueError("A merge needs at least two batches")
-        self._changes = BatchTable(warehouse, name, f"{ddl}, {IS_DELETED} BOOLEAN")
+        self._warehouse = warehouse
+        self._name = name
+        self._changes = BatchTable(warehouse, f"{name}_changes", f"{ddl}, {IS_DELETED} BOOLEAN")
         self._key = list(key)
         self._summed = summed
         self._merge_every = merge_every
+        self._sorted_by = sorted_by
+        if not warehouse.spark.catalog.tableExists(warehouse.sql_name(name)):
+            self._publish(before=self.next_batch_id())
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store at most one new version per key. A row with ``is_deleted`` true removes its key."""
+        if batch_id in self._changes.batch_ids():
+            self._publish(before=batch_id)
         if (first := self._first_covered(batch_id)) < batch_id:
             recent = self.versions(before=batch_id).where(F.col(BATCH_ID) >= first)
             changes = self._merge(stack([recent, changes.withColumn(BATCH_ID, F.lit(batch_id))]))
-        self._changes.write(changes, batch_id)
+        self._changes.write(changes.sortWithinPartitions(self._sorted_by) if self._sorted_by else changes, batch_id)
+        self._publish(before=batch_id + 1)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch ``before`` found."""
+        """The current rows, or those that the latest batch found. They can be read until the batch after next."""
         return self.resolve(self.versions(self.next_batch_id() if before is None else before))
 
     def versions(self, before: int) -> DataFrame:
         """The stored versions behind ``read(before)``, for narrowing down ahead of :meth:`resolve`."""
-        batch_ids = []
-        while before > 0:
-            batch_ids.append(before - 1)
-            before = self._first_covered(before - 1)
-        return self._changes.read_batches(*batch_ids)
+        if not self._changes.batch_ids().issuperset(self._covering(before)):
+            raise ValueError(f"The rows of {self._name} before batch {before} are not kept")
+        return self._changes.read_batches(*self._covering(before))
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The row that each key's versions amount to, unless the newest is a deletion."""
@@ -101,6 +117,23 @@ class KeyedTable:
         """The number that the next batch must have."""
         return self._changes.next_batch_id()
 
+    def _publish(self, before: int) -> None:
+        """Point the view at the batches before this one, and drop those that not even a repeat of the last needs."""
+        key, batch_ids = ", ".join(self._key), ", ".join(map(str, self._covering(before))) or "NULL"
+        columns = ", ".join(name for name in self._changes.columns if name != IS_DELETED)
+        values, changes = ", ".join(self._merged_values()), self._warehouse.sql_name(f"{self._name}_changes")
+        merged = f"SELECT {key}, {values} FROM {changes} WHERE {BATCH_ID} IN ({batch_ids}) GROUP BY {key}"
+        self._warehouse.define_view(self._name, f"SELECT {columns} FROM ({merged}) WHERE {IS_DELETED} IS NOT TRUE")
+        self._changes.keep_only(before - 1, *self._covering(before - 1))
+
+    def _covering(self, before: int) -> list[int]:
+        """The batches whose partitions together hold all changes before this one."""
+        batch_ids = []
+        while before > 0:
+            batch_ids.append(before - 1)
+            before = self._first_covered(before - 1)
+        return batch_ids
+
     def _first_covered(self, batch_id: int) -> int:
         """The earliest batch whose changes lie in this batch's partition."""
         covered = 1
@@ -109,9 +142,11 @@ class KeyedTable:
         return batch_id + 1 - covered
 
     def _merge(self, versions: DataFrame) -> DataFrame:
-        values = [
-            (F.sum(name) if name in self._summed else F.max_by(name, BATCH_ID)).alias(name)
+        return versions.groupBy(self._key).agg(*map(F.expr, self._merged_values()))
+
+    def _merged_values(self) -> list[str]:
+        return [
+            f"sum({name}) AS {name}" if name in self._summed else f"max_by({name}, {BATCH_ID}) AS {name}"
             for name in self._changes.columns
             if name not in self._key
         ]
-        return versions.groupBy(self._key).agg(*values)

@@ -6,10 +6,10 @@ scan read any number of files, and every data line ends up skipped, accepted or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.fields import (
@@ -20,14 +20,16 @@ from tollbook.functions.fields import (
     unquote_sql,
 )
 from tollbook.functions.numbers import parse_whole_number
-from tollbook.operators.columns import evaluated_once
+from tollbook.operators.columns import evaluated_once, stack
 from tollbook.operators.joins import join_lookup
+from tollbook.rules import DEFAULT_FILE_PREFIXES
 from tollbook.schemas import PHONE, TYPE_ID, USAGE_FIELDS, Table
 from tollbook.session import materialize, run_together
+from tollbook.sources.lines import hidden_files, join_blocks, scan_text, survey_blocks
 from tollbook.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileKind:
     """What to look for in one kind of delivered file.
 
@@ -35,6 +37,9 @@ class FileKind:
     yet taken whose cleaned header name matches. With ``all_required``, a file that lacks one is
     rejected with all its lines; otherwise the column is null. A file whose header doesn't have exactly
     ``column_count`` fields, where that is given, is rejected too.
+
+    ``prefixes`` says how the names of each source system's files start. A file belongs to the system with the longest
+    prefix of its own name, or else of its path within the delivery. If there are systems, a file of none is rejected.
     """
 
     name: str
@@ -42,6 +47,7 @@ class FileKind:
     delimiters: tuple[str, ...] = (";",)
     all_required: bool = False
     column_count: int | None = None
+    prefixes: Mapping[str, str] = field(default_factory=dict)
 
 
 # The header names under which the source systems deliver each subscriber column.
@@ -57,26 +63,41 @@ SUBSCRIBER_HEADERS = {
 # What the lookup file writes for a type without a label.
 MISSING_LABELS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-SUBSCRIBER_FILES = FileKind(
-    "subscriber_lines", {column: f"^({'|'.join(names)})$" for column, names in SUBSCRIBER_HEADERS.items()}
-)
+
+def subscriber_files(
+    prefixes: Mapping[str, str] = DEFAULT_FILE_PREFIXES,
+    headers: Mapping[str, Sequence[str]] = SUBSCRIBER_HEADERS,
+    delimiters: tuple[str, ...] = (";",),
+) -> FileKind:
+    """The subscriber files of any source systems, given the cleaned header names that each column goes by."""
+    columns = {column: f"^({'|'.join(names)})$" for column, names in headers.items()}
+    return FileKind("subscriber_lines", columns, delimiters, prefixes=prefixes)
+
+
+SUBSCRIBER_FILES = subscriber_files()
 USAGE_FILES = FileKind(
     "usage_lines", {column: f"(?iu){column}" for column in USAGE_FIELDS}, (";", ","), all_required=True
 )
 LOOKUP_FILES = FileKind("lookup_lines", {TYPE_ID: ".*", "usage_type": ".*"}, column_count=2)
 
 REJECTED_LINE = "file_name STRING, line_no BIGINT, line_text STRING, reason STRING"
-REJECTED_FILE = "file_name STRING, column_count INT, missing_keyword STRING, data_lines BIGINT"
+REJECTED_FILE = "file_name STRING, column_count INT, missing_keyword STRING, data_lines BIGINT, reason STRING"
 QUARANTINED_LINES = Table("quarantined_lines", f"table_name STRING, {REJECTED_LINE}", ("table_name",))
 QUARANTINED_FILES = Table("quarantined_files", f"table_name STRING, {REJECTED_FILE}", ("table_name",))
 
 
-def _headers(lines: DataFrame, kind: FileKind) -> DataFrame:
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("line_text", "line_no").alias("first_line"),
-        F.expr("count_if(line_text != '')").alias("filled_lines"),
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file of a table of lines, in the terms of ``survey_blocks``."""
+    starts = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"), F.expr("count_if(line_text != '') AS filled_lines")
+    )
+    first_lines = join_lookup(lines, materialize(starts), ["file_name", "line_no"])
+    return first_lines.selectExpr(
+        "file_name", "file_name AS base_name", "line_no AS header_line_no", "line_text AS first_line", "filled_lines"
     )
+
+
+def _headers(first_lines: DataFrame, kind: FileKind) -> DataFrame:
     return (
         first_lines.withColumn("data_lines", F.expr("filled_lines - if(first_line = '', 0, 1)"))
         .withColumn("header", F.regexp_replace("first_line", "^\N{BYTE ORDER MARK}", ""))
@@ -89,7 +110,7 @@ def _headers(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 def header_columns(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Every header field with its safe name, and whether that name clashes with another, ignoring case."""
-    fields = _headers(lines, kind).selectExpr(
+    fields = _headers(_first_lines(lines), kind).selectExpr(
         "file_name", "posexplode(arrays_zip(raw_names, clean_names)) AS (offset, field)"
     )
     return fields.selectExpr(
@@ -104,7 +125,14 @@ def header_columns(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 def file_layouts(lines: DataFrame, kind: FileKind) -> DataFrame:
     """One row per file: its delimiter, the position ``<column>_at`` of each wanted column, and a verdict."""
-    layouts = _headers(lines, kind).withColumn("column_count", F.size("clean_names"))
+    positions = [f"{column}_at" for column in kind.columns]
+    return _with_layout(_first_lines(lines), kind).select(
+        "file_name", "delimiter", "column_count", *positions, "missing_keyword", "accepted", "data_lines"
+    )
+
+
+def _with_layout(first_lines: DataFrame, kind: FileKind) -> DataFrame:
+    layouts = _headers(first_lines, kind).withColumn("column_count", F.size("clean_names"))
     positions: list[str] = []
     for column, pattern in kind.columns.items():
         layouts = layouts.withColumn(f"{column}_at", _leftmost_free_match(pattern, taken=positions))
@@ -113,17 +141,25 @@ def file_layouts(lines: DataFrame, kind: FileKind) -> DataFrame:
     required = kind.columns if kind.all_required else ()
     missing = [F.when(F.col(f"{column}_at").isNull(), column.upper()) for column in required]
     missing_keyword = F.coalesce(*missing, F.lit(None).cast("string"))
-    has_right_size = F.col("column_count") == kind.column_count if kind.column_count else F.lit(True)
-    return layouts.select(
-        "file_name",
-        "header_line_no",
-        "delimiter",
-        "column_count",
-        *positions,
-        missing_keyword.alias("missing_keyword"),
-        (missing_keyword.isNull() & has_right_size).alias("accepted"),
-        "data_lines",
+    owners = [
+        F.when(F.col(name).startswith(kind.prefixes[source]), source)
+        for name in ("base_name", "file_name")
+        for source in sorted(kind.prefixes, key=lambda source: -len(kind.prefixes[source]))
+    ]
+    owner = F.coalesce(*owners, F.lit(None).cast("string"))
+    fault = (
+        F.when(missing_keyword.isNotNull(), "missing_column")
+        .when(F.col("column_count") != F.lit(kind.column_count), "wrong_column_count")
+        .when(owner.isNull() & F.lit(bool(owners)), "no_source_system")
     )
+    verdict = {"missing_keyword": missing_keyword, "owner": owner, "fault": fault, "accepted": fault.isNull()}
+    return layouts.withColumns(verdict).drop("first_line", "header", "fields", "raw_names", "clean_names")
+
+
+def _for_lines(layouts: DataFrame, kind: FileKind, *keys: str) -> DataFrame:
+    """Only what the lines need of their layouts, so that those of very many files can still be broadcast."""
+    positions = F.array(*[f"{column}_at" for column in kind.columns]).alias("at")
+    return layouts.select(*keys, "delimiter", "column_count", positions, "missing_keyword", "owner", "accepted")
 
 
 def _leftmost_free_match(pattern: str, taken: list[str]) -> Column:
@@ -141,25 +177,45 @@ def _split_and_judge(data_lines: DataFrame) -> DataFrame:
     return data_lines.withColumn("fields", fields).withColumn("reason", reason)
 
 
+@dataclass(frozen=True)
 class Delivery:
-    """The lines of some files of one kind, each file read under its own header."""
-
-    def __init__(self, lines: DataFrame, kind: FileKind):
-        self.kind = kind
-        self.layouts = materialize(file_layouts(lines, kind))
-        laid_out = join_lookup(lines, self.layouts, ["file_name"])
-        self._data_lines = laid_out.where("line_no > header_line_no AND line_text != ''")
+    """Some files of one kind: their ``layouts``, their ``data_lines``, and the names of ``hidden`` ones beside them."""
+
+    kind: FileKind
+    layouts: DataFrame
+    data_lines: DataFrame
+    hidden: Sequence[str] = ()
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, kind: FileKind) -> Delivery:
+        """The files below a folder, or those that a pattern matches."""
+        return replace(cls.of_scan(scan_text(spark, folder), kind), hidden=hidden_files(spark, folder))
+
+    @classmethod
+    def of_scan(cls, scan: DataFrame, kind: FileKind) -> Delivery:
+        """The files of a text scan, or of one batch of a text stream."""
+        blocks = materialize(_with_layout(survey_blocks(scan), kind))
+        lines = join_blocks(scan, _for_lines(blocks, kind, "block", "offset", "file_name"))
+        return cls(kind, blocks.where("opens_file"), lines.where("line_no > 1 AND line_text != ''"))
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame, kind: FileKind) -> Delivery:
+        """Files that were archived as a table of numbered lines."""
+        layouts = materialize(_with_layout(_first_lines(lines), kind))
+        laid_out = join_lookup(lines, _for_lines(layouts, kind, "file_name", "header_line_no"), ["file_name"])
+        return cls(kind, layouts, laid_out.where("line_no > header_line_no AND line_text != ''"))
 
     def rows(self) -> DataFrame:
         """The accepted lines as untrimmed text. A field that a short line lacks is ``''``."""
         picked = [
-            f"if({column}_at IS NULL, NULL, coalesce(get(fields, {column}_at - 1), '')) AS {column}"
-            for column in self.kind.columns
+            f"if(at[{number}] IS NULL, NULL, coalesce(get(fields, at[{number}] - 1), '')) AS {column}"
+            for number, column in enumerate(self.kind.columns)
         ]
+        source = ["owner AS source_system_name"] if self.kind.prefixes else []
         return (
-            _split_and_judge(self._data_lines)
+            _split_and_judge(self.data_lines)
             .where("accepted AND reason IS NULL")
-            .selectExpr("file_name", "line_no", *picked)
+            .selectExpr(*source, "file_name", "line_no", *picked)
             .withColumns({column: unquote(column) for column in self.kind.columns})
         )
 
@@ -167,14 +223,18 @@ class Delivery:
         """The lines that can't be loaded, unchanged, with ``missing_column`` or ``extra_fields``."""
         # Counting delimiters is much cheaper than splitting, and clears nearly all lines.
         has_extra_delimiter = "substring_index(line_text, delimiter, column_count) != line_text"
-        suspects = self._data_lines.where(f"NOT accepted OR {has_extra_delimiter}")
+        suspects = self.data_lines.where(f"NOT accepted OR {has_extra_delimiter}")
         rejected = _split_and_judge(suspects).where("reason IS NOT NULL")
         return rejected.select("file_name", "line_no", "line_text", "reason")
 
     def rejected_files(self) -> DataFrame:
-        """The files whose header is unusable, with its size and the first keyword it lacks."""
-        rejected = self.layouts.where("NOT accepted")
-        return rejected.select("file_name", "column_count", "missing_keyword", "data_lines")
+        """The files that give no rows, with the ``reason``, their header's size and the first keyword it lacks."""
+        columns = ["file_name", "column_count", "missing_keyword", "data_lines", "fault AS reason"]
+        rejected = self.layouts.where("NOT accepted").selectExpr(*columns)
+        if not self.hidden:
+            return rejected
+        unread = [(name, "hidden_name") for name in self.hidden]
+        return stack([rejected, rejected.sparkSession.createDataFrame(unread, "file_name STRING, reason STRING")])
 
     def quarantine(self, warehouse: Warehouse) -> None:
         """Store the rejected files and lines in place of those of this kind's previous load."""

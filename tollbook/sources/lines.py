@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tollbook import filesystem
-from tollbook.operators.joins import join_lookup
+from tollbook.operators.joins import fits_broadcast
 from tollbook.operators.ranking import rank_in_groups
 from tollbook.session import materialize, scratch_folder
 from tollbook.sources.feeds import arriving_files
@@ -22,39 +22,93 @@ _PARTS_OF = "parts_of_"
 # File systems allow 255 bytes for a folder's name. A name that needs more continues in subfolders.
 _HEX_DIGITS_PER_FOLDER = 240
 
+# The names that Spark's readers pass over, and among them those that writers use for their own book-keeping.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc", re.DOTALL)
+_FEWEST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file below ``folder``, numbered from 1 within each file."""
-    return number_lines(_scan(spark.read, folder))
+    scan = scan_text(spark, folder)
+    blocks = materialize(survey_blocks(scan).select("block", "offset", "file_name"))
+    return join_blocks(scan, blocks).select("file_name", "line_no", "line_text")
+
+
+def scan_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of the files below ``folder``, for :func:`survey_blocks` and :func:`join_blocks`.
+
+    Both must see the files cut into the same blocks. By default the cuts follow the number of cores, which changes as
+    executors come and go, so this fixes ``spark.sql.files.minPartitionNum`` at today's number unless it is set.
+    """
+    if spark.conf.get(_FEWEST_TASKS_SETTING, None) is None:
+        spark.conf.set(_FEWEST_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return _scan(spark.read, folder)
 
 
 def stream_text(spark: SparkSession, folder: str, max_batch_bytes: int = 0) -> DataFrame:
-    """The files that land below ``folder`` as a stream. Pass each batch to :func:`number_lines`."""
+    """The files that land below ``folder`` as a stream, each batch of which is like a :func:`scan_text`."""
     return _scan(arriving_files(spark, max_batch_bytes), folder)
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Number the lines of a text scan without shuffling them.
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below ``folder`` that a scan leaves out because of their names, markers aside."""
+    hidden, root, pattern = [], _above_wildcards(spark, folder), folder
+    while paths := filesystem.matching(spark, pattern):
+        for path in paths:
+            *parents, name = (path.removeprefix(root).strip("/") or path.rpartition("/")[2]).split("/")
+            if _HIDDEN.fullmatch(name) and not _MARKER.fullmatch(name) and not any(map(_HIDDEN.fullmatch, parents)):
+                hidden.append("/".join([*parents, name]))
+        pattern += "/*"
+    return hidden
 
-    A large file is read by many tasks, a block each. Lines are counted within their block as they are
-    scanned, and the sizes of the file's earlier blocks give each block's first number.
+
+def survey_blocks(scan: DataFrame) -> DataFrame:
+    """One row for each ``block`` of a file that a task reads, found without sorting or shuffling any text.
+
+    Lines are counted within their block, and the sizes of the file's earlier blocks give each block's ``offset``. A row
+    has its file's ``file_name``, ``base_name``, ``first_line`` and ``filled_lines``, and whether it ``opens_file``.
     """
-    counted = materialize(scan.withColumn("tick", F.monotonically_increasing_id()))
+    # Having a set among the aggregates makes Spark hash the lines; with the text alone it would sort them.
+    place = F.collect_set(F.struct("folder_depth", "path", "block_start"))[0]
     blocks = (
-        counted.groupBy("folder_depth", "path", "block_start")
-        .agg(F.count("*").alias("block_lines"), F.min("tick").alias("first_tick"))
-        .withColumn("file_name", _file_name())
+        _ticked(scan)
+        .groupBy("block")
+        .agg(
+            place.alias("place"),
+            F.count("*").alias("block_lines"),
+            F.expr("count_if(line_text != '') AS filled_lines"),
+            F.min("tick").alias("first_tick"),
+            F.min_by("line_text", "tick").alias("first_line"),
+        )
     )
-    so_far = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "block_start")
-    offset = F.sum("block_lines").over(so_far) - F.col("block_lines") + 1 - F.col("first_tick")
-    offsets = materialize(blocks.select("path", "block_start", "file_name", offset.alias("offset")))
-    return join_lookup(counted, offsets, ["path", "block_start"]).selectExpr(
+    whole_file = Window.partitionBy("file_name")
+    so_far = whole_file.orderBy(F.length("path"), "path", "block_start")
+    lines_before = F.sum("block_lines").over(so_far) - F.col("block_lines")
+    named = blocks.select("*", "place.*").withColumns(_file_names())
+    return named.select(
+        "block",
+        (lines_before + 1 - F.col("first_tick")).alias("offset"),
         "file_name",
-        "tick + offset AS line_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "base_name",
+        F.first("first_line").over(so_far).alias("first_line"),
+        F.sum("filled_lines").over(whole_file).alias("filled_lines"),
+        (lines_before == 0).alias("opens_file"),
     )
 
 
+def join_blocks(scan: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each line's ``line_no`` and ``line_text``, with the columns of its row in the stored table ``blocks``.
+
+    The text stays where it is read. Only if the blocks are too many to broadcast is it shuffled, and then just once.
+    """
+    lines, is_small = _ticked(scan).select("block", "tick", "line_text"), fits_broadcast(blocks)
+    offset = F.coalesce("offset", F.raise_error("The files were cut into other blocks than when they were surveyed"))
+    joined = lines.join(F.broadcast(blocks) if is_small else blocks, "block", "left")
+    numbered = joined.withColumn("line_no", F.col("tick") + offset).drop("block", "tick", "offset")
+    return numbered if is_small else materialize(numbered)
+
+
 def write_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Put lines out as text files in a new ``folder``, optionally divided by the columns ``subfolders``.
 
@@ -91,19 +145,32 @@ def with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame
     return restored.join(numbers, ["file_name", "position"]).select(rows.columns)
 
 
+def _above_wildcards(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"/[^/]*[*?\[{].*", "", filesystem.qualified(spark, folder)).rstrip("/")
+
+
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     text = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
-    above_wildcards = re.sub(r"/[^/]*[*?\[{].*", "", filesystem.qualified(text.sparkSession, folder))
-    depth = len(re.split("/+", above_wildcards.rstrip("/")))
+    depth = len(re.split("/+", _above_wildcards(text.sparkSession, folder)))
     return text.selectExpr(
-        "value", f"{depth} AS folder_depth", "_metadata.file_path AS path", "_metadata.file_block_start AS block_start"
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        f"{depth} AS folder_depth",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block_start",
     )
 
 
-def _file_name() -> Column:
+def _ticked(scan: DataFrame) -> DataFrame:
+    """A ``tick`` counts the lines of a task, and so is only comparable within one ``block`` of the same task."""
+    block = F.xxhash64("path", "block_start", F.spark_partition_id())
+    return scan.withColumns({"block": block, "tick": F.monotonically_increasing_id()})
+
+
+def _file_names() -> dict[str, Column]:
     # In a URI, unlike in a web form, a plus sign stands for itself.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    steps_below_folder = F.greatest(F.size(F.split(path, "/+")) - F.col("folder_depth"), F.lit(1))
-    relative = F.array_join(F.slice(F.split(path, "/+"), -steps_below_folder, steps_below_folder), "/")
+    steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/+")
+    steps_below_folder = F.greatest(F.size(steps) - F.col("folder_depth"), F.lit(1))
+    relative = F.array_join(F.slice(steps, -steps_below_folder, steps_below_folder), "/")
     name_pieces = F.regexp_extract_all(relative, F.lit(rf"(?:^|/){_PARTS_OF}\d+=([0-9A-F]*)"))
-    return F.when(F.size(name_pieces) > 0, F.unhex(F.array_join(name_pieces, "")).cast("string")).otherwise(relative)
+    of_parts = F.when(F.size(name_pieces) > 0, F.unhex(F.array_join(name_pieces, "")).cast("string"))
+    return {"file_name": F.coalesce(of_parts, relative), "base_name": F.coalesce(of_parts, F.element_at(steps, -1))}

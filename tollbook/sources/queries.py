@@ -24,7 +24,7 @@ def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each usage file's delimiter, where its required columns are, and whether it can be loaded."""
     layouts = delimited.file_layouts(Feeds(spark, data_dir).read(USAGE_FILES.name), USAGE_FILES)
-    return layouts.drop("header_line_no").withColumnsRenamed(
+    return layouts.withColumnsRenamed(
         {
             "msisdn_at": "phone_column",
             "usage_event_type_id_at": "type_column",
@@ -39,7 +39,7 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
 
     def quarantine(kind: FileKind) -> None:
-        Delivery(feeds.read(kind.name), kind).quarantine(warehouse)
+        Delivery.of_lines(feeds.read(kind.name), kind).quarantine(warehouse)
 
     run_together(spark, *[partial(quarantine, kind) for kind in (SUBSCRIBER_FILES, USAGE_FILES, LOOKUP_FILES)])
     return warehouse.read(delimited.QUARANTINED_LINES)

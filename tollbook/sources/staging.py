@@ -1,7 +1,6 @@
 """Loading delivered files: rejected files and lines go to quarantine, the rest is handed on as text."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tollbook.operators.columns import stack
 from tollbook.operators.ranking import number_rows
-from tollbook.rules import DEFAULT_FILE_PREFIXES, SOURCE_SYSTEMS
-from tollbook.schemas import SUBSCRIBER_FIELDS, Table
-from tollbook.session import materialize, run_together
+from tollbook.schemas import DIMENSION, SUBSCRIBER_FIELDS, Table
+from tollbook.session import run_together
 from tollbook.sources.delimited import SUBSCRIBER_FILES, Delivery, FileKind
-from tollbook.sources.lines import read_lines
 from tollbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,34 +18,54 @@ log = logging.getLogger(__name__)
 _STAGED_LINE = "uniqueid BIGINT, file_name STRING, line_no BIGINT, " + ", ".join(
     f"{column} STRING" for column in SUBSCRIBER_FIELDS
 )
-FILE_STAGING = {
-    source.name: Table(f"file_staging_{source.name.lower()}", _STAGED_LINE) for source in SOURCE_SYSTEMS
-}
+
+
+class UnusableDelivery(ValueError):
+    """Subscriber files were delivered, but loading them would leave a filled warehouse without subscribers."""
+
+
+def file_staging(source: str) -> Table:
+    """The table that holds a source system's delivered lines."""
+    return Table(f"file_staging_{source.lower()}", _STAGED_LINE)
 
 
 def load_files(warehouse: Warehouse, folder: str, kind: FileKind) -> DataFrame:
     """The accepted lines of the files in ``folder``, after quarantining all that can't be loaded."""
-    delivery = Delivery(read_lines(warehouse.spark, folder), kind)
+    delivery = Delivery.in_folder(warehouse.spark, folder, kind)
     delivery.quarantine(warehouse)
     return delivery.rows()
 
 
-def stage_subscriber_files(
-    warehouse: Warehouse, folder: str, prefixes: Mapping[str, str] = DEFAULT_FILE_PREFIXES
-) -> DataFrame:
-    """Reload one all-text staging table per source system, and return the stored rows of all of them.
+def stage_subscriber_files(warehouse: Warehouse, folder: str, kind: FileKind = SUBSCRIBER_FILES) -> DataFrame:
+    """Reload one all-text staging table per source system of ``kind``, and return the stored rows of all of them.
 
-    A file belongs to the system with the longest prefix that starts its name; other files are ignored with a
-    warning. ``uniqueid`` numbers a system's rows from 1 by file name and line, the order that later settles ties.
+    ``uniqueid`` numbers a system's rows from 1 by file name and line, the order that later settles ties. Files of no
+    system are quarantined. If there are only such files, tables that hold subscribers are left as they are.
     """
-    longest_first = sorted(prefixes, key=lambda source: -len(prefixes[source]))
-    owner = F.coalesce(*[F.when(F.col("file_name").startswith(prefixes[source]), source) for source in longest_first])
-    rows = materialize(load_files(warehouse, folder, SUBSCRIBER_FILES).withColumn("owner", owner))
-    if stray := rows.where("owner IS NULL").select("file_name").first():
-        log.warning("Ignoring the files that belong to no source system, such as %s", stray.file_name)
+    spark = warehouse.spark
+    delivery = Delivery.in_folder(spark, folder, kind)
+    numbered, *_ = run_together(
+        spark,
+        lambda: number_rows(delivery.rows(), ["source_system_name", "file_name", "line_no"], "row_no"),
+        lambda: delivery.quarantine(warehouse),
+        lambda: _require_usable(warehouse, delivery),
+    )
+    first_rows = dict(numbered.groupBy("source_system_name").min("row_no").collect())
+
+    def stage(source: str) -> DataFrame:
+        own = numbered.where(F.col("source_system_name") == source)
+        uniqueid = F.col("row_no") - first_rows.get(source, 1) + 1
+        warehouse.reload(file_staging(source), own.withColumn("uniqueid", uniqueid))
+        return warehouse.read(file_staging(source)).select(F.lit(source).alias("source_system_name"), "*")
+
+    return stack(run_together(spark, *[partial(stage, source) for source in kind.prefixes]))
 
-    def stage(source: str, table: Table) -> DataFrame:
-        warehouse.reload(table, number_rows(rows.where(F.col("owner") == source), ["file_name", "line_no"], "uniqueid"))
-        return warehouse.read(table).select(F.lit(source).alias("source_system_name"), "*")
 
-    return stack(run_together(warehouse.spark, *[partial(stage, *staging) for staging in FILE_STAGING.items()]))
+def _require_usable(warehouse: Warehouse, delivery: Delivery) -> None:
+    ignored = delivery.rejected_files().orderBy("file_name").first()
+    if ignored is None:
+        return
+    log.warning("Ignoring subscriber files such as %s (%s)", ignored.file_name, ignored.reason)
+    tables = [DIMENSION, *map(file_staging, delivery.kind.prefixes)]
+    if delivery.layouts.where("accepted").isEmpty() and any(map(warehouse.has_rows, tables)):
+        raise UnusableDelivery(f"No subscriber file can be loaded; {ignored.file_name} has {ignored.reason}")

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook import filesystem
-from tollbook.functions.dates import is_among
 from tollbook.operators.columns import conform, stack
-from tollbook.operators.pruning import distinct_dates
+from tollbook.operators.joins import join_lookup
 from tollbook.schemas import Table
-from tollbook.session import materialize, output_folder
+from tollbook.session import output_folder
 
 PartitionValue = str | int
 
@@ -30,6 +29,9 @@ class Warehouse:
     Rows are matched to a table's columns by name and cast to its types. A table is created on first
     use. One that an earlier application left in the folder is taken over with its rows, so the catalog
     need not be persistent. ``database`` defaults to a name derived from the folder.
+
+    A table that is reloaded alternates between the folders ``<name>`` and ``<name>.alternate``. The new rows are
+    written to the one that is not in use, which takes over once it is complete and has the higher ``_version_<n>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
@@ -66,25 +68,33 @@ class Warehouse:
                 )
                 if has_files and table.partition_by:
                     self.spark.catalog.recoverPartitions(name)
+            else:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
             self._created.add(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with the columns in declared order."""
         return self.spark.table(self._ready(table)).select(table.columns)
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether the table is there and not empty. Asking does not create it."""
+        return filesystem.exists(self.spark, self._location(table)) and not self.read(table).isEmpty()
+
+    def define_view(self, name: str, query: str) -> None:
+        """Make ``query`` available under a name beside the tables, in place of any earlier one."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the stored ones untouched."""
         self._insert(table, rows, "INTO")
 
     def reload(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows and keep the table's definition."""
-        self._insert(table, rows, "OVERWRITE")
+        """Replace all rows and keep the table's definition. If that fails, the old rows stay."""
+        self._swap(table, rows, redefine=bool(table.partition_by))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows and the table's definition."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table.name)}")
-        self.create(table)
-        self.reload(table, rows)
+        """Replace all rows and the table's definition. If that fails, the old table stays."""
+        self._swap(table, rows, redefine=True)
 
     def reload_partition(self, table: Table, rows: DataFrame, value: PartitionValue) -> None:
         """Make ``rows`` the whole content of one partition, so that repeating a load doubles nothing.
@@ -101,16 +111,18 @@ class Warehouse:
         """Whether the last :meth:`reload_partition` of this value ran to its end."""
         return filesystem.exists(self.spark, f"{self._partition_location(table, value)}/_SUCCESS")
 
-    def reload_dates(self, table: Table, rows: DataFrame, dates: Collection[str]) -> None:
-        """Replace the listed ISO dates of a table partitioned by date, and leave its other files alone.
+    def reload_dates(self, table: Table, rows: DataFrame, dates: DataFrame) -> None:
+        """Replace the partitions named by the one column of ``dates``, and leave the table's other files alone.
 
-        A listed date without new rows is emptied, which a dynamic overwrite alone would not do.
+        A date without new rows is emptied, which a dynamic overwrite alone would not do. Both arguments are read more
+        than once, and must not come straight from the table.
         """
         (column,) = table.partition_by
-        rows = materialize(rows.where(is_among(column, dates)))
-        self._insert(table, rows, "OVERWRITE", overwrite_mode="dynamic")
-        for emptied in set(self.partitions(table)).intersection(dates) - distinct_dates(rows, column):
-            self.reload_partition(table, rows.limit(0), emptied)
+        dates = dates.toDF(column).distinct()
+        self._insert(table, join_lookup(rows, dates, [column]), "OVERWRITE")
+        emptied = dates.subtract(rows.select(column).distinct()).select(F.col(column).cast("string"))
+        for (day,) in emptied.toLocalIterator():
+            self.reload_partition(table, rows.limit(0), day)
 
     def stream_into(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """A sink that appends a stream's rows exactly once. Read them with :meth:`read_streamed`."""
@@ -126,6 +138,12 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._ready(table)}").collect()
         return [row[0].partition("=")[2] for row in listed]
 
+    def forget_partitions(self, table: Table, values: Collection[PartitionValue]) -> None:
+        """Take partitions out of the catalog. Their files stay."""
+        if values:
+            listed = ", ".join(f"PARTITION ({table.partition_by[0]} = {_literal(value)})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self._ready(table)} DROP IF EXISTS {listed}")
+
     def describe(self, tables: Iterable[Table]) -> DataFrame:
         """One row per column, as the catalog has it: table, column, type and the table's row count."""
         return stack(self._describe(table) for table in tables)
@@ -139,8 +157,16 @@ class Warehouse:
         size = stored.agg(F.count("*").alias("table_rows"))
         return size.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*columns)), "table_rows")
 
+    def _version(self, table: Table) -> int:
+        copies = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._folder_of(table, version)) for version in (0, 1)]
+        marks = [mark for copy in copies for mark in filesystem.matching(self.spark, f"{copy}/_version_*")]
+        return max((int(mark.rpartition("_")[2]) for mark in marks), default=0)
+
+    def _folder_of(self, table: Table, version: int) -> str:
+        return f"{self.folder}/{table.name}{'.alternate' if version % 2 else ''}"
+
     def _location(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+        return self._folder_of(table, self._version(table))
 
     def _partition_location(self, table: Table, value: PartitionValue) -> str:
         if not re.fullmatch(r"[\w+-]+", str(value)):
@@ -152,17 +178,29 @@ class Warehouse:
             self.create(table)
         return self.sql_name(table.name)
 
-    def _insert(self, table: Table, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+    def _swap(self, table: Table, rows: DataFrame, redefine: bool) -> None:
+        version = self._version(table) + 1 if filesystem.exists(self.spark, self._folder_of(table, 0)) else 0
+        location = self._folder_of(table, version)
+        writer = _laid_out(table, rows).write.partitionBy(*table.partition_by)
+        writer.option("partitionOverwriteMode", "static").parquet(location, "overwrite")
+        filesystem.make_folder(self.spark, f"{location}/_version_{version}")
+        if redefine:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table.name)}")
+        self.create(table)
+
+    def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
         name = self._ready(table)
-        rows = conform(rows, table.schema)
-        if table.partition_by:
-            # Gathers small partitions into single files and splits large ones over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        target = f"{name} WITH (partitionOverwriteMode = '{overwrite_mode}')"
-        rows.sparkSession.sql(f"INSERT {mode} {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        target = f"{name} WITH (partitionOverwriteMode = 'dynamic')"
+        rows.sparkSession.sql(f"INSERT {mode} {target} BY NAME SELECT * FROM {{rows}}", rows=_laid_out(table, rows))
         self.spark.catalog.refreshTable(name)
 
 
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    rows = conform(rows, table.schema)
+    # Gathers small partitions into single files and splits large ones over several tasks.
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
 def _literal(value: PartitionValue) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

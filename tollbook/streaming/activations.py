@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.operators.columns import stack
 from tollbook.operators.joins import join_spread
-from tollbook.operators.pruning import date_filter
+from tollbook.operators.pruning import DateRanges
 from tollbook.rules import DEFAULT_RULES, SOURCE_SYSTEMS, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize, run_together
@@ -32,11 +32,6 @@ def _add_up(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _on_dates_of(new: DataFrame, rows: DataFrame) -> DataFrame:
-    is_touched = date_filter(new, "event_date")
-    return rows.where(is_touched("event_date"))
-
-
 class ActivationUsage(StreamJob):
     """Totals, for every subscriber record, its phone's usage in the ``days`` days from its activation.
 
@@ -67,18 +62,20 @@ class ActivationUsage(StreamJob):
         new_days = arrivals.where("event_date IS NOT NULL").select(self._daily.columns)
         run_together(
             arrivals.sparkSession,
-            lambda: self._sims.write(new_sims, batch_id),
-            lambda: self._daily.write(new_days, batch_id),
+            lambda: self._sims.write(new_sims.sortWithinPartitions("sim_activation_date"), batch_id),
+            lambda: self._daily.write(new_days.sortWithinPartitions("event_date"), batch_id),
             lambda: self._matches.write(self._new_matches(new_sims, new_days, batch_id), batch_id),
         )
 
     def _new_matches(self, new_sims: DataFrame, new_days: DataFrame, batch_id: int) -> DataFrame:
-        """New usage with all SIMs, and new SIMs with older usage. Only stored rows of the same dates are shuffled."""
+        """New usage with all SIMs, and new SIMs with older usage. Only stored rows of the same dates are read."""
         new_windows = self._first_days(new_sims)
-        all_windows = stack([new_windows, self._first_days(self._sims.read(before=batch_id))])
+        usage_days, sim_days = (DateRanges.covering(new, "event_date") for new in (new_days, new_windows))
+        is_watched = usage_days.reaching_back(self._days - 1).contain("sim_activation_date")
+        watched_sims = stack([new_sims, self._sims.read(before=batch_id)]).where(is_watched)
         pairings = [
-            (_on_dates_of(new_days, all_windows), new_days),
-            (new_windows, _on_dates_of(new_windows, self._daily.read(before=batch_id))),
+            (self._first_days(watched_sims), new_days),
+            (new_windows, self._daily.read(before=batch_id).where(sim_days.contain("event_date"))),
         ]
         return stack(join_spread(*sides, [PHONE, "event_date"], spread_by=["uniqueid"]) for sides in pairings)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.dates import minute_number, wall_clock
 from tollbook.operators.columns import stack
-from tollbook.operators.pruning import date_filter
+from tollbook.operators.pruning import DateRanges
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
 from tollbook.session import materialize, run_together
@@ -44,7 +44,9 @@ class ThresholdAlerts(StreamJob):
         self._known_phones = dimension.select(PHONE)
         self._lookup = lookup
         self._alerts = BatchTable(warehouse, "threshold_alerts", _ALERT)
-        self._balances = KeyedTable(warehouse, "alert_balances", _BALANCE, key=_KEY, summed=["revenue", "events"])
+        self._balances = KeyedTable(
+            warehouse, "alert_balances", _BALANCE, key=_KEY, summed=["revenue", "events"], sorted_by=WEEK
+        )
         self._held_back = BatchTable(warehouse, "alert_held_back", f"{_BALANCE}, received_at TIMESTAMP_NTZ")
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
@@ -73,11 +75,12 @@ class ThresholdAlerts(StreamJob):
             lambda: self._balances.apply(_add_up(arrivals.where(is_complete)), batch_id),
             lambda: self._held_back.write(arrivals.where(~is_complete), batch_id),
         )
+        self._held_back.keep_only(batch_id - 1, batch_id)
 
     def _raise_alerts(self, arrivals: DataFrame, batch_id: int) -> None:
-        is_touched = date_filter(arrivals, WEEK)
-        balances = self._balances.versions(before=batch_id).where(is_touched(WEEK))
-        raised_before = self._alerts.read(before=batch_id).where(is_touched(WEEK))
+        is_touched = DateRanges.covering(arrivals, WEEK).contain(WEEK)
+        balances = self._balances.versions(before=batch_id).where(is_touched)
+        raised_before = self._alerts.read(before=batch_id).where(is_touched)
         crossings = self._first_crossings(arrivals, balances).join(raised_before, _KEY, "left_anti")
         self._alerts.write(crossings.join(self._known_phones, PHONE), batch_id)
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollbook.operators.pruning import date_filter
+from tollbook.operators.pruning import DateRanges
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT, FEEDS, REVENUE, USAGE_FIELDS, WEEK, Table
 from tollbook.session import run_together
 from tollbook.sources.batches import BatchTable
 from tollbook.sources.delimited import REJECTED_FILE, REJECTED_LINE, USAGE_FILES, Delivery
-from tollbook.sources.lines import number_lines
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.usage.cleaning import only_dated
@@ -45,7 +44,7 @@ class UsageFileLoader(StreamJob):
         return self.accepted_lines.read()
 
     def _load(self, text: DataFrame, batch_id: int) -> None:
-        files = Delivery(number_lines(text), USAGE_FILES)
+        files = Delivery.of_scan(text, USAGE_FILES)
         run_together(
             text.sparkSession,
             lambda: self.accepted_lines.write(files.rows(), batch_id),
@@ -100,7 +99,7 @@ class UsageDeduplicator(StreamJob):
 
     def _store_new(self, usage: DataFrame, batch_id: int) -> None:
         usage = usage.withColumn("received_on", F.to_date("received_at"))
-        is_touched = date_filter(usage, "received_on")
-        stored = self._records.read(before=batch_id).where(is_touched("received_on"))
+        days = DateRanges.covering(usage, "received_on")
+        stored = self._records.read(before=batch_id).where(days.contain("received_on"))
         records = self._cleaned(usage).select(self._records.columns).distinct()
         self._records.write(records.join(stored, "record_id", "left_anti"), batch_id)

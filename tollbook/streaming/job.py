@@ -61,5 +61,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def flush(self) -> None:
+        """Release whatever a stopped job holds back in case more of the latest delivery follows. Most hold nothing."""
+
     def _cleaned(self, usage: DataFrame) -> DataFrame:
         return clean_events(usage, self.rules.decimal_comma)

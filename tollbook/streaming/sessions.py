@@ -5,13 +5,13 @@ gateway in one task. Here events are first summed into clock slots as long as th
 always share a session, so only slots are put in order, and a phone has at most 48 of those a day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.dates import minute_number
 from tollbook.operators.columns import stack
-from tollbook.operators.pruning import date_filter
+from tollbook.operators.pruning import DateRanges
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE
 from tollbook.session import materialize
@@ -20,9 +20,10 @@ from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.job import StreamJob, for_each_batch
 from tollbook.usage.cleaning import only_dated
 
+# ``first_day`` and ``last_day`` bound the dates on which a new event could join the session.
 _SESSION = (
     "cell_phone_number STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
-    f"event_count BIGINT, revenue {AMOUNT_SUM}"
+    f"event_count BIGINT, revenue {AMOUNT_SUM}, first_day DATE, last_day DATE"
 )
 
 
@@ -33,19 +34,22 @@ class UsageSessions(StreamJob):
         super().__init__(warehouse, rules)
         self._gap_minutes = gap_minutes
         self._gap = f"INTERVAL {gap_minutes} MINUTES"
-        self._sessions = KeyedTable(warehouse, "usage_sessions", _SESSION, key=[PHONE, "session_start"])
+        self._sessions = KeyedTable(
+            warehouse, "usage_sessions", _SESSION, key=[PHONE, "session_start"], sorted_by="first_day"
+        )
 
     def writers(self, usage: DataFrame) -> dict[str, DataStreamWriter]:
         events = only_dated(self._cleaned(usage)).select(PHONE, "event_time", REVENUE)
         return {"usage_sessions": for_each_batch(events, self._merge)}
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("first_day", "last_day")
 
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         slots = materialize(self._slots(events.where(F.col(PHONE) != "")))
         pieces = stack([slots.withColumn("is_new", F.lit(True)), self._stored_near(slots, batch_id)])
-        self._sessions.apply(self._changes(pieces), batch_id)
+        reach = [f"date(session_start - {self._gap}) AS first_day", f"date(session_end + {self._gap}) AS last_day"]
+        self._sessions.apply(self._changes(pieces).selectExpr("*", *reach), batch_id)
 
     def _slots(self, events: DataFrame) -> DataFrame:
         slot = F.floor(minute_number("event_time") / self._gap_minutes).alias("slot")
@@ -65,15 +69,10 @@ class UsageSessions(StreamJob):
         spans = slots.groupBy(PHONE).agg(
             F.expr(f"min(session_start) - {self._gap} AS earliest"), F.expr(f"max(session_end) + {self._gap} AS latest")
         )
-        versions = self._sessions.versions(before=batch_id).where(self._touches_dates_of(slots))
+        days = DateRanges.covering(slots.selectExpr("stack(2, date(session_start), date(session_end)) AS day"), "day")
+        versions = self._sessions.versions(before=batch_id).where(days.overlap("first_day", "last_day"))
         near = versions.join(spans, PHONE).where("session_end >= earliest AND session_start <= latest")
-        return self._sessions.resolve(near)
-
-    def _touches_dates_of(self, slots: DataFrame) -> Column:
-        """A test that needs no join, and so keeps the sessions of all other days out of the shuffle."""
-        is_touched = date_filter(slots.selectExpr("date(session_start) AS day"), "day")
-        first, last = f"date(session_start - {self._gap})", f"date(session_end + {self._gap})"
-        return is_touched(first) | is_touched(last) | F.expr(f"datediff({last}, {first}) > 1")
+        return self._sessions.resolve(near).drop("first_day", "last_day")
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Each session with a new slot in it, and a deletion for every stored session that it swallowed."""

@@ -2,6 +2,7 @@
 
 The master is the record from the source with the highest priority; among those, the one activated
 last; among those, the first to arrive. It survives whole and is never repaired from its duplicates.
+Source systems count as arriving in the order of their names.
 
 Blank and placeholder phones gather a large share of all records. Masters are therefore found by an
 aggregation, which every task reduces before the shuffle, and never by a window over a phone.
@@ -14,25 +15,19 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.text import is_present
 from tollbook.operators.ranking import number_rows, rank_in_groups
-from tollbook.rules import SOURCE_SYSTEMS
 from tollbook.schemas import PHONE, SUBSCRIBER_ATTRIBUTES
 from tollbook.subscribers.cleaning import source_priority
 
 _SORTS_LAST = 2**31 - 1
 
 
-def source_position() -> Column:
-    """The place of a record's source system in the order of arrival."""
-    return F.array_position(F.lit([source.name for source in SOURCE_SYSTEMS]), F.col("source_system_name"))
-
-
 def survivorship_key(priority: Column | None = None) -> Column:
     """A value that is unique per record and lowest for the master, by default under ``source_priority``."""
     priority = F.col("source_priority") if priority is None else priority
     return F.struct(
         F.coalesce(-priority, F.lit(_SORTS_LAST)).alias("priority"),
         F.expr(f"coalesce(-unix_date(sim_activation_date), {_SORTS_LAST}) AS recency"),
-        source_position().alias("source"),
+        F.col("source_system_name").alias("source"),
         "uniqueid",
     )
 
@@ -52,7 +47,7 @@ def select_masters(records: DataFrame, *also_by: str) -> DataFrame:
 
 def audit_records(records: DataFrame) -> DataFrame:
     """Every record with ``unique_id``, its number in arrival order, and the flag ``is_master_record``."""
-    numbered = number_rows(records, [source_position(), "uniqueid"], "unique_id")
+    numbered = number_rows(records, ["source_system_name", "uniqueid"], "unique_id")
     masters = numbered.groupBy(PHONE).agg(F.min_by("unique_id", survivorship_key()).alias("master_id"))
     flagged = numbered.join(masters.drop(PHONE), F.col("unique_id") == F.col("master_id"), "left")
     return flagged.withColumn("is_master_record", F.col("master_id").isNotNull()).drop("master_id")

@@ -32,9 +32,9 @@ def typo_pairs(dimension: DataFrame) -> DataFrame:
         one_edit_signatures(first, born, F.lit("first name"), last),
         one_edit_signatures(last, born, F.lit("last name"), first),
     )
-    distance = F.expr(
-        "levenshtein(value_a.first_name, value_b.first_name) + levenshtein(value_a.last_name, value_b.last_name)"
-    )
+    # With a limit the distance takes linear time in the names' length, and is -1 beyond it.
+    edits = [F.levenshtein(f"value_a.{name}", f"value_b.{name}", 1) for name in ("first_name", "last_name")]
+    distance = F.when(F.least(*edits) >= 0, edits[0] + edits[1])
     return similar_pairs(people.dropna(), signatures, distance, accept=lambda edits: edits <= 1).selectExpr(
         "member_a AS phone_a", "member_b AS phone_b", "value.date_of_birth", "score AS name_distance"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.numbers import share
 from tollbook.functions.text import fold
 from tollbook.operators.components import connected_components
-from tollbook.operators.joins import join_lookup, join_spread
+from tollbook.operators.joins import join_lookup, join_many_to_many, join_spread
 from tollbook.rules import PLACEHOLDER_PHONES
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, SUBSCRIBER_ATTRIBUTES
 from tollbook.session import materialize
@@ -70,7 +70,7 @@ def region_aliases(records: DataFrame) -> DataFrame:
     pairable = join_lookup(sightings.where(~is_widest), regions.where("phones > 1"), ["region"])
     one, other = (pairable.withColumnsRenamed({name: f"{name}_{side}" for name in regions.columns}) for side in "ab")
     return (
-        join_spread(one, other, [PHONE], spread_by=["region_a"])
+        join_many_to_many(one, other, [PHONE], ["region_a"], ["region_b"])
         .where("region_a < region_b")
         .groupBy("region_a", "region_b")
         .agg(
@@ -101,6 +101,12 @@ def town_names(aliases: DataFrame, min_shared_phones: int = 3, min_overlap: floa
     return join_spread(names, towns, ["component"], spread_by=["node"]).selectExpr("node AS folded_region", "town")
 
 
+def with_towns(rows: DataFrame, towns: DataFrame) -> DataFrame:
+    """Replace each ``region`` by its name in :func:`town_names`, or by its folded spelling if it has no alias."""
+    named = join_lookup(rows.withColumn("folded_region", fold("region")), materialize(towns), ["folded_region"], "left")
+    return named.withColumn("region", F.coalesce("town", "folded_region")).select(rows.columns)
+
+
 def early_usage(dated_events: DataFrame, dimension: DataFrame) -> DataFrame:
     """Subscribers charged before their SIM was activated: a recycled number, or the wrong master."""
     days = dated_events.groupBy(PHONE, "event_date").agg(
