@@ -1,15 +1,12 @@
 """The two business rules, case by case: which record is master, and which week qualifies. All made up."""
 
-from collections import defaultdict
 from datetime import date
 from decimal import Decimal
-from functools import cache
-from itertools import pairwise, product
-from os.path import commonprefix
 
-from tests.comparing import stated_result
+from pyspark.sql import functions as F
+
 from tollbook.plans import loads
-from tollbook.rules import PLACEHOLDER_PHONES, STRICT_PRIORITIES, Rules
+from tollbook.rules import STRICT_PRIORITIES, Rules
 from tollbook.schemas import USAGE_FIELDS
 from tollbook.subscribers.cleaning import clean_records
 from tollbook.subscribers.history import owner_changes
@@ -97,28 +94,47 @@ def test_a_recycled_number_is_told_from_a_typo_or_swapped_names(spark):
     ]
 
 
-@cache
-def edit_distance_within(one: str, other: str, edits: int) -> bool:
-    common = len(commonprefix([one, other]))
-    one, other = one[common:], other[common:]
-    shortened = ((one[1:], other), (one, other[1:]), (one[1:], other[1:]))
-    return one == other or (edits > 0 and any(edit_distance_within(*pair, edits - 1) for pair in shortened))
-
-
-def test_recycled_numbers_equal_those_found_by_hand(awkward, awkward_dir):
-    activations = defaultdict(dict)
-    for record in stated_result(awkward_dir, "ranked_subscribers").sort_by("survivor_rank").to_pylist():
-        names = (record["folded_first"], record["folded_last"])
-        activations[record["cell_phone_number"]].setdefault(record["sim_activation_date"], names)
-    expected = set()
-    for phone in activations.keys() - set(PLACEHOLDER_PHONES):
-        master_day = next(iter(activations[phone]))
-        named = sorted((day, names) for day, names in activations[phone].items() if day and all(names))
-        for (former_day, former), (day, new) in pairwise(named):
-            if not any(edit_distance_within(*pair, 2) for pair in product(former, new)):
-                is_outdated = master_day is not None and master_day < day
-                expected.add((phone, day, " ".join(new), former_day, " ".join(former), is_outdated))
-    assert expected and set(owner_changes(awkward.subscribers).collect()) == expected
+def test_a_master_is_outdated_if_it_names_someone_before_the_new_owner(spark):
+    anna, boris, cleo = ("Anna", "Vekstad"), ("Boris", "Lundqvist"), ("Cleo", "Rath")
+    histories = {
+        "1": [("A", None, anna), ("B", 2020, anna), ("B", 2024, boris)],
+        "2": [("A", 2020, anna), ("B", 2022, boris), ("B", 2024, anna)],
+        "3": [("B", 2020, anna), ("B", 2022, boris), ("B", 2024, cleo)],
+        "4": [("A", None, boris), ("B", 2020, anna), ("B", 2024, boris)],
+    }
+    rows = [(phone, source, year, *names) for phone, history in histories.items() for source, year, names in history]
+    changes = owner_changes(clean_records(records(spark, rows)))
+    assert sorted(changes.select("cell_phone_number", "new_owner", "master_is_outdated").collect()) == [
+        ("1", "boris lundqvist", True),
+        ("2", "anna vekstad", False),
+        ("2", "boris lundqvist", True),
+        ("3", "boris lundqvist", False),
+        ("3", "cleo rath", False),
+        ("4", "boris lundqvist", False),
+    ]
+
+
+def test_short_or_shared_names_make_one_person_only_with_the_same_birth_date(spark):
+    # Two owners with their years of birth, and whether they are different people.
+    cases = [
+        ("Tom Vekstad 1950", "Kim Lundqvist 2001", True),
+        ("Tom Vekstad 1950", "Kim Vekstad 2001", True),
+        ("Anna Vekstad ?", "Anna Lundqvist ?", True),
+        ("Anna Vekstad 1900", "Anna Lundqvist 1900", True),
+        ("Anna Vekstad 1980", "Boris Lundqvist 1980", True),
+        ("Anna Vekstad 1980", "Anna Lundqvist 1980", False),
+        ("Anna Vekstad 1980", "Ana Vesktad 1908", False),
+        ("Anna Vekstad ?", "NA Vekstad ?", False),
+    ]
+    rows = [
+        (str(phone), "B", year, *owner.split(" ", 1))
+        for phone, case in enumerate(cases)
+        for year, owner in enumerate(case[:2], start=2020)
+    ]
+    surname, born = (F.split("last_name", " ")[part] for part in (0, 1))
+    raw = records(spark, rows).withColumns({"last_name": surname, "date_of_birth": F.concat(F.lit("1 1 "), born)})
+    recycled = {int(row.cell_phone_number) for row in owner_changes(clean_records(raw)).collect()}
+    assert [phone in recycled for phone in range(len(cases))] == [case[2] for case in cases]
 
 
 def test_the_fact_holds_the_qualifying_weeks_and_accounts_for_the_rest(spark, warehouse):

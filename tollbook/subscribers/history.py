@@ -1,10 +1,10 @@
 """How each phone's master record and owner changed over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.text import fold
-from tollbook.rules import PLACEHOLDER_PHONES
+from tollbook.rules import PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_NAMES, PLACEHOLDER_PHONES
 from tollbook.schemas import FACT_PHONE, PHONE, Table
 from tollbook.subscribers.mastering import select_masters, survivorship_key
 
@@ -53,31 +53,48 @@ def regions_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def owner_changes(records: DataFrame, max_typos: int = 2) -> DataFrame:
-    """Each time a phone was activated again under a different first and last name.
+    """Each time a phone was activated again for another person.
 
-    Priority beats recency in the choice of master, so a recycled number can keep its former owner as
-    master. ``master_is_outdated`` marks those changes: the reward would be addressed to the wrong person.
-    Only the best record of each activation day is compared, with that of the activation before.
+    Two records name one person if both names are alike, in either order, or if one name is alike and the birth date is
+    the same. Names are alike within one edit for every three letters, up to ``max_typos``. Only the best record of each
+    activation day is compared, with that of the activation before; those that lack a name are passed over.
+
+    Priority beats recency in the choice of master, so a recycled number can keep a former owner as master.
+    ``master_is_outdated`` marks the changes whose new owner the master neither names nor has succeeded: the reward
+    would be addressed to the wrong person.
     """
-    names = {name: fold(name) for name in ("first_name", "last_name")}
+    folded = {name: fold(name) for name in ("first_name", "last_name")}
+    names = [F.when(~value.isin(*PLACEHOLDER_NAMES), value).alias(name) for name, value in folded.items()]
+    born = F.nullif("date_of_birth", F.lit(PLACEHOLDER_BIRTH_DATE)).alias("born")
     real_phones = records.where(~F.col(PHONE).isin(*PLACEHOLDER_PHONES))
-    activations = select_masters(real_phones, "sim_activation_date").withColumns(names)
-    master_activation = F.min_by("sim_activation_date", survivorship_key()).over(Window.partitionBy(PHONE))
-    named = activations.withColumn("master_activation", master_activation).dropna(
-        subset=["sim_activation_date", *names]
-    )
-    before = F.lag(F.struct("sim_activation_date", *names)).over(
-        Window.partitionBy(PHONE).orderBy("sim_activation_date")
+    activations = select_masters(real_phones, "sim_activation_date")
+    owners = activations.withColumn("owner", F.struct(*names, born, F.col("sim_activation_date").alias("since")))
+    of_phone = Window.partitionBy(PHONE)
+    changes = (
+        owners.withColumn("master", F.min_by("owner", survivorship_key()).over(of_phone))
+        .where("owner.since IS NOT NULL AND owner.first_name IS NOT NULL AND owner.last_name IS NOT NULL")
+        .withColumn("former", F.lag("owner").over(of_phone.orderBy("sim_activation_date")))
+        .where(_are_different_people("owner", "former", max_typos))
     )
-    is_other_person = " AND ".join(
-        f"levenshtein({name}, before.{other}, {max_typos}) < 0" for name in names for other in names
-    )
-    changes = named.withColumn("before", before).where(is_other_person)
-    return changes.selectExpr(
+    master_came_later = F.expr("coalesce(master.since > owner.since, false)")
+    return changes.select(
         PHONE,
         "sim_activation_date",
-        "concat(first_name, ' ', last_name) AS new_owner",
-        "before.sim_activation_date AS former_activation_date",
-        "concat(before.first_name, ' ', before.last_name) AS former_owner",
-        "coalesce(master_activation < sim_activation_date, false) AS master_is_outdated",
+        F.expr("concat(owner.first_name, ' ', owner.last_name) AS new_owner"),
+        F.expr("former.since AS former_activation_date"),
+        F.expr("concat(former.first_name, ' ', former.last_name) AS former_owner"),
+        (_are_different_people("owner", "master", max_typos) & ~master_came_later).alias("master_is_outdated"),
     )
+
+
+def _are_different_people(one: str, other: str, max_typos: int) -> Column:
+    """A name that is missing is no evidence either way."""
+
+    def alike(own_name: str, other_name: str) -> Column:
+        own, others = F.col(f"{one}.{own_name}"), F.col(f"{other}.{other_name}")
+        return F.levenshtein(own, others, max_typos).between(0, (F.greatest(F.length(own), F.length(others)) + 1) / 3)
+
+    first, last = alike("first_name", "first_name"), alike("last_name", "last_name")
+    swapped = alike("first_name", "last_name") & alike("last_name", "first_name")
+    same_birth = F.expr(f"coalesce({one}.born = {other}.born, false)")
+    return F.coalesce(~((first & last) | swapped | ((first | last) & same_birth)), F.lit(False))
