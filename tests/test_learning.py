@@ -1,7 +1,7 @@
 """Models are measured on held-out outcomes, planted effects and brute force, and must not see the future."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, stated_result
+from tests.feeds import write_feeds
+from tollbook.campaign.queries import time_to_first_reward
 from tollbook.learning import forecast, matching, outliers, propensity, queries
 from tollbook.learning.abuse import abuse_scores
 from tollbook.learning.classifier import MODEL_QUALITY, probability_quality, report_quality
@@ -222,8 +224,7 @@ def test_a_charge_exactly_four_deviations_away_stays(spark):
     assert {row[0]: row.outlier_events for row in outliers.normal_ranges(events).collect()} == {1: 0, 2: 1, 3: 0}
 
 
-def test_outlier_limits_that_fall_between_amounts_with_the_same_leading_digits(spark, monkeypatch):
-    monkeypatch.setattr(outliers, "_MAX_CELLS", 10)
+def test_outlier_limits_that_fall_between_amounts_with_the_same_leading_digits(spark):
     crowded = [Decimal(5000) + Decimal(int(units)) / 10_000 for units in np.random.default_rng(1).pareto(1, 300) * 100]
     amounts = {1: crowded, 2: [-amount for amount in crowded]}
     events = spark.createDataFrame(
@@ -261,16 +262,54 @@ def test_the_overall_uplift_equals_one_fitted_by_hand(spark, awkward_dir):
     def damped(phone, sunday):
         return min(max(revenue.get((phone, sunday), 0), 0), 300)
 
-    points = np.array(
-        [
-            (total - 30, damped(phone, sunday + timedelta(7)) - damped(phone, sunday - timedelta(7)))
-            for (phone, sunday), total in revenue.items()
-            if sunday in CAMPAIGN_SUNDAYS[1:-1] and 15 <= total <= 45
-        ]
-    )
-    above, below = (np.polyfit(*points[side].T, deg=1)[1] for side in (points[:, 0] >= 0, points[:, 0] < 0))
+    near = [key for key, total in revenue.items() if key[1] in CAMPAIGN_SUNDAYS[1:-1] and 15 <= total <= 45]
+    phones, margin = np.array([phone for phone, _ in near]), np.array([revenue[key] - 30 for key in near])
+    change = np.array([damped(phone, day + timedelta(7)) - damped(phone, day - timedelta(7)) for phone, day in near])
+    design = np.column_stack([margin >= 0, np.ones(len(near)), margin, margin * (margin >= 0)])
+    pulls = np.linalg.pinv(design)
+    residual = change - design @ pulls @ change
+    by_phone = np.array([pulls[0, phones == phone] @ residual[phones == phone] for phone in set(phones)])
     overall = queries.campaign_uplift(spark, awkward_dir).where("summary_level = 'total'").first()
-    assert overall.uplift_per_reward == pytest.approx(above - below)
+    assert overall.uplift_per_reward == pytest.approx(pulls[0] @ change)
+    assert overall.standard_error == pytest.approx(np.sqrt(by_phone @ by_phone * len(by_phone) / (len(by_phone) - 1)))
+
+
+def test_the_same_data_two_years_later_gives_the_same_uplift_and_reward_curve(spark, tmp_path):
+    def results(start):
+        amounts = np.random.default_rng(1).integers(15, 45, size=(40, 9))
+        sims = [(n, str(n), "a", "b", "Port", f"{start + timedelta(n):%d %m %Y}", start) for n in range(40)]
+        days = [(n, start + timedelta(7 * week + n % 7), amount) for (n, week), amount in np.ndenumerate(amounts)]
+        usage = [(0, str(n), f"{day:%Y-%m-%d}", "1", str(amount), "f", day + timedelta(1)) for n, day, amount in days]
+        wrong_clock = (1, "1", "01/01/1970", "1", "30", "f", start)
+        (folder := tmp_path / str(start.year)).mkdir()
+        data_dir = write_feeds(folder, subscribers_c=sims, usage_records=[*usage, wrong_clock])
+        return [query(spark, data_dir).toArrow() for query in (queries.campaign_uplift, time_to_first_reward)]
+
+    start = datetime(2024, 11, 4)
+    for now, later in zip(results(start), results(start + timedelta(weeks=104)), strict=True):
+        assert now.num_rows > 1 and now.columns[-1].null_count == 0
+        assert_same_rows(later, now)
+
+
+def test_a_week_thirty_weeks_back_changes_the_forecast_and_the_score(spark):
+    target = date(2025, 2, 2)
+
+    def history(oldest_revenue):
+        return spark.range(40 * 30, numPartitions=1).selectExpr(
+            "string(id % 40) AS cell_phone_number",
+            f"date_sub(DATE'{target}', int(id DIV 40 + 1) * 7) AS week_end_date",
+            "week_end_date AS event_date",
+            f"decimal(if(id = 40 * 29, {oldest_revenue}, id % 40 + pmod(hash(id), 25))) AS usage_event_revenue",
+        )
+
+    def outcomes(events):
+        fact = events.selectExpr("'Port' region", "week_end_date reporting_date", "usage_event_revenue total_revenue")
+        dimension = spark.range(40).selectExpr("string(id) AS cell_phone_number", "date(NULL) AS sim_activation_date")
+        scores = propensity.qualification_probabilities(events, dimension, target)
+        return forecast.region_forecasts(fact, target).first()[1], scores.where("cell_phone_number = '0'").first()[1]
+
+    for low, high in zip(outcomes(history(0)), outcomes(history(60)), strict=True):
+        assert low != pytest.approx(high, rel=1e-5, abs=0)
 
 
 def test_a_planted_uplift_is_recovered_and_none_is_invented(spark):

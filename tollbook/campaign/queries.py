@@ -8,6 +8,7 @@ from tollbook.rules import CAMPAIGN_SUNDAYS
 from tollbook.session import materialize, output_folder
 from tollbook.sources.export import export_delimited
 from tollbook.subscribers.stewardship import region_aliases, town_names
+from tollbook.usage.totals import observed_weeks
 
 
 def revenue_by_region_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,9 @@ def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_first_reward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many weeks the SIMs activated during the campaign take to earn their first reward."""
+    """Show how many weeks the SIMs activated since the usage begins take to earn their first reward."""
     layers = Layers(spark, data_dir)
-    period = (CAMPAIGN_SUNDAYS[0], CAMPAIGN_SUNDAYS[-1])
+    period = observed_weeks(layers.dated_events)
     return funnel.first_reward_curve(layers.qualifying_weeks, layers.dimension, *period)
 
 

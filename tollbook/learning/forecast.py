@@ -1,10 +1,11 @@
 """Next week's qualifying revenue per region.
 
 The forecast is a weighted mean of a region's earlier weeks. How fast the weights fade, and how much a
-single subscriber's week may count, are learned by forecasting the last weeks before the target from the
-weeks before them. All regions share these settings, since one region has too few weeks to fit its own.
+single subscriber's week may count, are learned by forecasting each week before the target from all the
+weeks before it. All regions share these settings, since one region has too few weeks to fit its own.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,43 +14,50 @@ from pyspark.sql import functions as F
 from tollbook.schemas import FACT_REVENUE_DIGITS, FACT_REVENUE_SUM
 from tollbook.session import materialize
 
-_HISTORY_WEEKS = 12
-_BACKTEST_WEEKS = 8
 _BASELINE_WEEKS = 4
 
-# The weight of a week relative to the one after it.
-_DECAYS = [1.0, 0.9, 0.8, 0.6, 0.4]
-# The most that one subscriber's week counts for, since a rating error shouldn't be expected to recur.
-_CEILINGS = [500, 1000, 2000, 10**FACT_REVENUE_DIGITS]
 
+def region_forecasts(
+    fact: DataFrame,
+    target_sunday: date,
+    first_sunday: date | None = None,
+    decays: Sequence[float] = (1.0, 0.9, 0.8, 0.6, 0.4),
+    ceilings: Sequence[int] = (500, 1000, 2000, 10**FACT_REVENUE_DIGITS),
+) -> DataFrame:
+    """Each earlier region's forecast, next to the mean of its last four weeks and what really came in.
 
-def region_forecasts(fact: DataFrame, target_sunday: date) -> DataFrame:
-    """Each earlier region's forecast, next to the mean of its last four weeks and what really came in."""
-    history = materialize(_history(fact, target_sunday))
-    known_weeks = history.agg(F.max("oldest_age")).first()[0] or 1
-    # The forecast for the week ``age`` weeks before the target, from the known weeks before that one.
-    forecast = F.expr(
-        f"""aggregate(
-            sequence(age + 1, {known_weeks}),
-            struct(0D AS revenue, 0D AS weight),
-            (sums, older) -> struct(
-                sums.revenue + pow(decay, older) * coalesce(weeks[older].damped, 0) AS revenue,
-                sums.weight + pow(decay, older) AS weight),
-            sums -> sums.revenue / sums.weight)"""
+    The history is every earlier week in which anyone qualified. ``first_sunday`` says when the records really begin,
+    where wrong clocks have made weeks before that. The best of ``decays``, a week's weight relative to the next, and
+    the best of ``ceilings``, the most that one subscriber's week counts for, are chosen by their past errors.
+    """
+    history = materialize(_history(fact, target_sunday, ceilings))
+    # The calendar bounds the number of weeks.
+    ages = [age for (age,) in history.select(F.explode(F.map_keys("weeks"))).distinct().collect()]
+    ages = [age for age in ages if first_sunday is None or 7 * age <= (target_sunday - first_sunday).days]
+    # From the oldest week on, each is first forecast by the weighted mean so far and then added to it.
+    run = F.expr(
+        """aggregate(
+            ages,
+            struct(0D AS revenue, 0D AS weight, 0D AS error),
+            (sums, age) -> struct(
+                decay * sums.revenue + coalesce(weeks[age].damped, 0) AS revenue,
+                decay * sums.weight + 1 AS weight,
+                sums.error + coalesce(abs(try_divide(sums.revenue, sums.weight) - coalesce(weeks[age].revenue, 0)), 0)
+                    AS error))"""
     )
-    backtest_ages = F.lit(list(range(1, min(_BACKTEST_WEEKS + 1, known_weeks)))).cast("array<int>")
-    miss = F.abs(forecast - F.expr("coalesce(weeks[age].revenue, 0)"))
-    best = (
-        history.withColumn("decay", F.explode(F.lit(_DECAYS)))
-        .withColumn("age", F.explode(backtest_ages))
-        .groupBy("decay", "ceiling")
-        .agg(F.round(F.sum(miss), 2).alias("error"))
-        .orderBy("error", F.desc("decay"), "ceiling")
-        .first()
+    trials = (
+        history.withColumn("ages", F.lit(sorted(ages, reverse=True)).cast("array<int>"))
+        .withColumn("decay", F.explode(F.lit(list(decays))))
+        .withColumn("run", run)
+    )
+    errors = trials.groupBy("decay", "ceiling").agg(F.round(F.sum("run.error"), 2).alias("error"))
+    decay, ceiling, _ = errors.orderBy("error", F.desc("decay"), "ceiling").first() or (decays[0], ceilings[0], 0)
+    return trials.where((F.col("decay") == decay) & (F.col("ceiling") == ceiling)).selectExpr(
+        "region",
+        "coalesce(try_divide(run.revenue, run.weight), 0) AS forecast_revenue",
+        "baseline_revenue",
+        "actual_revenue",
     )
-    decay, ceiling = (best.decay, best.ceiling) if best else (_DECAYS[0], _CEILINGS[-1])
-    chosen = history.where(F.col("ceiling") == ceiling).withColumns({"decay": F.lit(decay), "age": F.lit(0)})
-    return chosen.select("region", forecast.alias("forecast_revenue"), "baseline_revenue", "actual_revenue")
 
 
 def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
@@ -58,19 +66,18 @@ def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
     return forecasts.selectExpr(*errors).first().asDict()
 
 
-def _history(fact: DataFrame, target_sunday: date) -> DataFrame:
-    """One row per region and ceiling, with the revenue of its last ``weeks`` by age."""
+def _history(fact: DataFrame, target_sunday: date, ceilings: Sequence[int]) -> DataFrame:
+    """One row per region and ceiling, with the revenue of its earlier ``weeks`` by age."""
     cells = (
         fact.withColumn("age", (F.datediff(F.lit(target_sunday), "reporting_date") / 7).cast("int"))
-        .withColumn("ceiling", F.explode(F.lit(_CEILINGS)))
+        .withColumn("ceiling", F.explode(F.lit(list(ceilings))))
         .groupBy("region", "ceiling", "age")
         .agg(F.expr("sum(total_revenue) AS revenue"), F.expr("double(sum(least(total_revenue, ceiling))) AS damped"))
     )
-    in_history = f"FILTER (WHERE age BETWEEN 1 AND {_HISTORY_WEEKS})"
+    in_history = "FILTER (WHERE age > 0)"
     baseline = f"double(sum(if(age BETWEEN 1 AND {_BASELINE_WEEKS}, revenue, 0))) / {_BASELINE_WEEKS}"
     regions = cells.groupBy("region", "ceiling").agg(
         F.expr(f"map_from_entries(collect_list(struct(age, struct(revenue, damped))) {in_history}) AS weeks"),
-        F.expr(f"max(age) {in_history} AS oldest_age"),
         F.expr(f"{baseline} AS baseline_revenue"),
         F.expr(f"CAST(sum(if(age = 0, revenue, 0)) AS {FACT_REVENUE_SUM}) AS actual_revenue"),
         F.expr("max(age) > 0 AS has_past"),

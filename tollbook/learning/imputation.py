@@ -8,43 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import parse_comma_amount
-from tollbook.operators.columns import evaluated_once
 from tollbook.operators.joins import join_lookup, join_spread
 from tollbook.schemas import PHONE, REVENUE, TYPE_ID
-from tollbook.session import materialize, run_together
+from tollbook.session import materialize
 from tollbook.usage.cleaning import clean_events
 
-# A phone's own charges count as much as the type's median once it has this many.
-_PRIOR_EVENTS = 10
-_MAX_LOG_RATIO = 2
 
-
-def estimate_defaulted_revenue(usage: DataFrame) -> DataFrame:
+def estimate_defaulted_revenue(usage: DataFrame, prior_events: int = 10, max_log_ratio: float = 2) -> DataFrame:
     """An estimate for each distinct record whose revenue was defaulted.
 
     ``comma_revenue`` is the true amount where only a decimal comma hid it. The model never sees it, so it
-    serves to measure the estimates.
+    serves to measure the estimates. A phone's own charges count as much as the type's median once it has
+    ``prior_events`` of them, and the logarithm of a charge's ratio to the median counts up to ``max_log_ratio``.
     """
-    events = clean_events(usage.withColumn("comma_revenue", parse_comma_amount(REVENUE))).select(
+    parsed = clean_events(usage.withColumn("comma_revenue", parse_comma_amount(REVENUE))).select(
         "record_id",
         PHONE,
         TYPE_ID,
         "comma_revenue",
         F.expr(f"coalesce(string({TYPE_ID}), 'untyped') AS tariff"),
-        evaluated_once(F.expr(f"if(revenue_defaulted, NULL, double({REVENUE}))")).alias("charge"),
+        F.expr(f"if(revenue_defaulted, NULL, double({REVENUE})) AS charge"),
     )
+    events = materialize(parsed)
     readable = events.where("charge IS NOT NULL")
-    tariffs, unreadable = run_together(
-        usage.sparkSession,
-        lambda: materialize(_tariffs(readable)),
-        lambda: materialize(events.where("charge IS NULL").distinct()),
-    )
+    tariffs, unreadable = materialize(_tariffs(readable)), events.where("charge IS NULL").distinct()
     overall = tariffs.where("tariff IS NULL").first()
     estimate = F.coalesce(
         F.expr("median * if(is_metered, coalesce(factor, 1), 1)"), F.lit(overall.median if overall else 0.0)
     )
     priced = join_lookup(unreadable, tariffs, ["tariff"], "left")
-    scaled = join_spread(priced, _phone_factors(readable, tariffs), [PHONE], spread_by=["record_id"], how="left")
+    factors = _phone_factors(readable, tariffs, prior_events, max_log_ratio)
+    scaled = join_spread(priced, factors, [PHONE], spread_by=["record_id"], how="left")
     return scaled.select("record_id", PHONE, TYPE_ID, estimate.alias("estimated_revenue"), "comma_revenue")
 
 
@@ -55,8 +49,8 @@ def _tariffs(readable: DataFrame) -> DataFrame:
     return quartiles.selectExpr("tariff", "quartiles[1] AS median", is_metered)
 
 
-def _phone_factors(readable: DataFrame, tariffs: DataFrame) -> DataFrame:
+def _phone_factors(readable: DataFrame, tariffs: DataFrame, prior_events: int, max_log_ratio: float) -> DataFrame:
     """How each phone's metered charges compare with the medians. A fixed price is the same for everyone."""
-    log_ratio = f"greatest(least(ln(charge / median), {_MAX_LOG_RATIO}), -{_MAX_LOG_RATIO})"
+    log_ratio = f"greatest(least(ln(charge / median), {max_log_ratio}), -{max_log_ratio})"
     metered = join_lookup(readable.where("charge > 0"), tariffs.where("is_metered"), ["tariff"])
-    return metered.groupBy(PHONE).agg(F.expr(f"exp(sum({log_ratio}) / (count(*) + {_PRIOR_EVENTS})) AS factor"))
+    return metered.groupBy(PHONE).agg(F.expr(f"exp(sum({log_ratio}) / (count(*) + {prior_events})) AS factor"))

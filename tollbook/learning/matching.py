@@ -16,7 +16,8 @@ UNMATCHED_REVIEWS = Table("reviews_of_missing_records", FEEDS["match_reviews"])
 
 
 def _likeness(one: str, other: str) -> str:
-    return f"coalesce(1 - levenshtein({one}, {other}) / greatest(length({one}), length({other})), 0)"
+    edits = f"if({one} = {other}, 0, levenshtein({one}, {other}))"
+    return f"coalesce(1 - {edits} / greatest(length({one}), length({other})), 0)"
 
 
 def _agreement(field: str) -> dict[str, str]:

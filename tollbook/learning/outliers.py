@@ -20,8 +20,7 @@ from tollbook.schemas import AMOUNT, AMOUNT_SUM, REVENUE, TYPE_ID
 from tollbook.session import materialize
 
 _UNITS_PER_AMOUNT = 10_000
-# A cell is one amount, unless some type has more amounts than this. Then it is all with the same leading digits.
-_MAX_CELLS = 300_000
+# A cell holds the amounts with the same sign, length and leading digits.
 _CELL_DIGITS = 4
 # An amount has up to 18 digits. Its square is summed in parts of this base so that no decimal overflows.
 _BASE = 10**9
@@ -35,8 +34,7 @@ def normal_ranges(events: DataFrame, deviations: int = 4) -> DataFrame:
     histogram = materialize(
         amounts.where("times > 0").selectExpr(TYPE_ID, f"bigint({REVENUE} * {_UNITS_PER_AMOUNT}) AS units", "times")
     )
-    is_small = histogram.groupBy(TYPE_ID).count().where(F.col("count") > _MAX_CELLS).isEmpty()
-    histogram = histogram.withColumn("cell", F.col("units") if is_small else _leading_digits())
+    histogram = histogram.withColumn("cell", _leading_digits())
 
     is_kept = "units BETWEEN lowest AND highest"
     passes = [_trim(histogram, deviations)]

@@ -1,11 +1,13 @@
 """Who will qualify next week, and who will fall silent.
 
 Both models look at snapshots: a subscriber as of some Sunday, described only by the weeks up to it.
+The last few weeks are described one by one, and the whole history by its averages.
 They learn from earlier snapshots whose outcome was already known on the Sunday that is being scored,
 so no later event can influence a score.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -18,28 +20,23 @@ from tollbook.schemas import PHONE, REVENUE, WEEK
 from tollbook.session import materialize
 from tollbook.usage.qualification import reaches
 
-_HISTORY_WEEKS = 5
-_HISTORY_DAYS = 7 * _HISTORY_WEEKS
+_RECENT_WEEKS = 5
+_RECENT_DAYS = 7 * _RECENT_WEEKS
 
 
-def _damped(revenue: str) -> str:
-    # Neither a refund nor a rating error of millions may dominate the fit.
-    return f"log1p(least(greatest({revenue}, 0), 1000))"
+@dataclass(frozen=True)
+class Training:
+    """What a model learns from.
 
+    The labelled rows are every subscriber on each of the last ``snapshots`` Sundays whose outcome is known. That bounds
+    the training set at so many times the dimension; each row's features still cover its whole history. A week's revenue
+    counts up to ``revenue_ceiling``, so that a rating error can't dominate the fit, and a SIM's age up to
+    ``tenure_ceiling_days``, so that a placeholder date can't.
+    """
 
-# ``age`` counts weeks back from the snapshot's Sunday, whose own week has age 0.
-_FEATURES = {
-    **{f"log_events_{age}": f"log1p(events_{age})" for age in range(_HISTORY_WEEKS)},
-    **{f"log_revenue_{age}": _damped(f"revenue_{age}") for age in range(_HISTORY_WEEKS)},
-    "log_events": "log1p(past_events)",
-    "log_mean_revenue": _damped(f"past_revenue / {_HISTORY_WEEKS}"),
-    "log_silence": "log1p(silent_days)",
-    "log_missed_events": f"log1p(silent_days * past_events / ({_HISTORY_DAYS + 1} - silent_days))",
-    "log_tenure": "log1p(least(greatest(tenure_days, 0), 730))",
-    "tenure_unknown": "double(tenure_days IS NULL)",
-    "just_activated": "double(coalesce(tenure_days BETWEEN -6 AND 6, false))",
-    "not_yet_activated": "double(coalesce(tenure_days < -6, false))",
-}
+    snapshots: int
+    revenue_ceiling: int = 1000
+    tenure_ceiling_days: int = 730
 
 
 def qualification_probabilities(
@@ -47,74 +44,102 @@ def qualification_probabilities(
     dimension: DataFrame,
     target_sunday: date,
     threshold: Decimal = DEFAULT_THRESHOLD,
-    training_snapshots: int = 7,
+    training: Training = Training(snapshots=7),
 ) -> DataFrame:
     """Every subscriber's ``probability`` of reaching the threshold in a week, and whether they ``qualified``."""
-    as_of = target_sunday - timedelta(weeks=1)
-    snapshots = _snapshots(dated_labelled_events, dimension, as_of, 1, training_snapshots)
-    outcomes = snapshots.select(PHONE, "as_of", *_FEATURES, reaches(threshold, "later_revenue").alias("qualified"))
-    return _score(outcomes, as_of, "qualified", "probability").select(PHONE, "probability", "qualified")
+    as_of, features = target_sunday - timedelta(weeks=1), list(_features(training))
+    snapshots = _snapshots(dated_labelled_events, dimension, as_of, 1, training)
+    outcomes = snapshots.select(PHONE, "as_of", *features, reaches(threshold, "later_revenue").alias("qualified"))
+    return _score(outcomes, features, as_of, "qualified", "probability").select(PHONE, "probability", "qualified")
 
 
 def churn_risks(
-    dated_events: DataFrame, dimension: DataFrame, as_of: date, weeks: int = 3, training_snapshots: int = 3
+    dated_events: DataFrame,
+    dimension: DataFrame,
+    as_of: date,
+    weeks: int = 3,
+    training: Training = Training(snapshots=3),
 ) -> DataFrame:
     """For subscribers active in the ``weeks`` up to a Sunday, the risk of as many silent weeks after it."""
-    if weeks > _HISTORY_WEEKS:
-        raise ValueError(f"A snapshot looks back {_HISTORY_WEEKS} weeks at most")
-    recent_events = F.expr(" + ".join(f"events_{age}" for age in range(weeks))).alias("recent_events")
-    snapshots = _snapshots(dated_events, dimension, as_of, weeks, training_snapshots)
-    outcomes = snapshots.select(PHONE, "as_of", *_FEATURES, recent_events, F.expr("later_events = 0 AS churned"))
-    scored = _score(outcomes.where("recent_events > 0"), as_of, "churned", "churn_risk")
+    recent_events, features = F.expr(_total("events", range(weeks))).alias("recent_events"), list(_features(training))
+    snapshots = _snapshots(dated_events, dimension, as_of, weeks, training)
+    outcomes = snapshots.select(PHONE, "as_of", *features, recent_events, F.expr("later_events = 0 AS churned"))
+    scored = _score(outcomes.where("recent_events > 0"), features, as_of, "churned", "churn_risk")
     return scored.select(PHONE, "recent_events", "churn_risk", "churned")
 
 
-def _score(snapshots: DataFrame, as_of: date, outcome: str, name: str) -> DataFrame:
+def _features(training: Training) -> dict[str, str]:
+    """``age`` counts weeks back from the snapshot's Sunday, whose own week has age 0."""
+
+    def damped(revenue: str) -> str:
+        return f"log1p(least(greatest({revenue}, 0), {training.revenue_ceiling}))"
+
+    def usual(of_week: str) -> str:
+        return f"aggregate(active_weeks, 0D, (total, week) -> total + {of_week}) / greatest(size(active_weeks), 1)"
+
+    return {
+        **{f"log_events_{age}": f"log1p(events_{age})" for age in range(_RECENT_WEEKS)},
+        **{f"log_revenue_{age}": damped(f"revenue_{age}") for age in range(_RECENT_WEEKS)},
+        "log_events": "log1p(past_events)",
+        "log_mean_revenue": damped(f"past_revenue / {_RECENT_WEEKS}"),
+        "log_silence": "log1p(silent_days)",
+        "log_missed_events": f"log1p(silent_days * past_events / ({_RECENT_DAYS + 1} - silent_days))",
+        "never_active": "double(size(active_weeks) = 0)",
+        "usual_log_events": usual("log1p(week.events)"),
+        "usual_log_revenue": usual(damped("week.revenue")),
+        "log_tenure": f"log1p(least(greatest(tenure_days, 0), {training.tenure_ceiling_days}))",
+        "tenure_unknown": "double(tenure_days IS NULL)",
+        "just_activated": "double(coalesce(tenure_days BETWEEN -6 AND 6, false))",
+        "not_yet_activated": "double(coalesce(tenure_days < -6, false))",
+    }
+
+
+def _score(snapshots: DataFrame, features: list[str], as_of: date, outcome: str, name: str) -> DataFrame:
     snapshots = materialize(snapshots)
-    probability = fit_probability(snapshots.where(F.col("as_of") < as_of), list(_FEATURES), outcome)
+    probability = fit_probability(snapshots.where(F.col("as_of") < as_of), features, outcome)
     return snapshots.where(F.col("as_of") == as_of).withColumn(name, probability)
 
 
 def _snapshots(
-    dated_events: DataFrame, dimension: DataFrame, as_of: date, horizon_weeks: int, training_snapshots: int
+    dated_events: DataFrame, dimension: DataFrame, as_of: date, horizon_weeks: int, training: Training
 ) -> DataFrame:
     """Every subscriber on ``as_of`` and on the training Sundays, with features and the usage that followed."""
     if as_of.isoweekday() != 7:
         raise ValueError(f"{as_of} is not a Sunday")
-    sundays = [as_of, *(as_of - timedelta(weeks=horizon_weeks + back) for back in range(training_snapshots))]
-    first_week, last_week = sundays[-1] - timedelta(weeks=_HISTORY_WEEKS - 1), as_of + timedelta(weeks=horizon_weeks)
-    subscribers = dimension.join(_usage_calendars(dated_events, first_week, last_week), PHONE, "left")
+    sundays = [as_of, *(as_of - timedelta(weeks=horizon_weeks + back) for back in range(training.snapshots))]
+    subscribers = dimension.join(_usage_calendars(dated_events), PHONE, "left")
 
-    past, later = range(_HISTORY_WEEKS), range(-horizon_weeks, 0)
+    past, later = range(_RECENT_WEEKS), range(-horizon_weeks, 0)
     last_day = f"coalesce({', '.join(_of_week('last_day', age) for age in past)})"
     usage = {
         **{f"events_{age}": _total("events", [age]) for age in past},
         **{f"revenue_{age}": _total("revenue", [age]) for age in past},
+        "active_weeks": "coalesce(filter(map_values(weeks), week -> week.last_day <= as_of), array())",
         "past_events": _total("events", past),
         "past_revenue": _total("revenue", past),
         "later_events": _total("events", later),
         "later_revenue": _total("exact_revenue", later),
-        "silent_days": f"coalesce(datediff(as_of, {last_day}), {_HISTORY_DAYS})",
+        "silent_days": f"coalesce(datediff(as_of, {last_day}), {_RECENT_DAYS})",
         "tenure_days": "datediff(as_of, sim_activation_date)",
     }
     return (
         subscribers.withColumn("as_of", F.explode(F.lit(sundays)))
         .withColumns({name: F.expr(sql) for name, sql in usage.items()})
-        .withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
+        .withColumns({name: F.expr(sql) for name, sql in _features(training).items()})
     )
 
 
-def _usage_calendars(dated_events: DataFrame, first_week: date, last_week: date) -> DataFrame:
-    """One row per phone with a map of its ``weeks`` in a period, from which snapshots are cut without a shuffle."""
+def _usage_calendars(dated_events: DataFrame) -> DataFrame:
+    """One row per phone with a map of its ``weeks`` in order, from which snapshots are cut without a shuffle."""
     usage = F.struct(
         F.count("*").alias("events"),
         F.sum(REVENUE).alias("exact_revenue"),
         F.sum(REVENUE).cast("double").alias("revenue"),
         F.max("event_date").alias("last_day"),
     )
-    in_period = dated_events.where(F.col(WEEK).between(first_week, last_week))
-    weeks = in_period.groupBy(PHONE, WEEK).agg(usage.alias("usage"))
-    return weeks.groupBy(PHONE).agg(F.map_from_entries(F.collect_list(F.struct(WEEK, "usage"))).alias("weeks"))
+    weeks = dated_events.groupBy(PHONE, WEEK).agg(usage.alias("usage"))
+    in_order = F.sort_array(F.collect_list(F.struct(WEEK, "usage")))
+    return weeks.groupBy(PHONE).agg(F.map_from_entries(in_order).alias("weeks"))
 
 
 def _of_week(measure: str, age: int) -> str:

@@ -3,12 +3,16 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollbook.learning import abuse, forecast, imputation, matching, outliers, propensity, segments, uplift
 from tollbook.learning.classifier import probability_quality, report_quality
 from tollbook.plans.layers import Layers
 from tollbook.rules import CAMPAIGN_SUNDAYS
+from tollbook.schemas import PHONE, WEEK
 from tollbook.sources.warehouse import Warehouse
+from tollbook.subscribers.stewardship import region_aliases, town_names, with_towns
+from tollbook.usage.totals import observed_weeks
 
 CHURN_WEEKS = 3
 TEST_VERDICTS_FROM = date(2025, 2, 1)
@@ -52,7 +56,9 @@ def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next week's qualifying revenue per region, and report its error against a four-week mean's."""
-    forecasts = forecast.region_forecasts(Layers(spark, data_dir).qualifying_weeks, CAMPAIGN_SUNDAYS[-1])
+    layers, target_sunday = Layers(spark, data_dir), CAMPAIGN_SUNDAYS[-1]
+    first_sunday, _ = observed_weeks(layers.dated_events.where(F.col(WEEK) < target_sunday))
+    forecasts = forecast.region_forecasts(layers.qualifying_weeks, target_sunday, first_sunday)
     report_quality(Warehouse.fresh(spark), "region_revenue", forecast.forecast_quality(forecasts))
     return forecasts
 
@@ -74,6 +80,7 @@ def campaign_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much extra revenue the campaign's reward causes, overall and by region."""
-    weeks = Layers(spark, data_dir).subscriber_weeks
-    return uplift.reward_uplift(weeks, CAMPAIGN_SUNDAYS[0], CAMPAIGN_SUNDAYS[-1])
+    """Estimate how much extra revenue the campaign's reward causes, overall and by region, pooling aliases."""
+    layers = Layers(spark, data_dir)
+    subscribers = with_towns(layers.dimension, town_names(region_aliases(layers.subscribers)))
+    return uplift.reward_uplift(layers.weekly_totals.join(subscribers, PHONE), *observed_weeks(layers.dated_events))

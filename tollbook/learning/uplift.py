@@ -11,17 +11,18 @@ heap up on round prices, such as one bundle that costs exactly the threshold.
 
 from datetime import date
 from decimal import Decimal
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.rules import DEFAULT_THRESHOLD
 from tollbook.schemas import PHONE, WEEK
 
-# A week's revenue counts up to this many thresholds, so that one rating error can't pose as an effect.
-_CEILING_IN_THRESHOLDS = 10
-_MIN_WEEKS_PER_SIDE = 10
 _Z_95 = 1.96
+_SIDES = {"above": "margin >= 0", "below": "margin < 0"}
+# What a least-squares line of the change in revenue on the margin over the threshold adds up.
+_TERMS = {"n": "1", "x": "margin", "xx": "margin * margin", "y": "change", "xy": "margin * change"}
 
 
 def reward_uplift(
@@ -30,48 +31,56 @@ def reward_uplift(
     last_sunday: date,
     threshold: Decimal = DEFAULT_THRESHOLD,
     bandwidth: Decimal = Decimal(15),
+    ceiling_in_thresholds: int = 10,
+    min_weeks_per_side: int = 10,
 ) -> DataFrame:
     """The extra revenue in the week after a reward, overall and by region, with a 95% interval.
 
     Uses the weeks within ``bandwidth`` of the threshold whose two neighbours lie in the observed period.
-    A group with too few of them on either side has a null estimate.
+    A group with fewer than ``min_weeks_per_side`` of them on either side has a null estimate. A week's revenue counts
+    up to ``ceiling_in_thresholds``, so that one rating error can't pose as an effect. One phone's weeks overlap and
+    resemble each other, so the standard error is clustered by phone.
     """
-    damped = F.least(F.greatest("total_revenue", F.lit(0)), F.lit(_CEILING_IN_THRESHOLDS * threshold))
+    damped = F.least(F.greatest("total_revenue", F.lit(0)), F.lit(ceiling_in_thresholds * threshold))
     in_order = Window.partitionBy(PHONE).orderBy(F.unix_date(WEEK))
     after, before = (F.coalesce(F.max(damped).over(in_order.rangeBetween(days, days)), F.lit(0)) for days in (7, -7))
     near = subscriber_weeks.withColumns(
         {"change": (after - before).cast("double"), "margin": (F.col("total_revenue") - threshold).cast("double")}
     ).where((F.col(WEEK) > first_sunday) & (F.col(WEEK) < last_sunday) & (F.abs("margin") <= bandwidth))
 
-    fits = near.rollup("region").agg(
+    terms = {f"{side}_{name}": f"if({_SIDES[side]}, {_TERMS[name]}, 0D)" for side in _SIDES for name in _TERMS}
+    pairs = list(combinations_with_replacement(terms, 2))
+    phones = near.groupBy(PHONE, "region").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])
+    groups = phones.rollup("region").agg(
         F.when(F.grouping("region") == 1, "total").otherwise("region").alias("summary_level"),
-        _line_at_threshold("margin >= 0").alias("rewarded"),
-        _line_at_threshold("margin < 0").alias("unrewarded"),
+        F.count("*").alias("phones"),
+        *[F.sum(name).alias(name) for name in terms],
+        *[F.expr(f"sum({one} * {other}) AS {one}_{other}") for one, other in pairs],
     )
-    uplift = F.expr("rewarded.change - unrewarded.change")
-    error = F.expr("sqrt(rewarded.variance + unrewarded.variance)")
-    return fits.select(
+    fits = _fit_line(_fit_line(groups, "above", 1, min_weeks_per_side), "below", -1, min_weeks_per_side)
+    # A phone's pull on the estimate is a weighted sum of its own terms, so its square needs only their products.
+    squares = " + ".join(f"{1 if a == b else 2} * {a}_weight * {b}_weight * {a}_{b}" for a, b in pairs)
+    uplift, error = F.col("uplift_per_reward"), F.col("standard_error")
+    return fits.selectExpr(
         "summary_level",
         "region",
-        F.expr("rewarded.weeks AS rewarded_weeks"),
-        F.expr("unrewarded.weeks AS unrewarded_weeks"),
-        uplift.alias("uplift_per_reward"),
-        error.alias("standard_error"),
-        (uplift - _Z_95 * error).alias("uplift_low"),
-        (uplift + _Z_95 * error).alias("uplift_high"),
-    )
+        "bigint(above_n) AS rewarded_weeks",
+        "bigint(below_n) AS unrewarded_weeks",
+        "above_level - below_level AS uplift_per_reward",
+        f"sqrt(abs({squares}) * try_divide(phones, phones - 1)) AS standard_error",
+    ).withColumns({"uplift_low": uplift - _Z_95 * error, "uplift_high": uplift + _Z_95 * error})
 
 
-def _line_at_threshold(side: str) -> Column:
-    """Where the least-squares line through one side's weeks meets the threshold, and that point's variance."""
-    n, mean, sxx, sxy, syy, intercept = (
-        f"regr_{name}(if({side}, change, NULL), margin)" for name in ("count", "avgx", "sxx", "sxy", "syy", "intercept")
-    )
-    residual_variance = f"greatest({syy} - pow({sxy}, 2) / {sxx}, 0) / ({n} - 2)"
-    has_enough = f"{n} >= {_MIN_WEEKS_PER_SIDE} AND {sxx} > 0"
-    return F.expr(
-        f"""struct(
-            {n} AS weeks,
-            if({has_enough}, {intercept}, NULL) AS change,
-            if({has_enough}, {residual_variance} * (1 / {n} + pow({mean}, 2) / {sxx}), NULL) AS variance)"""
+def _fit_line(groups: DataFrame, side: str, sign: int, min_weeks: int) -> DataFrame:
+    """Add the ``level`` at which one side's line meets the threshold, and each term's ``weight`` in a phone's pull."""
+    n, x, xx, y, xy = (F.col(f"{side}_{name}") for name in _TERMS)
+    spread = F.when((n >= min_weeks) & (n * xx - x * x > 1e-9 * n * xx), n * xx - x * x)
+    line = {"level": xx * y - x * xy, "slope": n * xy - x * y, "y_weight": sign * xx, "xy_weight": -sign * x}
+    level, slope, y_weight, xy_weight = (F.col(f"{side}_{name}") for name in line)
+    return groups.withColumns({f"{side}_{name}": value / spread for name, value in line.items()}).withColumns(
+        {
+            f"{side}_n_weight": -y_weight * level,
+            f"{side}_x_weight": -y_weight * slope - xy_weight * level,
+            f"{side}_xx_weight": -xy_weight * slope,
+        }
     )

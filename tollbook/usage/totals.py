@@ -4,9 +4,13 @@ Each task sums its own events first, so a gateway with a third of all events sen
 and task. Everything downstream joins these totals, never the events.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.dates import week_end
+from tollbook.rules import PLAUSIBLE_DELAY_DAYS
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, TYPE_ID, WEEK
 from tollbook.usage.cleaning import label_events
 
@@ -34,6 +38,18 @@ def weekly_totals(labelled: DataFrame, *extra: Column) -> DataFrame:
     return labelled.groupBy(PHONE, WEEK).agg(*usage_measures(), *extra)
 
 
+def observed_weeks(dated_events: DataFrame, prompt_days: int = 7) -> tuple[date | None, date | None]:
+    """The first and last Sunday of the whole weeks that the usage covers, or None twice if there is no usage.
+
+    Wrong clocks and stragglers would stretch the period, so it is read from the events that landed within
+    ``prompt_days``. If none did, as in a backfill, any that a sound clock can explain will do.
+    """
+    delay, (shortest, longest) = "datediff(date(received_at), event_date)", PLAUSIBLE_DELAY_DAYS
+    days = [f"if({delay} BETWEEN {shortest} AND {limit}, event_date, NULL)" for limit in (prompt_days, longest)]
+    first_day, last_day = (f"coalesce({end}({days[0]}), {end}({days[1]}))" for end in ("min", "max"))
+    return tuple(dated_events.select(week_end(f"{first_day} + 6"), week_end(f"{last_day} - 6")).first())
+
+
 def extra_label_flag() -> Column:
     """For ``label_events``: ``is_extra_label`` marks the rows that a repeated lookup id adds."""
     return F.expr(f"row_number() OVER (PARTITION BY {TYPE_ID} ORDER BY usage_type) > 1 AS is_extra_label")
