@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tollbook.llm.tasks import offsets, ranges, ship_library
+from tollbook.llm.tasks import offsets, prepare_workers, ranges
 from tollbook.session import materialize, shuffle_partitions
 
 _SEGMENT = (
@@ -56,7 +56,7 @@ def build_index(
     def invert(segment: pa.Table) -> pa.Table:
         return _invert(segment, pivots, depth)
 
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     dealt = rows.withColumn("segment", F.pmod(F.hash("vec_id"), F.lit(n_segments)))
     segments = materialize(dealt.groupBy("segment").applyInArrow(invert, _SEGMENT))
     return PermutationIndex(pivots, depth, segments, n_segments)

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.llm.pii_candidates import Span, passes_luhn
-from tollbook.llm.tasks import Batches, map_batches
 
 # Formats that are personal wherever they stand.
 _UNMISTAKABLE = {
@@ -65,14 +64,8 @@ _EXAMPLES = pa.schema(
 
 def invented_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
     """``count`` rows of ``text`` and the ``spans`` of personal data in it, the same in every run."""
-    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return map_batches(spark.range(count), _invent, schema)
-
-
-def _invent(batches: Batches) -> Batches:
-    for batch in batches:
-        sentences = [_sentence(random.Random(seed)) for seed in batch["id"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(sentences, _EXAMPLES)
+    sentences = [_sentence(random.Random(seed)) for seed in range(count)]
+    return spark.createDataFrame(pa.Table.from_pylist(sentences, _EXAMPLES))
 
 
 def _sentence(draw: random.Random) -> dict:

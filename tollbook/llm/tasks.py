@@ -1,6 +1,7 @@
 """Running vectorised Python inside Spark tasks, a bounded amount of data at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -19,16 +20,28 @@ from tollbook.session import shared_folder
 # Working arrays are some twenty times the size of the text that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Spark sends Python up to 64 MB at a time, and several such batches are in memory outside the heap at once.
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied_contexts: WeakSet = WeakSet()
+_supply_lock = threading.Lock()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches unless the session does, and see that executors can import this library."""
+    if spark.conf.get(_BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(_BATCH_LIMIT_SETTING, _BATCH_BYTES)
+    root = Path(tollbook.__file__).parent
+    with _supply_lock:
+        if spark.sparkContext not in _supplied_contexts and root.is_dir():
+            _ship_source(spark, root)
+            _supplied_contexts.add(spark.sparkContext)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once per application, so that they need not have it installed."""
-    context, root = spark.sparkContext, Path(tollbook.__file__).parent
-    if context in _supplied_contexts or not root.is_dir():
-        return
+def _ship_source(spark: SparkSession, root: Path) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in root.rglob("*.py"):
@@ -40,19 +53,24 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(location)
-    _supplied_contexts.add(context)
+    spark.sparkContext.addPyFile(location)
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    prepare_workers(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker outlives the task, and would otherwise sit on the task's peak.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(spark: SparkSession, step: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``step`` computes from ``text``, which it gets in slices, as valid UTF-8 and never null."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([step(texts[part]) for part in text_slices(texts)])

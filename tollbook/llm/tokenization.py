@@ -20,11 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tollbook.llm.words import Words, split_words, translate, utf8
+from tollbook.llm.words import Words, hash_words, split_words, translate, utf8
 
-# A worker forgets its words once they take up about a hundred megabytes.
-_REMEMBERED_BYTES = 100_000_000
-_BYTES_PER_ENTRY = 130
+# A worker forgets its words once they take up this much, which is about a million of them.
+_REMEMBERED_BYTES = 56_000_000
 _TEXTS_PER_CALL = 256
 
 # The steps of the lower-casing word-level tokenizers, for which encoding word by word is exact.
@@ -70,6 +69,32 @@ def load_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Encod
     return lambda texts: _worker_encoder(shared.value).encode(texts, end_id)
 
 
+class _WordMemory:
+    """Words and their ids in flat arrays, at a third of a dictionary's size. Sorted hashes point to their rows."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._rows = hash_words(self._words), np.zeros(1, np.int32)
+
+    def size(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._rows))
+
+    def recall(self, words: pa.Array, ask: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of distinct ``words``. Those not seen before are asked for and remembered."""
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, pa.array(ask(words.take(new).to_pylist()), pa.binary())])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._ids.take(rows[np.argsort(order)])
+
+
 class _RememberingEncoder:
     def __init__(self, definition: str):
         # Spark has already given the other cores their own tasks.
@@ -78,8 +103,7 @@ class _RememberingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_word_level(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> Tokens:
         if self._by_word:
@@ -92,18 +116,10 @@ class _RememberingEncoder:
         return Tokens(np.insert(data.view("<i4"), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._memory.size() > _REMEMBERED_BYTES:
+            self._memory = _WordMemory()
         folded = _fold_plain_words(vocabulary).dictionary_encode()
-        words = folded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(found, None))
-        new_words = words[new].tolist()
-        new_ids = self._ask(new_words)
-        found[new] = np.array(new_ids, object)
-        self._known.update(zip(new_words, new_ids, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new_words)) + sum(map(len, new_ids))
-        return pa.array(found, pa.large_binary()).take(folded.indices)
+        return self._memory.recall(folded.dictionary, self._ask).take(folded.indices).cast(pa.large_binary())
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         return [
