@@ -72,9 +72,13 @@ def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redact_pii(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Replace the spans of ``find_pii`` in ``text`` by tags such as ``<EMAIL>``, and change nothing else."""
+    """Replace the spans of ``find_pii`` in ``text`` by tags such as ``<EMAIL>``. Rows without any stay as they are.
+
+    If the table has ``n_chars``, that follows the new text.
+    """
     redacted = map_texts(docs.sparkSession, partial(_redact_texts, detector), "string")
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    updates = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items() if name in docs.columns})
 
 
 def _label_candidates(batches: Batches) -> Batches:
