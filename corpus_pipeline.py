@@ -36,8 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    redacted = redact_pii(docs, fit_detector(invented_examples(spark)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redact_pii(docs, fit_detector(invented_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
