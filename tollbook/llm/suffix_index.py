@@ -9,10 +9,11 @@ Suffixes with equal heads share one entry, which keeps a passage that is everywh
 """
 
 import re
+import uuid
+from contextlib import closing
 from functools import partial
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,12 @@ from tollbook.llm.suffix_arrays import HASHED_BYTES, sample_suffixes
 from tollbook.llm.tasks import Batches, map_batches, small_batches
 from tollbook.llm.text_keys import text_key
 from tollbook.operators.columns import stack
-from tollbook.operators.joins import join_spread
-from tollbook.session import materialize, scratch_folder, scratch_scope, shuffle_partitions
+from tollbook.operators.joins import join_measured
+from tollbook.session import materialize, run_together, scratch_folder, scratch_scope, shuffle_partitions
 
 _PLACE = "text_key binary, position int, start int, stop int"
 _PLACE_COLUMNS = ("text_key", "position", "start", "stop")
-_ENTRY = "head binary, place struct<text_key: binary, position: int, start: int, stop: int>"
+_ENTRY = f"head binary, place struct<{_PLACE}>, tied boolean"
 _SAMPLE = pa.struct(
     {"text_key": pa.binary(), "head": pa.binary(), "position": pa.int32(), "start": pa.int32(), "stop": pa.int32()}
 )
@@ -60,12 +61,16 @@ class SuffixIndex:
 
         The load counts only once it is complete, so after a failure it can simply be added again.
         """
-        with scratch_scope(self._spark):
-            samples = self._sample(docs, batches)
-            suffixes = samples.where("head IS NOT NULL")
-            entries = suffixes.select("batch", "head", F.struct(*_PLACE_COLUMNS).alias("place"))
-            found = [self._insert(entries.where(F.col("batch") == n), self.batches + n) for n in range(batches)]
-            self._record_matches(samples, stack(found))
+        numbers = range(self.batches, self.batches + batches)
+        lasting = [*self.levels, *_levels(numbers.stop)]
+        with scratch_scope(self._spark), closing(_Levels(self._spark, self._folder, self._buckets, lasting)) as levels:
+            samples = self._sample(docs, numbers)
+            run_together(self._spark, *[partial(_sort_batch, levels, samples, number) for number in numbers])
+            found = []
+            for number in numbers:
+                found.append(_merge_scan(levels, number))
+                _merge_equal_levels(levels, number)
+            self._record_matches(samples, materialize(stack(found)))
         self.batches += batches
         state = f"batches={self.batches}_min={self.min_bytes}_head={self.head_bytes}_buckets={self._buckets}"
         filesystem.make_folder(self._spark, f"{self._folder}/commits/{state}")
@@ -79,59 +84,78 @@ class SuffixIndex:
         return self._spark.read.schema(schema).parquet(*(f"{self._folder}/matches/{load}" for load in loads)).distinct()
 
     def _commits(self) -> list[tuple[int, ...]]:
-        files, pattern = filesystem.locate(self._spark, f"{self._folder}/commits/*")
-        names = [status.getPath().getName() for status in files.globStatus(pattern) or []]
-        return [tuple(map(int, re.findall(r"\d+", name))) for name in names]
+        commits = filesystem.matching(self._spark, f"{self._folder}/commits/*")
+        return [tuple(map(int, re.findall(r"\d+", path.rpartition("/")[2]))) for path in commits]
 
-    def _sample(self, docs: DataFrame, batches: int) -> DataFrame:
+    def _sample(self, docs: DataFrame, batches: range) -> DataFrame:
         texts = docs.where(F.octet_length("text") >= self.min_bytes).select(text_key(), F.col("text").cast("binary"))
         schema = "text_key binary, head binary, position int, start int, stop int"
         samples = map_batches(texts, partial(_sample_texts, self.min_bytes, self.head_bytes), schema)
-        dealt = samples.withColumn("batch", F.pmod(F.hash("text_key"), F.lit(batches)))
+        dealt = samples.withColumn("batch", batches.start + F.pmod(F.hash("text_key"), F.lit(len(batches))))
         folder = f"{scratch_folder(self._spark, 'suffixes')}/rows"
         dealt.write.partitionBy("batch").parquet(folder, compression="zstd")
         return self._spark.read.schema(dealt.schema).parquet(folder)
 
-    def _insert(self, entries: DataFrame, number: int) -> DataFrame:
-        """Make batch ``number`` a level. Returns its heads that are in several places, with one such place each."""
-        own, older = range(number, number + 1), _levels(number)
-        tied = F.min("place") != F.max("place")
-        self._write_level(entries.groupBy("head").agg(F.min("place").alias("place"), tied.alias("tied")), own)
-        array = self._read_level(own)
-        found = [array.where("tied")]
-        found += [self._read_level(level).join(array.hint("merge"), "head", "left_semi") for level in older]
-
-        grown = _levels(number + 1)[-1]
-        if grown != own:
-            parts = [self._read_level(level) for level in [*older, own] if level.start in grown]
-            merged = stack(parts).groupBy("head").agg(F.min("place").alias("place"), F.lit(False).alias("tied"))
-            self._write_level(merged, grown)
-        return stack(found).select(F.xxhash64("head").alias("group"), "place.*")
-
     def _record_matches(self, samples: DataFrame, found: DataFrame) -> None:
         """Store the entries that the scans met, and all the new suffixes that stand behind them."""
         places = samples.select(F.when(F.col("head").isNotNull(), F.xxhash64("head")).alias("group"), *_PLACE_COLUMNS)
-        found = materialize(found)
-        met = join_spread(places.dropna(subset="group"), found.select("group").distinct(), ["group"], ["text_key"])
+        met = join_measured(places.dropna(subset="group"), found.select("group").distinct(), ["group"], ["text_key"])
         matches = stack([found, met, places.where(F.isnull("group"))])
         matches.write.parquet(f"{self._folder}/matches/{self.batches}", mode="overwrite")
 
-    def _write_level(self, entries: DataFrame, level: range) -> None:
+
+class _Levels:
+    """The level tables during one load. Those that are merged away before it ends lie in scratch space."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int, lasting: list[range]):
+        self._spark, self._folder, self._buckets, self._lasting = spark, folder, buckets, lasting
+        self._scratch = scratch_folder(spark, "levels")
+        self._tables: dict[range, str] = {}
+
+    def write(self, level: range, entries: DataFrame) -> None:
         writer = entries.repartition(self._buckets, "head").write.bucketBy(self._buckets, "head").sortBy("head")
         writer.saveAsTable(self._table(level), "parquet", "overwrite", path=self._location(level), compression="zstd")
 
-    def _read_level(self, level: range) -> DataFrame:
+    def read(self, level: range) -> DataFrame:
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table(level)} ({_ENTRY}, tied boolean) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self._table(level)} ({_ENTRY}) USING parquet"
             f" CLUSTERED BY (head) SORTED BY (head) INTO {self._buckets} BUCKETS LOCATION {self._location(level)!r}"
         )
         return self._spark.table(self._table(level))
 
-    def _location(self, level: range) -> str:
-        return f"{self._folder}/levels/{level.start}-{level.stop}"
+    def close(self) -> None:
+        """Take the tables out of the catalog, which Spark needs only to know their buckets. Their files stay."""
+        for table in self._tables.values():
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
     def _table(self, level: range) -> str:
-        return f"suffix_level_{xxhash.xxh3_64_hexdigest(self._location(level).encode())}"
+        return self._tables.setdefault(level, f"suffix_level_{uuid.uuid4().hex}")
+
+    def _location(self, level: range) -> str:
+        return f"{self._folder if level in self._lasting else self._scratch}/levels/{level.start}-{level.stop}"
+
+
+def _sort_batch(levels: _Levels, samples: DataFrame, number: int) -> None:
+    """Give a batch its suffix array. An entry is ``tied`` if it stands for suffixes in several places."""
+    suffixes = samples.where((F.col("batch") == number) & F.col("head").isNotNull())
+    first, last = F.min(F.struct(*_PLACE_COLUMNS)), F.max(F.struct(*_PLACE_COLUMNS))
+    entries = suffixes.groupBy("head").agg(first.alias("place"), (first != last).alias("tied"))
+    levels.write(range(number, number + 1), entries)
+
+
+def _merge_scan(levels: _Levels, number: int) -> DataFrame:
+    """A batch's tied entries, and the entries of older levels whose heads it has too."""
+    array = levels.read(range(number, number + 1))
+    older = [levels.read(level).join(array.hint("merge"), "head", "left_semi") for level in _levels(number)]
+    return stack([array.where("tied"), *older]).select(F.xxhash64("head").alias("group"), "place.*")
+
+
+def _merge_equal_levels(levels: _Levels, number: int) -> None:
+    """Carry a new batch upwards, as in binary counting. A whole chain of carries is one merge."""
+    grown = _levels(number + 1)[-1]
+    if len(grown) > 1:
+        parts = [levels.read(level) for level in [*_levels(number), range(number, number + 1)] if level.start in grown]
+        levels.write(grown, stack(parts).groupBy("head").agg(F.min("place").alias("place"), F.lit(False).alias("tied")))
 
 
 def _levels(batches: int) -> list[range]:
