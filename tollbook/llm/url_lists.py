@@ -8,7 +8,7 @@ keys that could cover it, to the interval that holds its fetch time.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.operators.joins import join_measured
+from tollbook.operators.joins import join_measured, join_spread
 from tollbook.session import materialize
 
 # The changes that a log may hold. Of several made to one entry at the same moment, the last named here wins.
@@ -55,7 +55,7 @@ def evaluate_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .withField("entry", F.col("entry"))
         .withField("valid_from", F.col("valid_from"))
     )
-    return join_measured(rows, verdicts, key, spread_by=["draw"], how="left").select(row.alias("row")).select("row.*")
+    return join_spread(rows, verdicts, key, spread_by=["draw"], how="left").select(row.alias("row")).select("row.*")
 
 
 def _verdicts(captures: DataFrame, intervals: DataFrame) -> DataFrame:
