@@ -63,7 +63,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: PermutationIndex, queries: DataFrame, k: int, first_rerank: int = 128, block_rows: int = 512
+    index: PermutationIndex, queries: DataFrame, k: int, first_rerank: int = 128, block_rows: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest found for each query, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
