@@ -34,6 +34,8 @@ def test_dictionaries_are_bounded_and_ignore_row_order_and_repeats(spark, dictio
     assert set(dictionaries) == set(SYLLABLES) and all(len(content) <= 4096 for content in dictionaries.values())
     twice = labelled(spark).union(labelled(spark)).repartition(3)
     assert fit_dictionaries(twice, texts_per_language=20, dictionary_bytes=4096) == dictionaries
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_dictionaries(labelled(spark), max_languages=2)
 
 
 def test_whole_texts_are_judged_whatever_their_case(spark, dictionaries):

@@ -32,12 +32,13 @@ _WORD = r"[\p{L}\p{M}]{1,64}"
 
 
 def fit_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 500, dictionary_bytes: int = 64 * 1024
+    labelled: DataFrame, texts_per_language: int = 500, dictionary_bytes: int = 64 * 1024, max_languages: int = 500
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang``, commonest language first.
 
     At most ``texts_per_language`` distinct texts are read per language, chosen by their hash, so the result depends
     neither on row order nor on repeated rows. Rows with a null ``lang``, or without a letter, teach nothing.
+    Every task gets all dictionaries, so more than ``max_languages`` labels are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
@@ -53,7 +54,9 @@ def fit_dictionaries(
     # The commonest words go last, where a reference to them is shortest.
     in_order = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
     contents = fitting.where(F.col("filled") < dictionary_bytes).groupBy("lang").agg(F.array_join(in_order, " "))
-    languages = contents.join(draws.groupBy("lang").count(), "lang").collect()
+    languages = contents.join(draws.groupBy("lang").count(), "lang").take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     languages.sort(key=lambda row: (-row["count"], row["lang"]))
     return {lang: f" {content} ".encode() for lang, content, _ in languages}
 
