@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook import filesystem
 from tollbook.llm.decontamination import flag_contamination
 from tollbook.llm.jaccard_join import similarity_classes
 from tollbook.llm.language import fit_dictionaries, identify_languages
@@ -28,10 +29,18 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 
+# A file up to this size is usually one row group, which one task would read however many cores are idle.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the folder's tables. If it is a single row group of some megabytes, it is spread over several tasks."""
+    location = f"{data_dir}/{name}.parquet"
+    table, (files, path) = spark.read.parquet(location), filesystem.locate(spark, location)
+    size = files.getFileStatus(path).getLen()
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else table
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
