@@ -172,13 +172,16 @@ def _search(
 def _rerank(
     order: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, first_rerank: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    scores, best = np.zeros(0), np.zeros(0, int)
-    while (done := len(scores)) < len(order):
+    best, scores, done = np.zeros(0, int), np.zeros(0), 0
+    while len(rows := order[done : max(3 * done, first_rerank)]):
+        done += len(rows)
         # Not a matrix product, whose rounding depends on the row and would break ties between equal vectors.
-        scores = np.append(scores, (vectors[order[done : max(3 * done, first_rerank)]] * query).sum(axis=1))
-        ids = vec_ids[order[: len(scores)]]
-        ranking = np.lexsort((ids, -scores))
-        best = ranking[np.sort(np.unique(ids[ranking], return_index=True)[1])[:k]]
-        if len(best) == k and best.max() < done:
+        exact = (vectors[rows] * query).sum(axis=1)
+        contends = exact >= (scores[-1] if len(best) == k else -np.inf)
+        if not contends.any():
             break
-    return order[best], scores[best]
+        best, scores = np.append(best, rows[contends]), np.append(scores, exact[contends])
+        ranking = np.lexsort((vec_ids[best], -scores))
+        one_per_id = ranking[np.sort(np.unique(vec_ids[best[ranking]], return_index=True)[1])]
+        best, scores = best[one_per_id[:k]], scores[one_per_id[:k]]
+    return best, scores
