@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
 
 
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2))
+    table = pa.array(rows, pa.struct({"doc_id": pa.int64(), "text": pa.string()}))
+    return with_clashing_columns(spark.createDataFrame(pa.Table.from_struct_array(table)).coalesce(2))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

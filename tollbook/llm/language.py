@@ -51,7 +51,7 @@ def fit_dictionaries(
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     fitting = counts.withColumn("filled", F.sum(F.octet_length("word") + 1).over(by_count))
-    # The commonest words go last, where a reference to them is shortest.
+    # The commonest words go last, where pointing back to them costs least.
     in_order = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
     contents = fitting.where(F.col("filled") < dictionary_bytes).groupBy("lang").agg(F.array_join(in_order, " "))
     languages = contents.join(draws.groupBy("lang").count(), "lang").take(max_languages + 1)

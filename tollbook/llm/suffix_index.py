@@ -12,6 +12,7 @@ import re
 import uuid
 from contextlib import closing
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,16 @@ _SAMPLE = pa.struct(
 )
 
 
+class _Load(NamedTuple):
+    """A completed load: how many batches the index had after it, the index's settings, and its own folder's number."""
+
+    batches: int
+    min_bytes: int
+    head_bytes: int
+    buckets: int
+    folder_id: int
+
+
 class SuffixIndex:
     """The index in ``folder``, which is started if there is none. One application at a time may add to it.
 
@@ -46,10 +57,18 @@ class SuffixIndex:
         if not HASHED_BYTES <= head_bytes <= min_bytes:
             raise ValueError(f"head_bytes must lie between {HASHED_BYTES} and min_bytes")
         self._spark, self._folder = spark, filesystem.qualified(spark, folder)
-        fresh = (0, min_bytes, head_bytes, buckets or shuffle_partitions(spark))
-        self.batches, self.min_bytes, self.head_bytes, self._buckets = max(self._commits(), default=fresh)
-        if (self.min_bytes, self.head_bytes) != (min_bytes, head_bytes):
-            raise ValueError(f"{folder} was started with min_bytes {self.min_bytes} and head_bytes {self.head_bytes}")
+        self.min_bytes, self.head_bytes = min_bytes, head_bytes
+        names = [path.rpartition("/")[2] for path in filesystem.matching(spark, f"{self._folder}/completed/*")]
+        self._loads = sorted(_Load(*map(int, re.findall(r"\d+", name))) for name in names)
+        self._buckets = self._loads[0].buckets if self._loads else buckets or shuffle_partitions(spark)
+        for load in self._loads:
+            if (load.min_bytes, load.head_bytes) != (min_bytes, head_bytes):
+                raise ValueError(f"{folder} has min_bytes {load.min_bytes} and head_bytes {load.head_bytes}")
+
+    @property
+    def batches(self) -> int:
+        """How many batches have been added."""
+        return self._loads[-1].batches if self._loads else 0
 
     @property
     def levels(self) -> list[range]:
@@ -59,33 +78,40 @@ class SuffixIndex:
     def add(self, docs: DataFrame, batches: int = 1) -> None:
         """Index the whole texts of ``docs``, dealt by their hash into so many successive batches.
 
-        The load counts only once it is complete, so after a failure it can simply be added again.
+        A load writes only to a new folder and counts once it is complete, so after a failure it can be added again.
         """
         numbers = range(self.batches, self.batches + batches)
-        lasting = [*self.levels, *_levels(numbers.stop)]
-        with scratch_scope(self._spark), closing(_Levels(self._spark, self._folder, self._buckets, lasting)) as levels:
-            samples = self._sample(docs, numbers)
-            run_together(self._spark, *[partial(_sort_batch, levels, samples, number) for number in numbers])
-            found = []
-            for number in numbers:
-                found.append(_merge_scan(levels, number))
-                _merge_equal_levels(levels, number)
-            self._record_matches(samples, materialize(stack(found)))
-        self.batches += batches
-        state = f"batches={self.batches}_min={self.min_bytes}_head={self.head_bytes}_buckets={self._buckets}"
-        filesystem.make_folder(self._spark, f"{self._folder}/commits/{state}")
+        load = _Load(numbers.stop, self.min_bytes, self.head_bytes, self._buckets, uuid.uuid4().int)
+        with scratch_scope(self._spark):
+            samples, found = self._sample(docs, numbers), []
+            with closing(_Levels(self._spark, self._buckets, self._lasting_levels(load))) as levels:
+                run_together(self._spark, *[partial(_sort_batch, levels, samples, number) for number in numbers])
+                for number in numbers:
+                    found.append(_merge_scan(levels, number))
+                    _merge_equal_levels(levels, number)
+                met = materialize(stack(found))
+            _with_tied_suffixes(met, samples).write.parquet(f"{self._folder_of(load)}/matches")
+        name = ",".join(f"{setting}={value}" for setting, value in load._asdict().items())
+        filesystem.make_folder(self._spark, f"{self._folder}/completed/{name}")
+        self._loads.append(load)
 
     def matches(self) -> DataFrame:
         """Every suffix whose head occurs elsewhere too: its ``text_key``, ``position``, ``start`` and ``stop``.
 
         Suffixes with equal heads have the same ``group``. A null one marks a stretch that recurs within its text.
         """
-        schema, loads = f"group long, {_PLACE}", [0, *sorted(state[0] for state in self._commits())][:-1]
-        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/matches/{load}" for load in loads)).distinct()
+        folders = [f"{self._folder_of(load)}/matches" for load in self._loads]
+        return self._spark.read.schema(f"group long, {_PLACE}").parquet(*folders).distinct()
 
-    def _commits(self) -> list[tuple[int, ...]]:
-        commits = filesystem.matching(self._spark, f"{self._folder}/commits/*")
-        return [tuple(map(int, re.findall(r"\d+", path.rpartition("/")[2]))) for path in commits]
+    def _folder_of(self, load: _Load) -> str:
+        return f"{self._folder}/loads/{load.folder_id}"
+
+    def _lasting_levels(self, new: _Load) -> dict[range, str]:
+        """The levels before and after a new load, each in the folder of the load that brought its last batch."""
+        return {
+            level: self._folder_of(next(load for load in [*self._loads, new] if load.batches >= level.stop))
+            for level in [*self.levels, *_levels(new.batches)]
+        }
 
     def _sample(self, docs: DataFrame, batches: range) -> DataFrame:
         texts = docs.where(F.octet_length("text") >= self.min_bytes).select(text_key(), F.col("text").cast("binary"))
@@ -96,25 +122,18 @@ class SuffixIndex:
         dealt.write.partitionBy("batch").parquet(folder, compression="zstd")
         return self._spark.read.schema(dealt.schema).parquet(folder)
 
-    def _record_matches(self, samples: DataFrame, found: DataFrame) -> None:
-        """Store the entries that the scans met, and all the new suffixes that stand behind them."""
-        places = samples.select(F.when(F.col("head").isNotNull(), F.xxhash64("head")).alias("group"), *_PLACE_COLUMNS)
-        met = join_measured(places.dropna(subset="group"), found.select("group").distinct(), ["group"], ["text_key"])
-        matches = stack([found, met, places.where(F.isnull("group"))])
-        matches.write.parquet(f"{self._folder}/matches/{self.batches}", mode="overwrite")
-
 
 class _Levels:
     """The level tables during one load. Those that are merged away before it ends lie in scratch space."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int, lasting: list[range]):
-        self._spark, self._folder, self._buckets, self._lasting = spark, folder, buckets, lasting
+    def __init__(self, spark: SparkSession, buckets: int, lasting: dict[range, str]):
+        self._spark, self._buckets, self._lasting = spark, buckets, lasting
         self._scratch = scratch_folder(spark, "levels")
         self._tables: dict[range, str] = {}
 
     def write(self, level: range, entries: DataFrame) -> None:
         writer = entries.repartition(self._buckets, "head").write.bucketBy(self._buckets, "head").sortBy("head")
-        writer.saveAsTable(self._table(level), "parquet", "overwrite", path=self._location(level), compression="zstd")
+        writer.saveAsTable(self._table(level), "parquet", path=self._location(level), compression="zstd")
 
     def read(self, level: range) -> DataFrame:
         self._spark.sql(
@@ -132,7 +151,7 @@ class _Levels:
         return self._tables.setdefault(level, f"suffix_level_{uuid.uuid4().hex}")
 
     def _location(self, level: range) -> str:
-        return f"{self._folder if level in self._lasting else self._scratch}/levels/{level.start}-{level.stop}"
+        return f"{self._lasting.get(level, self._scratch)}/level-{level.start}-{level.stop}"
 
 
 def _sort_batch(levels: _Levels, samples: DataFrame, number: int) -> None:
@@ -158,6 +177,13 @@ def _merge_equal_levels(levels: _Levels, number: int) -> None:
         levels.write(grown, stack(parts).groupBy("head").agg(F.min("place").alias("place"), F.lit(False).alias("tied")))
 
 
+def _with_tied_suffixes(met: DataFrame, samples: DataFrame) -> DataFrame:
+    """The entries that the scans met, the new suffixes behind them, and the stretches that recur within a text."""
+    places = samples.select(F.when(F.col("head").isNotNull(), F.xxhash64("head")).alias("group"), *_PLACE_COLUMNS)
+    behind = join_measured(places.dropna(subset="group"), met.select("group").distinct(), ["group"], ["text_key"])
+    return stack([met, behind, places.where(F.isnull("group"))])
+
+
 def _levels(batches: int) -> list[range]:
     sizes = [1 << bit for bit in reversed(range(batches.bit_length())) if batches >> bit & 1]
     return [range(sum(sizes[:place]), sum(sizes[: place + 1])) for place in range(len(sizes))]
