@@ -13,7 +13,7 @@ from tollbook.schemas import LINES
 from tollbook.session import materialize
 from tollbook.sources.delimited import LOOKUP_FILES, QUARANTINED_FILES, QUARANTINED_LINES, USAGE_FILES
 from tollbook.sources.export import export_delimited, read_delimited
-from tollbook.sources.lines import read_lines, scan_text, survey_blocks, write_lines
+from tollbook.sources.lines import describe_blocks, read_lines, scan_text, write_lines
 from tollbook.sources.staging import UnusableDelivery, file_staging, load_files, stage_subscriber_files
 
 USAGE_HEADER = "MSISDN;USAGE_EVENT_TYPE_ID;USAGE_EVENT_REVENUE;USAGE_EVENT_DATE_TIME"
@@ -119,7 +119,7 @@ def test_a_header_repeated_further_down_is_a_data_line(warehouse, tmp_path):
 
 def test_text_is_neither_sorted_nor_copied_nor_shuffled(spark, warehouse, tmp_path, capsys):
     folder = deliver(tmp_path / "in", one=f"{USAGE_HEADER}\n1;2;3;4\n")
-    survey_blocks(scan_text(spark, folder)).explain()
+    describe_blocks(scan_text(spark, folder)).explain()
     assert "SortAggregate" not in capsys.readouterr().out
     load_files(warehouse, folder, USAGE_FILES).explain()
     assert re.findall(r"FileScan text|\w*Exchange", capsys.readouterr().out) == ["FileScan text", "BroadcastExchange"]

@@ -9,6 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +65,7 @@ def refresh_tables(
 ) -> None:
     """Rebuild the audit, dimension and fact tables, checking all three before replacing any.
 
-    ``stop_before`` is asked ahead of each table, so that a scheduler can end a run without leaving a
+    ``stop_before`` is asked about each table in turn, so that a scheduler can end a run without leaving a
     table half written. A stopped run fails with :class:`RefreshStopped`.
     """
     audit = loads.prepare_audit(staged, rules)
@@ -74,11 +76,12 @@ def refresh_tables(
         lambda: loads.prepare_fact(usage, lookup, masters, rules),
     )
     loads.require_known_phones(fact.rows, dimension.rows)
-    for load in (audit, dimension, fact):
-        if stop_before and stop_before(load.table):
-            raise RefreshStopped(f"The refresh stopped before it wrote the {load.table.name} table")
-        load.store(warehouse)
-        log.info("Stored the %s table", load.table.name)
+    prepared = [audit, dimension, fact]
+    allowed = list(takewhile(lambda load: not (stop_before and stop_before(load.table)), prepared))
+    run_together(warehouse.spark, *[partial(load.store, warehouse) for load in allowed])
+    log.info("Stored the tables %s", [load.table.name for load in allowed])
+    if len(allowed) < len(prepared):
+        raise RefreshStopped(f"The refresh stopped before it wrote the {prepared[len(allowed)].table.name} table")
 
 
 def publish_report(warehouse: Warehouse, export_folder: str, upper_case_headers: bool = False) -> DataFrame:

@@ -25,7 +25,7 @@ from tollbook.operators.joins import join_lookup
 from tollbook.rules import DEFAULT_FILE_PREFIXES
 from tollbook.schemas import PHONE, TYPE_ID, USAGE_FIELDS, Table
 from tollbook.session import materialize, run_together
-from tollbook.sources.lines import hidden_files, join_blocks, scan_text, survey_blocks
+from tollbook.sources.lines import describe_blocks, hidden_files, join_blocks, scan_text
 from tollbook.sources.warehouse import Warehouse
 
 
@@ -87,7 +87,7 @@ QUARANTINED_FILES = Table("quarantined_files", f"table_name STRING, {REJECTED_FI
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file of a table of lines, in the terms of ``survey_blocks``."""
+    """One row per file of a table of lines, in the terms of ``describe_blocks``."""
     starts = lines.groupBy("file_name").agg(
         F.min("line_no").alias("line_no"), F.expr("count_if(line_text != '') AS filled_lines")
     )
@@ -194,7 +194,7 @@ class Delivery:
     @classmethod
     def of_scan(cls, scan: DataFrame, kind: FileKind) -> Delivery:
         """The files of a text scan, or of one batch of a text stream."""
-        blocks = materialize(_with_layout(survey_blocks(scan), kind))
+        blocks = materialize(_with_layout(describe_blocks(scan), kind))
         lines = join_blocks(scan, _for_lines(blocks, kind, "block", "offset", "file_name"))
         return cls(kind, blocks.where("opens_file"), lines.where("line_no > 1 AND line_text != ''"))
 

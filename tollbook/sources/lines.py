@@ -31,12 +31,12 @@ _FEWEST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file below ``folder``, numbered from 1 within each file."""
     scan = scan_text(spark, folder)
-    blocks = materialize(survey_blocks(scan).select("block", "offset", "file_name"))
+    blocks = materialize(describe_blocks(scan).select("block", "offset", "file_name"))
     return join_blocks(scan, blocks).select("file_name", "line_no", "line_text")
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of the files below ``folder``, for :func:`survey_blocks` and :func:`join_blocks`.
+    """The text of the files below ``folder``, for :func:`describe_blocks` and :func:`join_blocks`.
 
     Both must see the files cut into the same blocks. By default the cuts follow the number of cores, which changes as
     executors come and go, so this fixes ``spark.sql.files.minPartitionNum`` at today's number unless it is set.
@@ -63,7 +63,7 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     return hidden
 
 
-def survey_blocks(scan: DataFrame) -> DataFrame:
+def describe_blocks(scan: DataFrame) -> DataFrame:
     """One row for each ``block`` of a file that a task reads, found without sorting or shuffling any text.
 
     Lines are counted within their block, and the sizes of the file's earlier blocks give each block's ``offset``. A row
@@ -103,7 +103,7 @@ def join_blocks(scan: DataFrame, blocks: DataFrame) -> DataFrame:
     The text stays where it is read. Only if the blocks are too many to broadcast is it shuffled, and then just once.
     """
     lines, is_small = _ticked(scan).select("block", "tick", "line_text"), fits_broadcast(blocks)
-    offset = F.coalesce("offset", F.raise_error("The files were cut into other blocks than when they were surveyed"))
+    offset = F.coalesce("offset", F.raise_error("The files were cut into other blocks than when they were described"))
     joined = lines.join(F.broadcast(blocks) if is_small else blocks, "block", "left")
     numbered = joined.withColumn("line_no", F.col("tick") + offset).drop("block", "tick", "offset")
     return numbered if is_small else materialize(numbered)

@@ -20,10 +20,11 @@ from tollbook.streaming.sessions import UsageSessions
 from tollbook.streaming.totals import LiveFact, LiveMasters, LiveWeeklyTotals, WeekCloser
 
 BATCH_LIMIT_SETTING = "spark.tollbook.maxBatchBytes"
+DEFAULT_BATCH_LIMIT = 64 * 1024**3
 
 
 def _batch_limit(data: Layers) -> int:
-    return int(data.feeds.spark.conf.get(BATCH_LIMIT_SETTING, "0"))
+    return int(data.feeds.spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
 
 
 def _files(data: Layers) -> list[DataFrame]:
