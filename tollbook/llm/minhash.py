@@ -28,7 +28,7 @@ class Similarity:
 
     Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words reaches
     ``threshold``. Candidates agree in all ``band_width`` MinHash values of one of ``bands`` bands; with the defaults,
-    a pair right at the threshold fails to once in 300,000 times. A lower threshold needs more or narrower bands.
+    a pair right at the threshold fails to once in a billion times. A lower threshold needs more or narrower bands.
     Candidates are compared ``step`` values at a time, and dropped once their chance of reaching the threshold is below
     ``tolerance``. A task holds two blocks of a bucket, each of about ``block_texts`` texts and ``block_shingles``
     shingles at most.
@@ -36,10 +36,10 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
-    band_width: int = 5
+    bands: int = 40
+    band_width: int = 4
     step: int = 32
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
     block_texts: int = 1024
     block_shingles: int = 1_000_000
 
