@@ -1,6 +1,7 @@
 """The session and the feeds that the tests share."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -93,6 +94,25 @@ def as_on_a_cluster(configure) -> None:
         configure(key, value)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark) -> Iterator[None]:
+    """Forgets all shuffle output, as after the loss of an executor, at intervals that grow until any stage fits."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_repeatedly() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    losses = threading.Thread(target=lose_repeatedly)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()
+
+
 @pytest.fixture(scope="session")
 def cluster_like_spark(spark) -> SparkSession:
     session = spark.newSession()
