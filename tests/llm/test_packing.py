@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +49,7 @@ def test_the_plan_does_not_grow_with_the_counts():
     assert len(plan) < 200
 
 
+@pytest.mark.usefixtures("as_on_a_cluster", "losing_shuffle_output")
 def test_the_sample_corpus_needs_no_spare_sequence(spark, sample_dir, sample_texts, plain_ids):
     expected = []
     for doc_id, text in sample_texts.items():

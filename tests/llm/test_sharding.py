@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import with_clashing_columns
 from tollbook.llm.queries import document_shards
 from tollbook.llm.sharding import assign_shards
@@ -26,6 +28,7 @@ def loads(rows, shards):
     return [sum(row.size or 1 for row in rows if row.shard == number) for number in range(shards)]
 
 
+@pytest.mark.usefixtures("losing_shuffle_output")
 def test_equal_texts_share_a_shard_and_bytes_are_even(spark, sample_dir, sample_texts):
     sharded = document_shards(spark, sample_dir)
     rows, homes = sharded.collect(), defaultdict(set)

@@ -40,6 +40,7 @@ def test_a_tokenizer_that_keeps_spaces_sees_whole_texts(spark):
     assert load_encoder(spark, tokenizer, end_id=7)(pa.array([text, ""])).ids.tolist() == [*expected, 7, 7]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster", "losing_shuffle_output")
 def test_positions_and_checksums_of_the_sample_corpus(spark, sample_dir, sample_texts, plain_ids):
     expected, start = [], 0
     for doc_id, text in sorted(sample_texts.items()):
