@@ -83,6 +83,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Ties go to the lowest ``item_id``; a clean row has nulls there. Rows are judged by their text alone, so null and
     repeated ids make no difference, and a repeated benchmark row counts once.
+    Other columns stay, unless they have the name of an added one. No rows give no rows, and no items no match.
     """
     best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), F.struct(-F.col("coverage"), "item_id"))
     by_text = find_items(docs, benchmark, matching).groupBy("text_key")

@@ -33,6 +33,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Rows with equal texts are linked, repeated rows and texts without words included. A null text is linked to nothing.
     A null ``doc_id`` names a class only if the class has no other.
+    Whole texts count. Other columns stay, unless they have the name of an added one. No rows give no rows.
     """
     facts = _class_facts(docs, similarity).select("text_key", "class_id", "n_links")
     alone = {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}

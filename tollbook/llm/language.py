@@ -68,6 +68,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     language is compression without a dictionary. A text is ``rejected`` if that is below ``min_margin``, but still
     names its best language; a tie goes to the earlier dictionary. Case, digits and punctuation are ignored. A text that
     is null or has no letter is ``und`` with score 0 and rejected, as is every text when there is no dictionary.
+    Repeated rows each get their answer. Other columns stay unless an added one has their name; no rows give none.
     """
     lang, margin = _best_language(docs, dictionaries)
     rejected = (lang == UNDETERMINED) | (margin < min_margin)

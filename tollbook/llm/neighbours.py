@@ -7,6 +7,7 @@ pivots, orders the segment by footrule distance, and reranks from the top with t
 
 Tables have a ``vec_id`` and an ``embedding``. Rows take no part if their id is null, or if their vector is null, zero,
 of another length than the pivots, or holds a null or non-finite component. Of rows that share an id, the best counts.
+Other columns are ignored, and an empty table has no neighbours.
 """
 
 from collections.abc import Iterator

@@ -29,6 +29,7 @@ def cut_pieces(docs: DataFrame, encode: Encoder, capacity: int) -> DataFrame:
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and ``ids`` as little-endian 32-bit
     integers. A null text is empty, and so has only the end id. Each row is a document, whatever its ``doc_id``.
+    Other columns are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable_text())
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -40,6 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets a place of its own, repeated rows too. Pieces of equal length are dealt out by ``doc_id`` and
     ``piece``. A row whose length is null, or not between 1 and ``capacity``, gets nulls.
+    Other columns stay, unless they have the name of an added one. No rows give no rows.
     """
     stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
     # Only these few columns are ranked, so whatever else a piece carries is shuffled once at most.

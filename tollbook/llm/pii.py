@@ -67,6 +67,7 @@ def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
 
     Strict spans have probability 1 and may overlap. The others lie in no strict span and overlap no likelier one; of
     two equally likely, the longer and then the earlier wins. A null or empty text has no spans.
+    Ids play no part, so repeated rows each get theirs. Other columns stay, bar an earlier ``pii``; no rows give none.
     """
     return docs.withColumn("pii", map_texts(docs.sparkSession, partial(_find_in_texts, detector), _FINDINGS))
 

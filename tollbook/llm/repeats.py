@@ -26,6 +26,7 @@ def remove_repeats(docs: DataFrame, index: SuffixIndex, crowd: int = 20_000) ->
     ``min_bytes`` that also starts anywhere else, in the same text or another. ``kept`` is binary, since a cut may fall
     inside a character. A null text is empty. Each row is a document, so repeated rows remove one another; ids play no
     part. A head with more than ``crowd`` suffixes is spread over many tasks, with the same result.
+    Other columns stay, unless they have the name of an added one. No rows give no rows.
     """
     cuts = attach_by_text(docs, materialize(_maximal_runs(_repeated_spans(docs, index, crowd))))
     text, removed = F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.coalesce("removed", F.array())

@@ -32,6 +32,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
     are ignored. Apart from even exchanges, no move takes a shard beyond ``1 + slack`` times the mean size, so a group
     that is larger than that is split. Rows that share a linked id move together. A null size counts as 1. Ties are
     broken by hashes of the ids. ``docs`` is read several times, so it should be a stored table without the texts.
+    Other columns stay, unless they have the name of an added one. No rows give no rows.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(1)).alias("size")
     rows = docs.select("doc_id", size, F.struct("*").alias("row"))

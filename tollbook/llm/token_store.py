@@ -59,7 +59,7 @@ def write_tokens(docs: DataFrame, encode: Encoder, folder: str, layout: Layout =
     """Encode every row's whole text and store the ids below ``folder``, which must not hold a store yet.
 
     A null text is empty, and so has only the end id. Each row is a document, even a repeated one. Null ids come first,
-    and rows that share an id follow the hash of their text. Other columns are not stored.
+    and rows that share an id follow the hash of their text. Other columns are not stored; no rows give an empty store.
     """
     spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), readable_text())

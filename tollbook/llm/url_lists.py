@@ -44,7 +44,8 @@ def evaluate_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Among the entries active at that time, the longest host decides, and then the longest path; so an allow entry makes
     an exception to a wider block. A row that no entry covers, or that has no readable host or no time, is not blocked
-    and has nulls there. Repeated rows all stay.
+    and has nulls there. Repeated rows all stay. So do other columns, unless they have the name of an added one.
+    No rows give no rows, and an empty log blocks nothing.
     """
     key = ["url", "fetched_at"]
     verdicts = materialize(_verdicts(captures.select(key).dropna(), materialize(validity_intervals(changes))))
