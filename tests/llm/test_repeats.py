@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
@@ -12,6 +13,7 @@ from tollbook.llm.queries import repeated_passages
 from tollbook.llm.repeats import remove_repeats
 from tollbook.llm.suffix_arrays import sample_suffixes
 from tollbook.llm.suffix_index import SuffixIndex
+from tollbook.session import shuffle_partitions
 
 
 def brute_force(texts, window):
@@ -71,6 +73,8 @@ def test_levels_merge_geometrically_and_a_reopened_index_carries_on(spark, tmp_p
         index.add(documents(spark, rows[start : start + 30]))
         sizes.append([len(level) for level in index.levels])
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
+    buckets = [pq.read_table(file)["head"].to_pylist() for file in tmp_path.glob("loads/*/level-0-4/*.parquet")]
+    assert len(buckets) == shuffle_partitions(spark) and all(heads == sorted(set(heads)) for heads in buckets)
     assert_exact(documents(spark, rows), index)
     with pytest.raises(ValueError, match="min_bytes 24"):
         SuffixIndex(spark, str(tmp_path))

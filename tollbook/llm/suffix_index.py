@@ -174,7 +174,9 @@ def _merge_equal_levels(levels: _Levels, number: int) -> None:
     grown = _levels(number + 1)[-1]
     if len(grown) > 1:
         parts = [levels.read(level) for level in [*_levels(number), range(number, number + 1)] if level.start in grown]
-        levels.write(grown, stack(parts).groupBy("head").agg(F.min("place").alias("place"), F.lit(False).alias("tied")))
+        # Spark 4.1 lines up the buckets of a union only if its parts are rows, and bare scans are columns.
+        by_head = stack([part.select("head", "place.*") for part in parts]).groupBy("head")
+        levels.write(grown, by_head.agg(F.min(F.struct(*_PLACE_COLUMNS)).alias("place"), F.lit(False).alias("tied")))
 
 
 def _with_tied_suffixes(met: DataFrame, samples: DataFrame) -> DataFrame:
