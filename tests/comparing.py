@@ -15,6 +15,8 @@ STATED_AS = {
     "database_publish": "published_report",
     "gold_views": "report_rows",
     "incremental_refresh": "weekly_report",
+    "merge_delivered_files": "merged_report_changes",
+    "warehouse_dump_restore": "core_rows",
     "stream_usage_files": "read_usage_files",
     "stream_usage_ingest": "ingested_rows_per_file",
     "stream_weekly_totals": "weekly_usage_totals",

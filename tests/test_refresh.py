@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, stated_result
 from tollbook.operators.integrity import IntegrityError
-from tollbook.plans import incremental, loads, views
+from tollbook.plans import history, incremental, loads, views
 from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.refresh import RefreshStopped, refresh_tables
 from tollbook.rules import Rules
@@ -42,7 +42,7 @@ def test_views_that_were_queried_before_see_appended_usage(spark, warehouse, awk
     warehouse.reload(views.USAGE_TYPES, awkward.feeds.read("usage_types"))
     views.define_views(warehouse)
     assert spark.table(warehouse.sql_name(views.FACT_VIEW)).isEmpty()
-    warehouse.append(views.USAGE_RECORDS, awkward.raw_usage)
+    warehouse.append(history.USAGE, awkward.raw_usage)
     assert_same_rows(spark.table(warehouse.sql_name(views.FACT_VIEW)), stated_result(awkward_dir, "qualifying_weeks"))
 
 

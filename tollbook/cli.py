@@ -10,15 +10,15 @@ from dataclasses import replace
 from decimal import Decimal
 
 from tollbook.catalog import ready_made_queries
-from tollbook.plans import loads, views
+from tollbook.plans import erasure, history, loads, merging, transfer, views
 from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.layers import Layers
-from tollbook.plans.refresh import DeliveryFolders, refresh_from_files
+from tollbook.plans.refresh import DeliveryFolders, publish_report, refresh_from_files
 from tollbook.rules import DEFAULT_FILE_PREFIXES, DEFAULT_PRIORITIES, DEFAULT_THRESHOLD, Rules
-from tollbook.schemas import DIMENSION, FACT
+from tollbook.schemas import DIMENSION, FACT, PHONE
 from tollbook.session import OUTPUT_FOLDER_SETTING, build_session
 from tollbook.sources.database import Database, publish_star
-from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_HEADERS, USAGE_FILES, subscriber_files
+from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_HEADERS, USAGE_FILES, FileKind, subscriber_files
 from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.launch import JOBS
 
@@ -54,10 +54,33 @@ def _merge(options: argparse.Namespace) -> None:
         job.publish_report(options.exports, options.upper_case_headers)
 
 
+def _update(options: argparse.Namespace) -> None:
+    warehouse, (subscriber_kind, usage_kind, _) = _warehouse(options), _file_kinds(options)
+    merging.merge_files(warehouse, options.subscribers, options.usage, subscriber_kind, usage_kind)
+    publish_report(warehouse, options.exports, options.upper_case_headers)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    account = erasure.erase_phones(warehouse, warehouse.spark.read.text(options.phones).toDF(PHONE))
+    account.show(account.count(), truncate=False)
+
+
+def _dump(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    if not warehouse.exists(DIMENSION):
+        raise SystemExit(f"No refresh has filled {options.warehouse}, so there is nothing to dump")
+    transfer.dump_warehouse(warehouse, options.dumps)
+
+
+def _restore(options: argparse.Namespace) -> None:
+    transfer.restore_warehouse(_warehouse(options), options.dumps)
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session().newSession(), options.warehouse, options.database)
     loads.create_tables(warehouse)
-    if warehouse.has_rows(views.USAGE_RECORDS):
+    if warehouse.exists(history.USAGE):
         views.define_views(warehouse, _rules(options))
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
     rows = warehouse.spark.sql(options.statement)
@@ -112,18 +135,22 @@ def _rules(options: argparse.Namespace) -> Rules:
 
 
 def _folders(options: argparse.Namespace) -> DeliveryFolders:
-    prefixes = {**DEFAULT_FILE_PREFIXES, **dict(options.prefix)}
-    if unknown := dict(options.priority).keys() - prefixes.keys():
+    folders = DeliveryFolders(options.subscribers, options.usage, options.lookup, *_file_kinds(options))
+    if unknown := dict(options.priority).keys() - folders.subscriber_kind.prefixes.keys():
         raise SystemExit(f"No --prefix names the source system {min(unknown)}")
+    return folders
+
+
+def _file_kinds(options: argparse.Namespace) -> list[FileKind]:
+    prefixes = {**DEFAULT_FILE_PREFIXES, **dict(options.prefix)}
     headers = {
         column: [*names, *(name for wanted, name in options.header if wanted == column)]
         for column, names in SUBSCRIBER_HEADERS.items()
     }
-    kinds = [
+    return [
         replace(kind, delimiters=(*kind.delimiters, *options.delimiter))
         for kind in (subscriber_files(prefixes, headers), USAGE_FILES, LOOKUP_FILES)
     ]
-    return DeliveryFolders(options.subscribers, options.usage, options.lookup, *kinds)
 
 
 def _source_setting(text: str) -> tuple[str, str]:
@@ -179,10 +206,9 @@ def _load_options() -> argparse.ArgumentParser:
 
 
 def _delivery_options(required: bool) -> argparse.ArgumentParser:
-    options, repeatable = _load_options(), {"action": "append", "default": []}
+    options, repeatable = argparse.ArgumentParser(add_help=False), {"action": "append", "default": []}
     options.add_argument("--subscribers", required=required, help="folder of subscriber files")
     options.add_argument("--usage", required=required, help="folder of usage files")
-    options.add_argument("--lookup", required=required, help="folder of the usage type file")
     options.add_argument("--exports", required=required, help="folder in which each report gets its own folder")
     options.add_argument("--upper-case-headers", action="store_true", help="write the report's headers in capitals")
     options.add_argument(
@@ -197,12 +223,32 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tollbook", description="Subscriber and usage analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", parents=[_delivery_options(True)], help="rebuild everything from files")
+    refresh = commands.add_parser(
+        "refresh", parents=[_load_options(), _delivery_options(True)], help="rebuild everything from files"
+    )
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--keep-usage", action="store_true", help="store the usage too, for the SQL views")
+    refresh.add_argument("--lookup", required=True, help="folder of the usage type file")
+    refresh.add_argument("--keep-usage", action="store_true", help="store the usage too, for SQL views and 'update'")
 
-    merge = commands.add_parser("merge", parents=[_delivery_options(False)], help="take in one new delivery")
+    update = commands.add_parser(
+        "update", parents=[_warehouse_options(), _delivery_options(True)], help="merge new files into a refresh"
+    )
+    update.set_defaults(command=_update)
+
+    erase = commands.add_parser("erase", parents=[_warehouse_options()], help="erase subscribers for good")
+    erase.set_defaults(command=_erase)
+    erase.add_argument("--phones", required=True, help="text file with one phone on each line")
+
+    for name, command, purpose in (("dump", _dump, "write the core tables to"), ("restore", _restore, "load")):
+        move = commands.add_parser(name, parents=[_warehouse_options()], help=f"{purpose} comma-separated dumps")
+        move.set_defaults(command=command)
+        move.add_argument("--dumps", required=True, help="folder in which each table has its own folder")
+
+    merge = commands.add_parser(
+        "merge", parents=[_load_options(), _delivery_options(False)], help="take in one numbered delivery"
+    )
     merge.set_defaults(command=_merge)
+    merge.add_argument("--lookup", help="folder of the usage type file")
     merge.add_argument("--data", help="folder of this delivery's Parquet feeds, in place of delimited files")
     merge.add_argument("--delivery", type=int, required=True, help="its number from 0; the latest may be run again")
 

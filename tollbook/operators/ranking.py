@@ -19,11 +19,13 @@ _TICK = "_tick"
 _ROW_IN_PARTITION = 2**33 - 1
 
 
+def place_in_partition() -> Column:
+    """How many rows of its partition come before a row."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+
+
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    counters = {
-        _SLICE: F.spark_partition_id(),
-        _TICK: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
-    }
+    counters = {_SLICE: F.spark_partition_id(), _TICK: place_in_partition()}
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return freeze_order(in_order.withColumns(counters))
 

@@ -1,11 +1,10 @@
 """The weekly refresh for a history too large to rebuild: each delivery's records are read only once."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.campaign.report import export_report, ordered_report
+from tollbook.plans.history import STORED_RULES, rule_columns, rules_in
 from tollbook.plans.incremental import FACT_BY_WEEK, MergedDimension, WeeklyFact
 from tollbook.plans.refresh import DeliveryFolders, load_delivery
 from tollbook.rules import DEFAULT_RULES, Rules
@@ -13,7 +12,7 @@ from tollbook.sources.batches import BatchTable
 from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.cleaning import clean_records
 
-_LOG_ENTRY = "is_complete BOOLEAN, threshold STRING, priorities MAP<STRING, INT>, decimal_comma BOOLEAN"
+_LOG_ENTRY = f"is_complete BOOLEAN, {STORED_RULES}"
 # Each delivery's files number their records from 1. This much is added per delivery to keep the order of arrival.
 _IDS_PER_DELIVERY = 10**13
 
@@ -65,15 +64,9 @@ class IncrementalRefresh:
         previous = self._log.read_batches(delivery_no - 1).where("is_complete").first()
         if previous is None:
             raise ValueError(f"Delivery {delivery_no} is out of turn: the one before it is not complete")
-        if Rules(Decimal(previous.threshold), previous.priorities, previous.decimal_comma) != self._rules:
+        if rules_in(previous) != self._rules:
             raise ValueError("Earlier deliveries were merged under other rules; start a new warehouse for these")
 
     def _write_log(self, delivery_no: int, is_complete: bool) -> None:
-        priorities = self._rules.priorities
-        entry = {
-            "is_complete": F.lit(is_complete),
-            "threshold": F.lit(str(self._rules.threshold)),
-            "priorities": F.map_from_arrays(F.lit(list(priorities)), F.lit(list(priorities.values()))),
-            "decimal_comma": F.lit(self._rules.decimal_comma),
-        }
+        entry = {"is_complete": F.lit(is_complete), **rule_columns(self._rules)}
         self._log.write(self._warehouse.spark.range(1, numPartitions=1).withColumns(entry), delivery_no)

@@ -30,7 +30,7 @@ DELIVERED_RECORDS = Table(
 FACT_BY_WEEK = Table("fact_by_week", QUALIFYING_WEEK, partition_by=("reporting_date",))
 STALE_WEEKS = Table("stale_weeks", "increment_id BIGINT, week_end_date DATE")
 
-_FACT_MEASURES = ("total_revenue", "total_call_count", "total_sms_count")
+FACT_MEASURES = ("total_revenue", "total_call_count", "total_sms_count")
 
 
 def append_delivery(warehouse: Warehouse, records: DataFrame, load_no: int) -> None:
@@ -162,7 +162,7 @@ class WeeklyFact:
         """Work out the fact rows of some phones and weeks, or of whole weeks, again from the stored totals."""
         weeks = DateRanges.covering(keys, WEEK)
         parts = self._increments.read().where(weeks.contain(WEEK)).join(keys, keys.columns, "semi")
-        totals = parts.groupBy(PHONE, WEEK).agg(*[F.sum(name).alias(name) for name in _FACT_MEASURES])
+        totals = parts.groupBy(PHONE, WEEK).agg(*[F.sum(name).alias(name) for name in FACT_MEASURES])
         restated = qualifying_weeks(totals, self._dimension, self._rules.threshold).withColumn("state", F.lit("new"))
         outdated = keys.withColumnsRenamed({PHONE: FACT_PHONE, WEEK: "reporting_date"})
         stored = self.read().where(weeks.contain("reporting_date"))
@@ -175,8 +175,8 @@ class WeeklyFact:
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every week of either fact with its ``merge_action``, its ``old_revenue`` and its new measures."""
     key = [FACT_PHONE, "reporting_date"]
-    old = before.select(*key, F.struct(*_FACT_MEASURES).alias("old"))
-    new = after.select(*key, F.struct(*_FACT_MEASURES).alias("new"))
+    old = before.select(*key, F.struct(*FACT_MEASURES).alias("old"))
+    new = after.select(*key, F.struct(*FACT_MEASURES).alias("new"))
     return old.join(new, key, "full").selectExpr(
         *key,
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "

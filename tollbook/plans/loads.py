@@ -23,6 +23,7 @@ from tollbook.quality import metrics
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AUDIT, CORE_TABLES, DIMENSION, FACT, FACT_PHONE, PHONE, STAGING, TYPE_ID, Table
 from tollbook.session import materialize, run_together
+from tollbook.sources.suppression import without_erased
 from tollbook.sources.warehouse import Warehouse
 from tollbook.subscribers.cleaning import clean_records, combine_sources
 from tollbook.subscribers.mastering import audit_records
@@ -44,12 +45,13 @@ OVERSIZED_WEEKS = _findings_table("oversized_weeks", WEEKLY_TOTAL)
 
 @dataclass(frozen=True)
 class Load:
-    """The checked rows for one table, and the findings to store beside them."""
+    """The checked rows for one table, the findings to store beside them, and any rows they were ``chosen_from``."""
 
     table: Table
     rows: DataFrame
     findings: Mapping[Table, DataFrame]
     replaces_schema: bool = False
+    chosen_from: DataFrame | None = None
 
     def store(self, warehouse: Warehouse) -> DataFrame:
         """Replace the table's rows and this stage's findings, and return the stored rows."""
@@ -69,16 +71,22 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def stage_feeds(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Reload each source system's staging table, unchanged, and return the stored records combined."""
-    run_together(warehouse.spark, *[partial(warehouse.reload, STAGING[name], feeds[name]) for name in STAGING])
+    """Reload each source system's staging table, unchanged but for erased phones, and return the records combined."""
+    allowed = {table: without_erased(warehouse, feeds[name]) for name, table in STAGING.items()}
+    run_together(warehouse.spark, *[partial(warehouse.reload, *load) for load in allowed.items()])
     return combine_sources({name: warehouse.read(table) for name, table in STAGING.items()})
 
 
 def prepare_audit(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
     """Clean and number the staged records, and flag one master per phone."""
     audit = materialize(audit_records(clean_records(staged, rules.priorities)).select(AUDIT.columns))
+    return audit_load(audit, rules)
+
+
+def audit_load(audit: DataFrame, rules: Rules = DEFAULT_RULES) -> Load:
+    """Numbered and flagged records, with their counts per source and their wide values."""
     findings = {
-        METRICS: metrics.subscriber_counts(audit),
+        METRICS: metrics.subscriber_counts(audit, rules.priorities),
         WIDE_VALUES: width_violations(audit, "unique_id", AUDIT.widths),
     }
     return Load(AUDIT, audit, findings)
@@ -109,7 +117,7 @@ def prepare_fact(usage: DataFrame, lookup: DataFrame, dimension: DataFrame, rule
         BAD_LOOKUP_IDS: primary_key_violations(lookup, TYPE_ID),
         OVERSIZED_WEEKS: assessed.where(F.col("outcome") == "too_large"),
     }
-    return Load(FACT, fact, findings)
+    return Load(FACT, fact, findings, chosen_from=assessed)
 
 
 def require_known_phones(fact: DataFrame, dimension: DataFrame) -> None:

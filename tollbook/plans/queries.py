@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.plans import incremental, loads, refresh, views
+from tollbook.plans import history, incremental, loads, merging, refresh, transfer, views
 from tollbook.plans.deliveries import IncrementalRefresh
 from tollbook.plans.layers import Layers
 from tollbook.quality.reconciliation import rows_per_subscriber
@@ -116,11 +116,11 @@ def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: warehouse.reload(AUDIT, layers.audit),
-        lambda: warehouse.reload(views.USAGE_TYPES, layers.feeds.read("usage_types")),
-        lambda: warehouse.reload(views.USAGE_RECORDS, earlier),
+        lambda: warehouse.reload(history.USAGE_TYPES, layers.feeds.read("usage_types")),
+        lambda: warehouse.reload(history.USAGE, earlier),
     )
     views.define_views(warehouse)
-    warehouse.append(views.USAGE_RECORDS, later)
+    warehouse.append(history.USAGE, later)
     return spark.sql(f"SELECT * FROM {warehouse.sql_name(views.REPORT_VIEW)}")
 
 
@@ -179,6 +179,30 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.publish_report(output_folder(spark, "exports"))
 
 
+def merge_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the next delivery's files into a refreshed warehouse, and show what that changes in the report view."""
+    warehouse, feeds = Warehouse.fresh(spark), Feeds(spark, data_dir)
+    _, *folders = run_together(
+        spark,
+        lambda: refresh.refresh_from_feeds(warehouse, feeds, keep_usage=True),
+        *[partial(restore_files, feeds.read(kind.name)) for kind in (SUBSCRIBER_FILES, USAGE_FILES)],
+    )
+    report_view = warehouse.sql_name(views.REPORT_VIEW)
+    before = materialize(spark.table(report_view))
+    merging.merge_files(warehouse, *folders)
+    refresh.publish_report(warehouse, output_folder(spark, "exports"), upper_case_headers=True)
+    return merging.report_changes(before, spark.table(report_view))
+
+
+def warehouse_dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a filled warehouse to an empty one by comma-separated dumps, and list every row that arrived."""
+    origin, target, dumps = Warehouse.fresh(spark), Warehouse.fresh(spark), output_folder(spark, "dumps")
+    refresh.refresh_from_feeds(origin, Feeds(spark, data_dir))
+    transfer.dump_warehouse(origin, dumps)
+    transfer.restore_warehouse(target, dumps)
+    return transfer.core_rows(target)
+
+
 def _store_audit(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     return loads.prepare_audit(loads.stage_feeds(warehouse, feeds.subscribers())).store(warehouse)
 

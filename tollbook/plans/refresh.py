@@ -1,27 +1,31 @@
 """The weekly refresh: every layer rebuilt from its inputs.
 
 A refresh reads nothing that an earlier one wrote and replaces each table whole. After a failure at any
-point, running it again is therefore all the recovery it needs.
+point, running it again is therefore all the recovery it needs. Phones that the warehouse has erased stay out.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from tollbook.campaign.report import export_report, ordered_report
-from tollbook.plans import loads, views
+from tollbook.plans import history, loads, views
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import DIMENSION, FACT, Table
 from tollbook.session import materialize, run_together
 from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_FILES, USAGE_FILES, FileKind, typed_lookup
+from tollbook.sources.feeds import Feeds
+from tollbook.sources.registry import FileSource, files_of
 from tollbook.sources.staging import load_files, stage_subscriber_files
+from tollbook.sources.suppression import without_erased
 from tollbook.sources.warehouse import Warehouse
+from tollbook.usage.cleaning import clean_types
 
 log = logging.getLogger(__name__)
 
@@ -62,12 +66,17 @@ def refresh_tables(
     lookup: DataFrame,
     rules: Rules = DEFAULT_RULES,
     stop_before: Callable[[Table], bool] | None = None,
+    keep_usage: bool = False,
 ) -> None:
     """Rebuild the audit, dimension and fact tables, checking all three before replacing any.
 
     ``stop_before`` is asked about each table in turn, so that a scheduler can end a run without leaving a
     table half written. A stopped run fails with :class:`RefreshStopped`.
+
+    With ``keep_usage``, the usage and its lookup are stored too and the SQL views defined over them, and further files
+    can be merged in. Later refreshes then keep all that current.
     """
+    staged, usage = without_erased(warehouse, staged), without_erased(warehouse, usage)
     audit = loads.prepare_audit(staged, rules)
     masters = loads.flagged_masters(audit.rows)
     dimension, fact = run_together(
@@ -82,6 +91,17 @@ def refresh_tables(
     log.info("Stored the tables %s", [load.table.name for load in allowed])
     if len(allowed) < len(prepared):
         raise RefreshStopped(f"The refresh stopped before it wrote the {prepared[len(allowed)].table.name} table")
+    if keep_usage or warehouse.exists(history.USAGE):
+        history.start_history(warehouse, usage, lookup, fact.chosen_from, rules)
+        views.define_views(warehouse, rules)
+
+
+def refresh_from_feeds(
+    warehouse: Warehouse, feeds: Feeds, rules: Rules = DEFAULT_RULES, keep_usage: bool = False
+) -> None:
+    """Stage the subscriber feeds, and rebuild the other tables from them and the usage feed."""
+    staged, lookup = loads.stage_feeds(warehouse, feeds.subscribers()), clean_types(feeds.read("usage_types"))
+    refresh_tables(warehouse, staged, feeds.read("usage_records"), lookup, rules, keep_usage=keep_usage)
 
 
 def publish_report(warehouse: Warehouse, export_folder: str, upper_case_headers: bool = False) -> DataFrame:
@@ -101,13 +121,26 @@ def refresh_from_files(
 ) -> DataFrame:
     """Run every layer from the delivered files to the exported report, and return the report.
 
-    Rejected files and lines go to quarantine and don't stop the run. Any failed stage does. With ``keep_usage``, the
-    usage and its lookup are stored too and the SQL views defined over them; later refreshes then keep them current.
+    Rejected files and lines go to quarantine and don't stop the run. Any failed stage does.
     """
     staged, usage, lookup = load_delivery(warehouse, folders)
-    refresh_tables(warehouse, staged, usage, lookup, rules)
-    if keep_usage or warehouse.has_rows(views.USAGE_RECORDS):
-        warehouse.reload(views.USAGE_RECORDS, usage)
-        warehouse.reload(views.USAGE_TYPES, lookup)
-        views.define_views(warehouse, rules)
+    refresh_tables(warehouse, staged, usage, lookup, rules, keep_usage=keep_usage)
     return publish_report(warehouse, export_folder, upper_case_headers)
+
+
+def refresh_from_sources(
+    warehouse: Warehouse,
+    sources: Sequence[FileSource],
+    folders: DeliveryFolders,
+    export_folder: str,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """:func:`refresh_from_files` for a list of source systems, each with its own files, headers and priority.
+
+    Subscriber and lookup files may have any delimiter that usage files may have; each file's header tells which.
+    """
+    delimiters = folders.usage_kind.delimiters
+    lookup_kind = replace(folders.lookup_kind, delimiters=delimiters)
+    folders = replace(folders, subscriber_kind=files_of(sources, delimiters), lookup_kind=lookup_kind)
+    priorities = {source.name: source.priority for source in sources}
+    return refresh_from_files(warehouse, folders, export_folder, replace(rules, priorities=priorities))

@@ -8,14 +8,12 @@ from tollbook.functions.numbers import parse_amount_sql, parse_whole_number_sql
 from tollbook.functions.phones import normalize_phone_sql
 from tollbook.functions.text import mentions_sql
 from tollbook.operators.joins import LOOKUP_COPIES, fits_broadcast
+from tollbook.plans.history import MERGED_USAGE, USAGE, USAGE_TYPES
 from tollbook.rules import DEFAULT_RULES, Rules
-from tollbook.schemas import AUDIT, DIMENSION, FACT_REVENUE, FEEDS, REVENUE, TYPE_ID, Table
+from tollbook.schemas import AUDIT, DIMENSION, FACT_REVENUE, REVENUE, TYPE_ID, USAGE_FIELDS
 from tollbook.sources.warehouse import Warehouse
 from tollbook.usage.cleaning import LABEL_WORDS
 
-USAGE_RECORDS = Table("usage_records", FEEDS["usage_records"])
-USAGE_TYPES = Table("usage_types", FEEDS["usage_types"])
-
 DIMENSION_VIEW = "current_dimension"
 FACT_VIEW = "current_fact"
 REPORT_VIEW = "current_report"
@@ -26,7 +24,7 @@ def define_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
 
     How events are joined to their types follows the lookup's size now, so define the views again if it grows much.
     """
-    for table in (AUDIT, USAGE_RECORDS, USAGE_TYPES):
+    for table in (AUDIT, USAGE, MERGED_USAGE, USAGE_TYPES):
         warehouse.create(table)
     queries = {
         DIMENSION_VIEW: _dimension_query(warehouse),
@@ -44,6 +42,7 @@ def _dimension_query(warehouse: Warehouse) -> str:
 def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
     # A lookup too large to broadcast is copied under several salts, so that the few common types are spread out.
     hint, salts = ("BROADCAST", 1) if fits_broadcast(warehouse.read(USAGE_TYPES)) else ("MERGE", LOOKUP_COPIES)
+    scans = [f"SELECT {', '.join(USAGE_FIELDS)} FROM {warehouse.sql_name(part.name)}" for part in (USAGE, MERGED_USAGE)]
     return f"""
         WITH events AS (
             SELECT {normalize_phone_sql("msisdn")} AS cell_phone_number,
@@ -51,7 +50,7 @@ def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
                    {parse_whole_number_sql(TYPE_ID)} AS type_id,
                    coalesce({parse_amount_sql(REVENUE, rules.decimal_comma)}, 0) AS revenue,
                    pmod(hash(msisdn, usage_event_date_time), {salts}) AS salt
-            FROM {warehouse.sql_name(USAGE_RECORDS.name)}
+            FROM ({" UNION ALL ".join(scans)})
         ),
         labels AS (
             SELECT {parse_whole_number_sql(TYPE_ID)} AS type_id,

@@ -1,17 +1,19 @@
 """How many rows enter, pass and drop out of each stage, as rows of ``metric`` and ``row_count``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tollbook.rules import SOURCE_SYSTEMS
+from tollbook.rules import DEFAULT_PRIORITIES
 
 
-def subscriber_counts(records: DataFrame) -> DataFrame:
-    """The records of each source system and their total, which is the size of the audit table."""
-    per_source = {
-        f"rows_{source.name.lower()}": f"count_if(source_system_name = '{source.name}')"
-        for source in SOURCE_SYSTEMS
-    }
-    return _counts(records, **per_source, audit_rows="count(*)")
+def subscriber_counts(records: DataFrame, expected: Iterable[str] = tuple(DEFAULT_PRIORITIES)) -> DataFrame:
+    """The records of each source system, 0 for an ``expected`` one that sent none, and their total."""
+    always = F.explode(F.lit([*(f"rows_{source.lower()}" for source in expected), "audit_rows"]))
+    zeros = records.sparkSession.range(1, numPartitions=1).select(always.alias("metric"), F.lit(0).alias("row_count"))
+    ones = records.selectExpr("explode(array('rows_' || lower(source_system_name), 'audit_rows'))", "1")
+    return zeros.union(ones).groupBy("metric").agg(F.sum("row_count").alias("row_count"))
 
 
 def dimension_counts(dimension: DataFrame) -> DataFrame:

@@ -25,3 +25,15 @@ def rows_per_subscriber(audit: DataFrame, dimension: DataFrame, fact: DataFrame)
     )
     subscribers = dimension.select(PHONE, "source_system_name")
     return subscribers.join(records, PHONE, "left").join(weeks, PHONE, "left").fillna(0)
+
+
+def subscriber_totals(audit: DataFrame, dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each master record with its phone's number of records, and the count and sums of its fact rows, 0 if none."""
+    records = audit.groupBy(PHONE).agg(F.count("*").alias("record_count"))
+    weeks = fact.groupBy(F.col(FACT_PHONE).alias(PHONE)).agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("total_revenue").cast(FACT_REVENUE_SUM).alias("total_revenue"),
+        F.sum("total_call_count").alias("total_call_count"),
+        F.sum("total_sms_count").alias("total_sms_count"),
+    )
+    return dimension.join(records, PHONE, "left").join(weeks, PHONE, "left").fillna(0)

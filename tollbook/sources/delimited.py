@@ -26,6 +26,7 @@ from tollbook.rules import DEFAULT_FILE_PREFIXES
 from tollbook.schemas import PHONE, TYPE_ID, USAGE_FIELDS, Table
 from tollbook.session import materialize, run_together
 from tollbook.sources.lines import describe_blocks, hidden_files, join_blocks, scan_text
+from tollbook.sources.suppression import without_erased_lines
 from tollbook.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,7 @@ class FileKind:
 
     ``prefixes`` says how the names of each source system's files start. A file belongs to the system with the longest
     prefix of its own name, or else of its path within the delivery. If there are systems, a file of none is rejected.
+    A system listed in ``own_columns`` has those patterns in place of the common ones.
     """
 
     name: str
@@ -48,6 +50,7 @@ class FileKind:
     all_required: bool = False
     column_count: int | None = None
     prefixes: Mapping[str, str] = field(default_factory=dict)
+    own_columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
 
 # The header names under which the source systems deliver each subscriber column.
@@ -64,14 +67,18 @@ SUBSCRIBER_HEADERS = {
 MISSING_LABELS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 
+def header_patterns(headers: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """For each column, the pattern that matches exactly its cleaned header names."""
+    return {column: f"^({'|'.join(names)})$" for column, names in headers.items()}
+
+
 def subscriber_files(
     prefixes: Mapping[str, str] = DEFAULT_FILE_PREFIXES,
     headers: Mapping[str, Sequence[str]] = SUBSCRIBER_HEADERS,
     delimiters: tuple[str, ...] = (";",),
 ) -> FileKind:
     """The subscriber files of any source systems, given the cleaned header names that each column goes by."""
-    columns = {column: f"^({'|'.join(names)})$" for column, names in headers.items()}
-    return FileKind("subscriber_lines", columns, delimiters, prefixes=prefixes)
+    return FileKind("subscriber_lines", header_patterns(headers), delimiters, prefixes=prefixes)
 
 
 SUBSCRIBER_FILES = subscriber_files()
@@ -132,27 +139,27 @@ def file_layouts(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def _with_layout(first_lines: DataFrame, kind: FileKind) -> DataFrame:
-    layouts = _headers(first_lines, kind).withColumn("column_count", F.size("clean_names"))
-    positions: list[str] = []
-    for column, pattern in kind.columns.items():
-        layouts = layouts.withColumn(f"{column}_at", _leftmost_free_match(pattern, taken=positions))
-        positions.append(f"{column}_at")
-
-    required = kind.columns if kind.all_required else ()
-    missing = [F.when(F.col(f"{column}_at").isNull(), column.upper()) for column in required]
-    missing_keyword = F.coalesce(*missing, F.lit(None).cast("string"))
     owners = [
         F.when(F.col(name).startswith(kind.prefixes[source]), source)
         for name in ("base_name", "file_name")
         for source in sorted(kind.prefixes, key=lambda source: -len(kind.prefixes[source]))
     ]
     owner = F.coalesce(*owners, F.lit(None).cast("string"))
+    layouts = _headers(first_lines, kind).withColumns({"column_count": F.size("clean_names"), "owner": owner})
+    positions: list[str] = []
+    for column in kind.columns:
+        layouts = layouts.withColumn(f"{column}_at", _leftmost_free_match(_pattern_sql(kind, column), taken=positions))
+        positions.append(f"{column}_at")
+
+    required = kind.columns if kind.all_required else ()
+    missing = [F.when(F.col(f"{column}_at").isNull(), column.upper()) for column in required]
+    missing_keyword = F.coalesce(*missing, F.lit(None).cast("string"))
     fault = (
         F.when(missing_keyword.isNotNull(), "missing_column")
         .when(F.col("column_count") != F.lit(kind.column_count), "wrong_column_count")
-        .when(owner.isNull() & F.lit(bool(owners)), "no_source_system")
+        .when(F.col("owner").isNull() & F.lit(bool(owners)), "no_source_system")
     )
-    verdict = {"missing_keyword": missing_keyword, "owner": owner, "fault": fault, "accepted": fault.isNull()}
+    verdict = {"missing_keyword": missing_keyword, "fault": fault, "accepted": fault.isNull()}
     return layouts.withColumns(verdict).drop("first_line", "header", "fields", "raw_names", "clean_names")
 
 
@@ -162,8 +169,18 @@ def _for_lines(layouts: DataFrame, kind: FileKind, *keys: str) -> DataFrame:
     return layouts.select(*keys, "delimiter", "column_count", positions, "missing_keyword", "owner", "accepted")
 
 
-def _leftmost_free_match(pattern: str, taken: list[str]) -> Column:
-    conditions = [f"name RLIKE r'{pattern}'", *[f"offset + 1 IS DISTINCT FROM {other}" for other in taken]]
+def _pattern_sql(kind: FileKind, column: str) -> str:
+    """SQL for the pattern of a column in a file of ``owner``, which is null if that system doesn't deliver it."""
+    common = f"r'{kind.columns[column]}'"
+    cases = [
+        f"WHEN '{source}' THEN " + (f"r'{patterns[column]}'" if column in patterns else "NULL")
+        for source, patterns in kind.own_columns.items()
+    ]
+    return f"CASE owner {' '.join(cases)} ELSE {common} END" if cases else common
+
+
+def _leftmost_free_match(pattern_sql: str, taken: list[str]) -> Column:
+    conditions = [f"name RLIKE {pattern_sql}", *[f"offset + 1 IS DISTINCT FROM {other}" for other in taken]]
     matches = f"transform(clean_names, (name, offset) -> if({' AND '.join(conditions)}, offset + 1, NULL))"
     return F.expr(f"array_min({matches})")
 
@@ -238,9 +255,10 @@ class Delivery:
 
     def quarantine(self, warehouse: Warehouse) -> None:
         """Store the rejected files and lines in place of those of this kind's previous load."""
+        lines = without_erased_lines(warehouse, self.rejected_lines())
         run_together(
             warehouse.spark,
-            lambda: warehouse.reload_partition(QUARANTINED_LINES, self.rejected_lines(), self.kind.name),
+            lambda: warehouse.reload_partition(QUARANTINED_LINES, lines, self.kind.name),
             lambda: warehouse.reload_partition(QUARANTINED_FILES, self.rejected_files(), self.kind.name),
         )
 

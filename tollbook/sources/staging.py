@@ -11,10 +11,12 @@ from tollbook.operators.ranking import number_rows
 from tollbook.schemas import DIMENSION, SUBSCRIBER_FIELDS, Table
 from tollbook.session import run_together
 from tollbook.sources.delimited import SUBSCRIBER_FILES, Delivery, FileKind
+from tollbook.sources.suppression import without_erased
 from tollbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_TABLE_PREFIX = "file_staging_"
 _STAGED_LINE = "uniqueid BIGINT, file_name STRING, line_no BIGINT, " + ", ".join(
     f"{column} STRING" for column in SUBSCRIBER_FIELDS
 )
@@ -26,7 +28,12 @@ class UnusableDelivery(ValueError):
 
 def file_staging(source: str) -> Table:
     """The table that holds a source system's delivered lines."""
-    return Table(f"file_staging_{source.lower()}", _STAGED_LINE)
+    return Table(f"{_TABLE_PREFIX}{source.lower()}", _STAGED_LINE)
+
+
+def stored_file_staging(warehouse: Warehouse) -> list[Table]:
+    """Those tables of all the source systems that have ever delivered files to a warehouse."""
+    return [Table(name, _STAGED_LINE) for name in sorted(warehouse.folder_names()) if name.startswith(_TABLE_PREFIX)]
 
 
 def load_files(warehouse: Warehouse, folder: str, kind: FileKind) -> DataFrame:
@@ -42,13 +49,18 @@ def stage_subscriber_files(warehouse: Warehouse, folder: str, kind: FileKind = S
     ``uniqueid`` numbers a system's rows from 1 by file name and line, the order that later settles ties. Files of no
     system are quarantined. If there are only such files, tables that hold subscribers are left as they are.
     """
-    spark = warehouse.spark
-    delivery = Delivery.in_folder(spark, folder, kind)
-    numbered, *_ = run_together(
+    delivery = Delivery.in_folder(warehouse.spark, folder, kind)
+    _require_usable(warehouse, delivery)
+    return stage_delivery(warehouse, delivery)
+
+
+def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Like :func:`stage_subscriber_files`, for files that add to the subscribers and so may all be rejected."""
+    spark, rows = warehouse.spark, without_erased(warehouse, delivery.rows())
+    numbered, _ = run_together(
         spark,
-        lambda: number_rows(delivery.rows(), ["source_system_name", "file_name", "line_no"], "row_no"),
+        lambda: number_rows(rows, ["source_system_name", "file_name", "line_no"], "row_no"),
         lambda: delivery.quarantine(warehouse),
-        lambda: _require_usable(warehouse, delivery),
     )
     first_rows = dict(numbered.groupBy("source_system_name").min("row_no").collect())
 
@@ -58,7 +70,7 @@ def stage_subscriber_files(warehouse: Warehouse, folder: str, kind: FileKind = S
         warehouse.reload(file_staging(source), own.withColumn("uniqueid", uniqueid))
         return warehouse.read(file_staging(source)).select(F.lit(source).alias("source_system_name"), "*")
 
-    return stack(run_together(spark, *[partial(stage, source) for source in kind.prefixes]))
+    return stack(run_together(spark, *[partial(stage, source) for source in delivery.kind.prefixes]))
 
 
 def _require_usable(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -68,4 +80,5 @@ def _require_usable(warehouse: Warehouse, delivery: Delivery) -> None:
     log.warning("Ignoring subscriber files such as %s (%s)", ignored.file_name, ignored.reason)
     tables = [DIMENSION, *map(file_staging, delivery.kind.prefixes)]
     if delivery.layouts.where("accepted").isEmpty() and any(map(warehouse.has_rows, tables)):
+        delivery.quarantine(warehouse)
         raise UnusableDelivery(f"No subscriber file can be loaded; {ignored.file_name} has {ignored.reason}")

@@ -20,6 +20,7 @@ from tollbook.session import output_folder
 
 PartitionValue = str | int
 
+_ALTERNATE = ".alternate"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -76,9 +77,18 @@ class Warehouse:
         """The table's rows, with the columns in declared order."""
         return self.spark.table(self._ready(table)).select(table.columns)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table is there. Asking does not create it."""
+        return filesystem.exists(self.spark, self._location(table))
+
     def has_rows(self, table: Table) -> bool:
         """Whether the table is there and not empty. Asking does not create it."""
-        return filesystem.exists(self.spark, self._location(table)) and not self.read(table).isEmpty()
+        return self.exists(table) and not self.read(table).isEmpty()
+
+    def folder_names(self) -> set[str]:
+        """The names of the tables, and of anything else, in the warehouse's folder."""
+        paths = filesystem.matching(self.spark, f"{_as_pattern(self.folder)}/*")
+        return {path.rpartition("/")[2].removesuffix(_ALTERNATE) for path in paths}
 
     def define_view(self, name: str, query: str) -> None:
         """Make ``query`` available under a name beside the tables, in place of any earlier one."""
@@ -96,6 +106,12 @@ class Warehouse:
         """Replace all rows and the table's definition. If that fails, the old table stays."""
         self._swap(table, rows, redefine=True)
 
+    def empty_spare_copy(self, table: Table) -> None:
+        """Write no rows to the copy that is not in use, which otherwise holds the old ones until the next reload."""
+        spare = self._folder_of(table, self._version(table) + 1)
+        if filesystem.exists(self.spark, spare):
+            self.read(table).limit(0).write.parquet(spare, "overwrite")
+
     def reload_partition(self, table: Table, rows: DataFrame, value: PartitionValue) -> None:
         """Make ``rows`` the whole content of one partition, so that repeating a load doubles nothing.
 
@@ -158,12 +174,12 @@ class Warehouse:
         return size.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*columns)), "table_rows")
 
     def _version(self, table: Table) -> int:
-        copies = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._folder_of(table, version)) for version in (0, 1)]
+        copies = [_as_pattern(self._folder_of(table, version)) for version in (0, 1)]
         marks = [mark for copy in copies for mark in filesystem.matching(self.spark, f"{copy}/_version_*")]
         return max((int(mark.rpartition("_")[2]) for mark in marks), default=0)
 
     def _folder_of(self, table: Table, version: int) -> str:
-        return f"{self.folder}/{table.name}{'.alternate' if version % 2 else ''}"
+        return f"{self.folder}/{table.name}{_ALTERNATE if version % 2 else ''}"
 
     def _location(self, table: Table) -> str:
         return self._folder_of(table, self._version(table))
@@ -201,6 +217,10 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 
+def _as_pattern(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _literal(value: PartitionValue) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -2,7 +2,8 @@
 
 Each package keeps its statements in ``sql/``, one SELECT per file, over the feeds under their own
 names. A line ``-- uses: a, b`` names other statements that the SELECT reads as tables, and a line
-``-- reads: a as b`` lets statement ``a`` stand in wherever those would read ``b``.
+``-- reads: a as b`` lets statement ``a`` stand in wherever those would read ``b``. ``{{a}}`` is
+statement ``a`` as a whole, with its own stand-ins only.
 """
 
 import re
@@ -12,14 +13,15 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _READS_AS = re.compile(r"^-- reads: (\w+) as (\w+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for the named result."""
-    stand_ins = {usual: _selects()[other] for other, usual in _READS_AS.findall(_selects()[name])}
-    selects = {**_selects(), **stand_ins}
+def statement(name: str, **own_selects: str) -> str:
+    """One self-contained statement for the named result. Each keyword adds a SELECT of that name, or replaces one."""
+    selects = {**_selects(), **own_selects}
+    selects |= {usual: selects[other] for other, usual in _READS_AS.findall(selects[name])}
     steps = ",\n".join(f"{step} AS (\n{selects[step]})" for step in dict.fromkeys(_steps(name, selects)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _NESTED.sub(lambda nested: f"({statement(nested[1])})", f"WITH {steps}\nSELECT * FROM {name}")
 
 
 def is_stated(name: str) -> bool:
