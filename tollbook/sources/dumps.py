@@ -26,12 +26,11 @@ class UnusableDump(ValueError):
 
 def write_dump(rows: DataFrame, table: Table, folder: str) -> None:
     """Write the rows to a new folder, one file per task and without a shuffle. No rows give a header alone."""
-    header = ",".join(table.columns)
-    line = F.concat_ws(",", *map(_as_text, table.schema))
-    opening = F.when(place_in_partition() == 0, f"{header}\n").otherwise("")
-    lines = conform(rows, table.schema).select(F.concat(opening, line))
-    header_alone = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    header_alone.union(lines).write.option("maxRecordsPerFile", 0).text(folder)
+    lines = conform(rows, table.schema).select(F.concat_ws(",", *map(_as_text, table.schema)))
+    header_alone = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS line")
+    header = F.when(place_in_partition() == 0, ",".join(table.columns))
+    headed = header_alone.union(lines).select(F.concat_ws("\n", header, "line"))
+    headed.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_dump(spark: SparkSession, table: Table, folder: str) -> DataFrame:
