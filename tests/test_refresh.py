@@ -39,7 +39,7 @@ def test_broken_keys_stop_a_load(awkward):
 
 def test_views_that_were_queried_before_see_appended_usage(spark, warehouse, awkward, awkward_dir):
     warehouse.reload(AUDIT, awkward.audit)
-    warehouse.reload(views.USAGE_TYPES, awkward.feeds.read("usage_types"))
+    warehouse.reload(history.USAGE_TYPES, awkward.feeds.read("usage_types"))
     views.define_views(warehouse)
     assert spark.table(warehouse.sql_name(views.FACT_VIEW)).isEmpty()
     warehouse.append(history.USAGE, awkward.raw_usage)
