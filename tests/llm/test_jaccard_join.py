@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.plans import shuffles_of_text
 from tollbook.llm.jaccard_join import keep_one_per_class, similar_pairs, similarity_classes
 from tollbook.llm.minhash import Similarity, chance_of_reaching, prune, shingle, sign
 from tollbook.llm.queries import near_duplicate_classes
+from tollbook.session import materialize
 
 
 def brute_force_links(texts):
@@ -60,13 +62,26 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     assert sorted((a, b, round(jaccard, 3)) for a, b, jaccard in pairs) == [(0, 1, 0.8), (3, 4, 1.0), (5, 6, 1.0)]
 
 
-def test_one_row_of_each_class_stays_unchanged(spark):
+@pytest.mark.parametrize("session", ["spark", "as_on_a_cluster"])
+def test_one_row_of_each_class_stays_unchanged(spark, request, session):
+    request.getfixturevalue(session)
     rivals = [(950, prose(904, 90) + " more"), (951, prose(905, 90)), (952, prose(906, 89))]
     docs = documents(spark, [*odd_rows(), *rivals])
     staying = [row for place, row in enumerate(docs.collect()) if place in (0, 1, 4, 5, 7, 8, 9)]
     assert sorted(keep_one_per_class(docs).collect(), key=str) == sorted(staying, key=str)
 
 
+def test_without_broadcasts_the_same_rival_stays_after_one_shuffle_of_the_texts(spark, request):
+    rows = [(doc_id, text, n) for doc_id in (None, 7, 8) for text in ("one text", None) for n in range(5)]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string, best int"))
+    in_place = keep_one_per_class(docs).collect()
+    request.getfixturevalue("as_on_a_cluster")
+    shuffled = keep_one_per_class(docs)
+    assert shuffles_of_text(shuffled) == 1
+    assert sorted(shuffled.collect(), key=str) == sorted(in_place, key=str)
+    assert [row.doc_id for row in in_place if row.text] == [7] and len(in_place) == 16
+
+
 def test_null_texts_are_alone_and_no_rows_give_none(spark):
     rows = similarity_classes(documents(spark, [(1, None), (2, None), (None, "x"), (None, "x")])).collect()
     assert [(row.class_id, row.n_links) for row in rows] == [(1, 0), (2, 0), (None, 1), (None, 1)]

@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.minhash import SIGNATURE_TYPE, Similarity, prune, shingle, sign
@@ -20,7 +20,7 @@ from tollbook.llm.tasks import Batches, map_batches, offsets, ranges, readable_t
 from tollbook.llm.text_keys import attach_by_text, fetch_texts, text_key
 from tollbook.llm.words import as_array, utf8
 from tollbook.operators.components import connected_components
-from tollbook.operators.joins import join_spread
+from tollbook.operators.joins import fits_broadcast, join_spread
 from tollbook.session import materialize, shuffle_partitions
 
 _PAIRS_AT_ONCE = 200_000
@@ -43,15 +43,14 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class of ``similarity_classes``, that with the lowest ``doc_id``, unchanged.
 
-    Among rows that tie on it, the hash of the text decides, and then the hash of the whole row.
+    Among rows that tie on it, the hash of the text decides, and then the hash of the whole row. Null texts all stay.
+    The texts are filtered where they lie if the verdicts measure under the broadcast limit, and else in one shuffle.
     """
     facts = _class_facts(docs, similarity).select("text_key", "class_id", "copies", "stays")
-    rows = attach_by_text(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), facts)
-    unrivalled = rows.where("copies IS NULL OR (stays AND copies = 1)").select("text", "rest")
-    rivals = rows.where("stays AND copies > 1 AND doc_id <=> class_id")
-    winners = rivals.groupBy("text").agg(F.min_by("rest", F.xxhash64(F.to_json("rest"))).alias("rest"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct("*").dropFields("text").alias("rest"), text_key())
+    leaders = _leaders_in_place(rows, facts) if fits_broadcast(facts) else _leaders_by_shuffle(rows, facts)
     columns = [F.col("text") if name.lower() == "text" else F.col("rest")[name] for name in docs.columns]
-    return unrivalled.union(winners).select(columns).toDF(*docs.columns)
+    return leaders.select(columns).toDF(*docs.columns)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,6 +64,25 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
 
 
+def _leaders_in_place(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    judged = rows.join(F.broadcast(facts), "text_key", "left")
+    unrivalled = judged.where("copies IS NULL OR (stays AND copies = 1)").select("text", "rest")
+    rivals = judged.where("stays AND copies > 1 AND doc_id <=> class_id")
+    return unrivalled.union(rivals.groupBy("text").agg(F.min_by("rest", _row_hash()).alias("rest")))
+
+
+def _leaders_by_shuffle(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each task sends only its best copy of a text, so no group of copies needs a salt."""
+    best = F.min_by(F.struct("text", "rest"), F.struct(F.isnull("doc_id"), "doc_id", _row_hash())).alias("best")
+    texts = rows.where("text IS NOT NULL").groupBy("text_key").agg(best)
+    leaders = texts.join(facts.where("NOT stays"), "text_key", "left_anti").select("best.*")
+    return leaders.union(rows.where("text IS NULL").select("text", "rest"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(F.to_json("rest"))
+
+
 def _class_facts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One stored row for each text that has copies or links."""
     texts = _distinct_texts(docs, similarity)

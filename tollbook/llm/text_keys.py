@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.joins import join_measured
+from tollbook.operators.joins import fits_broadcast, join_measured
 
 
 def text_key() -> Column:
@@ -40,9 +40,17 @@ def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``text_key`` and ``text``, once each, for the keys that occur in the stored table ``wanted``."""
-    keyed, keys = docs.select("doc_id", "text", text_key()), wanted.select("text_key").distinct()
-    return join_measured(keyed, keys, ["text_key"], spread_by=["doc_id"]).select("text_key", "text").distinct()
+    """``text_key`` and ``text``, once each, for the keys that occur in the stored table ``wanted``.
+
+    Only those texts are moved while their keys measure under the broadcast limit. Beyond it each task merges its own
+    copies, and one shuffle serves the merge, the selection and the caller's next join on ``text_key``.
+    """
+    # If the key could be null, Spark would hash every text a second time to test for that.
+    keyed = docs.select(F.coalesce(text_key(), F.lit(b"")).alias("text_key"), "text")
+    keys = wanted.select("text_key").distinct()
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(keys), "text_key").distinct()
+    return keyed.groupBy("text_key").agg(F.first("text").alias("text")).join(keys, "text_key")
 
 
 def _unused_name() -> str:
