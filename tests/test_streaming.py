@@ -191,6 +191,14 @@ def test_a_file_that_lands_long_after_it_was_written_is_loaded(spark, warehouse,
     assert sorted(row.file_name for row in loader.result().collect()) == ["late.csv", "new.csv"]
 
 
+def test_a_batch_of_many_small_files_adds_one_file_to_each_week(spark, warehouse, tmp_path):
+    usage = one_event_per_wave(spark, *[("2025-01-01", "1"), ("2025-01-08", "2")] * 6)
+    job = replay(partial(UsageIngest, warehouse), Arrivals.of_rows(usage, F.lit(0), waves=1, rows_per_file=1), waves=1)
+    assert job.result().collect() == [("f", 12, 0, 18)]
+    weeks = sorted(file.parent.name for file in (tmp_path / "warehouse" / "usage_events").rglob("*.parquet"))
+    assert weeks == ["week_end_date=2025-01-05", "week_end_date=2025-01-12"]
+
+
 def test_undated_rows_are_quarantined_with_their_raw_text(spark, warehouse):
     usage = one_event_per_wave(spark, ("2025-01-01", "5"), ("####", "R5,00"))
     job = replay(partial(UsageIngest, warehouse), Arrivals.of_rows(usage, F.col("record_id")))

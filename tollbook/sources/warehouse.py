@@ -142,7 +142,7 @@ class Warehouse:
 
     def stream_into(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """A sink that appends a stream's rows exactly once. Read them with :meth:`read_streamed`."""
-        writer = conform(stream, table.schema).writeStream.format("parquet")
+        writer = _laid_out(table, stream).writeStream.format("parquet")
         return writer.partitionBy(*table.partition_by).option("path", self._location(table))
 
     def read_streamed(self, table: Table) -> DataFrame:
