@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tollbook.catalog import ready_made_queries
-from tollbook.session import materialize
+from tollbook.session import materialize, shuffle_partitions
 
 # Queries that are one plan from the feeds to the result.
 SINGLE_PASS = [
@@ -82,3 +82,8 @@ def test_all_references_are_checked_in_one_scan_of_usage(plan_of, monkeypatch):
 
 def test_the_top_ten_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_subscribers"))
+
+
+def test_rolling_windows_are_sorted_in_all_shuffle_partitions(spark, awkward_dir):
+    windows = ready_made_queries()["rolling_seven_day_qualifiers"](spark, awkward_dir)
+    assert windows.rdd.getNumPartitions() == shuffle_partitions(spark)

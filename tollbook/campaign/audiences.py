@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import week_end
+from tollbook.operators.partitioning import partition_finely
 from tollbook.operators.ranking import rank_in_groups
 from tollbook.operators.similarity import fingerprint
 from tollbook.rules import DEFAULT_THRESHOLD
@@ -66,17 +67,19 @@ def rolling_qualifiers(
     )
     seven_days = Window.partitionBy(PHONE).orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
     calendar_week = Window.partitionBy(PHONE, week_end("window_end"))
-    windows = days.join(dimension.select(PHONE), PHONE).select(
+    windows = partition_finely(days, PHONE).select(
         PHONE,
         F.col("event_date").alias("window_end"),
         F.sum("events").over(seven_days).alias("window_events"),
         F.sum("revenue").over(seven_days).cast(AMOUNT_SUM).alias("window_revenue"),
         "revenue",
     )
+    # The windows leave the rows in phone order, so joining last needs no sort of its own.
     return (
         windows.withColumn("calendar_week_qualifies", F.sum("revenue").over(calendar_week) >= threshold)
         .where(reaches(threshold, "window_revenue"))
         .drop("revenue")
+        .join(dimension.select(PHONE), PHONE)
     )
 
 
