@@ -7,14 +7,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollbook.rules import Rules
 from tollbook.schemas import DIMENSION, FEEDS, USAGE_FIELDS, WEEK, Table
-from tollbook.session import run_together
 from tollbook.sources.warehouse import Warehouse
 from tollbook.usage.totals import WEEKLY_TOTAL
 
@@ -26,6 +24,8 @@ def _per_merge(name: str, ddl: str) -> Table:
 
 
 USAGE = Table("usage", FEEDS["usage_records"])
+# The same table as a refresh writes it. Rows that are written as ``USAGE`` have no ``summed_under``.
+SUMMED_USAGE = Table(USAGE.name, f"{USAGE.ddl}, summed_under STRING")
 USAGE_TYPES = Table("usage_types", FEEDS["usage_types"])
 USAGE_TOTALS = _per_merge("usage_totals", WEEKLY_TOTAL)
 MERGED_USAGE = _per_merge("merged_usage", f"file_name STRING, line_no BIGINT, {' STRING, '.join(USAGE_FIELDS)} STRING")
@@ -75,14 +75,23 @@ def store_totals(warehouse: Warehouse, totals: DataFrame, merge_no: int) -> None
     warehouse.reload_partition(USAGE_TOTALS, totals.where(F.col(WEEK).isNotNull()), merge_no)
 
 
+def summing_basis_sql(warehouse: Warehouse, rules: Rules) -> str:
+    """A query for one text that changes with the stored lookup, and with any rule that weekly totals depend on."""
+    lookup_digest = f"sum(CAST(xxhash64(to_json(struct({', '.join(USAGE_TYPES.columns)}))) AS DECIMAL(38,0)))"
+    basis = f"concat_ws(':', '{rules.decimal_comma}', CAST({lookup_digest} AS STRING))"
+    return f"SELECT {basis} FROM {warehouse.sql_name(USAGE_TYPES.name)}"
+
+
 def start_history(warehouse: Warehouse, usage: DataFrame, lookup: DataFrame, totals: DataFrame, rules: Rules) -> None:
-    """Keep a refresh's usage, lookup and weekly totals, in place of all that earlier refreshes and merges kept."""
+    """Keep a refresh's usage, lookup and weekly totals, in place of all that earlier refreshes and merges kept.
+
+    The usage is marked with what it was ``summed_under``, so that views can read the totals in its place. The totals
+    are emptied first and stored last, and so never stand beside the usage of another refresh.
+    """
     for table in filter(warehouse.has_rows, (USAGE_TOTALS, MERGED_USAGE, MERGED_RECORDS, MERGED_FILES)):
         warehouse.reload(table, warehouse.read(table).limit(0))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.reload, USAGE, usage),
-        partial(warehouse.reload, USAGE_TYPES, lookup),
-        partial(store_totals, warehouse, totals, 0),
-    )
+    warehouse.reload(USAGE_TYPES, lookup)
+    basis = warehouse.spark.sql(summing_basis_sql(warehouse, rules)).first()[0]
+    warehouse.replace(SUMMED_USAGE, usage.withColumn("summed_under", F.lit(basis)))
+    store_totals(warehouse, totals, 0)
     MergeState(0, True, rules).store(warehouse)

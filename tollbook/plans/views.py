@@ -1,6 +1,8 @@
 """The dimension, fact and report as SQL views, for ad hoc questions that must see the latest usage.
 
-The views store no rows. Their text is built from the same cleaning rules as the DataFrame jobs.
+The views store no rows. Their text is built from the same cleaning rules as the DataFrame jobs. For the usage that a
+refresh has summed they read its weekly totals, as long as that usage, the lookup and the rules are unchanged.
+All other usage is parsed when it is asked for.
 """
 
 from tollbook.functions.dates import compact_date_sql, parse_timestamp_sql, week_end_sql
@@ -8,9 +10,9 @@ from tollbook.functions.numbers import parse_amount_sql, parse_whole_number_sql
 from tollbook.functions.phones import normalize_phone_sql
 from tollbook.functions.text import mentions_sql
 from tollbook.operators.joins import LOOKUP_COPIES, fits_broadcast
-from tollbook.plans.history import MERGED_USAGE, USAGE, USAGE_TYPES
+from tollbook.plans.history import MERGED_USAGE, SUMMED_USAGE, USAGE_TOTALS, USAGE_TYPES, summing_basis_sql
 from tollbook.rules import DEFAULT_RULES, Rules
-from tollbook.schemas import AUDIT, DIMENSION, FACT_REVENUE, REVENUE, TYPE_ID, USAGE_FIELDS
+from tollbook.schemas import AMOUNT_SUM, AUDIT, DIMENSION, FACT_REVENUE, REVENUE, TYPE_ID, USAGE_FIELDS
 from tollbook.sources.warehouse import Warehouse
 from tollbook.usage.cleaning import LABEL_WORDS
 
@@ -24,7 +26,7 @@ def define_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
 
     How events are joined to their types follows the lookup's size now, so define the views again if it grows much.
     """
-    for table in (AUDIT, USAGE, MERGED_USAGE, USAGE_TYPES):
+    for table in (AUDIT, SUMMED_USAGE, MERGED_USAGE, USAGE_TYPES, USAGE_TOTALS):
         warehouse.create(table)
     queries = {
         DIMENSION_VIEW: _dimension_query(warehouse),
@@ -42,15 +44,27 @@ def _dimension_query(warehouse: Warehouse) -> str:
 def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
     # A lookup too large to broadcast is copied under several salts, so that the few common types are spread out.
     hint, salts = ("BROADCAST", 1) if fits_broadcast(warehouse.read(USAGE_TYPES)) else ("MERGE", LOOKUP_COPIES)
-    scans = [f"SELECT {', '.join(USAGE_FIELDS)} FROM {warehouse.sql_name(part.name)}" for part in (USAGE, MERGED_USAGE)]
+    usage, merged, totals = (warehouse.sql_name(table.name) for table in (SUMMED_USAGE, MERGED_USAGE, USAGE_TOTALS))
+    mark = "summed_under" if "summed_under" in warehouse.spark.table(usage).columns else "CAST(NULL AS STRING)"
+    fields = ", ".join(USAGE_FIELDS)
+    # The mark of the rows whose totals still hold, or '' if there are none.
+    valid_mark = f"""(
+        SELECT coalesce(max(mark), '')
+        FROM (SELECT {mark} AS mark FROM {usage} WHERE {mark} IS NOT NULL LIMIT 1)
+        WHERE mark = ({summing_basis_sql(warehouse, rules)}) AND EXISTS (SELECT 1 FROM {totals} WHERE merge_no = 0)
+    )"""
     return f"""
-        WITH events AS (
+        WITH unsummed AS (
+            SELECT {fields} FROM {usage} WHERE {mark} IS NULL OR {mark} != {valid_mark}
+            UNION ALL SELECT {fields} FROM {merged}
+        ),
+        events AS (
             SELECT {normalize_phone_sql("msisdn")} AS cell_phone_number,
                    {week_end_sql(parse_timestamp_sql("usage_event_date_time"))} AS reporting_date,
                    {parse_whole_number_sql(TYPE_ID)} AS type_id,
                    coalesce({parse_amount_sql(REVENUE, rules.decimal_comma)}, 0) AS revenue,
                    pmod(hash(msisdn, usage_event_date_time), {salts}) AS salt
-            FROM ({" UNION ALL ".join(scans)})
+            FROM unsummed
         ),
         labels AS (
             SELECT {parse_whole_number_sql(TYPE_ID)} AS type_id,
@@ -59,16 +73,23 @@ def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
                    explode(sequence(0, {salts - 1})) AS salt
             FROM {warehouse.sql_name(USAGE_TYPES.name)}
         ),
-        weeks AS (
+        parts AS (
             SELECT /*+ {hint}(labels) */
-                   cell_phone_number,
+                   cell_phone_number, reporting_date, revenue, if(is_call, 1L, 0L) AS calls, if(is_sms, 1L, 0L) AS sms
+            FROM events LEFT JOIN labels USING (type_id, salt)
+            UNION ALL
+            SELECT cell_phone_number, week_end_date, total_revenue, total_call_count, total_sms_count
+            FROM {totals} WHERE merge_no = 0 AND {valid_mark} != ''
+        ),
+        weeks AS (
+            SELECT cell_phone_number,
                    reporting_date,
                    try_cast(sum(revenue) AS {FACT_REVENUE}) AS total_revenue,
-                   count_if(is_call) AS total_call_count,
-                   count_if(is_sms) AS total_sms_count
-            FROM events LEFT JOIN labels USING (type_id, salt)
+                   sum(calls) AS total_call_count,
+                   sum(sms) AS total_sms_count
+            FROM parts
             GROUP BY cell_phone_number, reporting_date
-            HAVING count(reporting_date) > 0 AND sum(revenue) >= {rules.threshold:f}
+            HAVING count(reporting_date) > 0 AND CAST(sum(revenue) AS {AMOUNT_SUM}) >= {rules.threshold:f}
         )
         SELECT cell_phone_number AS cell_phone_number_fk, reporting_date,
                total_revenue, total_call_count, total_sms_count, region
