@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import parse_amount
+from tollbook.operators.columns import stack
+from tollbook.operators.joins import broadcast_limit
+from tollbook.operators.partitioning import partition_finely
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, USAGE_FIELDS, WEEK
+from tollbook.session import materialize
 from tollbook.usage.cleaning import clean_events, label_events, only_dated
 from tollbook.usage.qualification import qualifies, reaches, stored_revenue
 from tollbook.usage.totals import extra_label_flag
 
+_BROADCAST_BYTES_PER_WORD = 64
+
 
 def resent_files(usage: DataFrame) -> DataFrame:
     """Copies per file and file of their originals, an original being an event's lowest record id.
 
+    Only rows that may have a twin are shuffled and compared as text; the others are just counted per file.
     Records are counted per event and file before any window, so an event that was sent a billion times
     reaches one as a row per file.
     """
-    records = usage.select("record_id", "file_name", *USAGE_FIELDS).distinct()
+    records = _possible_repeats(usage).groupBy("record_id", "file_name", *USAGE_FIELDS).count()
     in_file = records.groupBy(*USAGE_FIELDS, "file_name").agg(
-        F.count("*").alias("records"), F.min("record_id").alias("first_id")
+        F.count("*").alias("records"), F.min("record_id").alias("first_id"), F.sum("count").alias("compared_rows")
     )
     original_file = F.min_by("file_name", "first_id").over(Window.partitionBy(*USAGE_FIELDS))
     copies = F.expr("records - int(file_name = original_file)")
@@ -33,15 +40,20 @@ def resent_files(usage: DataFrame) -> DataFrame:
             F.sum(copies).alias("copy_count"),
             F.sum(F.when(copies > 0, copies * parse_amount(REVENUE))).alias("copy_revenue"),
             F.sum("records").alias("records"),
+            F.sum("compared_rows").alias("compared_rows"),
         )
     )
-    return file_pairs.selectExpr(
+    file_sizes = usage.groupBy("file_name").agg(F.count("*").alias("all_rows"))
+    same_file = Window.partitionBy("file_name")
+    lone_rows = F.sum("all_rows").over(same_file) - F.sum("compared_rows").over(same_file)
+    counted = stack([file_pairs, file_sizes]).withColumn("lone_rows", lone_rows)
+    return counted.selectExpr(
         "file_name",
         "original_file",
         "copy_count",
         f"CAST(coalesce(copy_revenue, 0) AS {AMOUNT_SUM}) AS copy_revenue",
-        "sum(records) OVER (PARTITION BY file_name) AS file_records",
-        "every(records = copy_count) OVER (PARTITION BY file_name) AS whole_file",
+        "lone_rows + sum(records) OVER (PARTITION BY file_name) AS file_records",
+        "lone_rows = 0 AND every(records = copy_count) OVER (PARTITION BY file_name) AS whole_file",
     ).where("copy_count > 0")
 
 
@@ -65,3 +77,22 @@ def inflated_weeks(
         "revenue_without_repeats",
         reaches(rules.threshold, "revenue_without_repeats").alias("still_qualifies"),
     )
+
+
+def _possible_repeats(usage: DataFrame) -> DataFrame:
+    """All rows of every event that has several, and a few lone ones. Only the events' hashes are shuffled.
+
+    The hashes that occur twice form a Bloom filter within the broadcast limit. A crowded filter lets more lone rows
+    through, but never misses a repeat. Hashes are first counted per reading task, so that a common one is spread out.
+    """
+    hashed = usage.withColumn("digest", F.xxhash64(*USAGE_FIELDS))
+    digests = hashed.select("digest", F.spark_partition_id().alias("reader"))
+    per_reader = partition_finely(digests, *digests.columns).groupBy(digests.columns).count().drop("reader")
+    counts = partition_finely(per_reader, "digest").groupBy("digest").agg(F.sum("count").alias("count"))
+
+    word_count = max(broadcast_limit(usage.sparkSession) // _BROADCAST_BYTES_PER_WORD, 1)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in range(40, 64, 6))
+    address = {"word_no": F.pmod("digest", F.lit(word_count)), "bits": F.expr(bits)}
+    words = counts.where("count > 1").withColumns(address).groupBy("word_no").agg(F.bit_or("bits").alias("word"))
+    probed = hashed.withColumns(address).join(F.broadcast(materialize(words)), "word_no")
+    return probed.where("word & bits = bits").select(usage.columns)
