@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.dates import completed_years
+from tollbook.operators.partitioning import partition_finely
 from tollbook.rules import DEFAULT_THRESHOLD
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, TYPE_ID, WEEK
 from tollbook.usage.cleaning import label_events
@@ -21,15 +22,19 @@ def profiles(
     """One row of usage and campaign figures per subscriber, with zeros for the silent ones.
 
     One pass groups each phone's events both by week and by type. A week's active days are seven bits.
+
+    A task that reads events would hold nearly a group for each, so it deals them out by phone before they are summed.
+    Each reading task deals differently, which keeps a gateway's events spread as widely as they were read.
     """
-    groups = dated_labelled_events.groupingSets([[PHONE, WEEK], [PHONE, TYPE_ID]], PHONE, WEEK, TYPE_ID).agg(
+    events = partition_finely(dated_labelled_events.withColumn("reader", F.spark_partition_id()), PHONE, "reader")
+    groups = events.groupingSets([[PHONE, WEEK], [PHONE, TYPE_ID]], PHONE, WEEK, TYPE_ID).agg(
         *usage_measures(),
         F.expr("bit_count(bit_or(shiftleft(1, weekday(event_date)))) AS active_days"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
     is_week = F.col(WEEK).isNotNull()
-    phones = groups.groupBy(PHONE).agg(
+    phones = partition_finely(groups, PHONE).groupBy(PHONE).agg(
         *[F.sum(F.when(is_week, F.col(name))).alias(name) for name in (*_COUNTS, "active_days")],
         F.sum(F.when(is_week, F.col("total_revenue"))).cast(AMOUNT_SUM).alias("total_revenue"),
         F.min("first_event_time").alias("first_event_time"),
