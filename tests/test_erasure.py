@@ -1,14 +1,20 @@
 """Erasing made-up subscribers from a warehouse."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.deliveries import FIRST_DELIVERY, USAGE_HEADER, deliver
+from tests.executed_plans import step_metrics
 from tollbook.cli import main
 from tollbook.plans.erasure import erase_phones
+from tollbook.plans.history import MERGED_USAGE, USAGE
 from tollbook.plans.refresh import refresh_from_files
+from tollbook.rules import Rules
 from tollbook.schemas import AUDIT, FACT
+from tollbook.session import materialize
 
 # The second phone in other spellings: a master too wide for its column, an undated event, and a rejected line.
 MORE_TRACES = {
@@ -48,3 +54,39 @@ def test_an_erased_phone_is_in_no_file_and_does_not_come_back(spark, warehouse,
     report = refresh_from_files(warehouse, folders, str(tmp_path / "exports"))
     assert sorted(row.first_name for row in report.collect()) == ["Ana", "Di", "Ed"]
     assert tables_that_hold("900000002", stored) == {"erased_phones"}
+
+
+@pytest.fixture
+def events(spark):
+    """Two phones in three spellings, with each of six charges a hundred times."""
+    charges = [("900000002", "0.10005"), ("+27900000002", "1,5"), ("900000002", None)]
+    charges += [("0900000001", "0.10005"), ("0900000001", "-99999999999999.9999"), ("0900000001", "n/a")]
+    return spark.createDataFrame(charges * 100, "msisdn STRING, usage_event_revenue STRING")
+
+
+@pytest.fixture
+def second_phone(spark):
+    return spark.sql("SELECT '0900000002' AS cell_phone_number")
+
+
+def test_the_account_looks_up_each_phone_once_and_stays_exact(warehouse, events, second_phone, monkeypatch):
+    looked_up = []
+
+    def watch(rows):
+        looked_up.extend(step_metrics(rows, "BroadcastHashJoin", "numOutputRows"))
+        return materialize(rows)
+
+    monkeypatch.setattr("tollbook.plans.erasure.materialize", watch)
+    warehouse.reload(USAGE, events)
+    account = erase_phones(warehouse, second_phone, Rules(decimal_comma=True))
+    assert account.collect() == [("usage", 300, 300, 1, 1, Decimal("160.01"), Decimal("-9999999999999989.98"))]
+    assert looked_up == [2]
+
+
+def test_a_partition_is_rewritten_by_the_tasks_that_read_it(warehouse, events, second_phone, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    warehouse.reload_partition(MERGED_USAGE, events.repartition(3), 1)
+    erase_phones(warehouse, second_phone)
+    kept = warehouse.read(MERGED_USAGE)
+    assert kept.groupBy("msisdn", "merge_no").count().collect() == [("0900000001", 1, 300)]
+    assert len(kept.inputFiles()) == 3

@@ -63,48 +63,56 @@ def erase_phones(warehouse: Warehouse, requests: DataFrame, rules: Rules = DEFAU
 
 
 def _erase_from(warehouse: Warehouse, table: Table, rules: Rules) -> DataFrame:
-    rows = _flagged(warehouse, table)
-    account = materialize(_account(rows, table, rules))
-    if account.first().erased_rows:
-        warehouse.reload(table, rows.where("NOT is_erased"))
+    """Erase from one table. The erased revenue is what it held before, less what it holds afterwards."""
+    revenue = partial(_stored_revenue, warehouse, table, rules)
+    counts, before = run_together(warehouse.spark, lambda: materialize(_counts(warehouse, table)), revenue)
+    after = before
+    if counts.first().erased_rows:
+        warehouse.retain(table, _flagged(warehouse, table).where("NOT is_erased"))
+        after = revenue()
     warehouse.empty_spare_copy(table)
-    return account
+    return counts.withColumns({"erased_revenue": (before - after).cast(AMOUNT_SUM), "kept_revenue": after})
+
+
+def _phone(table: Table) -> Column:
+    if table == loads.WIDE_VALUES:
+        return F.when(F.col("stage") == DIMENSION.name, F.col("row_key"))
+    return phone_among(table.columns)
 
 
 def _flagged(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table's rows with ``is_erased``, and with their ``phone`` where they have exactly one."""
+    """The table's rows with ``is_erased``."""
     rows = warehouse.read(table)
     if table == QUARANTINED_LINES:
-        lines = flag_erased_lines(warehouse, rows, ["table_name", "file_name", "line_no"])
-        return lines.withColumn("phone", F.lit(None).cast("string"))
-    if table == loads.WIDE_VALUES:
-        phone = F.when(F.col("stage") == DIMENSION.name, F.col("row_key"))
+        return flag_erased_lines(warehouse, rows, ["table_name", "file_name", "line_no"])
+    return flag_erased(warehouse, rows, _phone(table))
+
+
+def _counts(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The erased and kept rows and phones. Rows are counted per phone first, so that each phone is looked up once."""
+    if table == QUARANTINED_LINES:
+        groups = _flagged(warehouse, table).selectExpr("is_erased", "NULL AS phone", "1 AS row_count")
     else:
-        phone = phone_among(table.columns)
-    return flag_erased(warehouse, rows.withColumn("phone", phone), F.col("phone"))
-
-
-def _account(rows: DataFrame, table: Table, rules: Rules) -> DataFrame:
-    """One row of figures. Rows are summed per phone first, so a gateway's events are reduced before the shuffle."""
-    revenue = _revenue(table, rules)
-    per_phone = rows.groupBy("phone", "is_erased").agg(
-        F.count("*").alias("row_count"), F.sum(F.lit(0) if revenue is None else revenue).alias("revenue")
-    )
-    measures = {
-        "rows": "coalesce(sum(row_count) {where}, 0)",
-        "phones": "count(phone) {where}",
-        "revenue": f"CAST({'NULL' if revenue is None else 'coalesce(sum(revenue) {where}, 0)'} AS {AMOUNT_SUM})",
-    }
+        per_phone = warehouse.read(table).groupBy(_phone(table).alias("phone")).agg(F.count("*").alias("row_count"))
+        groups = flag_erased(warehouse, per_phone, F.col("phone"))
+    measures = {"rows": "coalesce(sum(row_count) {where}, 0)", "phones": "count(phone) {where}"}
     sides = {"erased": "FILTER (WHERE is_erased)", "kept": "FILTER (WHERE NOT is_erased)"}
     figures = [
         f"{sql.format(where=where)} AS {side}_{measure}"
         for measure, sql in measures.items()
         for side, where in sides.items()
     ]
-    return per_phone.selectExpr(f"'{table.name}' AS table_name", *figures)
+    return groups.selectExpr(f"'{table.name}' AS table_name", *figures)
 
 
-def _revenue(table: Table, rules: Rules) -> Column | None:
+def _stored_revenue(warehouse: Warehouse, table: Table, rules: Rules) -> Column:
+    """The exact revenue that raw usage or the fact holds now, as a literal. It is null for other tables."""
+    rows = warehouse.read(table)
     if REVENUE in table.columns:
-        return parse_amount(REVENUE, rules.decimal_comma)
-    return F.col("total_revenue") if table == FACT else None
+        # Counting equal texts is cheaper than parsing each of them and adding wide decimals.
+        rows, revenue = rows.groupBy(REVENUE).count(), parse_amount(REVENUE, rules.decimal_comma) * F.col("count")
+    elif table == FACT:
+        revenue = F.col("total_revenue")
+    else:
+        return F.lit(None).cast(AMOUNT_SUM)
+    return F.lit(rows.agg(F.sum(revenue)).first()[0] or 0).cast(AMOUNT_SUM)

@@ -100,11 +100,15 @@ class Warehouse:
 
     def reload(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows and keep the table's definition. If that fails, the old rows stay."""
-        self._swap(table, rows, redefine=bool(table.partition_by))
+        self._swap(table, _laid_out(table, rows), redefine=bool(table.partition_by))
+
+    def retain(self, table: Table, rows: DataFrame) -> None:
+        """:meth:`reload` with some of the table's own rows. They are laid out already, and so need no shuffle."""
+        self._swap(table, conform(rows, table.schema), redefine=bool(table.partition_by))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows and the table's definition. If that fails, the old table stays."""
-        self._swap(table, rows, redefine=True)
+        self._swap(table, _laid_out(table, rows), redefine=True)
 
     def empty_spare_copy(self, table: Table) -> None:
         """Write no rows to the copy that is not in use, which otherwise holds the old ones until the next reload."""
@@ -197,7 +201,7 @@ class Warehouse:
     def _swap(self, table: Table, rows: DataFrame, redefine: bool) -> None:
         version = self._version(table) + 1 if filesystem.exists(self.spark, self._folder_of(table, 0)) else 0
         location = self._folder_of(table, version)
-        writer = _laid_out(table, rows).write.partitionBy(*table.partition_by)
+        writer = rows.write.partitionBy(*table.partition_by)
         writer.option("partitionOverwriteMode", "static").parquet(location, "overwrite")
         filesystem.make_folder(self.spark, f"{location}/_version_{version}")
         if redefine:
