@@ -1,9 +1,9 @@
 """What the steps of a query did when it ran."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def step_metrics(rows: DataFrame, step: str, metric: str) -> list[int]:
@@ -13,6 +13,17 @@ def step_metrics(rows: DataFrame, step: str, metric: str) -> list[int]:
     return [node.metrics().apply(metric).value() for node in _steps(plan) if node.nodeName().startswith(step)]
 
 
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do ``work``, and return how many rows all its stages read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _steps(node: JavaObject) -> Iterator[JavaObject]:
     if node.nodeName() == "AdaptiveSparkPlan":
         yield from _steps(node.executedPlan())

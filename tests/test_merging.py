@@ -3,6 +3,7 @@
 import pytest
 
 from tests.deliveries import FIRST_DELIVERY, USAGE_HEADER, deliver
+from tests.executed_plans import rows_read_by
 from tollbook.cli import main
 from tollbook.plans import merging, views
 from tollbook.plans.refresh import refresh_from_files
@@ -59,6 +60,34 @@ def test_a_merge_that_fails_halfway_is_completed_and_counts_once(spark, warehous
     assert stored() == tables
 
 
+def test_a_merge_reads_the_kept_totals_once(spark, warehouse, tmp_path):
+    strangers = USAGE_HEADER + "".join(f"8{number:08};1;1;6/1/2025\n" for number in range(5000))
+    first = deliver(tmp_path, FIRST_DELIVERY | {"usage/strangers.csv": strangers})
+    refresh_from_files(warehouse, first, str(tmp_path / "first"), keep_usage=True)
+    folders = deliver(tmp_path / "next", SECOND_DELIVERY)
+    assert 5000 < rows_read_by(spark, lambda: merging.merge_files(warehouse, folders.subscribers, folders.usage)) < 6000
+
+
+def test_blank_phones_repeated_lines_and_a_delivery_without_records(spark, warehouse, tmp_path, as_on_a_cluster):
+    def weeks_after(name, records, events):
+        files = {"subscribers/subscribers_a.csv": "Cell;Name\n" + records, "usage/more.csv": USAGE_HEADER + events}
+        folders = deliver(tmp_path / name, files)
+        merging.merge_files(warehouse, folders.subscribers, folders.usage)
+        fact = warehouse.read(FACT).drop("fact_id")
+        assert sorted(fact.collect()) == sorted(spark.table(warehouse.sql_name(views.FACT_VIEW)).collect())
+        blank = fact.where("cell_phone_number_fk = ''")
+        return sorted(blank.selectExpr("day(reporting_date)", "total_revenue", "region").collect())
+
+    first = deliver(tmp_path, FIRST_DELIVERY | {"usage/blank.csv": USAGE_HEADER + ";1;30;6/1/2025\n;1;1;13/1/2025\n"})
+    refresh_from_files(warehouse, first, str(tmp_path / "first"), keep_usage=True)
+    events = ";1;15;13/1/2025\n" * 2 + ";1;99;never\n;;;\n"
+    assert weeks_after("second", ";Nobody\n" * 2, events) == [(12, 30, None), (19, 31, None)]
+    assert weeks_after("third", "", ";1;-1;6/1/2025\n") == [(19, 31, None)]
+    assert sorted(warehouse.read(AUDIT).select("unique_id", "is_master_record").collect()) == [
+        (key, key != 6) for key in range(1, 7)
+    ]
+
+
 def test_a_warehouse_without_its_usage_takes_no_merge(warehouse, tmp_path):
     folders = deliver(tmp_path, SECOND_DELIVERY)
     with pytest.raises(ValueError, match="kept its usage"):

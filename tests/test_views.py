@@ -36,6 +36,11 @@ def test_summed_usage_is_read_again_only_without_its_totals(spark, refreshed):
     assert first_week(refreshed) == (30, 1, 1)
 
 
+def test_the_report_reads_the_audit_table_once(spark, refreshed):
+    report = spark.table(refreshed.sql_name(views.REPORT_VIEW))
+    assert step_metrics(report, f"Scan parquet spark_catalog.{refreshed.database}.audit", "numOutputRows") == [4]
+
+
 def test_the_views_follow_appended_and_corrected_usage(refreshed):
     refreshed.append(USAGE, refreshed.read(USAGE).where("usage_event_type_id = '1'"))
     assert first_week(refreshed) == (60, 2, 1)

@@ -99,12 +99,16 @@ def _store_usage(warehouse: Warehouse, rows: DataFrame, state: MergeState) -> Da
 
 def _apply(warehouse: Warehouse, state: MergeState) -> None:
     delivered = _rows_of(warehouse, MERGED_RECORDS, state)
-    audit = materialize(_audit_with(warehouse.read(AUDIT), delivered, state))
-    new_masters = materialize(loads.flagged_masters(audit.join(delivered, "unique_id", "semi")))
-    dimension = stack([warehouse.read(DIMENSION).join(new_masters, PHONE, "anti"), new_masters])
+    # A merge numbers its records in one unbroken run, so their keys alone tell them from all others.
+    first_key, last_key = delivered.agg(F.min("unique_id"), F.max("unique_id")).first()
+    is_delivered = F.col("unique_id").between(first_key, last_key)
+    earlier = warehouse.read(AUDIT).where(~F.coalesce(is_delivered, F.lit(False)))
+    audit = materialize(_audit_with(earlier, delivered, state))
+    new_masters = materialize(loads.flagged_masters(audit.where(is_delivered)))
+    dimension = materialize(stack([warehouse.read(DIMENSION).join(new_masters, PHONE, "anti"), new_masters]))
     checked_dimension, fact = run_together(
         warehouse.spark,
-        lambda: loads.prepare_dimension(materialize(dimension)),
+        lambda: loads.prepare_dimension(dimension),
         lambda: materialize(_restated_fact(warehouse, dimension, new_masters, state)),
     )
     loads.require_known_phones(fact, checked_dimension.rows)
@@ -117,9 +121,9 @@ def _apply(warehouse: Warehouse, state: MergeState) -> None:
     replace(state, is_applied=True).store(warehouse)
 
 
-def _audit_with(audit: DataFrame, delivered: DataFrame, state: MergeState) -> DataFrame:
-    """The audit table plus the delivered records, with the master of each of their phones chosen again."""
-    records = stack([audit.join(delivered, "unique_id", "anti"), delivered])
+def _audit_with(earlier: DataFrame, delivered: DataFrame, state: MergeState) -> DataFrame:
+    """The earlier audit rows plus the delivered records, with the master of each of their phones chosen again."""
+    records = stack([earlier, delivered])
     phones = delivered.select(PHONE, F.lit(True).alias("is_contested")).distinct()
     marked = join_measured(records, phones, [PHONE], ["unique_id"], "left")
     contenders = marked.where("is_contested").withColumn("uniqueid", F.col("unique_id"))
@@ -132,11 +136,13 @@ def _audit_with(audit: DataFrame, delivered: DataFrame, state: MergeState) -> Da
 def _restated_fact(warehouse: Warehouse, dimension: DataFrame, new_masters: DataFrame, state: MergeState) -> DataFrame:
     """The stored fact, corrected in the weeks with new events and in all weeks of the phones with a new master."""
     totals, stored = warehouse.read(USAGE_TOTALS).where(F.col("merge_no") <= state.merge_no), warehouse.read(FACT)
-    touched = [_rows_of(warehouse, USAGE_TOTALS, state), totals.join(new_masters, PHONE, "semi")]
-    keys = materialize(stack(touched).select(PHONE, WEEK).distinct())
+    # A new master has no week, and so stands for all the weeks of its phone.
+    changes = stack([_rows_of(warehouse, USAGE_TOTALS, state), new_masters])
+    touched = changes.selectExpr(f"{PHONE} AS touched_phone", f"{WEEK} AS touched_week")
+    is_touched = F.expr(f"{PHONE} = touched_phone AND (touched_week IS NULL OR {WEEK} = touched_week)")
     sums = [F.sum(name).alias(name) for name in FACT_MEASURES]
-    weeks = totals.join(keys, [PHONE, WEEK], "semi").groupBy(PHONE, WEEK).agg(*sums)
-    outdated = keys.toDF(*_FACT_KEY)
+    weeks = materialize(totals.join(touched, is_touched, "semi").groupBy(PHONE, WEEK).agg(*sums))
+    outdated = weeks.select(PHONE, WEEK).toDF(*_FACT_KEY)
     old_ids = stored.join(outdated, _FACT_KEY, "semi").select("fact_id", *_FACT_KEY)
     restated = materialize(qualifying_weeks(weeks, dimension, state.rules.threshold).join(old_ids, _FACT_KEY, "left"))
     unnumbered = restated.where("fact_id IS NULL").drop("fact_id")

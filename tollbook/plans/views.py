@@ -28,10 +28,11 @@ def define_views(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """
     for table in (AUDIT, SUMMED_USAGE, MERGED_USAGE, USAGE_TYPES, USAGE_TOTALS):
         warehouse.create(table)
+    qualifying = _qualifying_query(warehouse, rules)
     queries = {
         DIMENSION_VIEW: _dimension_query(warehouse),
-        FACT_VIEW: _fact_query(warehouse, rules),
-        REPORT_VIEW: _report_query(warehouse),
+        FACT_VIEW: _fact_query(qualifying),
+        REPORT_VIEW: _report_query(qualifying),
     }
     for view, query in queries.items():
         warehouse.define_view(view, query)
@@ -41,7 +42,8 @@ def _dimension_query(warehouse: Warehouse) -> str:
     return f"SELECT {', '.join(DIMENSION.columns)} FROM {warehouse.sql_name(AUDIT.name)} WHERE is_master_record"
 
 
-def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
+def _qualifying_query(warehouse: Warehouse, rules: Rules) -> str:
+    """The qualifying weeks with their whole master record, so that one join serves the report as well as the fact."""
     # A lookup too large to broadcast is copied under several salts, so that the few common types are spread out.
     hint, salts = ("BROADCAST", 1) if fits_broadcast(warehouse.read(USAGE_TYPES)) else ("MERGE", LOOKUP_COPIES)
     usage, merged, totals = (warehouse.sql_name(table.name) for table in (SUMMED_USAGE, MERGED_USAGE, USAGE_TOTALS))
@@ -91,20 +93,25 @@ def _fact_query(warehouse: Warehouse, rules: Rules) -> str:
             GROUP BY cell_phone_number, reporting_date
             HAVING count(reporting_date) > 0 AND CAST(sum(revenue) AS {AMOUNT_SUM}) >= {rules.threshold:f}
         )
+        SELECT * FROM weeks JOIN {warehouse.sql_name(DIMENSION_VIEW)} USING (cell_phone_number)
+        WHERE total_revenue IS NOT NULL
+    """
+
+
+def _fact_query(qualifying: str) -> str:
+    return f"""
         SELECT cell_phone_number AS cell_phone_number_fk, reporting_date,
                total_revenue, total_call_count, total_sms_count, region
-        FROM weeks JOIN {warehouse.sql_name(DIMENSION_VIEW)} USING (cell_phone_number)
-        WHERE total_revenue IS NOT NULL
+        FROM ({qualifying})
     """
 
 
-def _report_query(warehouse: Warehouse) -> str:
+def _report_query(qualifying: str) -> str:
     return f"""
         SELECT {compact_date_sql("fact.reporting_date")} AS reporting_date,
                {compact_date_sql("date_sub(fact.reporting_date, 6)")} AS week_start_date,
                {compact_date_sql("fact.reporting_date")} AS week_end_date,
-               dimension.region, cell_phone_number, first_name, last_name,
+               region, cell_phone_number, first_name, last_name,
                total_revenue, total_sms_count, total_call_count
-        FROM {warehouse.sql_name(FACT_VIEW)} AS fact
-        JOIN {warehouse.sql_name(DIMENSION_VIEW)} AS dimension ON cell_phone_number_fk = cell_phone_number
+        FROM ({qualifying}) AS fact
     """
