@@ -1,11 +1,14 @@
 """One alert at the moment a subscriber's running weekly revenue reaches the threshold."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollbook.functions.dates import minute_number, wall_clock
 from tollbook.operators.columns import stack
+from tollbook.operators.partitioning import partition_finely
 from tollbook.operators.pruning import DateRanges
 from tollbook.rules import DEFAULT_RULES, Rules
 from tollbook.schemas import AMOUNT_SUM, PHONE, REVENUE, WEEK
@@ -20,6 +23,7 @@ _KEY = [PHONE, WEEK]
 _PHONE_WEEK = "cell_phone_number STRING, week_end_date DATE"
 _BALANCE = f"{_PHONE_WEEK}, revenue {AMOUNT_SUM}, events BIGINT"
 _ALERT = f"{_PHONE_WEEK}, alert_at TIMESTAMP_NTZ, revenue_at_alert {AMOUNT_SUM}, events_at_alert BIGINT"
+_SORTS_FIRST = -(2**63)
 
 
 def _sums() -> list[Column]:
@@ -30,6 +34,16 @@ def _add_up(rows: DataFrame, *also_by: str) -> DataFrame:
     return rows.groupBy(*_KEY, *also_by).agg(*_sums())
 
 
+def _store_arrivals(amounts: DataFrame) -> tuple[DataFrame, datetime | None, DateRanges]:
+    """The sums per phone, week and instant, with their newest instant and their weeks, noted as they are written."""
+    seen = Observation()
+    extent = [F.max("received_at").alias("newest"), F.collect_set(F.unix_date(WEEK)).alias("days")]
+    arrivals = materialize(_add_up(amounts, "received_at").observe(seen, *extent))
+    days = amounts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(seen.get["days"])).alias("day"))
+    weeks = days.select(F.date_from_unix_date("day").alias(WEEK))
+    return arrivals, seen.get["newest"], DateRanges.covering(weeks, WEEK)
+
+
 class ThresholdAlerts(StreamJob):
     """Alerts once per subscriber and week, for usage that arrives in order of ``received_at``.
 
@@ -60,25 +74,25 @@ class ThresholdAlerts(StreamJob):
         They are stored under the next batch's number. If the stream resumes, that batch finds them again.
         """
         batch_id = self._held_back.next_batch_id()
-        self._raise_alerts(self._held_back.read_batches(batch_id - 1), batch_id)
+        arrivals = self._held_back.read_batches(batch_id - 1)
+        self._raise_alerts(arrivals, DateRanges.covering(arrivals, WEEK), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _process(self, amounts: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(_add_up(stack([amounts, self._held_back.read_batches(batch_id - 1)]), "received_at"))
-        newest = arrivals.agg(F.max("received_at")).first()[0]
+        arrivals, newest, weeks = _store_arrivals(stack([amounts, self._held_back.read_batches(batch_id - 1)]))
         is_complete = F.col("received_at") < wall_clock(newest)
         run_together(
             amounts.sparkSession,
-            lambda: self._raise_alerts(arrivals.where(is_complete), batch_id),
+            lambda: self._raise_alerts(arrivals.where(is_complete), weeks, batch_id),
             lambda: self._balances.apply(_add_up(arrivals.where(is_complete)), batch_id),
             lambda: self._held_back.write(arrivals.where(~is_complete), batch_id),
         )
         self._held_back.keep_only(batch_id - 1, batch_id)
 
-    def _raise_alerts(self, arrivals: DataFrame, batch_id: int) -> None:
-        is_touched = DateRanges.covering(arrivals, WEEK).contain(WEEK)
+    def _raise_alerts(self, arrivals: DataFrame, weeks: DateRanges, batch_id: int) -> None:
+        is_touched = weeks.contain(WEEK)
         balances = self._balances.versions(before=batch_id).where(is_touched)
         raised_before = self._alerts.read(before=batch_id).where(is_touched)
         crossings = self._first_crossings(arrivals, balances).join(raised_before, _KEY, "left_anti")
@@ -91,13 +105,11 @@ class ThresholdAlerts(StreamJob):
         minutes in which it may cross. No window therefore has to hold all the instants of a gateway.
         """
         threshold = self.rules.threshold
-        arrivals = arrivals.withColumn("minute", minute_number("received_at"))
-        # The parts of a stored balance have no minute, so they add up to one row that sorts ahead of all arrivals.
-        minutes = (
-            stack([arrivals, balances])
-            .groupBy(*_KEY, "minute")
-            .agg(*_sums(), F.expr("sum(greatest(revenue, 0)) AS charges"))
-        )
+        # One scan and shuffle serve both steps. With a nullable minute, the join would filter and scan for itself.
+        minute = F.coalesce(minute_number("received_at"), F.lit(_SORTS_FIRST))
+        arrivals = partition_finely(arrivals, *_KEY, minute).withColumn("minute", minute)
+        new_minutes = arrivals.groupBy(*_KEY, "minute").agg(*_sums(), F.expr("sum(greatest(revenue, 0)) AS charges"))
+        minutes = stack([new_minutes, _add_up(balances).withColumn("minute", F.lit(_SORTS_FIRST))])
         earlier = Window.partitionBy(*_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
         opening = {f"opening_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("revenue", "events")}
         was_short = (F.col("opening_events") == 0) | ~reaches(threshold, "opening_revenue")
