@@ -30,6 +30,30 @@ def test_a_stopped_refresh_fails_and_running_it_again_completes_it(warehouse, aw
     assert {row.stage for row in warehouse.read(loads.WIDE_VALUES).collect()} == {"audit", "dimension"}
 
 
+def test_a_refresh_that_stops_before_the_fact_leaves_the_usage_unread(warehouse, awkward, awkward_dir):
+    usage = awkward.raw_usage.where("raise_error('The usage was read') IS NULL")
+    inputs = (awkward.raw_subscribers, usage, awkward.lookup)
+    with pytest.raises(RefreshStopped, match="fact table"):
+        refresh_tables(warehouse, *inputs, stop_before=lambda table: table == FACT)
+    for table, name in ((AUDIT, "subscriber_audit"), (DIMENSION, "subscriber_dimension")):
+        assert_same_rows(warehouse.read(table), stated_result(awkward_dir, name))
+    assert not warehouse.exists(FACT)
+
+
+def test_a_stop_that_comes_while_the_fact_is_prepared_is_obeyed(warehouse, awkward, monkeypatch):
+    stops = []
+
+    def prepare_and_stop(*arguments, prepare=loads.prepare_fact):
+        stops.append(DIMENSION)
+        return prepare(*arguments)
+
+    monkeypatch.setattr(loads, "prepare_fact", prepare_and_stop)
+    inputs = (awkward.raw_subscribers, awkward.raw_usage, awkward.lookup)
+    with pytest.raises(RefreshStopped, match="dimension table"):
+        refresh_tables(warehouse, *inputs, stop_before=lambda table: table in stops)
+    assert [warehouse.exists(table) for table in (AUDIT, DIMENSION, FACT)] == [True, False, False]
+
+
 def test_broken_keys_stop_a_load(awkward):
     with pytest.raises(IntegrityError, match="repeated_key"):
         loads.prepare_dimension(awkward.subscribers)

Skip the fact in a refresh that stops before writing it

Symptom: refresh_restart read and summed the usage three times, though only two of its refreshes store a fact.
Evidence: The stopped refresh parsed all 6,094,018 events, then joined, numbered and validated the fact, and only afterwards asked whether it may write it.
Fix: Ask stop_before ahead of preparing the fact and leave the usage unread if the fact won't be written; ask again before storing, so that a later stop is still obeyed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1508 -> 1228 s, shuffle 3.78 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.79 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6686 -> 5228 s, shuffle 26.01 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 17.02 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1933 -> 1283 s, shuffle 3.50 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.67 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tollbook.campaign.report import export_report, ordered_report
 from tollbook.plans import history, loads, views
 from tollbook.rules import DEFAULT_RULES, Rules
-from tollbook.schemas import DIMENSION, FACT, Table
+from tollbook.schemas import AUDIT, DIMENSION, FACT, Table
 from tollbook.session import materialize, run_together
 from tollbook.sources.delimited import LOOKUP_FILES, SUBSCRIBER_FILES, USAGE_FILES, FileKind, typed_lookup
 from tollbook.sources.feeds import Feeds
@@ -29,6 +29,8 @@ from tollbook.usage.cleaning import clean_types
 
 log = logging.getLogger(__name__)
 
+_TABLES = (AUDIT, DIMENSION, FACT)
+
 
 class RefreshStopped(RuntimeError):
     """A refresh was told to stop before it had written all its tables."""
@@ -68,10 +70,11 @@ def refresh_tables(
     stop_before: Callable[[Table], bool] | None = None,
     keep_usage: bool = False,
 ) -> None:
-    """Rebuild the audit, dimension and fact tables, checking all three before replacing any.
+    """Rebuild the audit, dimension and fact tables, checking all that it writes before replacing any.
 
     ``stop_before`` is asked about each table in turn, so that a scheduler can end a run without leaving a
-    table half written. A stopped run fails with :class:`RefreshStopped`.
+    table half written. It is asked before the usage is read, which a run that won't write the fact is spared, and
+    again before anything is stored. A stopped run fails with :class:`RefreshStopped`.
 
     With ``keep_usage``, the usage and its lookup are stored too and the SQL views defined over them, and further files
     can be merged in. Later refreshes then keep all that current.
@@ -79,18 +82,21 @@ def refresh_tables(
     staged, usage = without_erased(warehouse, staged), without_erased(warehouse, usage)
     audit = loads.prepare_audit(staged, rules)
     masters = loads.flagged_masters(audit.rows)
-    dimension, fact = run_together(
-        warehouse.spark,
-        lambda: loads.prepare_dimension(masters),
-        lambda: loads.prepare_fact(usage, lookup, masters, rules),
-    )
-    loads.require_known_phones(fact.rows, dimension.rows)
-    prepared = [audit, dimension, fact]
-    allowed = list(takewhile(lambda load: not (stop_before and stop_before(load.table)), prepared))
+    if FACT in _tables_before_stop(stop_before):
+        dimension, fact = run_together(
+            warehouse.spark,
+            lambda: loads.prepare_dimension(masters),
+            lambda: loads.prepare_fact(usage, lookup, masters, rules),
+        )
+        loads.require_known_phones(fact.rows, dimension.rows)
+        prepared = [audit, dimension, fact]
+    else:
+        prepared = [audit, loads.prepare_dimension(masters)]
+    allowed = prepared[: len(_tables_before_stop(stop_before))]
     run_together(warehouse.spark, *[partial(load.store, warehouse) for load in allowed])
     log.info("Stored the tables %s", [load.table.name for load in allowed])
-    if len(allowed) < len(prepared):
-        raise RefreshStopped(f"The refresh stopped before it wrote the {prepared[len(allowed)].table.name} table")
+    if len(allowed) < len(_TABLES):
+        raise RefreshStopped(f"The refresh stopped before it wrote the {_TABLES[len(allowed)].name} table")
     if keep_usage or warehouse.exists(history.USAGE):
         history.start_history(warehouse, usage, lookup, fact.chosen_from, rules)
         views.define_views(warehouse, rules)
@@ -144,3 +150,7 @@ def refresh_from_sources(
     folders = replace(folders, subscriber_kind=files_of(sources, delimiters), lookup_kind=lookup_kind)
     priorities = {source.name: source.priority for source in sources}
     return refresh_from_files(warehouse, folders, export_folder, replace(rules, priorities=priorities))
+
+
+def _tables_before_stop(stop_before: Callable[[Table], bool] | None) -> list[Table]:
+    return list(takewhile(lambda table: not (stop_before and stop_before(table)), _TABLES))
